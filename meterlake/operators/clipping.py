@@ -1,17 +1,16 @@
 """A mean that outliers can't distort, by repeated sigma clipping."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from meterlake.functions.sql import named
+from meterlake.functions.sql import literal, named
 from meterlake.operators.ordered import value_counts
-from meterlake.session import materialize, small_frame
+from meterlake.session import materialize
 
-MAX_GROUPS = 200_000
+MAX_GROUPS = 10_000
 
 # A value exactly on the limit stays, even if floating-point noise puts it a hair beyond.
 _NOISE = 1e-12
@@ -19,28 +18,73 @@ _NOISE = 1e-12
 _FAR_OFF = 30
 
 
+def clipped_mean(
+    rows: DataFrame, keys: Sequence[str], value: str, deviations: float = 3, max_rounds: int = 20
+) -> DataFrame:
+    """Per group, drop values too many deviations from the mean, again and again, until none is.
+
+    Returns ``n``, ``n_kept``, the ``rounds`` that dropped something, and the ``mean`` and
+    ``greatest`` of the kept values, which must be finite. The rows are read once, into counts per
+    distinct value. Each pass sums those counts on the cluster and brings back five numbers per
+    group, so this suits few groups of any size, such as months.
+    """
+    label = f"to_json(struct({', '.join(keys)})) AS label"
+    counts = materialize(value_counts(rows, keys, value).selectExpr("*", label))
+    labels = counts.select("label").distinct().take(MAX_GROUPS + 1)
+    if len(labels) > MAX_GROUPS:
+        raise ValueError(f"Can't clip more than {MAX_GROUPS} groups at once")
+    groups = {row.label: _Kept() for row in labels}
+
+    is_kept = f"{value} BETWEEN kept.low AND kept.high"
+    moments = named(
+        least=f"min({value})",
+        greatest=f"max({value})",
+        mean=f"sum(n * {value}) / sum(n)",
+        offset=f"sum(n * ({value} - kept.centre) / kept.unit) / sum(n)",
+        square=f"sum(n * pow(({value} - kept.centre) / kept.unit, 2)) / sum(n)",
+    )
+    active = list(groups)
+    while active := [label for label in active if groups[label].rounds < max_rounds]:
+        remaining = _with_limits(counts, {label: groups[label] for label in active}).where(is_kept)
+        measured = remaining.groupBy("label").agg(*moments).collect()
+        active = [row.label for row in measured if groups[row.label].narrow(row, deviations)]
+
+    outcome = named(
+        n="sum(n)",
+        n_kept=f"sum(n) FILTER (WHERE {is_kept})",
+        rounds="INT(max(kept.rounds))",
+        mean=f"sum(n * {value}) FILTER (WHERE {is_kept}) / sum(n) FILTER (WHERE {is_kept})",
+        greatest=f"max({value}) FILTER (WHERE {is_kept})",
+    )
+    return _with_limits(counts, groups or {"": _Kept()}).groupBy(*keys).agg(*outcome)
+
+
 @dataclass
 class _Kept:
-    """What is left of a group: always an interval, since values are dropped from the ends."""
+    """What is left of a group: always an interval, since values are dropped from the ends.
+
+    Deviations are summed around ``centre`` and in multiples of ``unit``, to keep them accurate.
+    """
 
     low: float = -math.inf
     high: float = math.inf
     centre: float = 0.0
+    unit: float = 1.0
     rounds: int = 0
-    just_centred: bool = False
+    remeasuring: bool = False
 
     def narrow(self, measured: Row, deviations: float) -> bool:
         """Take in one pass's figures. Return False once nothing more is to be dropped."""
         if measured.least == measured.greatest:
             return False
-        variance = measured.square - measured.offset * measured.offset
-        spread = math.sqrt(max(variance, 0.0))
-        self.centre += measured.offset
-        self.just_centred = not self.just_centred and abs(measured.offset) > _FAR_OFF * spread
-        if self.just_centred:
+        spread = math.sqrt(max(measured.square - measured.offset * measured.offset, 0.0))
+        accurate = abs(measured.offset) < _FAR_OFF * spread < math.inf
+        reach = deviations * spread * self.unit * (1 + _NOISE)
+        self.centre, self.unit = measured.mean, measured.greatest - measured.least
+        self.remeasuring = not (accurate or self.remeasuring)
+        if self.remeasuring:
             return True
-        reach = deviations * spread * (1 + _NOISE)
-        low, high = self.centre - reach, self.centre + reach
+        low, high = measured.mean - reach, measured.mean + reach
         if not (measured.least < low or measured.greatest > high):
             return False
         self.low, self.high = max(self.low, low), min(self.high, high)
@@ -48,43 +92,12 @@ class _Kept:
         return True
 
 
-def clipped_mean(
-    rows: DataFrame, keys: Sequence[str], value: str, deviations: float = 3, max_rounds: int = 20
-) -> DataFrame:
-    """Per group, drop values too many deviations from the mean, again and again, until none is.
+def _with_limits(counts: DataFrame, groups: Mapping[str, _Kept]) -> DataFrame:
+    """Give each count its group's state as ``kept``, from a constant rather than by a join."""
 
-    Returns ``n``, ``n_kept``, the ``rounds`` that dropped something, and the ``mean`` and
-    ``greatest`` of the kept values, which must be finite; the keys must not be null. The rows are
-    read once, into counts per distinct value. Each pass sums those counts and brings back four
-    numbers per group, so this suits few groups of any size, such as months.
-    """
-    counts = materialize(value_counts(rows, keys, value))
-    groups = counts.select(*keys).distinct().take(MAX_GROUPS + 1)
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"Can't clip more than {MAX_GROUPS} groups at once")
-    states = {tuple(group): _Kept() for group in groups}
-    key_types = counts.select(*keys).schema.toDDL()
+    def as_struct(kept: _Kept) -> str:
+        fields = (f"DOUBLE('{float(number)!r}') AS {name}" for name, number in vars(kept).items())
+        return f"struct({', '.join(fields)})"
 
-    def remaining(chosen: Sequence[tuple]) -> DataFrame:
-        limits = small_frame(
-            rows.sparkSession,
-            [(*g, states[g].low, states[g].high, states[g].centre, states[g].rounds) for g in chosen],
-            f"{key_types}, low double, high double, centre double, rounds int",
-        )
-        return counts.join(F.broadcast(limits), list(keys)).where(f"{value} BETWEEN low AND high")
-
-    moments = named(
-        least=f"min({value})",
-        greatest=f"max({value})",
-        offset=f"sum(n * ({value} - centre)) / sum(n)",
-        square=f"sum(n * pow({value} - centre, 2)) / sum(n)",
-    )
-    active = list(states)
-    while active := [group for group in active if states[group].rounds < max_rounds]:
-        measured = remaining(active).groupBy(*keys).agg(*moments).collect()
-        by_group = {tuple(row[: len(keys)]): row for row in measured}
-        active = [group for group, row in by_group.items() if states[group].narrow(row, deviations)]
-
-    kept = remaining(list(states)).groupBy(*keys, "rounds")
-    figures = named(n_kept="sum(n)", mean=f"sum(n * {value}) / sum(n)", greatest=f"max({value})")
-    return counts.groupBy(*keys).agg(*named(n="sum(n)")).join(kept.agg(*figures), list(keys))
+    entries = ", ".join(f"{literal(label)}, {as_struct(kept)}" for label, kept in groups.items())
+    return counts.selectExpr("*", f"map({entries})[label] AS kept")

@@ -62,6 +62,8 @@ def read_if_present(spark: SparkSession, path: str, **options) -> DataFrame | No
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
+        if error.getCondition() == "COLUMN_ALREADY_EXISTS":
+            raise ValueError(f"Column names collide once lower-cased in {path}") from error
         raise
 
 
