@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 SECONDS_FROM_YEAR_ONE_TO_1970 = 62_135_596_800
 
+_MONTH_LABELS = ", ".join(f"'{month:02d}'" for month in range(1, 13))
+
 
 def whole_seconds(time: str) -> Column:
     """Seconds since 1970 with the fraction cut off."""
@@ -32,12 +34,15 @@ def is_weekend(time: str) -> Column:
 
 def year_label(time: str) -> Column:
     """The year of a date or time as four digits of text."""
-    return F.expr(f"lpad(year({time}), 4, '0')")
+    return F.expr(f"IF(year({time}) >= 1000, STRING(year({time})), lpad(year({time}), 4, '0'))")
 
 
 def month_labels(time: str) -> dict[str, Column]:
-    """The partition columns ``ano`` and ``mes`` for a date or time."""
-    return {"ano": year_label(time), "mes": F.expr(f"lpad(month({time}), 2, '0')")}
+    """The partition columns ``ano`` and ``mes`` for a date or time.
+
+    They are computed for every row, so they do without the far slower ``date_format``.
+    """
+    return {"ano": year_label(time), "mes": F.expr(f"array({_MONTH_LABELS})[month({time}) - 1]")}
 
 
 def labelled_month() -> Column:

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.sql import named
-from meterlake.operators.ordered import running_totals
 from meterlake.schemas import DROPOFF, MONTH, PICKUP
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
@@ -41,8 +40,8 @@ def peak_trips_in_progress(trips: DataFrame) -> DataFrame:
     """The most trips under way at one instant of each day, and the first such instant.
 
     A trip counts from its pickup up to, but without, its dropoff; those over 24 hours are left
-    out. A trip that passes midnight starts again there, which makes the days independent, and
-    each day's running count is then worked out minute by minute in parallel.
+    out. A trip that passes midnight starts again there, which makes the days independent. Each
+    minute finds its own peak in parallel, and a day then only has to add up its 1440 minutes.
     """
     spans = trips.where(f"{DROPOFF} - {PICKUP} <= INTERVAL 24 HOURS").selectExpr(
         f"{PICKUP} AS pickup",
@@ -54,16 +53,21 @@ def peak_trips_in_progress(trips: DataFrame) -> DataFrame:
                     IF(dropoff > midnight, midnight, NULL), 1,
                     nullif(dropoff, midnight), -1) AS (instant, step)"""
     )
-    changes = (
+    # Counts are negated, as "fall", so that one minimum finds both the highest and the earliest.
+    in_minute = "PARTITION BY trip_date, minute ORDER BY instant ROWS UNBOUNDED PRECEDING"
+    minutes = (
         events.where("instant IS NOT NULL")
         .groupBy("instant")
-        .agg(*named(trips="sum(step)"))
-        .selectExpr("DATE(instant) AS trip_date", "instant", "trips")
+        .agg(*named(step="sum(step)"))
+        .selectExpr("*", "DATE(instant) AS trip_date", "hour(instant) * 60 + minute(instant) AS minute")
+        .selectExpr("*", f"-sum(step) OVER ({in_minute}) AS fall")
+        .groupBy("trip_date", "minute")
+        .agg(*named(step="sum(step)", top="min(struct(fall, instant))"))
     )
-    minute = F.expr("hour(instant) * 60 + minute(instant)")
+    at_start = "sum(step) OVER (PARTITION BY trip_date ORDER BY minute) - step"
     return (
-        running_totals(changes, ["trip_date"], ["instant"], ["trips"], minute)
+        minutes.selectExpr("trip_date", f"top.fall - ({at_start}) AS fall", "top.instant")
         .groupBy("trip_date")
-        .agg(*named(peak="min(struct(-trips_so_far AS fewest, instant))"))
-        .selectExpr("trip_date", "-peak.fewest AS peak_trips", "peak.instant AS peak_at")
+        .agg(*named(top="min(struct(fall, instant))"))
+        .selectExpr("trip_date", "-top.fall AS peak_trips", "top.instant AS peak_at")
     )

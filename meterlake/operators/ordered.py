@@ -34,8 +34,10 @@ def running_totals(
             *(f"sum({w}) OVER ({group}) AS {w}_total" for w in weights),
         )
 
-    # Inside a struct, null keys are equal in a join just as they are in a grouping.
-    bucketed = rows.withColumns({"_group": F.struct(*keys), "_bucket": bucket})
+    # Inside a struct, null keys are equal in a join just as they are in a grouping. And as neither
+    # join key is nullable, Spark adds no filter to one side that would stop both from sharing the
+    # shuffle that produced ``rows``.
+    bucketed = rows.withColumns({"_group": F.struct(*keys), "_bucket": F.nvl(bucket, F.lit(0))})
     earlier = "PARTITION BY _group ORDER BY _bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     offsets = (
         bucketed.groupBy("_group", "_bucket")

@@ -13,7 +13,7 @@ from meterlake.functions.clock import month_labels
 from meterlake.operators.schema import BAD_VALUES
 from meterlake.plans import jobs
 from meterlake.plans.lake import Lake
-from meterlake.plans.layers import INGESTED_AT, load_bronze
+from meterlake.plans.layers import INGESTED_AT, load_feed
 from meterlake.plans.reconcile import per_month
 from meterlake.profiling.columns import filled_counts
 from meterlake.schemas import MONTH, MONTH_COLUMNS, PICKUP, YELLOW_COLUMNS
@@ -31,19 +31,12 @@ from meterlake.sources.feeds import (
     months_of,
     newest_rows,
 )
-from meterlake.sources.partitions import Month, partitions_of
+from meterlake.sources.partitions import Month
 from meterlake.sources.table import ForeignRowsError, Table
 
 BRONZE_COLUMNS = {**YELLOW_COLUMNS, **MONTH_COLUMNS}
 
 
-def load_feed(bronze: Table, feed: DataFrame, **options) -> list[Month]:
-    """Replace each of the feed's months in bronze, all in one write, and return those months."""
-    months = months_of(feed)
-    load_bronze(bronze, [by_month(feed)], partitions_of(months), **options)
-    return months
-
-
 def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the monthly files of the old and then the current layout, and load each into bronze."""
     lake = Lake.scratch(spark)

@@ -9,15 +9,14 @@ doesn't exist: a month that was never published must not halt a schedule.
 import logging
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from meterlake.marts.registry import MARTS
 from meterlake.operators.schema import lower_names
 from meterlake.plans import layers
 from meterlake.quality.rules import RULES
 from meterlake.schemas import Columns
-from meterlake.sources.partitions import parse_partition
-from meterlake.sources.raw import read_if_present
+from meterlake.sources.parquet import read_if_present
+from meterlake.sources.partitions import labelled, parse_partition
 from meterlake.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -41,9 +40,9 @@ def raw_to_bronze(
     if delivery is None:
         log.warning("%s: no raw file at %s, so nothing is written", dataset, raw_path)
         return None
-    labelled = lower_names(delivery).withColumns({k: F.lit(v) for k, v in partition.items()})
+    rows, keys = labelled(lower_names(delivery), partition), list(partition)
     bronze = Table(spark, bronze_path, table_name)
-    return layers.load_bronze(bronze, [labelled], [partition], declared, lenient, list(partition))
+    return layers.load_bronze(bronze, [rows], [partition], declared, lenient, keys).row_count
 
 
 def bronze_to_silver(
@@ -63,7 +62,8 @@ def bronze_to_silver(
     if not bronze.exists():
         log.warning("%s: no bronze table at %s, so nothing is written", dataset, bronze_path)
         return None
-    return layers.clean_to_silver(rule, bronze, Table(spark, silver_path, table_name), [partition])
+    silver = Table(spark, silver_path, table_name)
+    return layers.clean_to_silver(rule, bronze, silver, [partition]).row_count
 
 
 def silver_to_gold(
@@ -82,4 +82,5 @@ def silver_to_gold(
     if not silver.exists():
         log.warning("%s: no silver table at %s, so nothing is written", mart_name, silver_path)
         return None
-    return layers.build_gold(mart, silver, Table(spark, gold_path, table_name), [partition])
+    gold = Table(spark, gold_path, table_name)
+    return layers.build_gold(mart, silver, gold, [partition]).row_count

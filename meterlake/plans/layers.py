@@ -1,7 +1,6 @@
 """What each layer does to its rows. Every function handles any number of months in one write.
 
-Bronze and silver are narrow: a scan, a projection, a filter and a write, with no shuffle. Each
-function returns the number of rows that it stored.
+Bronze and silver are narrow: a scan, a projection, a filter and a write, with no shuffle.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -15,7 +14,9 @@ from meterlake.marts.registry import Mart
 from meterlake.operators.schema import align_checked, conform, lower_names, unite
 from meterlake.quality.rules import Rule, Step
 from meterlake.schemas import MONTH, Columns
-from meterlake.sources.partitions import WHOLE_TABLE, Partition
+from meterlake.sources.feeds import by_month
+from meterlake.sources.parquet import Written
+from meterlake.sources.partitions import WHOLE_TABLE, Month, Partition, months_in
 from meterlake.sources.table import Table
 
 INGESTED_AT = "_ingestion_timestamp"
@@ -24,11 +25,11 @@ INGESTED_AT = "_ingestion_timestamp"
 def load_bronze(
     bronze: Table,
     deliveries: Iterable[DataFrame],
-    partitions: Sequence[Partition],
+    partitions: Sequence[Partition] | None = None,
     declared: Columns | None = None,
     lenient: bool = False,
     partition_by: Sequence[str] = MONTH,
-) -> int:
+) -> Written:
     """Store every row of the deliveries, in lower-case columns and stamped with the load time.
 
     ``deliveries`` has one frame per layout, each with its partition columns. With ``declared``,
@@ -56,13 +57,18 @@ def load_bronze(
     return bronze.replace(stamped, partitions, partition_by)
 
 
+def load_feed(bronze: Table, feed: DataFrame, **options) -> list[Month]:
+    """:func:`load_bronze` for every ``file_month`` of a published table; return those months."""
+    return months_in(load_bronze(bronze, [by_month(feed)], **options).partitions)
+
+
 def clean_to_silver(
     rule: Step,
     bronze: Table,
     silver: Table,
     partitions: Sequence[Partition],
     quarantine: Table | None = None,
-) -> int:
+) -> Written:
     """Store what the rule keeps of bronze's partitions, and the rest in ``quarantine`` if given."""
     if quarantine:
         if not isinstance(rule, Rule):
@@ -78,14 +84,14 @@ def build_gold(
     gold: Table,
     partitions: Sequence[Partition],
     lookup: Callable[[str], DataFrame] | None = None,
-) -> int:
+) -> Written:
     """Store the mart of silver's partitions. Lookups come from ``lookup``, else the catalog."""
     lookups = [(lookup or silver.spark.table)(name) for name in mart.lookups]
     affected = partitions if mart.by_month else WHOLE_TABLE
     return _promote(lambda trips: mart.build(trips, *lookups), silver, gold, affected)
 
 
-def _promote(step: Step, source: Table, target: Table, partitions: Sequence[Partition]) -> int:
+def _promote(step: Step, source: Table, target: Table, partitions: Sequence[Partition]) -> Written:
     """Replace the target's partitions. A new target takes over the source's partitioning."""
     rows = lower_names(step(source.read(partitions)))
     needed = {key for partition in partitions for key in partition}

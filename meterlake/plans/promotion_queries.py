@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.marts.registry import MARTS
 from meterlake.plans import jobs, runs
-from meterlake.plans.bronze_queries import load_feed
 from meterlake.plans.config import Dataset
 from meterlake.plans.lake import Lake
-from meterlake.plans.layers import load_bronze
+from meterlake.plans.layers import load_bronze, load_feed
 from meterlake.plans.reconcile import line_up, per_month, stale_months
 from meterlake.quality.rules import SILVER_COLUMNS, STANDARD
 from meterlake.schemas import MONTH, MONTH_COLUMNS

@@ -16,6 +16,7 @@ from meterlake.plans.config import Dataset
 from meterlake.plans.lake import Lake
 from meterlake.session import side_by_side, small_frame
 from meterlake.sources import files, raw
+from meterlake.sources.parquet import Written
 from meterlake.sources.partitions import Month, partitions_of
 
 log = logging.getLogger(__name__)
@@ -48,7 +49,7 @@ class TaskResult:
 class _Task:
     input_at: Clock
     output_at: Clock
-    write: Callable[[list[Month]], int | None]
+    write: Callable[[list[Month]], Written | None]
 
 
 def run_month(lake: Lake, month: Month, resume: bool = False) -> list[TaskResult]:
@@ -140,14 +141,14 @@ class _DatasetRun:
             due = [m for m, at in ready.items() if not self.resume or (task.output_at(m) or -1) < at]
             if ready and not due:
                 return TaskResult(dataset, name, UP_TO_DATE)
-            row_count = task.write(due) if due else None
+            written = task.write(due) if due else None
         except Exception as error:
             log.error("%s: task %s failed: %s", dataset, name, error)
             return TaskResult(dataset, name, FAILED, error=error)
-        if row_count is None:
+        if written is None:
             log.warning("%s: task %s has no input, so nothing is written", dataset, name)
             return TaskResult(dataset, name, NO_INPUT)
-        return TaskResult(dataset, name, WRITTEN, row_count, tuple(due))
+        return TaskResult(dataset, name, WRITTEN, written.row_count, tuple(due))
 
     def _raw_task(self) -> _Task:
         spark, root = self.lake.spark, self.lake.raw(self.dataset.name)
@@ -157,15 +158,16 @@ class _DatasetRun:
             endpoint = self.dataset.endpoint_template.format(year=year, month=number)
             return f"{self.lake.config.publisher_root.rstrip('/')}/{endpoint}"
 
-        def write(months: list[Month]) -> int:
-            return sum(side_by_side(spark, lambda m: raw.land_file(spark, source(m), root, m), months))
+        def write(months: list[Month]) -> Written:
+            sizes = side_by_side(spark, lambda m: raw.land_file(spark, source(m), root, m), months)
+            return Written(sum(sizes), partitions_of(months))
 
         return _Task(lambda month: files.modified_at(spark, source(month)), self._landed_at, write)
 
     def _bronze_task(self) -> _Task:
         dataset, bronze = self.dataset, self.lake.bronze(self.dataset.name)
 
-        def write(months: list[Month]) -> int | None:
+        def write(months: list[Month]) -> Written | None:
             found, frames = raw.read_months(self.lake.spark, self.lake.raw(dataset.name), months)
             if not found:
                 return None

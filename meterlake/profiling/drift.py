@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from meterlake.functions.clock import labelled_month, month_labels
 from meterlake.functions.numbers import is_finite, magnitude_band
-from meterlake.functions.sql import named
+from meterlake.functions.sql import literal, named
 from meterlake.operators.ordered import running_totals, value_counts
 from meterlake.schemas import MONTH
 
@@ -17,10 +17,12 @@ def month_on_month_distance(trips: DataFrame, columns: Sequence[str]) -> DataFra
     Each month's count of a value is entered twice, as "now" for that month and as "before" for
     the next, so both distributions of a comparison share one running total and need no join.
     """
-    values = trips.unpivot(list(MONTH), list(columns), "column_name", "value")
-    counts = value_counts(values.where(is_finite("value")), [*MONTH, "column_name"], "value")
-    sides = counts.withColumn("own_month", labelled_month()).selectExpr(
-        "column_name",
+    values = trips.withColumn("own_month", labelled_month()).selectExpr(
+        "own_month", f"posexplode(array({', '.join(columns)})) AS (position, value)"
+    )
+    counts = value_counts(values.where(is_finite("value")), ["own_month", "position"], "value")
+    sides = counts.selectExpr(
+        f"array({', '.join(map(literal, columns))})[position] AS column_name",
         "value",
         "stack(2, own_month, n, 0L, add_months(own_month, 1), 0L, n) AS (month, now, before)",
     )

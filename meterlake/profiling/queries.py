@@ -9,6 +9,7 @@ from meterlake.operators.clipping import clipped_mean
 from meterlake.operators.sampling import stratified_sample
 from meterlake.plans.lake import Lake
 from meterlake.profiling import columns, drift, sketches
+from meterlake.profiling.correlation import correlations
 from meterlake.quality.rules import DETAILED, STANDARD
 from meterlake.schemas import DROPOFF, FARE_COMPONENTS, MONTH, PICKUP, ROUTE
 from meterlake.sources.feeds import CURRENT, DELIVERY_COLUMNS, EARLY, RESENT, Feeds, by_month
@@ -76,7 +77,7 @@ def code_value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How distance, passengers and amounts move together over clean trips of plausible length."""
     trips = DETAILED(by_month(Feeds(spark, data_dir).yellow(CURRENT)))
-    return columns.correlations(trips.where(PLAUSIBLE_DISTANCE), CORRELATED)
+    return correlations(trips.where(PLAUSIBLE_DISTANCE), CORRELATED)
 
 
 def monthly_amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:

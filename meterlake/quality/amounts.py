@@ -41,7 +41,7 @@ def charges_and_reversals(trips: DataFrame) -> DataFrame:
     """Per journey and ``amount``: how many rows charge it and how many pay it back.
 
     Counting both signs under one key matches them without a join, so a record with a million
-    copies costs one row. Works on streams too.
+    copies costs one row.
     """
     return (
         trips.where(is_finite("total_amount") & F.expr("total_amount <> 0"))
@@ -50,6 +50,12 @@ def charges_and_reversals(trips: DataFrame) -> DataFrame:
     )
 
 
+def refunded_journeys(trips: DataFrame) -> DataFrame:
+    """The complete journeys, with their ``amount``, that were both charged and paid back."""
+    counts = charges_and_reversals(trips.where(none_null(JOURNEY)))
+    return counts.where("charges > 0 AND reversals > 0").select(*JOURNEY, "amount")
+
+
 def restated_revenue(trips: DataFrame) -> DataFrame:
     """Revenue per pickup month and vendor, before and after refunds cancel their charges.
 

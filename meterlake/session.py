@@ -1,9 +1,12 @@
 """Session defaults, shared scratch space and other helpers around a SparkSession."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -22,12 +25,13 @@ MAX_CONCURRENT_JOBS = 8
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # A task meets few months, so it can keep their files open instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_borrowed_settings: Counter[tuple[SparkSession, str]] = Counter()
+_settings_lock = threading.Lock()
+
 
 def build_session(
     app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,6 +43,25 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give ``key`` a value while any thread is in this block, unless the session has its own."""
+    with _settings_lock:
+        borrowed = (spark, key) in _borrowed_settings or spark.conf.get(key, None) is None
+        if borrowed:
+            spark.conf.set(key, value)
+            _borrowed_settings[spark, key] += 1
+    try:
+        yield
+    finally:
+        if borrowed:
+            with _settings_lock:
+                _borrowed_settings[spark, key] -= 1
+                if not _borrowed_settings[spark, key]:
+                    del _borrowed_settings[spark, key]
+                    spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

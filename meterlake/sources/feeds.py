@@ -38,9 +38,12 @@ class Feeds:
     spark: SparkSession
     folder: str
 
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
     def read(self, table: str) -> DataFrame:
         """A table in its own spelling and types."""
-        return self.spark.read.parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.parquet(self.path(table))
 
     def read_each(self, tables: Sequence[str]) -> list[DataFrame]:
         """Several tables, each with its own schema."""

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, rather than a folder or nothing, at ``path``."""
+    store, location = _resolve(spark, path)
+    return store.exists(location) and store.getFileStatus(location).isFile()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in full, with its scheme, so that two spellings of one place compare equal."""
     store, location = _resolve(spark, path)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from meterlake.schemas import Columns
 from meterlake.sources import files
-from meterlake.sources.raw import read_if_present
+from meterlake.sources.parquet import read_if_present
 
 _SUMMARY_FILE = "_common_metadata"
 _SCHEMA_ENTRY = b"org.apache.spark.sql.parquet.row.metadata"

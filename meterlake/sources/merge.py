@@ -1,16 +1,16 @@
-"""Merging rows into a table by key. Only the partitions that the new rows fall in are read.
+"""Merging rows into a table. Only the partitions that the new rows fall in are read.
 
 Both merges can be repeated with the same rows without changing the result, which is what makes
-a replayed micro-batch harmless. A row's partition must follow from its key.
+a replayed micro-batch harmless. A row's partition must follow from what identifies the row.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.sql import quoted
+from meterlake.functions.sql import named, quoted
+from meterlake.operators.prefilter import possible_matches
 from meterlake.sources.partitions import Partition
 from meterlake.sources.table import Table
 
@@ -26,39 +26,45 @@ def upsert(
 
     If ``version`` names columns, the row in which they are greater wins, stored or new.
     """
-    with _touched(table, changes, partition_by) as (partitions, stored):
+    changes.persist()
+    try:
+        partitions, _ = _extent(changes, partition_by)
         if not partitions:
             return
+        stored = table.read_as(dict(changes.dtypes), partitions)
         if version:
             newest = F.max_by(F.struct(*changes.columns), F.struct(*version)).alias("newest")
             merged = stored.unionByName(changes).groupBy(*keys).agg(newest).select("newest.*")
         else:
-            merged = _without_keys(stored, changes, keys).unionByName(changes)
+            same_key = " AND ".join(f"old.{quoted(key)} <=> new.{quoted(key)}" for key in keys)
+            unchanged = stored.alias("old").join(changes.alias("new"), F.expr(same_key), "anti")
+            merged = unchanged.unionByName(changes)
         table.replace(merged.hint("rebalance", *partition_by), partitions, partition_by)
+    finally:
+        changes.unpersist()
 
 
-def insert_missing(
-    table: Table, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str]
-) -> None:
-    """Append the rows whose key the table doesn't have yet."""
-    with _touched(table, rows, partition_by) as (partitions, stored):
-        if partitions:
-            table.append(_without_keys(rows, stored, keys), partition_by)
-
+def append_unseen(table: Table, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    """Append one copy of each row that the table doesn't have yet. ``rows`` are read twice.
 
-@contextmanager
-def _touched(
-    table: Table, rows: DataFrame, partition_by: Sequence[str]
-) -> Iterator[tuple[list[Partition], DataFrame]]:
-    """Keep ``rows`` cached, and give their partitions along with what the table holds there."""
-    rows.persist()
-    try:
-        partitions = [row.asDict() for row in rows.select(*partition_by).distinct().collect()]
-        yield partitions, table.read_as(dict(rows.dtypes), partitions)
-    finally:
-        rows.unpersist()
+    New and stored rows meet in one aggregation. Unlike a join, that merges copies before the
+    shuffle, and takes null for equal to null.
+    """
+    partitions, count = _extent(rows, partition_by)
+    if not partitions:
+        return
+    stored = possible_matches(table.read_as(dict(rows.dtypes), partitions), rows, count, rows.columns)
+    unseen = (
+        stored.selectExpr("*", "true AS _stored")
+        .unionByName(rows.selectExpr("*", "false AS _stored"))
+        .groupBy(*map(quoted, rows.columns))
+        .agg(*named(_stored="bool_or(_stored)"))
+        .where("NOT _stored")
+    )
+    table.append(unseen.drop("_stored"), partition_by)
 
 
-def _without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    same_key = " AND ".join(f"own.{quoted(key)} <=> other.{quoted(key)}" for key in keys)
-    return rows.alias("own").join(others.alias("other"), F.expr(same_key), "anti")
+def _extent(rows: DataFrame, partition_by: Sequence[str]) -> tuple[list[Partition], int]:
+    """The partitions that the rows fall in, and the number of rows."""
+    sizes = rows.groupBy(*partition_by).count().collect()
+    return [dict(zip(partition_by, size)) for size in sizes], sum(size[-1] for size in sizes)

@@ -6,6 +6,9 @@ from datetime import date
 from typing import NamedTuple
 from urllib.parse import unquote
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from meterlake.functions.sql import literal, quoted
 from meterlake.schemas import Period
 
@@ -64,6 +67,16 @@ def partitions_of(months: Sequence[Month]) -> list[Partition]:
     return [month.partition for month in months]
 
 
+def months_in(partitions: Sequence[Partition]) -> list[Month]:
+    """The inverse of :func:`partitions_of`."""
+    return [Month(int(partition["ano"]), int(partition["mes"])) for partition in partitions]
+
+
+def labelled(rows: DataFrame, partition: Partition) -> DataFrame:
+    """``rows`` with the partition's keys as constant columns."""
+    return rows.withColumns({key: F.lit(value) for key, value in partition.items()})
+
+
 def parse_partition(keys: str, values: str) -> Partition:
     """Pair up comma-separated keys and values such as ``"ano,mes"`` and ``"2023,01"``.
 

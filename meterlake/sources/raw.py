@@ -4,16 +4,14 @@ import logging
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.functions.clock import month_labels
 from meterlake.schemas import MONTH
 from meterlake.session import side_by_side
-from meterlake.sources import files
-from meterlake.sources.partitions import Month, folder_of
+from meterlake.sources.feeds import by_month
+from meterlake.sources.layout import Layout
+from meterlake.sources.parquet import read_if_present, write_partitions
+from meterlake.sources.partitions import Month, folder_of, labelled, months_in
 
 log = logging.getLogger(__name__)
 
@@ -29,42 +27,13 @@ def land(feed: DataFrame, root: str) -> list[Month]:
     One pass lands all months. A delivery takes the place of an earlier one for the same month.
     Returns the months landed, oldest first.
     """
-    seen = Observation()
-    (
-        feed.observe(seen, F.collect_set("file_month").alias("months"))
-        .withColumns(month_labels("file_month"))
-        .drop("file_month", "landed_at")
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(root, mode="overwrite", partitionBy=list(MONTH))
-    )
-    return sorted({Month.of(day) for day in seen.get["months"]})
+    return months_in(write_partitions(by_month(feed), root, MONTH, "overwrite").partitions)
 
 
 def land_file(spark: SparkSession, source: str, root: str, month: Month) -> int:
     """Put the Parquet at ``source`` in the month's folder as it is; return its number of rows."""
-    seen = Observation()
-    (
-        spark.read.parquet(source)
-        .observe(seen, F.count("*").alias("rows"))
-        .withColumns({key: F.lit(value) for key, value in month.partition.items()})
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(root, mode="overwrite", partitionBy=list(MONTH))
-    )
-    return seen.get["rows"]
-
-
-def read_if_present(spark: SparkSession, path: str, **options) -> DataFrame | None:
-    """Read Parquet, or return None if ``path`` holds no file. Unreadable files still raise."""
-    if not files.matching(spark, path):
-        return None
-    try:
-        return spark.read.options(**options).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return None
-        if error.getCondition() == "COLUMN_ALREADY_EXISTS":
-            raise ValueError(f"Column names collide once lower-cased in {path}") from error
-        raise
+    rows = labelled(spark.read.parquet(source), month.partition)
+    return write_partitions(rows, root, MONTH, "overwrite").row_count
 
 
 def read_months(
@@ -83,13 +52,9 @@ def read_months(
             log.warning("No raw file for %s under %s", month, root)
             continue
         delivered.append(month)
-        fields = tuple(field for field in rows.schema if field.name.lower() not in MONTH)
-        folders_by_layout[fields].append(month_folder(root, month))
-
-    frames = []
-    for fields, folders in folders_by_layout.items():
-        schema = StructType(list(fields))
-        for key in MONTH:
-            schema.add(key, "string")
-        frames.append(spark.read.schema(schema).option("basePath", root).parquet(*folders))
-    return delivered, frames
+        layout = Layout(keys=MONTH).extended(rows.schema)
+        folders_by_layout[layout].append(month_folder(root, month))
+    return delivered, [
+        spark.read.schema(layout.schema).option("basePath", root).parquet(*folders)
+        for layout, folders in folders_by_layout.items()
+    ]

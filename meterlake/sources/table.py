@@ -11,16 +11,24 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.sql import literal, named, quoted
+from meterlake.functions.sql import literal, quoted
 from meterlake.operators.schema import align, conform
 from meterlake.schemas import Columns
 from meterlake.session import materialize
 from meterlake.sources import catalog, files
 from meterlake.sources.layout import Layout, infer_layout, read_layout, write_layout
-from meterlake.sources.partitions import WHOLE_TABLE, Partition, belongs_to, folder_of, partition_at
+from meterlake.sources.parquet import Written, write_partitions
+from meterlake.sources.partitions import (
+    WHOLE_TABLE,
+    Partition,
+    belongs_to,
+    folder_of,
+    labelled,
+    partition_at,
+)
 
 _FINISHED_MARKER = "_SUCCESS"
 _STREAM_LOG = "_spark_metadata"
@@ -83,49 +91,47 @@ class Table:
         return files.modified_at(self.spark, self._marker(tuple(partition), partition))
 
     def replace(
-        self, rows: DataFrame, partitions: Sequence[Partition], partition_by: Sequence[str] = ()
-    ) -> int:
-        """Make ``rows`` the whole content of the given partitions, and return their number.
+        self,
+        rows: DataFrame,
+        partitions: Sequence[Partition] | None,
+        partition_by: Sequence[str] = (),
+    ) -> Written:
+        """Make ``rows`` the whole content of the partitions; None means those that they fall in.
 
         A listed partition that gets no rows is emptied, and a row of an unlisted one raises
         :class:`ForeignRowsError`. Known columns keep their stored types; new ones are added
         without touching other partitions. A new table is partitioned by ``partition_by``, or
         else by the partitions' own keys.
         """
-        asked = tuple(dict.fromkeys(key for partition in partitions for key in partition))
+        listed = partitions or ()
+        asked = tuple(dict.fromkeys(key for partition in listed for key in partition))
         layout, rows = self._prepare(rows, tuple(partition_by) or asked)
         if not set(asked) <= set(layout.keys):
             raise ValueError(f"{self.path} is partitioned by {layout.keys}, not by {asked}")
-        before = self._stored(layout, partitions)
-        if before and not layout.keys:
+        before = self._stored(layout, listed)
+        if not layout.keys and self.exists():
             # Spark empties an unpartitioned folder first, so the rows must be safe by then.
             rows = materialize(rows)
 
-        try:
-            count, written = self._write(_guarded(rows, layout, partitions), layout, "overwrite")
-        except (PySparkException, Py4JJavaError) as error:
-            if f"[USER_RAISED_EXCEPTION] {_FOREIGN_ROW}" in str(error):
-                raise ForeignRowsError(f"{_FOREIGN_ROW} in {self.path}: {partitions}") from error
-            raise
-
-        emptied = [partition for partition in before if partition not in written]
+        written = self._write(rows, layout, partitions, "overwrite")
+        emptied = [each for each in before if layout.keys and each not in written.partitions]
         for partition in emptied:
             folder = folder_of(self.path, layout.keys, partition)
             rows.drop(*layout.keys).limit(0).write.parquet(folder, mode="overwrite")
-        self._publish(layout, written)
-        self._mark_finished(layout, [*written, *emptied, *partitions])
-        return count
+        self._publish(layout, written.partitions)
+        self._mark_finished(layout, [*written.partitions, *emptied, *listed])
+        return written
 
-    def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Make ``rows`` the whole content of the table, and return their number."""
+    def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Written:
+        """Make ``rows`` the whole content of the table."""
         return self.replace(rows, WHOLE_TABLE, partition_by)
 
-    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Add ``rows`` to the table, and return their number. Repeating this adds them again."""
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Written:
+        """Add ``rows`` to the table. Repeating this adds them again."""
         layout, rows = self._prepare(rows, tuple(partition_by))
-        count, written = self._write(_guarded(rows, layout, WHOLE_TABLE), layout, "append")
-        self._publish(layout, written)
-        return count
+        written = self._write(rows, layout, None, "append")
+        self._publish(layout, written.partitions)
+        return written
 
     def register(self, layout: Layout | None = None) -> None:
         """Enter the folder and all its partitions in the catalog, without rewriting any data.
@@ -156,18 +162,16 @@ class Table:
             raise ValueError(f"Rows for {self.path} lack the partition columns {missing}")
         return layout.extended(rows.schema), rows
 
-    def _write(self, rows: DataFrame, layout: Layout, mode: str) -> tuple[int, list[Partition]]:
-        """Write, and learn the row count and the partitions reached from that same pass."""
-        seen = Observation()
-        keys = ", ".join(map(quoted, layout.keys))
-        (
-            rows.observe(seen, *named(rows="count(*)", partitions=f"collect_set(array({keys}))"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode=mode, partitionBy=list(layout.keys))
-        )
-        metrics = seen.get
-        written = [dict(zip(layout.keys, values)) for values in metrics["partitions"]]
-        return metrics["rows"], written if layout.keys else [{}]
+    def _write(
+        self, rows: DataFrame, layout: Layout, allowed: Sequence[Partition] | None, mode: str
+    ) -> Written:
+        checked = _guarded(rows, layout, WHOLE_TABLE if allowed is None else allowed)
+        try:
+            return write_partitions(checked, self.path, layout.keys, mode)
+        except (PySparkException, Py4JJavaError) as error:
+            if f"[USER_RAISED_EXCEPTION] {_FOREIGN_ROW}" in str(error):
+                raise ForeignRowsError(f"{_FOREIGN_ROW} in {self.path}") from error
+            raise
 
     def _publish(self, layout: Layout, partitions: Sequence[Partition]) -> None:
         with _metadata_lock:
@@ -216,11 +220,10 @@ def _guarded(rows: DataFrame, layout: Layout, partitions: Sequence[Partition]) -
     """
     if not layout.keys:
         return rows
-    labelled = " AND ".join(f"{quoted(key)} <> ''" for key in layout.keys)
+    has_keys = " AND ".join(f"{quoted(key)} <> ''" for key in layout.keys)
     carrier = next(name for name in rows.columns if name not in layout.keys)
     guard = F.expr(
-        f"IF({labelled} AND ({belongs_to(partitions)}), {quoted(carrier)}, "
+        f"IF({has_keys} AND ({belongs_to(partitions)}), {quoted(carrier)}, "
         f"raise_error({literal(_FOREIGN_ROW)}))"
     )
-    constants = partitions[0] if len(partitions) == 1 else {}
-    return rows.withColumns({carrier: guard} | {k: F.lit(v) for k, v in constants.items()})
+    return labelled(rows.withColumn(carrier, guard), partitions[0] if len(partitions) == 1 else {})

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake.functions.clock import hour_start, labelled_month
 from meterlake.functions.sql import named
@@ -22,8 +23,8 @@ from meterlake.quality.rules import SILVER_COLUMNS, STANDARD
 from meterlake.schemas import PICKUP
 from meterlake.session import materialize, side_by_side
 from meterlake.sources.feeds import by_month
+from meterlake.sources.partitions import Partition, labelled
 from meterlake.sources.table import Table
-from meterlake.streaming.sinks import Stream
 
 HOUR_COLUMNS = {
     "hour_start": "timestamp_ntz",
@@ -47,10 +48,10 @@ class HourCloser:
     set_aside: Table
     wait_hours: int = 72
 
-    def stream(self, arrivals: DataFrame) -> Stream:
+    def stream(self, arrivals: DataFrame) -> DataStreamWriter:
         """The stream that takes in the clean trips among ``arrivals``."""
         trips = STANDARD(by_month(arrivals)).withColumn("hour_start", hour_start(PICKUP))
-        return Stream(self.open_hours.spark, trips.writeStream.foreachBatch(self.take_batch))
+        return trips.writeStream.foreachBatch(self.take_batch)
 
     def take_batch(self, trips: DataFrame, batch_id: int) -> None:
         """Add one batch to the open hours, and publish those whose waiting time is over."""
@@ -95,5 +96,5 @@ class HourCloser:
         return f"hour_start < TIMESTAMP_NTZ '{clock}' - INTERVAL {self.wait_hours} HOURS"
 
 
-def _store(table: Table, rows: DataFrame, partition: dict[str, str]) -> None:
-    table.replace(rows.withColumns({k: F.lit(v) for k, v in partition.items()}), [partition])
+def _store(table: Table, rows: DataFrame, partition: Partition) -> None:
+    table.replace(labelled(rows, partition), [partition])

@@ -7,60 +7,40 @@ state grows with the calendar only. For state with a hard bound, see ``closing``
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake.functions.clock import hour_start, month_labels, year_label
-from meterlake.functions.sql import literal, named, none_null
+from meterlake.functions.sql import literal, named
 from meterlake.marts.passengers import passenger_totals
 from meterlake.marts.revenue import monthly_revenue
 from meterlake.marts.zones import with_borough
 from meterlake.plans.layers import INGESTED_AT
-from meterlake.quality.amounts import charges_and_reversals
 from meterlake.quality.rules import DETAILED, RULES, STANDARD, Rule
-from meterlake.schemas import JOURNEY, MONTH, PICKUP, YELLOW_COLUMNS
+from meterlake.schemas import MONTH, PICKUP
 from meterlake.sources.feeds import by_month
 from meterlake.sources.table import Table
-from meterlake.streaming.sinks import Stream, appending, inserting_once, upserting
+from meterlake.streaming.sinks import appending, upserting
 
 PICKUP_YEAR = "pickup_year"
 
 
-def ingest(arrivals: DataFrame, bronze: Table) -> Stream:
+def ingest(arrivals: DataFrame, bronze: Table) -> DataStreamWriter:
     """Append every arriving row to bronze, stamped with its load time."""
     stamped = by_month(arrivals).withColumn(INGESTED_AT, F.current_timestamp())
     return appending(stamped, bronze, MONTH)
 
 
-def clean(arrivals: DataFrame, silver: Table, rule_name: str = "yellow_taxi") -> Stream:
+def clean(arrivals: DataFrame, silver: Table, rule_name: str = "yellow_taxi") -> DataStreamWriter:
     """Append to silver what the named rule keeps of the arriving rows."""
     return appending(RULES.get(rule_name)(by_month(arrivals)), silver, MONTH)
 
 
-def drop_repeats(arrivals: DataFrame, table: Table) -> Stream:
-    """Append only the first copy of each record, however far apart the copies arrive."""
-    first_copies = by_month(arrivals.dropDuplicates(list(YELLOW_COLUMNS)))
-    return appending(first_copies, table, MONTH, state_per_trip=True)
-
-
-def report_refunds(arrivals: DataFrame, table: Table) -> Stream:
-    """Append a journey once both its charge and its reversal have come, in either order.
-
-    One state entry per journey remembers which of the two were seen. A stream-to-stream join
-    would store every row, and pair each copy of a charge with each copy of its reversal.
-    """
-    refunded = (
-        charges_and_reversals(arrivals.where(none_null(JOURNEY)))
-        .where("charges > 0 AND reversals > 0")
-        .select(*JOURNEY, "amount")
-    )
-    return inserting_once(refunded.withColumns(month_labels(PICKUP)), table, refunded.columns, MONTH)
-
-
-def track_monthly_revenue(arrivals: DataFrame, gold: Table) -> Stream:
+def track_monthly_revenue(arrivals: DataFrame, gold: Table) -> DataStreamWriter:
     """Keep the monthly revenue mart current."""
     return upserting(monthly_revenue(STANDARD(by_month(arrivals))), gold, MONTH, MONTH)
 
 
-def track_hourly_passengers(arrivals: DataFrame, gold: Table) -> Stream:
+def track_hourly_passengers(arrivals: DataFrame, gold: Table) -> DataStreamWriter:
     """Keep trips and passengers per clock hour of pickup current, correcting past hours."""
     hours = (
         STANDARD(by_month(arrivals))
@@ -71,7 +51,7 @@ def track_hourly_passengers(arrivals: DataFrame, gold: Table) -> Stream:
     return upserting(hours, gold, ["hour_start"], [PICKUP_YEAR])
 
 
-def track_borough_demand(arrivals: DataFrame, gold: Table, zones: DataFrame) -> Stream:
+def track_borough_demand(arrivals: DataFrame, gold: Table, zones: DataFrame) -> DataStreamWriter:
     """Keep pickups per borough current for an hour that slides on by the quarter."""
     windows = (
         with_borough(DETAILED(by_month(arrivals)), zones, "pulocationid", "borough")
@@ -85,7 +65,7 @@ def track_borough_demand(arrivals: DataFrame, gold: Table, zones: DataFrame) ->
 
 def watch_rejections(
     arrivals: DataFrame, table: Table, rule: Rule = STANDARD, alert_above_percent: int = 10
-) -> Stream:
+) -> DataStreamWriter:
     """Count what the rule rejects, by reason, per month and vendor; flag those that lose too much."""
     reasons = {why: f"count_if(reason = {literal(why)})" for why in rule.requirements}
     keys = [*MONTH, "vendorid"]
@@ -99,7 +79,7 @@ def watch_rejections(
     return upserting(counts, table, keys, MONTH)
 
 
-def track_newest_delivery(arrivals: DataFrame, gold: Table) -> Stream:
+def track_newest_delivery(arrivals: DataFrame, gold: Table) -> DataStreamWriter:
     """Keep each month's totals on its newest republished file, in whatever order files arrive.
 
     The state has a row per file. A later file outranks the stored one, and so does the same file

@@ -8,16 +8,16 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake.plans.lake import Lake
 from meterlake.plans.layers import INGESTED_AT
-from meterlake.schemas import MONTH
+from meterlake.session import scratch_folder
 from meterlake.sources.feeds import CURRENT, EARLY, RESENT, Feeds
 from meterlake.sources.table import Table
-from meterlake.streaming import jobs
+from meterlake.streaming import jobs, matching
 from meterlake.streaming.closing import HourCloser
 from meterlake.streaming.replay import replay
-from meterlake.streaming.sinks import Stream
 
 
 def stream_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +32,14 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct trip record, once."""
-    return _run(Feeds(spark, data_dir), jobs.drop_repeats, CURRENT).read().drop(*MONTH)
+    table = _run(Feeds(spark, data_dir), matching.drop_repeats, CURRENT)
+    return table.read().drop(*matching.PICKUP_MONTH)
 
 
 def stream_reversal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journeys whose charge and reversal have both arrived."""
-    return _run(Feeds(spark, data_dir), jobs.report_refunds, CURRENT).read().drop(*MONTH)
+    job = partial(matching.report_refunds, ledger=Table(spark, scratch_folder(spark)))
+    return _run(Feeds(spark, data_dir), job, CURRENT).read().drop(*matching.PICKUP_MONTH)
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,12 +78,12 @@ def stream_close_hours(spark: SparkSession, data_dir: str) -> DataFrame:
         open_hours=lake.gold("yellow", "open_hours"),
         set_aside=lake.quarantine("yellow"),
     )
-    replay(lake, [Feeds(spark, data_dir).read(CURRENT)], closer.stream)
+    replay(Feeds(spark, data_dir), [CURRENT], closer.stream, lake.folder("checkpoint"))
     return closer.account()
 
 
-def _run(feeds: Feeds, job: Callable[[DataFrame, Table], Stream], *tables: str) -> Table:
+def _run(feeds: Feeds, job: Callable[[DataFrame, Table], DataStreamWriter], *tables: str) -> Table:
     lake = Lake.scratch(feeds.spark)
     output = Table(feeds.spark, lake.folder("output"), f"{lake.config.database}.output")
-    replay(lake, feeds.read_each(tables), lambda arrivals: job(arrivals, output))
+    replay(feeds, tables, lambda arrivals: job(arrivals, output), lake.folder("checkpoint"))
     return output

@@ -1,34 +1,40 @@
-"""Replaying published tables through a streaming job, as they would have arrived."""
+"""Replaying published tables through a streaming job, in the order in which they came."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake.operators.schema import unite
-from meterlake.plans.lake import Lake
-from meterlake.session import side_by_side
-from meterlake.sources.feeds import newest_month_start
-from meterlake.streaming.sinks import Stream
+from meterlake.sources.feeds import Feeds, newest_month_start
+from meterlake.streaming.sinks import drain
 from meterlake.streaming.sources import read_arrivals
 
+_ALL_FILES = "*"
+_NO_FILES = "{}"
 
-def replay(lake: Lake, feeds: Sequence[DataFrame], job: Callable[[DataFrame], Stream]) -> None:
-    """Deliver the feeds' files, unchanged, to an inbox each, and run ``job`` on their arrivals.
 
-    The job first catches up on the earlier months and stops. Then the newest month arrives, and
-    a new instance of the job goes on from the checkpoint, as it would on a monthly schedule.
+def replay(
+    feeds: Feeds, tables: Sequence[str], job: Callable[[DataFrame], DataStreamWriter], checkpoint: str
+) -> None:
+    """Stream the tables' own files through ``job``, as a monthly schedule would have.
+
+    The job catches up on the earlier months and stops. Then the newest month arrives, and a new
+    instance of the job goes on from the checkpoint. Nothing is copied for this: the newest month
+    has a source of its own, which is shown no files until the restart.
     """
-    inboxes = {lake.folder("inbox", str(number)): feed for number, feed in enumerate(feeds)}
-    newest = newest_month_start(unite(feed.select("file_month") for feed in feeds))
-
-    def deliver_and_drain(files: str) -> None:
-        side_by_side(
-            lake.spark,
-            lambda inbox: inboxes[inbox].where(files).write.parquet(inbox, mode="append"),
-            inboxes,
-        )
-        arrivals = unite(read_arrivals(lake.spark, at, feed.schema) for at, feed in inboxes.items())
-        job(arrivals).drain(lake.folder("checkpoint"))
-
-    deliver_and_drain(f"file_month < DATE '{newest}'")
-    deliver_and_drain(f"file_month >= DATE '{newest}'")
+    frames = feeds.read_each(tables)
+    newest = newest_month_start(unite(frame.select("file_month") for frame in frames))
+
+    def arrivals(files: str, months: str) -> list[DataFrame]:
+        return [
+            read_arrivals(feeds.spark, feeds.path(table), frame.schema, pathGlobFilter=files).where(
+                months
+            )
+            for table, frame in zip(tables, frames)
+        ]
+
+    for newest_files in (_NO_FILES, _ALL_FILES):
+        earlier = arrivals(_ALL_FILES, f"file_month < DATE '{newest}'")
+        latest = arrivals(newest_files, f"file_month >= DATE '{newest}'")
+        drain(job(unite(earlier + latest)), checkpoint)

@@ -1,64 +1,29 @@
 """Writing streams to lake tables, each row once however often the stream is restarted."""
 
-import threading
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake.sources import merge
 from meterlake.sources.layout import Layout
 from meterlake.sources.table import Table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
-# A stream copies the session's settings as it starts, so starts must not overlap.
-_start_lock = threading.Lock()
+def drain(stream: DataStreamWriter, checkpoint: str) -> None:
+    """Go on from ``checkpoint``, take in everything that has arrived since, and stop again."""
+    stream.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
 
 
-@dataclass(frozen=True)
-class Stream:
-    """A stream that is ready to start. All its progress and state live in a checkpoint folder.
-
-    ``state_per_trip`` marks state that grows with the trips. It is kept in RocksDB, off the heap,
-    unless the session names a state store of its own.
-    """
-
-    spark: SparkSession
-    writer: DataStreamWriter
-    state_per_trip: bool = False
-
-    def start(self, checkpoint: str, **trigger) -> StreamingQuery:
-        """Start, or go on from ``checkpoint``; ``trigger`` is as for ``DataStreamWriter``."""
-        writer = self.writer.trigger(**(trigger or {"processingTime": "1 minute"}))
-        with _start_lock:
-            unset = [key for key in _ON_DISK_STATE if self.spark.conf.get(key, None) is None]
-            changed = unset if self.state_per_trip and _STATE_STORE in unset else []
-            try:
-                for key in changed:
-                    self.spark.conf.set(key, _ON_DISK_STATE[key])
-                return writer.start(checkpointLocation=checkpoint)
-            finally:
-                for key in changed:
-                    self.spark.conf.unset(key)
-
-    def drain(self, checkpoint: str) -> None:
-        """Take in everything that has arrived since the last stop, and stop again."""
-        self.start(checkpoint, availableNow=True).awaitTermination()
+def declare(table: Table, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    """Create the table for ``rows`` if need be, so that it can be read before the first batch."""
+    table.register(Layout(keys=tuple(partition_by)).extended(rows.schema))
 
 
-def appending(
-    rows: DataFrame, table: Table, partition_by: Sequence[str], state_per_trip: bool = False
-) -> Stream:
+def appending(rows: DataFrame, table: Table, partition_by: Sequence[str]) -> DataStreamWriter:
     """Append ``rows`` by Spark's file sink, whose log hides the files of an unfinished batch."""
     declare(table, rows, partition_by)
-    writer = rows.writeStream.format("parquet").option("path", table.path)
-    return Stream(table.spark, writer.partitionBy(*partition_by), state_per_trip)
+    return rows.writeStream.format("parquet").option("path", table.path).partitionBy(*partition_by)
 
 
 def upserting(
@@ -67,26 +32,12 @@ def upserting(
     keys: Sequence[str],
     partition_by: Sequence[str],
     version: Sequence[str] = (),
-) -> Stream:
+) -> DataStreamWriter:
     """After each batch, upsert the rows of a streaming aggregate that the batch changed."""
     declare(table, totals, partition_by)
-    writer = _on_changes(totals, lambda rows: merge.upsert(table, rows, keys, partition_by, version))
-    return Stream(table.spark, writer)
-
-
-def inserting_once(
-    findings: DataFrame, table: Table, keys: Sequence[str], partition_by: Sequence[str]
-) -> Stream:
-    """Append each key of a per-trip aggregate the first time that it shows up."""
-    declare(table, findings, partition_by)
-    writer = _on_changes(findings, lambda rows: merge.insert_missing(table, rows, keys, partition_by))
-    return Stream(table.spark, writer, state_per_trip=True)
-
-
-def declare(table: Table, rows: DataFrame, partition_by: Sequence[str]) -> None:
-    """Create the table for ``rows`` if need be, so that it can be read before the first batch."""
-    table.register(Layout(keys=tuple(partition_by)).extended(rows.schema))
+    return each_batch(totals, lambda rows: merge.upsert(table, rows, keys, partition_by, version))
 
 
-def _on_changes(aggregate: DataFrame, store: Callable[[DataFrame], None]) -> DataStreamWriter:
-    return aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: store(rows))
+def each_batch(rows: DataFrame, store: Callable[[DataFrame], None]) -> DataStreamWriter:
+    """Hand each batch's new or changed rows to ``store``, which must be safe to repeat."""
+    return rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))

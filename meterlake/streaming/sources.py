@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from meterlake.operators.schema import align
 from meterlake.schemas import YELLOW_COLUMNS, Columns
+from meterlake.sources import files
 
 
 def read_arrivals(
@@ -12,13 +13,15 @@ def read_arrivals(
     inbox: str,
     layout: StructType | str,
     columns: Columns = YELLOW_COLUMNS,
-    max_files_per_batch: int | None = None,
+    **options,
 ) -> DataFrame:
     """The files that land in ``inbox``, with lower-case names and the types of ``columns``.
 
     ``layout`` declares the files' own schema, so a feed in another layout needs another inbox.
+    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
     """
-    reader = spark.readStream.schema(layout)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return align(reader.parquet(inbox), columns)
+    if files.is_file(spark, inbox):
+        # The file source takes a single file only in the form of a pattern.
+        folder, slash, name = inbox.rpartition("/")
+        inbox = f"{folder}{slash}{{{name}}}"
+    return align(spark.readStream.schema(layout).options(**options).parquet(inbox), columns)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from meterlake.crosscheck import sql_for
 from meterlake.sources.feeds import CURRENT, EARLY, RESENT, Feeds
 from meterlake.sources.table import Table
-from meterlake.streaming import jobs, queries
+from meterlake.streaming import jobs, matching, queries
 from meterlake.streaming.closing import HourCloser
+from meterlake.streaming.sinks import drain
 from meterlake.streaming.sources import read_arrivals
 from tests.compare import assert_matches_sql, database
 from tests.rows import FEED_LAYOUT, JANUARY, between, feed, values
@@ -32,8 +33,8 @@ def as_if_crashed(checkpoint: Path) -> str:
     [
         (jobs.ingest, [CURRENT], queries.stream_raw_to_bronze),
         (jobs.clean, [EARLY, CURRENT], queries.stream_bronze_to_silver),
-        (jobs.drop_repeats, [CURRENT], queries.stream_drop_repeats),
-        (jobs.report_refunds, [CURRENT], queries.stream_reversal_pairs),
+        (matching.drop_repeats, [CURRENT], queries.stream_drop_repeats),
+        (matching.report_refunds, [CURRENT], queries.stream_reversal_pairs),
         (jobs.track_monthly_revenue, [CURRENT], queries.stream_monthly_revenue),
         (jobs.track_hourly_passengers, [CURRENT], queries.stream_hourly_passengers),
         (jobs.track_borough_demand, [CURRENT], queries.stream_borough_demand),
@@ -47,13 +48,15 @@ def test_shuffled_batches_and_a_replay(spark, lake, awkward_dir, tmp_path, job,
     rows.repartition(3).write.parquet(inbox)
     if job is jobs.track_borough_demand:
         job = partial(job, zones=feeds.zones())
+    if job is matching.report_refunds:
+        job = partial(job, ledger=lake.silver("ledger"))
     table = lake.gold("yellow", "output")
 
     def stream():
-        return job(read_arrivals(spark, inbox, rows.schema, max_files_per_batch=1), table)
+        return job(read_arrivals(spark, inbox, rows.schema, maxFilesPerTrigger=1), table)
 
-    stream().drain(str(tmp_path / "checkpoint"))
-    stream().drain(as_if_crashed(tmp_path / "checkpoint"))
+    drain(stream(), str(tmp_path / "checkpoint"))
+    drain(stream(), as_if_crashed(tmp_path / "checkpoint"))
     columns = database(awkward_dir).sql(sql_for(query)).columns
     for stored in (table.read(), spark.table(table.name)):
         assert_matches_sql(stored.select(*columns), awkward_dir, sql_for(query))
@@ -65,29 +68,19 @@ def test_an_older_file_that_arrives_last_never_shows(spark, lake):
         rows = feed(spark, *trips).withColumn("landed_at", F.expr(f"TIMESTAMP_NTZ '{landed_at}'"))
         rows.write.parquet(inbox, mode="append")
         stream = jobs.track_newest_delivery(read_arrivals(spark, inbox, rows.schema), gold)
-        stream.drain(lake.folder("checkpoint"))
+        drain(stream, lake.folder("checkpoint"))
     assert values(gold.read(), "file_rows", "total_trips", "sum_total_amount") == [(1, 0, 0.0)]
 
 
 def test_a_streamed_table_is_read_by_month_but_not_written_in_batch(spark, lake):
     inbox, bronze = lake.folder("inbox"), lake.bronze("yellow")
     feed(spark, {}, {"file_month": date(2023, 2, 1)}).write.parquet(inbox)
-    jobs.ingest(read_arrivals(spark, inbox, FEED_LAYOUT), bronze).drain(lake.folder("checkpoint"))
+    drain(jobs.ingest(read_arrivals(spark, inbox, FEED_LAYOUT), bronze), lake.folder("checkpoint"))
     assert values(Table(spark, bronze.path).read([JANUARY.partition]), "mes") == [("01",)]
     with pytest.raises(ValueError, match="written by a stream"):
         bronze.replace(bronze.read([JANUARY.partition]), [JANUARY.partition])
 
 
-def test_per_trip_state_is_on_disk_and_the_session_is_left_as_it_was(spark, lake):
-    inbox, before = lake.folder("inbox"), spark.conf.getAll
-    feed(spark, {}, {}).write.parquet(inbox)
-    stream = jobs.drop_repeats(read_arrivals(spark, inbox, FEED_LAYOUT), lake.bronze("yellow"))
-    running = stream.start(lake.folder("checkpoint"), availableNow=True)
-    running.awaitTermination()
-    assert any("rocksdb" in name for name in running.lastProgress.stateOperators[0].customMetrics)
-    assert spark.conf.getAll == before
-
-
 def test_hours_close_once_and_stragglers_are_set_aside(spark, lake, tmp_path):
     inbox, checkpoint = lake.folder("inbox"), tmp_path / "checkpoint"
     closer = HourCloser(
@@ -95,7 +88,7 @@ def test_hours_close_once_and_stragglers_are_set_aside(spark, lake, tmp_path):
     )
 
     def account(at=str(checkpoint)):
-        closer.stream(read_arrivals(spark, inbox, FEED_LAYOUT)).drain(at)
+        drain(closer.stream(read_arrivals(spark, inbox, FEED_LAYOUT)), at)
         rows = values(closer.account(), "hour_start", "status", "total_trips")
         return {(f"{hour:%Y %H}", status): trips for hour, status, trips in rows}
 

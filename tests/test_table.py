@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.operators import prefilter
 from meterlake.session import side_by_side, small_frame
 from meterlake.sources import merge
 from meterlake.sources.partitions import Month, parse_partition, partitions_of
@@ -31,7 +32,8 @@ def held(table: Table) -> list[tuple]:
 def test_replace_touches_only_its_month_and_can_be_repeated(table, frame):
     january = data_files(f"{table.path}/ano=2023/mes=01")
     for _ in range(2):
-        assert table.replace(frame((3, "2023", "02"), (3, "2023", "02")), [FEBRUARY.partition]) == 2
+        written = table.replace(frame((3, "2023", "02"), (3, "2023", "02")), [FEBRUARY.partition])
+        assert written == (2, [FEBRUARY.partition])
         assert held(table) == [(1, "01"), (3, "02"), (3, "02")]
     assert data_files(f"{table.path}/ano=2023/mes=01") == january
 
@@ -173,10 +175,19 @@ def test_upsert_updates_inserts_and_leaves_other_partitions(spark, lake):
     assert data_files(f"{table.path}/p=b") == untouched
 
 
-def test_insert_missing_can_be_repeated(table, frame):
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_unseen_rows_are_appended_once(table, frame, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(prefilter, "MAX_BROADCAST_HASHES", broadcast_limit)
+    offered = frame(*((n, "2023", "02") for n in (1, 2, 3, 3, None, None)))
     for _ in range(2):
-        merge.insert_missing(table, frame((2, "2023", "02"), (3, "2023", "02")), ["n"], ["ano", "mes"])
-    assert held(table) == [(1, "01"), (2, "02"), (3, "02")]
+        merge.append_unseen(table, offered, ["ano", "mes"])
+    assert held(table) == [(1, "01"), (1, "02"), (2, "02"), (3, "02"), (None, "02")]
+
+
+def test_writing_leaves_the_sessions_settings_as_they_were(spark, table, frame):
+    before = spark.conf.getAll
+    side_by_side(spark, lambda month: table.replace(frame((3, "2024", month)), None), ["01", "02"])
+    assert spark.conf.getAll == before
 
 
 def test_partition_arguments_are_trimmed_and_may_be_empty():
