@@ -38,11 +38,12 @@ def year_label(time: str) -> Column:
 
 
 def month_labels(time: str) -> dict[str, Column]:
-    """The partition columns ``ano`` and ``mes`` for a date or time.
+    """The partition columns ``ano`` and ``mes`` for a date or time; null for null.
 
     They are computed for every row, so they do without the far slower ``date_format``.
     """
-    return {"ano": year_label(time), "mes": F.expr(f"array({_MONTH_LABELS})[month({time}) - 1]")}
+    month = F.expr(f"get(array({_MONTH_LABELS}), month({time}) - 1)")
+    return {"ano": year_label(time), "mes": month}
 
 
 def labelled_month() -> Column:

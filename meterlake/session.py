@@ -44,18 +44,25 @@ def build_session(
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give ``key`` a value while any thread is in this block, unless the session has its own."""
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of ``settings`` that the session leaves unset, while any thread is in the block.
+
+    A value that the user has chosen is never touched, and afterwards the session is as it was.
+    """
     with _settings_lock:
-        borrowed = (spark, key) in _borrowed_settings or spark.conf.get(key, None) is None
-        if borrowed:
-            spark.conf.set(key, value)
+        borrowed = [
+            key
+            for key in settings
+            if _borrowed_settings[spark, key] or spark.conf.get(key, None) is None
+        ]
+        for key in borrowed:
+            spark.conf.set(key, settings[key])
             _borrowed_settings[spark, key] += 1
     try:
         yield
     finally:
-        if borrowed:
-            with _settings_lock:
+        with _settings_lock:
+            for key in borrowed:
                 _borrowed_settings[spark, key] -= 1
                 if not _borrowed_settings[spark, key]:
                     del _borrowed_settings[spark, key]

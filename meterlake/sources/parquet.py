@@ -7,12 +7,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from meterlake.functions.sql import named, quoted
-from meterlake.session import default_setting
+from meterlake.session import default_settings
 from meterlake.sources import files
 from meterlake.sources.partitions import Partition
 
 # A task meets few partitions, so it can keep their files open instead of sorting all its rows.
 OPEN_FILES_PER_TASK = 32
+# A month fills only part of a feed, so one split per core would leave most cores without rows.
+SPLITS_PER_CORE = 3
 
 
 class Written(NamedTuple):
@@ -36,6 +38,17 @@ def read_if_present(spark: SparkSession, path: str, **options) -> DataFrame | No
         raise
 
 
+def write_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that make partitioned writes faster. No result depends on them."""
+    splits = SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK),
+        "spark.sql.files.minPartitionNum": str(splits),
+        # Spark's default for zoned times, INT96, is deprecated and much slower to encode.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    }
+
+
 def write_partitions(rows: DataFrame, path: str, keys: Sequence[str], mode: str) -> Written:
     """Append to, or overwrite, just the partitions that ``rows`` fall in.
 
@@ -44,8 +57,7 @@ def write_partitions(rows: DataFrame, path: str, keys: Sequence[str], mode: str)
     seen = Observation()
     figures = named(rows="count(*)", keys=f"collect_set(array({', '.join(map(quoted, keys))}))")
     writer = rows.observe(seen, *figures).write.option("partitionOverwriteMode", "dynamic")
-    open_files = "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES_PER_TASK)
-    with default_setting(rows.sparkSession, *open_files):
+    with default_settings(rows.sparkSession, write_settings(rows.sparkSession)):
         writer.parquet(path, mode=mode, partitionBy=list(keys))
     observed = seen.get
     return Written(observed["rows"], [dict(zip(keys, each)) for each in sorted(observed["keys"])])
