@@ -1,68 +1,163 @@
 """The lake's jobs as commands, for ``spark-submit`` or an orchestrator to call."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from meterlake import commands
 from meterlake.plans import jobs, runs
 from meterlake.plans.config import LakeConfig
 from meterlake.plans.lake import Lake
+from meterlake.queries import all_queries
 from meterlake.session import build_session
 from meterlake.sources.partitions import Month
+from meterlake.sources.table import Table
+from meterlake.streaming import sinks
+from meterlake.streaming.registry import STREAMS
+from meterlake.streaming.sources import read_arrivals
+
+SHOWN_ROWS = 100
 
 # Each single-step job, with the options that it requires beside --table-name.
 _STEPS = {
-    "raw-to-bronze": (jobs.raw_to_bronze, ("dataset", "raw-path", "bronze-path")),
-    "bronze-to-silver": (
-        jobs.bronze_to_silver,
-        ("dataset", "rule-name", "bronze-path", "silver-path"),
-    ),
-    "silver-to-gold": (jobs.silver_to_gold, ("mart-name", "silver-path", "gold-path")),
+    jobs.raw_to_bronze: ("dataset", "raw-path", "bronze-path"),
+    jobs.bronze_to_silver: ("dataset", "rule-name", "bronze-path", "silver-path"),
+    jobs.silver_to_gold: ("mart-name", "silver-path", "gold-path"),
+}
+
+# Each command on a configured lake, with the options that it takes beside --config.
+_LAKE_COMMANDS = {
+    commands.fetch: ("month", "until", "resume"),
+    commands.run: ("month", "until", "resume", "layers"),
+    commands.answer: ("dataset", "month", "until", "output"),
+    commands.profile: ("dataset", "month", "until", "output"),
+    commands.reconcile: ("dataset", "output"),
+    commands.register: (),
+    commands.compact: (),
+}
+
+_OPTIONS = {
+    "dataset": {"required": True, "help": "a name from the configuration"},
+    "month": {"type": Month.parse, "help": "such as 2023-05"},
+    "until": {"type": Month.parse, "help": "the last month of a range that starts at --month"},
+    "resume": {"action": "store_true", "help": "skip what is already up to date"},
+    "layers": {"nargs": "+", "choices": runs.LAYERS, "default": runs.LAYERS},
+    "output": {"help": "a new folder for the whole result; without it, the first rows are shown"},
 }
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit status is 1 if a task failed; missing input is no failure."""
     options = vars(_parser().parse_args(argv))
-    command = options.pop("command")
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    spark = spark or build_session(f"meterlake {command}")
+    command, handler = options.pop("command"), options.pop("handler")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    return handler(spark or build_session(f"meterlake {command}"), **options) or 0
 
-    if command in _STEPS:
-        stored = _STEPS[command][0](spark, **options)
-        print(runs.NO_INPUT if stored is None else f"{runs.WRITTEN} {stored}")
-        return 0
 
-    lake = Lake(spark, LakeConfig.load(options["config"]))
-    months = options["month"].through(options["until"] or options["month"])
-    if command == "fetch":
-        results = runs.fetch_months(lake, months)
-    else:
-        results = runs.run_months(lake, months, options["resume"], options["layers"])
-    for result in results:
+def _run_step(spark: SparkSession, job: Callable, **arguments: str) -> None:
+    stored = job(spark, **arguments)
+    print(runs.NO_INPUT if stored is None else f"{runs.WRITTEN} {stored}")
+
+
+def _run_on_lake(
+    spark: SparkSession, job: Callable, config: str, output: str | None = None, **options
+) -> int:
+    if "month" in options:
+        options["months"] = _months(options.pop("month"), options.pop("until"))
+    outcome = job(Lake(spark, LakeConfig.load(config)), **options)
+    if isinstance(outcome, Mapping):
+        _deliver(outcome, output)
+        return 0
+    for result in outcome:
         count = "" if result.row_count is None else result.row_count
         print(f"{result.dataset_name} {result.task} {result.status} {count}".rstrip())
-    return int(any(result.status == runs.FAILED for result in results))
+    return int(any(result.status == runs.FAILED for result in outcome))
+
+
+def _run_stream(
+    spark: SparkSession,
+    name: str,
+    inbox: str,
+    layout: str,
+    table_path: str,
+    table_name: str | None,
+    checkpoint: str,
+    every: str | None,
+) -> None:
+    """Keep a table current from the files that land in a folder."""
+    job = STREAMS.get(name)
+    stream = job(read_arrivals(spark, inbox, layout), Table(spark, table_path, table_name))
+    if every:
+        sinks.follow(spark, stream.trigger(processingTime=every), checkpoint)
+    else:
+        sinks.drain(spark, stream, checkpoint)
+
+
+def _run_query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
+    """Run a ready-made query on a folder of published tables."""
+    _deliver({name: all_queries()[name](spark, data_dir)}, output)
+
+
+def _months(first: Month | None, last: Month | None) -> list[Month] | None:
+    if last and not (first and first <= last):
+        raise ValueError("--until needs a --month that isn't later")
+    return first.through(last or first) if first else None
+
+
+def _deliver(frames: Mapping[str, DataFrame], output: str | None) -> None:
+    for name, rows in frames.items():
+        if output:
+            rows.write.parquet(f"{output}/{name}")
+        else:
+            print(name)
+            rows.show(SHOWN_ROWS, truncate=80)
+
+
+def _purpose(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="meterlake", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    for name, (job, required) in _STEPS.items():
-        step = commands.add_parser(name, help=job.__doc__)
+    parser = argparse.ArgumentParser(prog="meterlake", description=__doc__.replace("``", ""))
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    for job, required in _STEPS.items():
+        step = subparsers.add_parser(job.__name__.replace("_", "-"), help=_purpose(job))
+        step.set_defaults(handler=_run_step, job=job)
         for option in (*required, "table-name"):
             step.add_argument(f"--{option}", required=True)
         step.add_argument("--partition-keys", default="", help="such as ano,mes; empty for all")
         step.add_argument("--partition-values", default="", help="such as 2023,01")
 
-    fetch = commands.add_parser("fetch", help="Land the publisher's files in the raw zone.")
-    run = commands.add_parser("run", help="Take months from raw to gold for every dataset.")
-    for configured in (fetch, run):
-        configured.add_argument("--config", required=True, help="a YAML or JSON file")
-        configured.add_argument("--month", required=True, type=Month.parse, help="such as 2023-05")
-        configured.add_argument("--until", type=Month.parse, help="the last month of a backfill")
-    run.add_argument("--resume", action="store_true", help="skip what is already up to date")
-    run.add_argument("--layers", nargs="+", choices=runs.LAYERS, default=runs.LAYERS)
+    for job, options in _LAKE_COMMANDS.items():
+        command = subparsers.add_parser(job.__name__, help=_purpose(job))
+        command.set_defaults(handler=_run_on_lake, job=job)
+        command.add_argument("--config", required=True, help="a YAML or JSON file")
+        for option in options:
+            command.add_argument(f"--{option}", **_OPTIONS[option])
+
+    stream = subparsers.add_parser("stream", help=_purpose(_run_stream))
+    stream.set_defaults(handler=_run_stream)
+    stream.add_argument("name", choices=STREAMS.names())
+    stream.add_argument("--inbox", required=True, help="the folder that Parquet files land in")
+    stream.add_argument("--layout", required=True, help="their columns, like 'VendorID int, ...'")
+    stream.add_argument("--table-path", required=True)
+    stream.add_argument("--table-name")
+    stream.add_argument("--checkpoint", required=True, help="a folder that all executors share")
+    stream.add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
+
+    query = subparsers.add_parser(
+        "query",
+        help=_purpose(_run_query),
+        epilog="\n".join(f"{name}\n    {_purpose(each)}" for name, each in all_queries().items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.set_defaults(handler=_run_query)
+    query.add_argument("name", choices=list(all_queries()), metavar="NAME", help="listed below")
+    query.add_argument("--data-dir", required=True, help="the folder of published tables")
+    query.add_argument("--output", **_OPTIONS["output"])
     return parser

@@ -1,6 +1,6 @@
 """Helpers for writing Spark SQL expressions as text."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,12 @@ def none_null(names: Iterable[str]) -> str:
     return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in names)
 
 
+def names_where(conditions: Mapping[str, str]) -> str:
+    """SQL that lists the names of the conditions that are true, with commas between them."""
+    names = (f"IF({test}, {literal(name)}, NULL)" for name, test in conditions.items())
+    return f"concat_ws(',', {', '.join(names)})"
+
+
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, computed by the SQL expression given for it."""
     return [F.expr(f"{text} AS {quoted(name)}") for name, text in expressions.items()]

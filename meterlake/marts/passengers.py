@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.clock import whole_seconds
 from meterlake.functions.sql import named
+from meterlake.operators.prefilter import possible_matches
 from meterlake.schemas import DROPOFF, MONTH, PICKUP
+from meterlake.session import materialize
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 
@@ -40,8 +43,32 @@ def peak_trips_in_progress(trips: DataFrame) -> DataFrame:
     """The most trips under way at one instant of each day, and the first such instant.
 
     A trip counts from its pickup up to, but without, its dropoff; those over 24 hours are left
-    out. A trip that passes midnight starts again there, which makes the days independent. Each
-    minute finds its own peak in parallel, and a day then only has to add up its 1440 minutes.
+    out. Counts per minute first rule out the minutes that can't hold their day's peak, which are
+    most of them. Only the others are followed instant by instant, each on its own.
+    """
+    events = _starts_and_ends(trips)
+    minutes = materialize(_contending_minutes(events))
+    so_far = "sum(step) OVER (PARTITION BY minute ORDER BY instant)"
+    return (
+        possible_matches(events, minutes, minutes.count(), ["minute"])
+        .groupBy("minute", "instant")
+        .agg(*named(step="sum(step)"))
+        .join(minutes, "minute")
+        .selectExpr("trip_date", "instant", f"at_start + {so_far} AS under_way")
+        .groupBy("trip_date")
+        .agg(
+            *named(
+                peak_trips="max(under_way)",
+                peak_at="min_by(instant, struct(-under_way, instant))",
+            )
+        )
+    )
+
+
+def _starts_and_ends(trips: DataFrame) -> DataFrame:
+    """A ``step`` of 1 at the ``instant`` of each pickup, and one of -1 at each dropoff.
+
+    A trip that passes midnight starts again there, so that every day can count up from zero.
     """
     spans = trips.where(f"{DROPOFF} - {PICKUP} <= INTERVAL 24 HOURS").selectExpr(
         f"{PICKUP} AS pickup",
@@ -53,21 +80,21 @@ def peak_trips_in_progress(trips: DataFrame) -> DataFrame:
                     IF(dropoff > midnight, midnight, NULL), 1,
                     nullif(dropoff, midnight), -1) AS (instant, step)"""
     )
-    # Counts are negated, as "fall", so that one minimum finds both the highest and the earliest.
-    in_minute = "PARTITION BY trip_date, minute ORDER BY instant ROWS UNBOUNDED PRECEDING"
-    minutes = (
-        events.where("instant IS NOT NULL")
-        .groupBy("instant")
-        .agg(*named(step="sum(step)"))
-        .selectExpr("*", "DATE(instant) AS trip_date", "hour(instant) * 60 + minute(instant) AS minute")
-        .selectExpr("*", f"-sum(step) OVER ({in_minute}) AS fall")
-        .groupBy("trip_date", "minute")
-        .agg(*named(step="sum(step)", top="min(struct(fall, instant))"))
-    )
-    at_start = "sum(step) OVER (PARTITION BY trip_date ORDER BY minute) - step"
+    minute = F.floor(whole_seconds("instant") / 60)
+    return events.where("instant IS NOT NULL").withColumn("minute", minute)
+
+
+def _contending_minutes(events: DataFrame) -> DataFrame:
+    """The minutes that may hold their day's peak, with the trips under way ``at_start`` of each.
+
+    A minute is out if, even with all its pickups ahead of its dropoffs, it stays below the number
+    under way at the end of some minute of the day.
+    """
     return (
-        minutes.selectExpr("trip_date", f"top.fall - ({at_start}) AS fall", "top.instant")
-        .groupBy("trip_date")
-        .agg(*named(top="min(struct(fall, instant))"))
-        .selectExpr("trip_date", "-top.fall AS peak_trips", "top.instant AS peak_at")
+        events.groupBy("minute")
+        .agg(*named(trip_date="DATE(min(instant))", step="sum(step)", starts="count_if(step > 0)"))
+        .selectExpr("*", "sum(step) OVER (PARTITION BY trip_date ORDER BY minute) AS at_end")
+        .selectExpr("*", "max(at_end) OVER (PARTITION BY trip_date) AS reached")
+        .where("at_end - step + starts >= reached")
+        .selectExpr("minute", "trip_date", "at_end - step AS at_start")
     )

@@ -10,7 +10,7 @@ from meterlake.marts import answers, daily_revenue, zones
 from meterlake.marts.registry import MARTS
 from meterlake.operators.schema import unite
 from meterlake.plans.lake import Lake
-from meterlake.quality.rules import DETAILED, STANDARD
+from meterlake.quality import rules
 from meterlake.schemas import MONTH
 from meterlake.sources.feeds import (
     CURRENT,
@@ -19,9 +19,9 @@ from meterlake.sources.feeds import (
     RESENT,
     Feeds,
     by_month,
-    monthly_files,
     months_of,
-    newest_files,
+    newest_deliveries,
+    rows_of,
 )
 from meterlake.sources.partitions import Month, partitions_of
 from meterlake.sources.table import Table
@@ -98,21 +98,31 @@ def mart_fleet_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read_keys_first()
 
 
+def mart_base_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each for-hire base's monthly trips and market share, and how often it reports locations."""
+    feeds = Feeds(spark, data_dir)
+    return _store(feeds, "base_activity", feeds.read(FOR_HIRE), rules.FOR_HIRE).read_keys_first()
+
+
 def merge_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by pickup day after merging in each monthly file, then each republished one."""
-    first, resent = Feeds(spark, data_dir).read_each([CURRENT, RESENT])
     gold = Lake.scratch(spark).gold("yellow", "daily_revenue")
-    for month, rows in monthly_files(first) + newest_files(resent):
-        daily_revenue.merge_file(gold, month, STANDARD(by_month(rows)))
+    for feed in Feeds(spark, data_dir).read_each([CURRENT, RESENT]):
+        for delivery in newest_deliveries(feed):
+            trips = rules.STANDARD(by_month(rows_of(feed, [delivery])))
+            daily_revenue.merge_file(gold, delivery.month, trips)
     return gold.read_as(daily_revenue.DAILY_COLUMNS)
 
 
 def _publish(feeds: Feeds, mart_name: str, *tables: str) -> Table:
-    """Build a registered mart from the tables' clean trips and store it."""
+    """Build a registered mart from the street-taxi tables' clean trips and store it."""
+    return _store(feeds, mart_name, feeds.yellow(*tables), rules.DETAILED)
+
+
+def _store(feeds: Feeds, mart_name: str, feed: DataFrame, rule: rules.Rule) -> Table:
     mart = MARTS.get(mart_name)
-    feed = feeds.yellow(*tables)
-    rows = mart.build(DETAILED(by_month(feed)), *feeds.read_each(mart.lookups))
-    gold = Lake.scratch(feeds.spark).gold("yellow", mart_name)
+    rows = mart.build(rule(by_month(feed)), *feeds.read_each(mart.lookups))
+    gold = Lake.scratch(feeds.spark).gold("trips", mart_name)
     if mart.by_month:
         gold.replace(rows, partitions_of(months_of(feed)), MONTH)
     else:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from meterlake.marts import passengers, revenue, zones
+from meterlake.marts import bases, passengers, revenue, zones
 from meterlake.registry import Registry
 from meterlake.sources.feeds import ZONES
 
@@ -39,5 +39,7 @@ MARTS: Registry[Mart] = Registry(
         "borough_flows": Mart(zones.borough_flows, lookups=(ZONES,)),
         "top_routes": Mart(zones.top_routes),
         "route_travel_times": Mart(zones.route_travel_times, by_month=False),
+        # This needs the columns that the rule for_hire keeps.
+        "base_activity": Mart(bases.base_activity),
     },
 )

@@ -1,7 +1,5 @@
 """Marts about money."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,9 +41,8 @@ def revenue_rollup(trips: DataFrame) -> DataFrame:
 
 def daily_revenue_trend(trips: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Revenue on every day of ``period``, with a weekly mean, month to date and week on week."""
-    days = (period.end - period.start) // timedelta(days=1)
-    calendar = trips.sparkSession.range(days, numPartitions=1).selectExpr(
-        f"DATE '{period.start}' + INT(id) AS pickup_date", "0 AS n", "0D AS amount"
+    calendar = trips.sparkSession.sql(
+        f"SELECT explode({period.days}) AS pickup_date, 0 AS n, 0D AS amount"
     )
     daily = (
         trips.where(period.holds(PICKUP))

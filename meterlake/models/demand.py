@@ -1,19 +1,14 @@
-"""The rhythm of demand: a forecast per borough, and zones grouped by their busy hours."""
+"""Forecasting demand per borough."""
 
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import hour_start
 from meterlake.functions.sql import named
-from meterlake.functions.trips import are_places
 from meterlake.schemas import PICKUP, REPORTING_PERIOD, Period
 
-KMEANS_STARTS = 10
-
 
 def forecast_last_week(
     trips: DataFrame, zones: DataFrame, period: Period = REPORTING_PERIOD
@@ -23,93 +18,44 @@ def forecast_last_week(
     The forecast for an hour is the median of the same hour of the week over all earlier weeks,
     hours without trips included. A median has the least absolute error and shrugs off outages.
     """
-    start, week, end = (
-        f"TIMESTAMP_NTZ '{day}'" for day in (period.start, period.end - timedelta(7), period.end)
-    )
-    boroughs = zones.where("borough IS NOT NULL").selectExpr("location_id AS pulocationid", "borough")
-    hourly = (
-        trips.where(period.holds(PICKUP))
-        .join(boroughs, "pulocationid")
-        .groupBy("borough", hour_start(PICKUP).alias("hour_start"))
-        .agg(*named(passengers="sum(passenger_count)"))
-    )
-    # Each hour with trips brings along the empty ones since the one before, and the last brings
-    # the rest. From here on a borough has one row per hour of the period.
-    in_order = "OVER (PARTITION BY borough ORDER BY hour_start)"
-    every_hour = (
-        hourly.select(
-            "*",
-            *named(
-                known=f"first(hour_start) {in_order} < {week}",
-                since=f"coalesce(lag(hour_start) {in_order} + INTERVAL 1 HOUR, {start})",
-                until=f"nvl2(lead(hour_start) {in_order}, hour_start, {end} - INTERVAL 1 HOUR)",
-            ),
-        )
-        .where("known")
-        .selectExpr("*", "explode(sequence(since, until, INTERVAL 1 HOUR)) AS hour")
-        .selectExpr("borough", "hour AS hour_start", "IF(hour = hour_start, passengers, 0) AS actual")
-    )
+    is_past = Period(period.start, period.end - timedelta(days=7)).holds("hour_start")
+    has_history = f"bool_or({is_past} AND passengers > 0) OVER (PARTITION BY borough)"
+    usual = f"median(passengers) FILTER (WHERE {is_past} AND passengers < DOUBLE('inf'))"
     return (
-        every_hour.groupBy("borough", F.weekday("hour_start"), F.hour("hour_start"))
+        _passengers_every_hour(trips, zones, period)
+        .withColumn("has_history", F.expr(has_history))
+        .where("has_history")
+        .groupBy("borough", F.weekday("hour_start"), F.hour("hour_start"))
         .agg(
             *named(
                 hour_start="max(hour_start)",
-                actual_passengers="max_by(actual, hour_start)",
-                forecast_passengers="coalesce(median(actual) "
-                f"FILTER (WHERE hour_start < {week} AND actual < DOUBLE('inf')), 0)",
+                actual_passengers="max_by(passengers, hour_start)",
+                forecast_passengers=f"coalesce({usual}, 0)",
             )
         )
         .select("borough", "hour_start", "actual_passengers", "forecast_passengers")
     )
 
 
-def cluster_zones(trips: DataFrame, clusters: int = 4) -> DataFrame:
-    """Group the places by how their pickups spread over the day, with k-means weighted by trips.
-
-    Spark boils the trips down to 24 counts per place. That table's size is fixed by the map, not
-    by the data, so one task runs k-means on it to convergence, from several seeded starts.
-    Groups are numbered in order of their lowest zone id.
-    """
-
-    def kmeans(profiles: np.ndarray, weights: np.ndarray, seed: int) -> tuple[float, list[int]]:
-        k = min(clusters, len(profiles))
-        chosen = np.random.default_rng(seed).choice(len(profiles), k, False, weights / weights.sum())
-        centres, groups, everyone = profiles[chosen], None, np.arange(len(profiles))
-        while True:
-            distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
-            least = distances.min(axis=1)
-            if groups is not None and (distances[everyone, groups] <= least + 1e-15).all():
-                return float(least @ weights), groups.tolist()
-            groups = distances.argmin(axis=1)
-            for empty in np.setdiff1d(np.arange(k), groups):
-                can_leave = np.bincount(groups, minlength=k)[groups] > 1
-                groups[np.where(can_leave, least, -1).argmax()] = empty
-            members = (groups == np.arange(k)[:, None]) * weights
-            centres = members @ profiles / members.sum(axis=1, keepdims=True)
-
-    def group_places(cells: pa.Table) -> pa.Table:
-        places, row = np.unique(cells["pulocationid"].to_numpy(), return_inverse=True)
-        counts = np.zeros((len(places), 24), np.int64)
-        counts[row, cells["hour"].to_numpy()] = cells["n"].to_numpy()
-        totals = counts.sum(axis=1)
-        profiles, profile_of = np.unique(counts / totals[:, None], axis=0, return_inverse=True)
-        weights = np.bincount(profile_of.ravel(), totals)
-        _, best = min(kmeans(profiles, weights, seed) for seed in range(KMEANS_STARTS))
-        groups = [best[profile] for profile in profile_of.ravel()]
-        numbers = list(dict.fromkeys(groups))
-        return pa.table(
-            {
-                "pulocationid": places,
-                "trips": totals,
-                "peak_hour": counts.argmax(axis=1).astype(np.int32),
-                "cluster": pa.array([numbers.index(group) for group in groups], pa.int32()),
-            }
-        )
-
+def _passengers_every_hour(trips: DataFrame, zones: DataFrame, period: Period) -> DataFrame:
+    """The ``passengers`` picked up per borough with trips and hour of the period, zeros too."""
+    boroughs = zones.selectExpr("location_id AS pulocationid", "borough").dropna()
+    hourly = (
+        trips.where(period.holds(PICKUP))
+        .groupBy("pulocationid", hour_start(PICKUP).alias("hour"))
+        .agg(*named(passengers="sum(passenger_count)"))
+        .join(boroughs, "pulocationid")
+        .groupBy("borough", "hour")
+        .agg(*named(passengers="sum(passengers)"))
+    )
+    # Each hour with trips brings along the empty ones since the one before; the last, the rest.
+    in_order = "OVER (PARTITION BY borough ORDER BY hour)"
+    spans = named(
+        since=f"coalesce(lag(hour) {in_order} + INTERVAL 1 HOUR, TIMESTAMP_NTZ '{period.start}')",
+        until=f"nvl2(lead(hour) {in_order}, hour, TIMESTAMP_NTZ '{period.end}' - INTERVAL 1 HOUR)",
+    )
     return (
-        trips.where(are_places("pulocationid") & F.col(PICKUP).isNotNull())
-        .groupBy("pulocationid", F.hour(PICKUP).alias("hour"))
-        .agg(*named(n="count(*)"))
-        .groupBy()
-        .applyInArrow(group_places, "pulocationid bigint, trips bigint, peak_hour int, cluster int")
+        hourly.select("*", *spans)
+        .selectExpr("*", "explode(sequence(since, until, INTERVAL 1 HOUR)) AS hour_start")
+        .selectExpr("borough", "hour_start", "IF(hour = hour_start, passengers, 0) AS passengers")
     )

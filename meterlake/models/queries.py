@@ -1,8 +1,8 @@
-"""The models, fitted to a folder of published tables. Each function takes ``(spark, data_dir)``."""
+"""The models, run on a folder of published tables. Each function takes ``(spark, data_dir)``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.models import anomalies, demand, fares, network, repairs
+from meterlake.models import anomalies, demand, fares, network, repairs, rhythms
 from meterlake.quality.rules import DETAILED
 from meterlake.schemas import JOURNEY, MONTH, PICKUP, ROUTE
 from meterlake.sources.feeds import CURRENT, Feeds, by_month, split_at_newest_month
@@ -41,7 +41,7 @@ def forecast_hourly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_zones_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup zones sorted into four kinds by their daily rhythm."""
-    return demand.cluster_zones(Feeds(spark, data_dir).yellow(CURRENT))
+    return rhythms.cluster_zones(Feeds(spark, data_dir).yellow(CURRENT))
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip's oddness. Those both ``anomalous`` and ``passes_checks`` are the hidden faults."""
+    """Every trip's oddness. The hidden faults are both ``anomalous`` and ``passes_checks``."""
     trips = by_month(Feeds(spark, data_dir).yellow())
     scored = anomalies.score_trips(trips)
     verdict = scored.columns[len(trips.columns) :]

@@ -11,6 +11,11 @@ from meterlake.functions.sql import quoted
 MAX_BROADCAST_HASHES = 2_000_000
 
 
+def can_broadcast(row_count: int) -> bool:
+    """Whether the hashes of that many rows may be sent to every executor."""
+    return row_count <= MAX_BROADCAST_HASHES
+
+
 def possible_matches(
     rows: DataFrame, wanted: DataFrame, wanted_count: int, columns: Sequence[str]
 ) -> DataFrame:
@@ -19,7 +24,7 @@ def possible_matches(
     If ``wanted_count`` is small, the wanted rows' hashes are broadcast and filter ``rows`` where
     they are read. Otherwise all rows pass. Either way the exact comparison is the caller's.
     """
-    if wanted_count > MAX_BROADCAST_HASHES:
+    if not can_broadcast(wanted_count):
         return rows
     fingerprint = F.xxhash64(*map(quoted, columns))
     hashes = wanted.select(fingerprint.alias("_wanted")).distinct()

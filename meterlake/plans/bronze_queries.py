@@ -6,10 +6,11 @@ it reads back from the stored table.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import month_labels
+from meterlake.functions.sql import named
 from meterlake.operators.schema import BAD_VALUES
 from meterlake.plans import jobs
 from meterlake.plans.lake import Lake
@@ -28,7 +29,6 @@ from meterlake.sources.feeds import (
     Feeds,
     by_month,
     in_months,
-    months_of,
     newest_rows,
 )
 from meterlake.sources.partitions import Month
@@ -109,18 +109,23 @@ def guard_month_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feed = Feeds(spark, data_dir).yellow(CURRENT)
     table = Lake.scratch(spark).bronze("yellow_by_pickup")
+    sizes = feed.groupBy(F.trunc("file_month", "month").alias("month")).agg(
+        *named(total="count(*)", own=f"count_if(last_day(DATE({PICKUP})) = last_day(file_month))")
+    )
 
-    def make_offers(month: Month) -> list[tuple]:
+    def make_offers(file: Row) -> list[tuple]:
+        month = Month.of(file.month)
         whole = by_month(in_months(feed, [month])).withColumns(month_labels(PICKUP))
-        at_home = month.period.holds(PICKUP)
-        total, own = whole.agg(F.count("*"), F.count_if(F.expr(at_home))).first()
-        offers = [("own_rows", whole.where(at_home), own), ("whole_file", whole, total)]
+        offers = [
+            ("own_rows", whole.where(month.period.holds(PICKUP)), file.own),
+            ("whole_file", whole, file.total),
+        ]
         return [
-            (*month.partition.values(), offer, size, size - own, *_offer(table, month, rows))
+            (*month.partition.values(), offer, size, size - file.own, *_offer(table, month, rows))
             for offer, rows, size in offers
         ]
 
-    outcomes = side_by_side(spark, make_offers, months_of(feed))
+    outcomes = side_by_side(spark, make_offers, sizes.collect())
     return small_frame(
         spark,
         [outcome for of_month in outcomes for outcome in of_month],
@@ -140,7 +145,7 @@ def _offer(table: Table, month: Month, rows: DataFrame) -> tuple[bool, int]:
 
 
 def _load_raw_months(lake: Lake, dataset: str, months: Sequence[Month]) -> list[int | None]:
-    """Run the load once per month: the first alone, as it may set the types, the rest together."""
+    """Run the load once per month. The files share a layout, so their order doesn't matter."""
     bronze = lake.bronze(dataset)
 
     def load(month: Month) -> int | None:
@@ -149,4 +154,4 @@ def _load_raw_months(lake: Lake, dataset: str, months: Sequence[Month]) -> list[
             lake.spark, dataset, folder, bronze.path, bronze.name, *month.arguments
         )
 
-    return [*map(load, months[:1]), *side_by_side(lake.spark, load, months[1:])]
+    return side_by_side(lake.spark, load, months)

@@ -1,7 +1,7 @@
 """The metadata that drives a run: where the lake lies, and what happens to each dataset."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any
@@ -19,18 +19,30 @@ class Dataset:
         silver_rule: the cleaning rule's name; by default the dataset's own.
         marts: the gold tables to build, from mart name to table name (None for the default).
         endpoint_template: the publisher's file path, with ``{year}`` and ``{month}`` in it.
+        feeds: paths of tables with a ``file_month`` to load in place of the raw zone's files.
+            Of those that have a month, the last one counts.
         columns: bronze's declared columns. Without them, the first file sets the types.
         lenient: store null, and count it, for a value that its column's type can't hold.
         quarantine: keep the rows that the rule rejects in a table of their own.
+        max_loss_percent: refuse a file by which its month would lose more than this share of its
+            rows or of its clean rows.
     """
 
     name: str
     silver_rule: str | None = None
     marts: Mapping[str, str | None] = field(default_factory=dict)
     endpoint_template: str | None = None
+    feeds: Sequence[str] = ()
     columns: Columns | None = None
     lenient: bool = False
     quarantine: bool = False
+    max_loss_percent: int | None = None
+
+    def __post_init__(self) -> None:
+        if isinstance(self.feeds, str):
+            raise ValueError(f"{self.name}: feeds must be a list of paths")
+        if self.max_loss_percent is not None and not 0 <= self.max_loss_percent <= 100:
+            raise ValueError(f"{self.name}: max_loss_percent must lie between 0 and 100")
 
     @property
     def rule_name(self) -> str:

@@ -40,9 +40,10 @@ def raw_to_bronze(
     if delivery is None:
         log.warning("%s: no raw file at %s, so nothing is written", dataset, raw_path)
         return None
-    rows, keys = labelled(lower_names(delivery), partition), list(partition)
     bronze = Table(spark, bronze_path, table_name)
-    return layers.load_bronze(bronze, [rows], [partition], declared, lenient, keys).row_count
+    stamped = labelled(lower_names(delivery), partition)
+    rows = layers.bronze_rows(bronze, [stamped], declared, lenient, list(partition))
+    return bronze.replace(rows, [partition]).row_count
 
 
 def bronze_to_silver(

@@ -8,9 +8,10 @@ from meterlake.functions.sql import literal
 from meterlake.marts.registry import MARTS, Mart
 from meterlake.plans.config import Dataset, LakeConfig
 from meterlake.quality.rules import RULES, Step
+from meterlake.registry import Registry
 from meterlake.session import scratch_folder
 from meterlake.sources import files
-from meterlake.sources.partitions import escape
+from meterlake.sources.partitions import Month, escape
 from meterlake.sources.table import Table
 
 SOURCE_PLACEHOLDER = "{source}"
@@ -40,9 +41,18 @@ class Lake:
         spark.sql(f"CREATE DATABASE {database} LOCATION {literal(files.qualified(spark, root))}")
         return cls(spark, LakeConfig(root, datasets, database, **settings))
 
+    def dataset(self, name: str) -> Dataset:
+        return Registry("dataset", {each.name: each for each in self.config.datasets}).get(name)
+
     def folder(self, prefix: str, *names: str) -> str:
         return "/".join([self.config.root.rstrip("/"), prefix.strip("/"), *map(escape, names)])
 
+    def endpoint(self, dataset: Dataset, month: Month) -> str:
+        """Where the publisher puts the dataset's file for ``month``."""
+        year, number = month.partition.values()
+        path = dataset.endpoint_template.format(year=year, month=number)
+        return f"{self.config.publisher_root.rstrip('/')}/{path}"
+
     def raw(self, dataset: str) -> str:
         return self.folder(self.config.raw_prefix, dataset)
 
@@ -61,13 +71,22 @@ class Lake:
         name = next(configured, None) or f"gold_{dataset}_{mart}"
         return self._table(name, self.config.gold_prefix, dataset, mart)
 
+    def tables(self) -> list[Table]:
+        """Those of the configured datasets' tables that have been written."""
+        tables = []
+        for dataset in self.config.datasets:
+            name = dataset.name
+            tables += [self.bronze(name), self.silver(name), self.quarantine(name)]
+            tables += [self.gold(name, mart) for mart in dataset.marts]
+        return [table for table in tables if table.exists()]
+
     def rule(self, name: str) -> Step:
-        """The rule that the configuration defines in SQL under ``name``, else the registered one."""
+        """The rule that the configuration gives as SQL under ``name``, else the registered one."""
         text = self.config.sql_rules.get(name)
         return RULES.get(name) if text is None else sql_step(text)
 
     def mart(self, name: str) -> Mart:
-        """The mart that the configuration defines in SQL under ``name``, else the registered one."""
+        """The mart that the configuration gives as SQL under ``name``, else the registered one."""
         text = self.config.sql_marts.get(name)
         return MARTS.get(name) if text is None else Mart(sql_step(text))
 

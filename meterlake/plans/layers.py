@@ -22,27 +22,20 @@ from meterlake.sources.table import Table
 INGESTED_AT = "_ingestion_timestamp"
 
 
-def load_bronze(
+def bronze_rows(
     bronze: Table,
     deliveries: Iterable[DataFrame],
-    partitions: Sequence[Partition] | None = None,
     declared: Columns | None = None,
     lenient: bool = False,
     partition_by: Sequence[str] = MONTH,
-) -> Written:
-    """Store every row of the deliveries, in lower-case columns and stamped with the load time.
+) -> DataFrame:
+    """Every row of the deliveries as bronze stores it: in lower-case columns, with the load time.
 
     ``deliveries`` has one frame per layout, each with its partition columns. With ``declared``,
-    the table has exactly those columns. Otherwise a column's type is the one it first came in,
+    the result has exactly those columns. Otherwise a column's type is the one it first came in,
     and new columns are added. A value that its type can't hold fails the load unless ``lenient``.
     """
-    layout = bronze.layout()
-    types = dict(layout.columns) if layout else {}
-    for name, data_type in (declared or {}).items():
-        spelt = DataType.fromDDL(data_type).simpleString()
-        if types.setdefault(name, spelt) != spelt:
-            raise ValueError(f"{name} is declared {spelt}, but {bronze.path} stores {types[name]}")
-
+    types = _agreed_types(bronze, declared or {})
     typed = []
     for rows in map(lower_names, deliveries):
         if declared:
@@ -53,13 +46,19 @@ def load_bronze(
     rows = unite(typed)
     if declared:
         rows = conform(rows, {**declared, **dict(rows.dtypes)})
-    stamped = rows.withColumn(INGESTED_AT, F.current_timestamp())
-    return bronze.replace(stamped, partitions, partition_by)
+    return rows.withColumn(INGESTED_AT, F.current_timestamp())
 
 
-def load_feed(bronze: Table, feed: DataFrame, **options) -> list[Month]:
-    """:func:`load_bronze` for every ``file_month`` of a published table; return those months."""
-    return months_in(load_bronze(bronze, [by_month(feed)], **options).partitions)
+def load_feed(
+    bronze: Table,
+    feed: DataFrame,
+    partitions: Sequence[Partition] | None = None,
+    declared: Columns | None = None,
+    lenient: bool = False,
+) -> list[Month]:
+    """Let a feed replace ``partitions`` of bronze, by default its own months; return its months."""
+    rows = bronze_rows(bronze, [by_month(feed)], declared, lenient)
+    return months_in(bronze.replace(rows, partitions, MONTH).partitions)
 
 
 def clean_to_silver(
@@ -91,6 +90,17 @@ def build_gold(
     return _promote(lambda trips: mart.build(trips, *lookups), silver, gold, affected)
 
 
+def _agreed_types(bronze: Table, declared: Columns) -> dict[str, str]:
+    """The stored and the declared types together. Where both name a column, they must agree."""
+    layout = bronze.layout()
+    types = dict(layout.columns) if layout else {}
+    for name, data_type in declared.items():
+        spelt = DataType.fromDDL(data_type).simpleString()
+        if types.setdefault(name, spelt) != spelt:
+            raise ValueError(f"{name} is declared {spelt}, but {bronze.path} stores {types[name]}")
+    return types
+
+
 def _promote(step: Step, source: Table, target: Table, partitions: Sequence[Partition]) -> Written:
     """Replace the target's partitions. A new target takes over the source's partitioning."""
     rows = lower_names(step(source.read(partitions)))

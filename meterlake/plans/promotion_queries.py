@@ -4,30 +4,29 @@ Each function takes ``(spark, data_dir)``, works in a scratch lake of its own, a
 it reads back from the stored tables.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.marts.registry import MARTS
-from meterlake.plans import jobs, runs
+from meterlake.plans import jobs, runs, screening
 from meterlake.plans.config import Dataset
 from meterlake.plans.lake import Lake
-from meterlake.plans.layers import load_bronze, load_feed
+from meterlake.plans.layers import load_feed
 from meterlake.plans.reconcile import line_up, per_month, stale_months
 from meterlake.quality.rules import SILVER_COLUMNS, STANDARD
 from meterlake.schemas import MONTH, MONTH_COLUMNS
-from meterlake.session import side_by_side
+from meterlake.session import side_by_side, small_frame
 from meterlake.sources.feeds import (
     CURRENT,
     EARLY,
     RESENT,
     Feeds,
     by_month,
+    deliveries_of,
     months_of,
     newest_rows,
-    republished_files,
+    rows_of,
 )
-from meterlake.sources.partitions import WHOLE_TABLE, Month, partitions_of
+from meterlake.sources.partitions import WHOLE_TABLE, partitions_of
 
 YELLOW = "yellow"
 WITH_REVENUE = Dataset(YELLOW, "yellow_taxi", {"monthly_revenue": None})
@@ -100,7 +99,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze, silver = lake.bronze(YELLOW), lake.silver(YELLOW)
     gold = lake.gold(YELLOW, "monthly_revenue")
     for feed in Feeds(spark, data_dir).read_each([EARLY, CURRENT]):
-        load_bronze(bronze, [by_month(feed)], WHOLE_TABLE)
+        load_feed(bronze, feed, WHOLE_TABLE)
         jobs.bronze_to_silver(spark, YELLOW, "yellow_taxi", bronze.path, silver.path, silver.name)
         jobs.silver_to_gold(spark, "monthly_revenue", silver.path, gold.path, gold.name)
     return gold.read_keys_first()
@@ -111,9 +110,8 @@ def replace_resent_months(spark: SparkSession, data_dir: str) -> DataFrame:
     first, resent = Feeds(spark, data_dir).read_each([CURRENT, RESENT])
     lake = Lake.scratch(spark, WITH_REVENUE)
     _load_and_promote(lake, first)
-    for month, rows in republished_files(resent):
-        load_bronze(lake.bronze(YELLOW), [by_month(rows)], [month.partition])
-        _promote(lake, [month])
+    for delivery in deliveries_of(resent):
+        _load_and_promote(lake, rows_of(resent, [delivery]))
     return line_up(
         per_month(lake.bronze(YELLOW).read(), bronze_rows="count(*)"),
         per_month(lake.silver(YELLOW).read_as(MONTH_COLUMNS), silver_rows="count(*)"),
@@ -121,6 +119,31 @@ def replace_resent_months(spark: SparkSession, data_dir: str) -> DataFrame:
     ).fillna(0, ["silver_rows"])
 
 
+def hold_suspect_deliveries(
+    spark: SparkSession, data_dir: str, max_loss_percent: int = 20
+) -> DataFrame:
+    """Screen each republished file against the stored month, and load only those that pass.
+
+    Returns every file's verdict with the figures behind it.
+    """
+    first, resent = Feeds(spark, data_dir).read_each([CURRENT, RESENT])
+    bronze = Lake.scratch(spark).bronze(YELLOW)
+    load_feed(bronze, first)
+    findings = []
+    for delivery in deliveries_of(resent):
+        offered, stored = rows_of(resent, [delivery]), bronze.read([delivery.month.partition])
+        [finding] = screening.screen(by_month(offered), stored, STANDARD, max_loss_percent).collect()
+        if finding.verdict == screening.ACCEPTED:
+            load_feed(bronze, offered)
+        findings.append((delivery.landed_at, *finding))
+    return small_frame(
+        spark,
+        findings,
+        "landed_at timestamp_ntz, ano string, mes string, offered_rows bigint, "
+        "offered_clean bigint, stored_rows bigint, stored_clean bigint, verdict string",
+    )
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the months whose silver and gold went stale when only bronze was reloaded."""
     first, resent = Feeds(spark, data_dir).read_each([CURRENT, RESENT])
@@ -161,11 +184,8 @@ def _gold_by_mart(spark: SparkSession, data_dir: str, mart_name: str) -> DataFra
 
 
 def _load_and_promote(lake: Lake, feed: DataFrame) -> None:
-    _promote(lake, load_feed(lake.bronze(YELLOW), feed))
-
-
-def _promote(lake: Lake, months: Sequence[Month]) -> None:
-    runs.raise_failures(runs.run_months(lake, months, only=("silver", "gold")))
+    months = load_feed(lake.bronze(YELLOW), feed)
+    runs.raise_failures(runs.run_months(lake, months, only=["silver", "gold"]))
 
 
 def _stored_revenue(lake: Lake) -> DataFrame:

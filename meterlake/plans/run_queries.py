@@ -1,9 +1,11 @@
 """Configured runs from raw to gold, on a folder of published tables.
 
-Each function takes ``(spark, data_dir)``, lands the files in the raw zone of a scratch lake, and
-lets the configuration alone decide what happens to them.
+Each function takes ``(spark, data_dir)``, describes its datasets to a scratch lake, and lets that
+configuration alone decide what happens to their files.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.plans import runs
@@ -12,18 +14,7 @@ from meterlake.plans.lake import Lake
 from meterlake.plans.reconcile import line_up, per_month
 from meterlake.quality import rules
 from meterlake.schemas import MONTH, MONTH_COLUMNS, YELLOW_COLUMNS
-from meterlake.session import side_by_side
-from meterlake.sources import raw
-from meterlake.sources.feeds import (
-    CURRENT,
-    EARLY,
-    FOR_HIRE,
-    GREEN,
-    RESENT,
-    Feeds,
-    in_months,
-    newest_rows,
-)
+from meterlake.sources.feeds import CURRENT, EARLY, FOR_HIRE, GREEN, RESENT, Feeds
 from meterlake.sources.partitions import Month
 
 # The table in which each dataset's monthly files are published.
@@ -37,23 +28,21 @@ _REVENUE = {**MONTH_COLUMNS, "total_trips": "bigint", "sum_total_amount": "doubl
 
 def configured_monthly_run(spark: SparkSession, data_dir: str, month: str = "2023-05") -> DataFrame:
     """Run one month for every row of the table ``dataset_config``, and report on each task."""
-    feeds, due = Feeds(spark, data_dir), Month.parse(month)
-    datasets = datasets_from_table(feeds.read("dataset_config"))
-    lake = Lake.scratch(spark, *datasets)
-    side_by_side(
-        spark,
-        lambda name: raw.land(in_months(feeds.read(PUBLISHED[name]), [due]), lake.raw(name)),
-        [dataset.name for dataset in datasets if dataset.name in PUBLISHED],
-    )
-    return runs.report(spark, runs.run_month(lake, due))
+    feeds = Feeds(spark, data_dir)
+    paths = {name: feeds.paths(table) for name, table in PUBLISHED.items()}
+    datasets = [
+        replace(dataset, feeds=paths.get(dataset.name, ()))
+        for dataset in datasets_from_table(feeds.read("dataset_config"))
+    ]
+    return runs.report(spark, runs.run_month(Lake.scratch(spark, *datasets), Month.parse(month)))
 
 
 def bulk_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly passengers mart after one bulk run over the current files of three layouts."""
     columns = {**YELLOW_COLUMNS, "district_fee": "double"}
-    lake = Lake.scratch(spark, Dataset("yellow", "yellow_taxi", BOTH_MARTS, columns=columns))
-    early, current, resent = Feeds(spark, data_dir).read_each([EARLY, CURRENT, RESENT])
-    _land_and_backfill(lake, "yellow", early, current, newest_rows(resent))
+    paths = Feeds(spark, data_dir).paths(EARLY, CURRENT, RESENT)
+    dataset = Dataset("yellow", "yellow_taxi", BOTH_MARTS, feeds=paths, columns=columns)
+    lake = _backfilled(spark, dataset)
     hourly = lake.gold("yellow", "hourly_passengers")
     return hourly.read_as({**_HOURLY, "avg_passenger_count": "double"})
 
@@ -62,14 +51,15 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each layer holds per month after a run that stopped short was finished by another.
 
     The first run gets no further than bronze for the newest month. The second is told nothing
-    but the configuration and the months, and finds what is left to do in the stored tables.
+    but the configuration, and finds what is left to do in the stored tables.
     """
-    lake = Lake.scratch(spark, Dataset("yellow", "yellow_taxi", BOTH_MARTS))
-    months = raw.land(Feeds(spark, data_dir).read(CURRENT), lake.raw("yellow"))
-    runs.raise_failures(runs.run_months(lake, months, only=("bronze",)))
-    runs.raise_failures(runs.run_months(lake, months[:-1], only=("silver", "gold")))
+    paths = Feeds(spark, data_dir).paths(CURRENT)
+    lake = Lake.scratch(spark, Dataset("yellow", "yellow_taxi", BOTH_MARTS, feeds=paths))
+    loaded = runs.run_months(lake, only=["bronze"])
+    promoted = runs.run_months(lake, loaded[0].months[:-1], only=["silver", "gold"])
+    runs.raise_failures(loaded + promoted)
 
-    runs.raise_failures(runs.run_months(Lake(spark, lake.config), months, resume=True))
+    runs.raise_failures(runs.run_months(Lake(spark, lake.config), resume=True))
     hourly = lake.gold("yellow", "hourly_passengers").read_as(_HOURLY)
     return line_up(
         per_month(lake.bronze("yellow").read_as(MONTH_COLUMNS), bronze_rows="count(*)"),
@@ -81,8 +71,8 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def green_raw_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second fleet's two marts, side by side, built by the same jobs as the first fleet's."""
-    lake = Lake.scratch(spark, Dataset("green", marts=BOTH_MARTS))
-    _land_and_backfill(lake, "green", Feeds(spark, data_dir).read(GREEN))
+    paths = Feeds(spark, data_dir).paths(GREEN)
+    lake = _backfilled(spark, Dataset("green", marts=BOTH_MARTS, feeds=paths))
     hourly = lake.gold("green", "hourly_passengers").read_as(_HOURLY)
     monthly = lake.gold("green", "monthly_revenue").read_as(_REVENUE)
     return hourly.join(monthly.toDF(*MONTH, "month_trips", "month_amount"), list(MONTH))
@@ -90,13 +80,13 @@ def green_raw_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fhv_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """For-hire trips in silver. They carry no fares, so their dataset lists no marts."""
-    lake = Lake.scratch(spark, Dataset("fhv", "for_hire"))
-    _land_and_backfill(lake, "fhv", Feeds(spark, data_dir).read(FOR_HIRE))
+    paths = Feeds(spark, data_dir).paths(FOR_HIRE)
+    lake = _backfilled(spark, Dataset("fhv", "for_hire", feeds=paths))
     return lake.silver("fhv").read_as({**rules.FOR_HIRE.columns, **MONTH_COLUMNS})
 
 
-def _land_and_backfill(lake: Lake, dataset: str, *feeds: DataFrame) -> None:
-    """Land the feeds in turn, so that later files win their months, and backfill all of them."""
-    months = [month for feed in feeds for month in raw.land(feed, lake.raw(dataset))]
-    if months:
-        runs.raise_failures(runs.backfill(lake, min(months), max(months)))
+def _backfilled(spark: SparkSession, dataset: Dataset) -> Lake:
+    """A scratch lake in which all of the dataset's months have been run, in bulk."""
+    lake = Lake.scratch(spark, dataset)
+    runs.raise_failures(runs.run_months(lake))
+    return lake

@@ -8,16 +8,15 @@ single month. Datasets don't wait for each other, and neither do the marts of on
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.plans import layers
 from meterlake.plans.config import Dataset
 from meterlake.plans.lake import Lake
+from meterlake.plans.tasks import DatasetTasks, Task
 from meterlake.session import side_by_side, small_frame
-from meterlake.sources import files, raw
-from meterlake.sources.parquet import Written
-from meterlake.sources.partitions import Month, partitions_of
+from meterlake.sources.partitions import Month
 
 log = logging.getLogger(__name__)
 
@@ -29,9 +28,6 @@ NO_INPUT = "no_input"
 FAILED = "failed"
 BLOCKED = "blocked"
 
-# When a month was last finished in some layer, or None if it never was.
-Clock = Callable[[Month], int | None]
-
 
 @dataclass(frozen=True)
 class TaskResult:
@@ -45,13 +41,6 @@ class TaskResult:
     error: Exception | None = None
 
 
-@dataclass(frozen=True)
-class _Task:
-    input_at: Clock
-    output_at: Clock
-    write: Callable[[list[Month]], Written | None]
-
-
 def run_month(lake: Lake, month: Month, resume: bool = False) -> list[TaskResult]:
     """Take one month from raw to gold. Running it again replaces it."""
     return run_months(lake, [month], resume)
@@ -63,30 +52,52 @@ def backfill(lake: Lake, first: Month, last: Month, resume: bool = False) -> lis
 
 
 def run_months(
-    lake: Lake, months: Sequence[Month], resume: bool = False, only: Sequence[str] = LAYERS
+    lake: Lake,
+    months: Sequence[Month] | None = None,
+    resume: bool = False,
+    only: Sequence[str] = LAYERS,
 ) -> list[TaskResult]:
-    """Run the given months through the layers in ``only``.
+    """Run the given months, by default all that have a file, through the layers in ``only``.
 
     A task that fails is reported, not raised, and stops only the tasks that need its output.
     With ``resume``, a task skips the months that it finished after their input last changed.
     That is read off the stored tables, so any process can finish another one's run.
     """
-    outcomes = side_by_side(
-        lake.spark,
-        lambda dataset: _DatasetRun(lake, dataset, months, resume).results(only),
-        lake.config.datasets,
-    )
+
+    def run_dataset(dataset: Dataset) -> list[TaskResult]:
+        tasks = DatasetTasks(lake, dataset, months)
+        done: list[TaskResult] = []
+
+        def attempt(name: str, prepare: Callable[[], Task]) -> TaskResult:
+            if any(result.status == FAILED for result in done):
+                return TaskResult(dataset.name, name, BLOCKED)
+            return _attempt(dataset.name, name, prepare, resume)
+
+        def attempt_mart(mart: str) -> TaskResult:
+            return attempt(f"gold_{mart}", partial(tasks.gold, mart))
+
+        if "bronze" in only:
+            done.append(attempt("bronze", tasks.bronze))
+        if "silver" in only:
+            done.append(attempt("silver", tasks.silver))
+        if "gold" in only:
+            done.extend(side_by_side(lake.spark, attempt_mart, dataset.marts))
+        return done
+
+    outcomes = side_by_side(lake.spark, run_dataset, lake.config.datasets)
     return [result for results in outcomes for result in results]
 
 
-def fetch_months(lake: Lake, months: Sequence[Month]) -> list[TaskResult]:
+def fetch_months(lake: Lake, months: Sequence[Month], resume: bool = False) -> list[TaskResult]:
     """Land each dataset's published files for the given months in the raw zone."""
     if not lake.config.publisher_root:
         raise ValueError("Fetching needs the setting publisher_root")
+
+    def fetch(dataset: Dataset) -> TaskResult:
+        return _attempt(dataset.name, "raw", DatasetTasks(lake, dataset, months).raw, resume)
+
     published = [dataset for dataset in lake.config.datasets if dataset.endpoint_template]
-    return side_by_side(
-        lake.spark, lambda dataset: _DatasetRun(lake, dataset, months, False).fetch(), published
-    )
+    return side_by_side(lake.spark, fetch, published)
 
 
 def raise_failures(results: Iterable[TaskResult]) -> None:
@@ -105,98 +116,18 @@ def report(spark: SparkSession, results: Iterable[TaskResult]) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class _DatasetRun:
-    lake: Lake
-    dataset: Dataset
-    months: Sequence[Month]
-    resume: bool
-
-    def results(self, only: Sequence[str]) -> list[TaskResult]:
-        done: list[TaskResult] = []
-        if "bronze" in only:
-            done.append(self._attempt("bronze", self._bronze_task, done))
-        if "silver" in only:
-            done.append(self._attempt("silver", self._silver_task, done))
-        if "gold" in only:
-            done += side_by_side(
-                self.lake.spark,
-                lambda mart: self._attempt(f"gold_{mart}", lambda: self._gold_task(mart), done),
-                self.dataset.marts,
-            )
-        return done
-
-    def fetch(self) -> TaskResult:
-        return self._attempt("raw", self._raw_task, [])
-
-    def _attempt(
-        self, name: str, prepare: Callable[[], _Task], earlier: Sequence[TaskResult]
-    ) -> TaskResult:
-        dataset = self.dataset.name
-        if any(result.status == FAILED for result in earlier):
-            return TaskResult(dataset, name, BLOCKED)
-        try:
-            task = prepare()
-            ready = {m: at for m in self.months if (at := task.input_at(m)) is not None}
-            due = [m for m, at in ready.items() if not self.resume or (task.output_at(m) or -1) < at]
-            if ready and not due:
-                return TaskResult(dataset, name, UP_TO_DATE)
-            written = task.write(due) if due else None
-        except Exception as error:
-            log.error("%s: task %s failed: %s", dataset, name, error)
-            return TaskResult(dataset, name, FAILED, error=error)
-        if written is None:
+def _attempt(dataset: str, name: str, prepare: Callable[[], Task], resume: bool) -> TaskResult:
+    try:
+        task = prepare()
+        if not task.inputs:
             log.warning("%s: task %s has no input, so nothing is written", dataset, name)
             return TaskResult(dataset, name, NO_INPUT)
-        return TaskResult(dataset, name, WRITTEN, written.row_count, tuple(due))
-
-    def _raw_task(self) -> _Task:
-        spark, root = self.lake.spark, self.lake.raw(self.dataset.name)
-
-        def source(month: Month) -> str:
-            year, number = month.partition.values()
-            endpoint = self.dataset.endpoint_template.format(year=year, month=number)
-            return f"{self.lake.config.publisher_root.rstrip('/')}/{endpoint}"
-
-        def write(months: list[Month]) -> Written:
-            sizes = side_by_side(spark, lambda m: raw.land_file(spark, source(m), root, m), months)
-            return Written(sum(sizes), partitions_of(months))
-
-        return _Task(lambda month: files.modified_at(spark, source(month)), self._landed_at, write)
-
-    def _bronze_task(self) -> _Task:
-        dataset, bronze = self.dataset, self.lake.bronze(self.dataset.name)
-
-        def write(months: list[Month]) -> Written | None:
-            found, frames = raw.read_months(self.lake.spark, self.lake.raw(dataset.name), months)
-            if not found:
-                return None
-            partitions = partitions_of(found)
-            return layers.load_bronze(bronze, frames, partitions, dataset.columns, dataset.lenient)
-
-        return _Task(self._landed_at, lambda month: bronze.finished_at(month.partition), write)
-
-    def _silver_task(self) -> _Task:
-        name = self.dataset.name
-        rule = self.lake.rule(self.dataset.rule_name)
-        bronze, silver = self.lake.bronze(name), self.lake.silver(name)
-        rejects = self.lake.quarantine(name) if self.dataset.quarantine else None
-        return _Task(
-            lambda month: bronze.finished_at(month.partition),
-            lambda month: silver.finished_at(month.partition),
-            lambda due: layers.clean_to_silver(rule, bronze, silver, partitions_of(due), rejects),
-        )
-
-    def _gold_task(self, mart_name: str) -> _Task:
-        name = self.dataset.name
-        mart = self.lake.mart(mart_name)
-        silver, gold = self.lake.silver(name), self.lake.gold(name, mart_name)
-        return _Task(
-            lambda month: silver.finished_at(month.partition),
-            lambda month: gold.finished_at(month.partition if mart.by_month else {}),
-            lambda due: layers.build_gold(mart, silver, gold, partitions_of(due), self.lake.lookup),
-        )
-
-    def _landed_at(self, month: Month) -> int | None:
-        folder = raw.month_folder(self.lake.raw(self.dataset.name), month)
-        return files.modified_at(self.lake.spark, folder)
+        due = task.outdated_months() if resume else sorted(task.inputs)
+        if not due:
+            return TaskResult(dataset, name, UP_TO_DATE)
+        row_count = task.write(due)
+    except Exception as error:
+        log.error("%s: task %s failed: %s", dataset, name, error)
+        return TaskResult(dataset, name, FAILED, error=error)
+    log.info("%s: task %s wrote %d rows for %d months", dataset, name, row_count, len(due))
+    return TaskResult(dataset, name, WRITTEN, row_count, tuple(due))

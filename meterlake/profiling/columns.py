@@ -8,6 +8,7 @@ from pyspark.sql.types import NumericType
 
 from meterlake.functions.numbers import magnitude_band
 from meterlake.functions.sql import literal, named, quoted
+from meterlake.operators.combinations import count_combinations
 from meterlake.operators.ordered import (
     exact_quantiles,
     quantile_columns,
@@ -21,13 +22,17 @@ QUARTILES = {"p25": 25, "p50": 50, "p75": 75}
 
 def missing_values(rows: DataFrame) -> DataFrame:
     """For each column, the rows in which it is null or NaN."""
+    tallies = [
+        f"{literal(name)} AS column_name, count_if({test}) AS n_missing"
+        for name, test in _is_missing(rows).items()
+    ]
+    return _row_per_column(rows, (), tallies)
 
-    def tally(name: str, data_type: str) -> str:
-        nan = f" OR isnan({quoted(name)})" if data_type in FLOATING_TYPES else ""
-        missing = f"count_if({quoted(name)} IS NULL{nan})"
-        return f"{literal(name)} AS column_name, {missing} AS n_missing"
 
-    return _row_per_column(rows, (), [tally(*column) for column in rows.dtypes])
+def missing_patterns(rows: DataFrame) -> DataFrame:
+    """Rows counted by the exact set of columns that are null or NaN in them."""
+    patterns = count_combinations(rows, _is_missing(rows))
+    return patterns.toDF("missing_columns", "n_columns", "row_count")
 
 
 def filled_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -100,6 +105,15 @@ def code_frequencies(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.select("column_name", "code_value", "trips", share.alias("share"), "first_month")
 
 
+def _is_missing(rows: DataFrame) -> dict[str, str]:
+    """For each column, SQL for whether its value is missing."""
+    tests = {name: f"{quoted(name)} IS NULL" for name in rows.columns}
+    for name, data_type in rows.dtypes:
+        if data_type in FLOATING_TYPES:
+            tests[name] += f" OR isnan({quoted(name)})"
+    return tests
+
+
 def _row_per_column(rows: DataFrame, by: Sequence[str], tallies: Sequence[str]) -> DataFrame:
     """Compute all ``tallies``, each a select list, in one pass, and give each a row per group."""
     structs = ", ".join(f"struct({tally})" for tally in tallies)

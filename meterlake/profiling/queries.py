@@ -8,7 +8,7 @@ from meterlake.functions.trips import PLAUSIBLE_DISTANCE, with_measures
 from meterlake.operators.clipping import clipped_mean
 from meterlake.operators.sampling import stratified_sample
 from meterlake.plans.lake import Lake
-from meterlake.profiling import columns, drift, sketches
+from meterlake.profiling import columns, drift, report, sketches
 from meterlake.profiling.correlation import correlations
 from meterlake.quality.rules import DETAILED, STANDARD
 from meterlake.schemas import DROPOFF, FARE_COMPONENTS, MONTH, PICKUP, ROUTE
@@ -42,15 +42,7 @@ def trip_derived_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the uncleaned data, and its first and last pickup, however implausible."""
-    trips = _trip_columns(spark, data_dir)
-    return trips.agg(
-        *named(
-            row_count="count(*)",
-            column_count=str(len(trips.columns)),
-            first_pickup=f"min({PICKUP})",
-            last_pickup=f"max({PICKUP})",
-        )
-    )
+    return report.extent(_trip_columns(spark, data_dir))
 
 
 def profile_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +50,11 @@ def profile_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.missing_values(_trip_columns(spark, data_dir))
 
 
+def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns go missing together, which tells a broken feed from scattered damage."""
+    return columns.missing_patterns(_trip_columns(spark, data_dir))
+
+
 def profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of every numeric and text column of the uncleaned data."""
     return columns.summary(_trip_columns(spark, data_dir))

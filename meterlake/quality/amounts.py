@@ -1,14 +1,14 @@
-"""Audits of the money: totals that miss their components, refunds, and the effect of cleaning."""
+"""Audits of the money: totals that miss their components, and the effect of cleaning."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.numbers import cents, is_finite
-from meterlake.functions.sql import literal, named, none_null
+from meterlake.functions.numbers import cents
+from meterlake.functions.sql import literal, named
 from meterlake.quality.checks import AMOUNT_MARGIN
-from meterlake.schemas import FARE_COMPONENTS, JOURNEY, MONTH, PICKUP
+from meterlake.schemas import FARE_COMPONENTS, MONTH
 
 
 def gap_breakdown(trips: DataFrame) -> DataFrame:
@@ -37,48 +37,6 @@ def gap_breakdown(trips: DataFrame) -> DataFrame:
     )
 
 
-def charges_and_reversals(trips: DataFrame) -> DataFrame:
-    """Per journey and ``amount``: how many rows charge it and how many pay it back.
-
-    Counting both signs under one key matches them without a join, so a record with a million
-    copies costs one row.
-    """
-    return (
-        trips.where(is_finite("total_amount") & F.expr("total_amount <> 0"))
-        .groupBy(*JOURNEY, *named(amount="abs(total_amount)"))
-        .agg(*named(charges="count_if(total_amount > 0)", reversals="count_if(total_amount < 0)"))
-    )
-
-
-def refunded_journeys(trips: DataFrame) -> DataFrame:
-    """The complete journeys, with their ``amount``, that were both charged and paid back."""
-    counts = charges_and_reversals(trips.where(none_null(JOURNEY)))
-    return counts.where("charges > 0 AND reversals > 0").select(*JOURNEY, "amount")
-
-
-def restated_revenue(trips: DataFrame) -> DataFrame:
-    """Revenue per pickup month and vendor, before and after refunds cancel their charges.
-
-    A reversal cancels one charge, from whichever file. A journey with a null in it matches none.
-    """
-    dated = trips.where(none_null(["vendorid", PICKUP]))
-    return (
-        charges_and_reversals(dated)
-        .withColumn("pairs", F.expr(f"IF({none_null(JOURNEY)}, least(charges, reversals), 0)"))
-        .groupBy(*named(pickup_month=f"trunc(DATE({PICKUP}), 'month')"), "vendorid")
-        .agg(
-            *named(
-                charges="sum(charges)",
-                reversals="sum(reversals)",
-                matched="sum(pairs)",
-                charged_amount="sum(charges * amount)",
-                refunded_amount="sum(pairs * amount)",
-                net_amount="sum((charges - pairs) * amount)",
-            )
-        )
-    )
-
-
 def cleaning_impact(trips: DataFrame, cleanings: Mapping[str, str]) -> DataFrame:
     """Each month's trips and mean amount and passengers under every cleaning, in one pass.
 
@@ -86,11 +44,11 @@ def cleaning_impact(trips: DataFrame, cleanings: Mapping[str, str]) -> DataFrame
     """
 
     def figures(name: str, takes: str) -> str:
-        means = (
+        means = ", ".join(
             f"avg({column}) FILTER (WHERE ({takes}) AND NOT isnan({column})) AS avg_{column}"
             for column in ("total_amount", "passenger_count")
         )
-        return f"struct({literal(name)} AS cleaning, count_if({takes}) AS trips, {', '.join(means)})"
+        return f"struct({literal(name)} AS cleaning, count_if({takes}) AS trips, {means})"
 
     outcomes = ", ".join(figures(*cleaning) for cleaning in cleanings.items())
     by_month = trips.groupBy(*MONTH).agg(*named(outcomes=f"array({outcomes})"))

@@ -10,8 +10,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.sql import literal, named
+from meterlake.functions.sql import literal, named, names_where
 from meterlake.functions.trips import with_measures
+from meterlake.operators.combinations import count_combinations
 from meterlake.schemas import (
     DROPOFF,
     LAST_RATE,
@@ -28,6 +29,19 @@ Checks = Mapping[str, str]
 # How many dollars a total may lie from the sum of its components.
 AMOUNT_MARGIN = 2
 
+# What it takes to see why a trip failed one of the inspected checks.
+SAMPLE_COLUMNS = (
+    PICKUP,
+    DROPOFF,
+    "passenger_count",
+    "trip_distance",
+    "payment_type",
+    "fare_amount",
+    "total_amount",
+    "duracao_minutos",
+    "velocidade_mph",
+)
+
 
 def checks_for(period: Period) -> Checks:
     """The checks by name, for trips that should have been picked up in ``period``.
@@ -95,7 +109,16 @@ def offenders(trips: DataFrame, keep: Sequence[str], checks: Checks = CHECKS) ->
     return flagged(trips, keep, checks).where(" OR ".join(checks))
 
 
-def violation_counts(trips: DataFrame, by: Sequence[str] = (), checks: Checks = CHECKS) -> DataFrame:
+def with_faults(trips: DataFrame, checks: Checks = CHECKS) -> DataFrame:
+    """The trips that fail at least one check, each with the names of its ``failed_checks``."""
+    failed = names_where({name: name for name in sorted(checks)})
+    faulty = offenders(trips, trips.columns, checks)
+    return faulty.select(*trips.columns, *named(failed_checks=failed))
+
+
+def violation_counts(
+    trips: DataFrame, by: Sequence[str] = (), checks: Checks = CHECKS
+) -> DataFrame:
     """Per group and check: how many trips fail it, and their share of the group."""
     counts = (
         flagged(trips, by, checks)
@@ -108,27 +131,16 @@ def violation_counts(trips: DataFrame, by: Sequence[str] = (), checks: Checks =
 
 
 def check_overlap(trips: DataFrame, checks: Checks = CHECKS) -> DataFrame:
-    """Trips counted by the exact set of checks that they fail.
-
-    Sets are grouped as bit masks; only those that occur are spelt out.
-    """
-    bits = {name: 1 << position for position, name in enumerate(sorted(checks))}
-    mask = " + ".join(f"IF({name}, {bit}L, 0L)" for name, bit in bits.items())
-    names = ", ".join(f"IF(mask & {bit} > 0, {literal(name)}, NULL)" for name, bit in bits.items())
-    return (
-        flagged(trips, (), checks)
-        .groupBy(*named(mask=mask))
-        .agg(*named(trips="count(*)"))
-        .selectExpr(
-            f"IF(mask = 0, 'none', concat_ws(',', {names})) AS failed_checks",
-            "bit_count(mask) AS n_failed",
-            "trips",
-        )
-    )
+    """Trips counted by the exact set of checks that they fail."""
+    overlap = count_combinations(with_measures(trips), checks)
+    return overlap.toDF("failed_checks", "n_failed", "trips")
 
 
 def violation_samples(
-    trips: DataFrame, show: Sequence[str], per_check: int = 5, checks: Checks = INSPECTED
+    trips: DataFrame,
+    show: Sequence[str] = SAMPLE_COLUMNS,
+    per_check: int = 5,
+    checks: Checks = INSPECTED,
 ) -> DataFrame:
     """A few offenders for each check, picked by a hash so that reruns show the same ones.
 

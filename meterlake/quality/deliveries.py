@@ -1,13 +1,12 @@
-"""Audits of what the publisher delivers: repeats, corrections, late trips and silences."""
+"""Audits of what the publisher delivers: repeats, corrections and late trips."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from meterlake.functions.clock import whole_seconds
-from meterlake.functions.sql import named
-from meterlake.schemas import MONTH, PICKUP, REPORTING_PERIOD, Period
+from meterlake.functions.numbers import is_finite
+from meterlake.functions.sql import named, names_where
+from meterlake.schemas import JOURNEY, MONTH, PICKUP
 
 
 def repeated_records(feed: DataFrame, record: Sequence[str]) -> DataFrame:
@@ -37,6 +36,37 @@ def changed_records(before: DataFrame, after: DataFrame, record: Sequence[str])
     )
 
 
+def corrections(changes: DataFrame) -> DataFrame:
+    """Sum up each month's :func:`changed_records` by what happened to their journeys.
+
+    A journey that both lost and gained records was ``corrected``, in the ``changed_columns``.
+    Any other was ``dropped`` or ``added``. ``amount_change`` is the effect on the sum of the
+    month's finite amounts, to a hundredth of a cent.
+    """
+    known = (*MONTH, *JOURNEY, "copies_before", "copies_after")
+    varies = {
+        name: f"min({name}) < max({name}) OR count({name}) NOT IN (0, count(*))"
+        for name in sorted(set(changes.columns) - set(known))
+    }
+    journeys = (
+        changes.select("*", *named(gain="copies_after - copies_before"))
+        .withColumn("finite", is_finite("total_amount"))
+        .groupBy(*MONTH, *JOURNEY)
+        .agg(
+            *named(
+                change="""CASE WHEN max(gain) < 0 THEN 'dropped'
+                               WHEN min(gain) > 0 THEN 'added' ELSE 'corrected' END""",
+                varying=names_where(varies),
+                amount_change="sum(IF(finite, gain * total_amount, 0))",
+            )
+        )
+    )
+    changed_columns = named(changed_columns="IF(change = 'corrected', varying, NULL)")
+    return journeys.groupBy(*MONTH, "change", *changed_columns).agg(
+        *named(journeys="count(*)", amount_change="round(sum(amount_change), 4)")
+    )
+
+
 def lateness(trips: DataFrame) -> DataFrame:
     """Each file's trips and money by how many months after the pickup's the file was for."""
     months_late = f"(INT(ano) - year({PICKUP})) * 12 + INT(mes) - month({PICKUP})"
@@ -45,28 +75,3 @@ def lateness(trips: DataFrame) -> DataFrame:
         .agg(*named(trips="count(*)", sum_total_amount="sum(total_amount)"))
         .selectExpr("*", "trips / sum(trips) OVER (PARTITION BY ano, mes) AS share")
     )
-
-
-def reporting_gaps(
-    trips: DataFrame, period: Period = REPORTING_PERIOD, longer_than_minutes: int = 60
-) -> DataFrame:
-    """The stretches of ``period`` between two pickups in which a vendor reported nothing.
-
-    No gap fits inside a slot as long as the threshold, so only each slot's first and last pickup
-    matter. A vendor's window thus has one row per slot, however many trips the vendor has.
-    """
-    slot = F.floor(whole_seconds(PICKUP) / (longer_than_minutes * 60)).alias("slot")
-    slots = (
-        trips.where(f"vendorid IS NOT NULL AND {period.holds(PICKUP)}")
-        .groupBy("vendorid", slot)
-        .agg(*named(earliest=f"min({PICKUP})", latest=f"max({PICKUP})"))
-    )
-    return (
-        slots.selectExpr(
-            "vendorid",
-            "lag(latest) OVER (PARTITION BY vendorid ORDER BY slot) AS gap_start",
-            "earliest AS gap_end",
-        )
-        .where(f"gap_end - gap_start > INTERVAL {longer_than_minutes} MINUTES")
-        .selectExpr("*", "DOUBLE(CAST(gap_end - gap_start AS DECIMAL(18, 6))) / 60 AS gap_minutes")
-    )

@@ -1,17 +1,28 @@
-"""Audits of file layouts: how they differ from the declaration, and what a cast would cost."""
+"""Audits of file layouts: drift from the declaration, the cost of casts, and lost types."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.sql import literal, quoted
-from meterlake.operators.schema import FLOATING_TYPES, WHOLE_TYPES, converted, lower_names, unite
+from meterlake.functions.sql import literal, named, quoted
+from meterlake.functions.text import parse_text
+from meterlake.operators.schema import (
+    FLOATING_TYPES,
+    WHOLE_TYPES,
+    converted,
+    dictionary_type,
+    lower_names,
+    unite,
+)
 from meterlake.profiling.columns import filled_counts
 from meterlake.schemas import Columns
 
 _CAST_OUTCOMES = ("null_values", "failing_values", "truncated_values", "exact_values")
 
+# The types that text may stand for, narrowest first.
+_TYPE_CANDIDATES = ("bigint", "double", "timestamp_ntz")
+
 
 def drift_report(delivered: Mapping[str, DataFrame], declared: DataFrame) -> DataFrame:
     """Every column that is delivered or declared, how the two differ, and how many rows fill it.
@@ -66,5 +77,35 @@ def cast_losses(rows: DataFrame, target: Columns, by: Sequence[str]) -> DataFram
         counts = (F.count_if(outcome == i).alias(label) for i, label in enumerate(_CAST_OUTCOMES))
         tallies.append(F.struct(F.lit(name).alias("column_name"), *counts))
     tally = ", ".join(["column_name: string", *(f"{label}: bigint" for label in _CAST_OUTCOMES)])
-    per_group = rows.groupBy(*by).agg(F.array(*tallies).cast(f"array<struct<{tally}>>").alias("all"))
-    return per_group.select(*by, F.inline("all"))
+    all_tallies = F.array(*tallies).cast(f"array<struct<{tally}>>").alias("tallies")
+    return rows.groupBy(*by).agg(all_tallies).select(*by, F.inline("tallies"))
+
+
+def suggested_types(rows: DataFrame, min_percent: int = 95) -> DataFrame:
+    """A type to declare for each text column: the narrowest that reads enough of its values.
+
+    ``filled_values`` are those that are neither null nor blank, and ``unreadable_values`` those
+    of them that the suggested type would lose. A column that fits no type stays a string.
+    """
+    rows = lower_names(rows)
+    texts = [quoted(name) for name, data_type in rows.dtypes if data_type == "string"]
+    readable = {kind: f"as_{kind}" for kind in _TYPE_CANDIDATES}
+    counts = (
+        rows.unpivot([], texts, "column_name", "text")
+        .groupBy("column_name")
+        .agg(
+            *named(filled_values="count_if(trim(text) <> '')"),
+            *(F.count(parse_text("text", kind)).alias(count) for kind, count in readable.items()),
+        )
+    )
+    choices = " ".join(
+        f"WHEN {count} > 0 AND {count} * 100 >= filled_values * {min_percent} "
+        f"THEN ('{dictionary_type(kind)}', filled_values - {count})"
+        for kind, count in readable.items()
+    )
+    return counts.withColumn("choice", F.expr(f"CASE {choices} ELSE ('string', 0) END")).select(
+        "column_name",
+        *named(suggested_type="choice.col1"),
+        "filled_values",
+        *named(unreadable_values="choice.col2"),
+    )

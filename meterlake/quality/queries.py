@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators.schema import lower_names
-from meterlake.quality import amounts, checks, deliveries, layouts
+from meterlake.quality import amounts, checks, completeness, deliveries, layouts, refunds
 from meterlake.quality.rules import DETAILED, STANDARD, STRICT
 from meterlake.schemas import DROPOFF, MONTH, PICKUP, YELLOW_COLUMNS
 from meterlake.sources.feeds import (
@@ -11,6 +11,7 @@ from meterlake.sources.feeds import (
     DELIVERY_COLUMNS,
     EARLY,
     RESENT,
+    TEXT,
     TRIP_TABLES,
     Feeds,
     by_month,
@@ -19,18 +20,6 @@ from meterlake.sources.feeds import (
     newest_rows,
 )
 
-SAMPLE_COLUMNS = (
-    PICKUP,
-    DROPOFF,
-    "passenger_count",
-    "trip_distance",
-    "payment_type",
-    "fare_amount",
-    "total_amount",
-    "duracao_minutos",
-    "velocidade_mph",
-)
-
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many uncleaned trips fail each of the thirteen checks."""
@@ -49,7 +38,12 @@ def quality_check_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def violation_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five offending trips for each of the checks that are inspected by eye."""
-    return checks.violation_samples(Feeds(spark, data_dir).yellow(), SAMPLE_COLUMNS)
+    return checks.violation_samples(Feeds(spark, data_dir).yellow())
+
+
+def faulty_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip that fails a check, in full and with the checks' names, to send to its vendor."""
+    return checks.with_faults(by_month(Feeds(spark, data_dir).yellow()))
 
 
 def governance_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +66,12 @@ def amount_gap_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue net of refunds; silver overstates it, as it keeps a refunded charge."""
-    return amounts.restated_revenue(Feeds(spark, data_dir).yellow())
+    return refunds.restated_revenue(Feeds(spark, data_dir).yellow())
+
+
+def settled_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file month's clean trips and their money once repeats and refunded trips are gone."""
+    return refunds.settled_revenue(Feeds(spark, data_dir).yellow())
 
 
 def repeated_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +91,11 @@ def resent_month_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resent_month_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The journeys that each republished month drops, adds or corrects, and in which columns."""
+    return deliveries.corrections(resent_month_diff(spark, data_dir))
+
+
 def pickup_month_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each monthly file belongs to trips that were picked up in other months."""
     return deliveries.lateness(STANDARD(by_month(Feeds(spark, data_dir).yellow())))
@@ -99,7 +103,12 @@ def pickup_month_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences of over an hour in a vendor's pickups, which hint at lost data."""
-    return deliveries.reporting_gaps(Feeds(spark, data_dir).yellow())
+    return completeness.reporting_gaps(Feeds(spark, data_dir).yellow())
+
+
+def vendor_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's trips per day beside the usual for the weekday, to spot partly lost days."""
+    return completeness.daily_volume(Feeds(spark, data_dir).yellow())
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,3 +122,8 @@ def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the old layout's values would lose in a bronze table typed by the current layout."""
     early, current = Feeds(spark, data_dir).read_each([EARLY, CURRENT])
     return layouts.cast_losses(by_month(early), dict(lower_names(current).dtypes), MONTH)
+
+
+def infer_text_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The types to declare for a file that came as nothing but text, judged by all its values."""
+    return layouts.suggested_types(Feeds(spark, data_dir).read(TEXT))

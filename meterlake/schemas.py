@@ -81,6 +81,11 @@ class Period:
     start: date
     end: date
 
+    @property
+    def days(self) -> str:
+        """SQL for the array of the period's days."""
+        return f"sequence(DATE '{self.start}', DATE '{self.end}' - 1, INTERVAL 1 DAY)"
+
     def holds(self, time: str) -> str:
         """A SQL predicate on the column ``time`` that Parquet scans can push down."""
         return f"({time} >= TIMESTAMP_NTZ '{self.start}' AND {time} < TIMESTAMP_NTZ '{self.end}')"

@@ -1,18 +1,20 @@
 """The publisher's tables: one Parquet file or folder each, named ``<table>.parquet``.
 
-Every trip table carries ``file_month``, the month that a row's file was published for.
-Republished months also carry ``landed_at``, which tells their deliveries apart.
+Every trip table, or feed, carries ``file_month``, the month that a row's file was published for.
+Republished months also carry ``landed_at``, which tells their deliveries apart. Files are always
+picked out of a feed by plain comparisons, so that the scan can skip the other files' row groups.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import month_labels
-from meterlake.functions.sql import quoted
+from meterlake.functions.sql import named
 from meterlake.operators.schema import lower_names, unite
 from meterlake.schemas import YELLOW_COLUMNS
 from meterlake.session import side_by_side
@@ -41,6 +43,9 @@ class Feeds:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def paths(self, *tables: str) -> tuple[str, ...]:
+        return tuple(map(self.path, tables))
+
     def read(self, table: str) -> DataFrame:
         """A table in its own spelling and types."""
         return self.spark.read.parquet(self.path(table))
@@ -50,75 +55,82 @@ class Feeds:
         return side_by_side(self.spark, self.read, tables)
 
     def yellow(self, *tables: str) -> DataFrame:
-        """Street-taxi tables as one frame in the declared types; by default all first deliveries."""
+        """Street-taxi tables as one frame in declared types; by default all first deliveries."""
         return unite(self.read_each(tables or (EARLY, CURRENT)), YELLOW_COLUMNS)
 
     def zones(self) -> DataFrame:
         return lower_names(self.read(ZONES))
 
 
+class Delivery(NamedTuple):
+    """One file of a feed. ``landed_at`` is None in a feed that has each month only once."""
+
+    month: Month
+    landed_at: datetime | None = None
+
+    @property
+    def predicate(self) -> str:
+        """SQL that is true for the file's rows."""
+        first, following = self.month, self.month.plus(1)
+        in_month = f"file_month >= DATE '{first}-01' AND file_month < DATE '{following}-01'"
+        if self.landed_at is None:
+            return in_month
+        return f"{in_month} AND landed_at = TIMESTAMP_NTZ '{self.landed_at}'"
+
+
 def by_month(feed: DataFrame) -> DataFrame:
     """The feed with ``ano`` and ``mes`` in place of its delivery columns, as the lake stores it."""
     return feed.withColumns(month_labels("file_month")).drop(*DELIVERY_COLUMNS)
 
 
-def months_of(feed: DataFrame) -> list[Month]:
-    """The months that the feed has a file for, oldest first."""
-    days = feed.select(_calendar_month()).distinct().collect()
-    return sorted(Month.of(day) for (day,) in days)
+def delivery_keys(feed: DataFrame) -> list[Column]:
+    """The columns ``month`` and ``landed_at``, which together say what file a row came in."""
+    landed_at = "landed_at" if "landed_at" in feed.columns else "CAST(NULL AS TIMESTAMP_NTZ)"
+    return named(month="trunc(file_month, 'month')", landed_at=landed_at)
 
 
-def in_months(feed: DataFrame, months: Sequence[Month]) -> DataFrame:
-    """The feed's files for the given months, chosen by a filter that the scan can use."""
-    tests = (f"file_month >= DATE '{m}-01' AND file_month < DATE '{m.plus(1)}-01'" for m in months)
-    return feed.where(" OR ".join(tests) or "false")
+def deliveries_of(feed: DataFrame) -> list[Delivery]:
+    """All of the feed's files, in order of arrival."""
+    return _in_order_of_arrival(feed.select(*delivery_keys(feed)).distinct())
 
 
-def newest_month_start(feed: DataFrame) -> date:
-    """The first day of the newest file's month; the last of all days if there is no file."""
-    return feed.agg(F.trunc(F.max("file_month"), "month")).first()[0] or date.max
+def newest_deliveries(feed: DataFrame) -> list[Delivery]:
+    """Each month's last file, in order of arrival."""
+    keys = feed.select(*delivery_keys(feed))
+    return _in_order_of_arrival(keys.groupBy("month").agg(F.max("landed_at")))
 
 
-def split_at_newest_month(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The feed's earlier files, and its newest one."""
-    start = newest_month_start(feed)
-    return feed.where(f"file_month < DATE '{start}'"), feed.where(f"file_month >= DATE '{start}'")
+def rows_of(feed: DataFrame, deliveries: Iterable[Delivery]) -> DataFrame:
+    """The rows that came in the given files."""
+    return feed.where(" OR ".join(delivery.predicate for delivery in deliveries) or "false")
 
 
-def monthly_files(feed: DataFrame) -> list[tuple[Month, DataFrame]]:
-    """Each month of the feed with its rows, oldest first."""
-    return [(month, in_months(feed, [month])) for month in months_of(feed)]
-
-
-def republished_files(feed: DataFrame) -> list[tuple[Month, DataFrame]]:
-    """Each republished file with its month, in order of arrival."""
-    return _files(feed, feed.select(_calendar_month(), "landed_at").distinct())
+def newest_rows(feed: DataFrame) -> DataFrame:
+    """The feed without the files that a later one for the same month has superseded."""
+    return rows_of(feed, newest_deliveries(feed))
 
 
-def newest_files(feed: DataFrame) -> list[tuple[Month, DataFrame]]:
-    """Each month's last republished file, in order of arrival."""
-    return _files(feed, _newest_arrivals(feed))
+def months_of(feed: DataFrame) -> list[Month]:
+    """The months that the feed has a file for, oldest first."""
+    return [delivery.month for delivery in deliveries_of(feed.select("file_month"))]
 
 
-def newest_rows(feed: DataFrame) -> DataFrame:
-    """The rows of all :func:`newest_files` as one frame."""
-    # One arrival per calendar month, however many rows and files there are.
-    newest = F.broadcast(_newest_arrivals(feed))
-    current = feed.select("*", _calendar_month()).join(newest, ["_month", "landed_at"], "semi")
-    return current.select(*map(quoted, feed.columns))
+def in_months(feed: DataFrame, months: Iterable[Month]) -> DataFrame:
+    """The rows of all files for the given months."""
+    return rows_of(feed, map(Delivery, months))
 
 
-def _calendar_month() -> Column:
-    return F.expr("trunc(file_month, 'month') AS _month")
+def newest_month_start(feed: DataFrame) -> date:
+    """The first day of the newest file's month; the last of all days if there is no file."""
+    return feed.agg(F.trunc(F.max("file_month"), "month")).first()[0] or date.max
 
 
-def _newest_arrivals(feed: DataFrame) -> DataFrame:
-    return feed.groupBy(_calendar_month()).agg(F.max("landed_at").alias("landed_at"))
+def split_at_newest_month(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The feed's earlier files, and its newest one."""
+    is_earlier = f"file_month < DATE '{newest_month_start(feed)}'"
+    return feed.where(is_earlier), feed.where(f"NOT {is_earlier}")
 
 
-def _files(feed: DataFrame, arrivals: DataFrame) -> list[tuple[Month, DataFrame]]:
-    ordered = sorted((landed_at, Month.of(day)) for day, landed_at in arrivals.collect())
-    return [
-        (month, in_months(feed, [month]).where(f"landed_at = TIMESTAMP_NTZ '{landed_at}'"))
-        for landed_at, month in ordered
-    ]
+def _in_order_of_arrival(keys: DataFrame) -> list[Delivery]:
+    found = (Delivery(Month.of(day), landed_at) for day, landed_at in keys.collect())
+    return sorted(found, key=lambda delivery: (delivery.landed_at or datetime.min, delivery.month))

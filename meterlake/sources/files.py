@@ -2,10 +2,8 @@
 
 from pyspark.sql import SparkSession
 
-
-def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+# Spark takes names that start with an underscore or a dot for bookkeeping, not for data.
+_DATA_FILES = "[^_.]*"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -28,16 +26,18 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
-    store, location = _resolve(spark, pattern)
-    return sorted(entry.getPath().toString() for entry in store.globStatus(location) or ())
+    return sorted(entry.getPath().toString() for entry in _entries(spark, pattern))
+
+
+def data_file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The size in bytes of each data file in a folder."""
+    return [entry.getLen() for entry in _entries(spark, f"{folder}/{_DATA_FILES}")]
 
 
 def modified_at(spark: SparkSession, path: str) -> int | None:
-    """When a file, or the newest entry of a folder, was written, in milliseconds; None if never."""
-    store, location = _resolve(spark, path)
-    if not store.exists(location):
-        return None
-    return max((entry.getModificationTime() for entry in store.listStatus(location)), default=None)
+    """When a file, or a folder's newest data file, was written, in milliseconds; None if never."""
+    pattern = path if is_file(spark, path) else f"{path}/{_DATA_FILES}"
+    return max((entry.getModificationTime() for entry in _entries(spark, pattern)), default=None)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes | None:
@@ -70,3 +70,14 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
         raise OSError(f"Can't make a new folder at {path}")
     store.deleteOnExit(location)
     return path
+
+
+def _entries(spark: SparkSession, pattern: str) -> list:
+    store, location = _resolve(spark, pattern)
+    return list(store.globStatus(location) or ())
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects for ``path``, with the session's credentials."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.sql import named, quoted
-from meterlake.operators.prefilter import possible_matches
-from meterlake.sources.partitions import Partition
+from meterlake.operators import prefilter
+from meterlake.sources.partitions import Partition, belongs_to
 from meterlake.sources.table import Table
 
 
@@ -24,47 +24,65 @@ def upsert(
 ) -> None:
     """Update the stored rows that have a key of ``changes``, and insert the others.
 
-    If ``version`` names columns, the row in which they are greater wins, stored or new.
+    If ``version`` names columns, the row in which they are greater wins, stored or new. Otherwise
+    the new row does. Null keys equal each other.
     """
     changes.persist()
     try:
-        partitions, _ = _extent(changes, partition_by)
-        if not partitions:
-            return
-        stored = table.read_as(dict(changes.dtypes), partitions)
-        if version:
-            newest = F.max_by(F.struct(*changes.columns), F.struct(*version)).alias("newest")
-            merged = stored.unionByName(changes).groupBy(*keys).agg(newest).select("newest.*")
-        else:
-            same_key = " AND ".join(f"old.{quoted(key)} <=> new.{quoted(key)}" for key in keys)
-            unchanged = stored.alias("old").join(changes.alias("new"), F.expr(same_key), "anti")
-            merged = unchanged.unionByName(changes)
-        table.replace(merged.hint("rebalance", *partition_by), partitions, partition_by)
+        partitions = [partition for partition, _ in _sizes(changes, partition_by)]
+        if partitions:
+            both = _stored_and_new(table.read_as(dict(changes.dtypes), partitions), changes)
+            winner = F.max_by(F.struct(*changes.columns), F.struct(*version, "_is_new"))
+            merged = both.groupBy(*keys).agg(winner.alias("winner")).select("winner.*")
+            table.replace(merged, partitions, partition_by)
     finally:
         changes.unpersist()
 
 
 def append_unseen(table: Table, rows: DataFrame, partition_by: Sequence[str]) -> None:
-    """Append one copy of each row that the table doesn't have yet. ``rows`` are read twice.
+    """Append one copy of each row that the table doesn't have yet.
 
     New and stored rows meet in one aggregation. Unlike a join, that merges copies before the
-    shuffle, and takes null for equal to null.
+    shuffle, and takes null for equal to null. ``rows`` are read more than once.
     """
-    partitions, count = _extent(rows, partition_by)
-    if not partitions:
-        return
-    stored = possible_matches(table.read_as(dict(rows.dtypes), partitions), rows, count, rows.columns)
     unseen = (
-        stored.selectExpr("*", "true AS _stored")
-        .unionByName(rows.selectExpr("*", "false AS _stored"))
+        _stored_and_new(_possible_copies(table, rows, partition_by), rows)
         .groupBy(*map(quoted, rows.columns))
-        .agg(*named(_stored="bool_or(_stored)"))
-        .where("NOT _stored")
+        .agg(*named(_is_new="bool_and(_is_new)"))
+        .where("_is_new")
     )
-    table.append(unseen.drop("_stored"), partition_by)
+    table.append(unseen.drop("_is_new"), partition_by)
+
+
+def _possible_copies(table: Table, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """At least those stored rows that equal one of ``rows``.
+
+    Old partitions get only a few late rows each. As far as those rows' hashes fit in a broadcast,
+    they filter such partitions in the scan, so that history stays out of the shuffle.
+    """
+    stored = table.partitions()
+    sparse, dense, sparse_rows = [], [], 0
+    for partition, size in _sizes(rows, partition_by) if stored else ():
+        if partition not in stored:
+            continue
+        if prefilter.can_broadcast(sparse_rows + size):
+            sparse.append(partition)
+            sparse_rows += size
+        else:
+            dense.append(partition)
+    columns = dict(rows.dtypes)
+    filtered = prefilter.possible_matches(
+        table.read_as(columns, sparse), rows.where(belongs_to(sparse)), sparse_rows, rows.columns
+    )
+    return filtered.unionByName(table.read_as(columns, dense))
+
+
+def _stored_and_new(stored: DataFrame, new: DataFrame) -> DataFrame:
+    tagged = new.selectExpr("*", "true AS _is_new")
+    return stored.selectExpr("*", "false AS _is_new").unionByName(tagged)
 
 
-def _extent(rows: DataFrame, partition_by: Sequence[str]) -> tuple[list[Partition], int]:
-    """The partitions that the rows fall in, and the number of rows."""
-    sizes = rows.groupBy(*partition_by).count().collect()
-    return [dict(zip(partition_by, size)) for size in sizes], sum(size[-1] for size in sizes)
+def _sizes(rows: DataFrame, partition_by: Sequence[str]) -> list[tuple[Partition, int]]:
+    """Each partition that the rows fall in, with its number of rows, smallest first."""
+    counts = sorted(rows.groupBy(*partition_by).count().collect(), key=lambda row: row["count"])
+    return [({key: row[key] for key in partition_by}, row["count"]) for row in counts]

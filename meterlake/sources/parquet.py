@@ -1,15 +1,16 @@
 """The one way in which the lake reads optional Parquet, and the one in which it writes it."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from meterlake.functions.sql import named, quoted
+from meterlake.functions.sql import quoted
 from meterlake.session import default_settings
 from meterlake.sources import files
-from meterlake.sources.partitions import Partition
+from meterlake.sources.partitions import Partition, labelled
 
 # A task meets few partitions, so it can keep their files open instead of sorting all its rows.
 OPEN_FILES_PER_TASK = 32
@@ -50,14 +51,24 @@ def write_settings(spark: SparkSession) -> dict[str, str]:
 
 
 def write_partitions(rows: DataFrame, path: str, keys: Sequence[str], mode: str) -> Written:
-    """Append to, or overwrite, just the partitions that ``rows`` fall in.
-
-    What was written is observed in the same pass, so nothing needs to be read twice.
-    """
-    seen = Observation()
-    figures = named(rows="count(*)", keys=f"collect_set(array({', '.join(map(quoted, keys))}))")
-    writer = rows.observe(seen, *figures).write.option("partitionOverwriteMode", "dynamic")
-    with default_settings(rows.sparkSession, write_settings(rows.sparkSession)):
-        writer.parquet(path, mode=mode, partitionBy=list(keys))
-    observed = seen.get
-    return Written(observed["rows"], [dict(zip(keys, each)) for each in sorted(observed["keys"])])
+    """Append to, or overwrite, just the partitions that ``rows`` fall in."""
+    met = F.collect_set(F.struct(*map(quoted, keys))).alias("partitions")
+    seen = _write(rows, path, keys, mode, met)
+    return Written(seen["rows"], [dict(zip(keys, values)) for values in sorted(seen["partitions"])])
+
+
+def write_partition(rows: DataFrame, path: str, partition: Partition, mode: str) -> Written:
+    """Append all of ``rows`` to one partition, or overwrite it with them."""
+    seen = _write(labelled(rows, partition), path, list(partition), mode)
+    return Written(seen["rows"], [partition] if seen["rows"] else [])
+
+
+def _write(
+    rows: DataFrame, path: str, keys: Sequence[str], mode: str, *figures: Column
+) -> dict[str, Any]:
+    """Write the rows. Their number and the ``figures`` are observed in the same pass."""
+    spark, seen = rows.sparkSession, Observation()
+    writer = rows.observe(seen, F.count("*").alias("rows"), *figures).write.mode(mode)
+    with default_settings(spark, write_settings(spark)):
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=list(keys))
+    return seen.get

@@ -1,6 +1,5 @@
 """The raw zone: each month's delivery, untouched, in its own ``ano=YYYY/mes=MM`` folder."""
 
-import logging
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -8,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.schemas import MONTH
 from meterlake.session import side_by_side
+from meterlake.sources import files
 from meterlake.sources.feeds import by_month
 from meterlake.sources.layout import Layout
-from meterlake.sources.parquet import read_if_present, write_partitions
-from meterlake.sources.partitions import Month, folder_of, labelled, months_in
-
-log = logging.getLogger(__name__)
+from meterlake.sources.parquet import write_partition, write_partitions
+from meterlake.sources.partitions import Month, folder_of, months_in, partition_at
 
 
 def month_folder(root: str, month: Month) -> str:
@@ -21,6 +19,12 @@ def month_folder(root: str, month: Month) -> str:
     return folder_of(root, MONTH, month.partition)
 
 
+def landed_months(spark: SparkSession, root: str) -> list[Month]:
+    """The months that have a folder, oldest first."""
+    folders = files.matching(spark, folder_of(root, MONTH, {}))
+    return months_in([partition_at(folder, MONTH) for folder in folders])
+
+
 def land(feed: DataFrame, root: str) -> list[Month]:
     """Put each ``file_month`` of a feed in its folder, in the feed's own spelling and types.
 
@@ -32,29 +36,21 @@ def land(feed: DataFrame, root: str) -> list[Month]:
 
 def land_file(spark: SparkSession, source: str, root: str, month: Month) -> int:
     """Put the Parquet at ``source`` in the month's folder as it is; return its number of rows."""
-    rows = labelled(spark.read.parquet(source), month.partition)
-    return write_partitions(rows, root, MONTH, "overwrite").row_count
+    return write_partition(spark.read.parquet(source), root, month.partition, "overwrite").row_count
 
 
-def read_months(
-    spark: SparkSession, root: str, months: Sequence[Month]
-) -> tuple[list[Month], list[DataFrame]]:
-    """The months that have a delivery, and their rows with ``ano`` and ``mes``.
+def read_months(spark: SparkSession, root: str, months: Sequence[Month]) -> list[DataFrame]:
+    """The rows of landed months, with ``ano`` and ``mes``.
 
     A scan can't cross a change of types, so there is one frame per layout, oldest layout first.
     The plan thus grows with the number of layouts, not with the number of months.
     """
-    months = sorted(months)
-    found = side_by_side(spark, lambda m: read_if_present(spark, month_folder(root, m)), months)
-    delivered, folders_by_layout = [], defaultdict(list)
-    for month, rows in zip(months, found):
-        if rows is None:
-            log.warning("No raw file for %s under %s", month, root)
-            continue
-        delivered.append(month)
-        layout = Layout(keys=MONTH).extended(rows.schema)
-        folders_by_layout[layout].append(month_folder(root, month))
-    return delivered, [
-        spark.read.schema(layout.schema).option("basePath", root).parquet(*folders)
-        for layout, folders in folders_by_layout.items()
+    folders = [month_folder(root, month) for month in sorted(months)]
+    deliveries = side_by_side(spark, lambda folder: spark.read.parquet(folder), folders)
+    folders_by_layout = defaultdict(list)
+    for folder, rows in zip(folders, deliveries):
+        folders_by_layout[Layout(keys=MONTH).extended(rows.schema)].append(folder)
+    return [
+        spark.read.schema(layout.schema).option("basePath", root).parquet(*alike)
+        for layout, alike in folders_by_layout.items()
     ]

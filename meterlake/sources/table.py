@@ -20,15 +20,8 @@ from meterlake.schemas import Columns
 from meterlake.session import materialize
 from meterlake.sources import catalog, files
 from meterlake.sources.layout import Layout, infer_layout, read_layout, write_layout
-from meterlake.sources.parquet import Written, write_partitions
-from meterlake.sources.partitions import (
-    WHOLE_TABLE,
-    Partition,
-    belongs_to,
-    folder_of,
-    labelled,
-    partition_at,
-)
+from meterlake.sources.parquet import Written, write_partition, write_partitions
+from meterlake.sources.partitions import WHOLE_TABLE, Partition, belongs_to, folder_of, partition_at
 
 _FINISHED_MARKER = "_SUCCESS"
 _STREAM_LOG = "_spark_metadata"
@@ -59,16 +52,20 @@ class Table:
     def exists(self) -> bool:
         return self.layout() is not None
 
-    def partitions(self) -> list[Partition]:
+    def belongs_to_stream(self) -> bool:
+        """Whether Spark's file sink writes the table. Readers then see only the files it logs."""
+        return files.exists(self.spark, f"{self.path}/{_STREAM_LOG}")
+
+    def partitions(self, among: Sequence[Partition] = WHOLE_TABLE) -> list[Partition]:
         """The partitions that have been written, also those left without rows."""
         layout = self.layout()
-        return self._stored(layout, WHOLE_TABLE) if layout else []
+        return self._stored(layout, among) if layout else []
 
     def read(self, partitions: Sequence[Partition] = WHOLE_TABLE) -> DataFrame:
         """The rows of the given partitions. Other partitions' folders aren't even listed."""
         layout = self._existing_layout()
         reader = self.spark.read.schema(layout.schema)
-        if not all(partitions) or not layout.keys or self._belongs_to_stream():
+        if not all(partitions) or not layout.keys or self.belongs_to_stream():
             rows = reader.parquet(self.path)
         else:
             stored = self._stored(layout, partitions)
@@ -87,9 +84,14 @@ class Table:
         return conform(self.read(partitions) if self.exists() else self.spark.range(0), columns)
 
     def finished_at(self, partition: Partition) -> int | None:
-        """When the partition's last replacement ended, in milliseconds; None if none did."""
+        """When the last write to the partition ended, in milliseconds; None if none did."""
         return files.modified_at(self.spark, self._marker(tuple(partition), partition))
 
+    def changed_at(self, partition: Partition) -> int | None:
+        """Like :meth:`finished_at`, but also for partitions that another tool or a stream wrote."""
+        folder = folder_of(self.path, tuple(partition), partition)
+        return self.finished_at(partition) or files.modified_at(self.spark, folder)
+
     def replace(
         self,
         rows: DataFrame,
@@ -131,6 +133,7 @@ class Table:
         layout, rows = self._prepare(rows, tuple(partition_by))
         written = self._write(rows, layout, None, "append")
         self._publish(layout, written.partitions)
+        self._mark_finished(layout, written.partitions)
         return written
 
     def register(self, layout: Layout | None = None) -> None:
@@ -151,7 +154,7 @@ class Table:
 
     def _prepare(self, rows: DataFrame, keys_if_new: tuple[str, ...]) -> tuple[Layout, DataFrame]:
         """Check that ``rows`` may be written; return the layout after it, and the aligned rows."""
-        if self._belongs_to_stream():
+        if self.belongs_to_stream():
             raise ValueError(f"{self.path} is written by a stream, which would hide other writes")
         if self.name:
             catalog.check_name(self.spark, self.name, self.path)
@@ -165,8 +168,11 @@ class Table:
     def _write(
         self, rows: DataFrame, layout: Layout, allowed: Sequence[Partition] | None, mode: str
     ) -> Written:
-        checked = _guarded(rows, layout, WHOLE_TABLE if allowed is None else allowed)
+        allowed = WHOLE_TABLE if allowed is None else allowed
+        checked = _guarded(rows, layout, allowed)
         try:
+            if len(allowed) == 1 and tuple(allowed[0]) == layout.keys:
+                return write_partition(checked, self.path, allowed[0], mode)
             return write_partitions(checked, self.path, layout.keys, mode)
         except (PySparkException, Py4JJavaError) as error:
             if f"[USER_RAISED_EXCEPTION] {_FOREIGN_ROW}" in str(error):
@@ -208,15 +214,11 @@ class Table:
     def _marker(self, keys: Sequence[str], partition: Partition) -> str:
         return f"{folder_of(self.path, keys, partition)}/{_FINISHED_MARKER}"
 
-    def _belongs_to_stream(self) -> bool:
-        return files.exists(self.spark, f"{self.path}/{_STREAM_LOG}")
-
 
 def _guarded(rows: DataFrame, layout: Layout, partitions: Sequence[Partition]) -> DataFrame:
     """``rows``, made to fail the write at the first one that is in none of the partitions.
 
-    The test rides on a data column, where the optimizer can neither drop nor move it. A single
-    partition's keys become constants, which spares the writer a sort.
+    The test rides on a data column, where the optimizer can neither drop nor move it.
     """
     if not layout.keys:
         return rows
@@ -226,4 +228,4 @@ def _guarded(rows: DataFrame, layout: Layout, partitions: Sequence[Partition]) -
         f"IF({has_keys} AND ({belongs_to(partitions)}), {quoted(carrier)}, "
         f"raise_error({literal(_FOREIGN_ROW)}))"
     )
-    return labelled(rows.withColumn(carrier, guard), partitions[0] if len(partitions) == 1 else {})
+    return rows.withColumn(carrier, guard)

@@ -52,7 +52,7 @@ after_resending AS NOT MATERIALIZED (
 -- One flag per data-quality check.
 checked AS NOT MATERIALIZED (
     SELECT
-        ano, mes, vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, total_amount, is_clean,
+        *,
         map {
             'out_of_year': pickup < '2023-01-01' OR pickup > '2023-12-31',
             'out_of_scope': pickup < '2023-01-01' OR pickup >= '2023-06-01',

@@ -1,23 +1,26 @@
 """Publishing each pickup hour exactly once, with state that stays small for ever.
 
-The stream's clock is the newest pickup hour that it has accepted. An hour stays open until the
-clock has passed its end by the waiting time; then its totals are published and forgotten. Trips
-that come after that are set aside as ``late``. Trips picked up after their own file's month come
-from a wrong clock; they are set aside as ``ahead`` and never move the stream's clock.
+The stream's clock moves up to the hour by which nearly all of a batch's trips were picked up, so a
+few meters that run ahead can't move it. An hour stays open until the clock has passed its end by
+the waiting time; then its totals are published and forgotten. Trips that come after that are set
+aside as ``late``. Trips picked up after their own file's month would stay open for years, and are
+set aside as ``ahead``.
 
-Spark's watermark can do neither: it discards late rows without a trace, and follows any clock.
+Spark's watermark won't do here: it discards late rows without a trace, and follows any meter.
 So the open hours are kept in a table. Batches write it to two alternating slots, and their output
 to partitions of their own, so a replayed batch finds the same input and overwrites its own output.
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake.functions.clock import hour_start, labelled_month
 from meterlake.functions.sql import named
+from meterlake.operators.ordered import exact_quantiles
 from meterlake.operators.schema import unite
 from meterlake.quality.rules import SILVER_COLUMNS, STANDARD
 from meterlake.schemas import PICKUP
@@ -26,12 +29,16 @@ from meterlake.sources.feeds import by_month
 from meterlake.sources.partitions import Partition, labelled
 from meterlake.sources.table import Table
 
+# The share of a batch's trips that must have been picked up by an hour for the clock to stop there.
+CLOCK_PERCENT = 99
+
 HOUR_COLUMNS = {
     "hour_start": "timestamp_ntz",
     "total_trips": "bigint",
     "sum_passengers": "double",
     "sum_total_amount": "double",
 }
+_STATE_COLUMNS = {**HOUR_COLUMNS, "clock": "timestamp_ntz", "as_of": "bigint"}
 _TOTALS = {
     "total_trips": "count(*)",
     "sum_passengers": "sum(passenger_count)",
@@ -55,28 +62,33 @@ class HourCloser:
 
     def take_batch(self, trips: DataFrame, batch_id: int) -> None:
         """Add one batch to the open hours, and publish those whose waiting time is over."""
-        was_open = self.open_hours.read_as(HOUR_COLUMNS, [{"slot": str((batch_id - 1) % 2)}])
+        state = self.open_hours.read_as(_STATE_COLUMNS, [_slot(batch_id - 1)])
+        clock = state.agg(F.max("clock")).first()[0]
         ahead = F.to_date(PICKUP) > F.last_day(labelled_month())
-        status = F.when(ahead, "ahead").when(F.expr(self._is_due(was_open)), "late")
-        trips = trips.withColumn("status", status)
+        trips = trips.withColumn("status", F.when(ahead, "ahead").when(self._is_due(clock), "late"))
 
-        added = trips.where("status IS NULL").groupBy("hour_start").agg(*named(**_TOTALS))
+        on_time = trips.where("status IS NULL")
+        added = materialize(on_time.groupBy("hour_start").agg(*named(**_TOTALS)))
+        clock = _advanced(clock, added)
         summed = named(**{name: f"sum({name})" for name in _TOTALS})
-        hours = materialize(was_open.unionByName(added).groupBy("hour_start").agg(*summed))
-        due = self._is_due(hours)
+        hours = state.select(*HOUR_COLUMNS).unionByName(added).groupBy("hour_start").agg(*summed)
+        still_open = hours.where(~self._is_due(clock)).withColumns(
+            {"clock": _wall_clock(clock), "as_of": F.lit(batch_id).cast("bigint")}
+        )
 
-        batch, slot = {"batch": str(batch_id)}, {"slot": str(batch_id % 2)}
+        batch = {"batch": str(batch_id)}
         writes = [
-            (self.closed_hours, hours.where(due), batch),
+            (self.closed_hours, hours.where(self._is_due(clock)), batch),
             (self.set_aside, trips.where("status IS NOT NULL"), batch),
-            (self.open_hours, hours.where(f"NOT {due}").withColumn("as_of", F.lit(batch_id)), slot),
+            (self.open_hours, still_open, _slot(batch_id)),
         ]
         side_by_side(self.open_hours.spark, lambda write: _store(*write), writes)
 
     def account(self) -> DataFrame:
         """Where every trip has gone: totals per hour and status (closed, open, late or ahead)."""
-        slots = self.open_hours.read_as({**HOUR_COLUMNS, "as_of": "bigint"})
-        newest = slots.where(F.col("as_of") == slots.agg(F.max("as_of")).scalar()).drop("as_of")
+        slots = self.open_hours.read_as(_STATE_COLUMNS)
+        is_newest = F.col("as_of") == slots.agg(F.max("as_of")).scalar()
+        newest = slots.where(is_newest).select(*HOUR_COLUMNS)
         aside = self.set_aside.read_as(
             {**SILVER_COLUMNS, "hour_start": "timestamp_ntz", "status": "string"}
         )
@@ -88,12 +100,27 @@ class HourCloser:
             ]
         )
 
-    def _is_due(self, hours: DataFrame) -> str:
-        """SQL for whether an hour's waiting time is over by the clock that ``hours`` set."""
-        clock = hours.agg(F.max("hour_start")).first()[0]
+    def _is_due(self, clock: datetime | None) -> Column:
+        """Whether an hour's waiting time is over at ``clock``."""
         if clock is None:
-            return "false"
-        return f"hour_start < TIMESTAMP_NTZ '{clock}' - INTERVAL {self.wait_hours} HOURS"
+            return F.lit(False)
+        return F.expr(f"hour_start + INTERVAL {self.wait_hours} HOURS") < _wall_clock(clock)
+
+
+def _advanced(clock: datetime | None, added: DataFrame) -> datetime | None:
+    """The clock after a batch with these hourly totals. It never goes back."""
+    counts = added.selectExpr("0 AS batch", "hour_start", "total_trips AS n")
+    percents = {"hour": CLOCK_PERCENT}
+    reached = exact_quantiles(counts, ["batch"], "hour_start", percents, few_values=True).first()
+    return max(filter(None, [clock, reached and reached.hour]), default=None)
+
+
+def _wall_clock(time: datetime | None) -> Column:
+    return F.lit(time and str(time)).cast("timestamp_ntz")
+
+
+def _slot(batch_id: int) -> Partition:
+    return {"slot": str(batch_id % 2)}
 
 
 def _store(table: Table, rows: DataFrame, partition: Partition) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from meterlake.functions.clock import month_labels
 from meterlake.functions.sql import none_null
 from meterlake.operators.prefilter import possible_matches
-from meterlake.quality.amounts import refunded_journeys
+from meterlake.quality.refunds import refunded_journeys
 from meterlake.schemas import JOURNEY, MONTH, PICKUP
 from meterlake.session import materialize
 from meterlake.sources import merge

@@ -4,11 +4,9 @@ Each function takes ``(spark, data_dir)``, replays the tables through its job wi
 restart on the way, and returns the job's table as read back.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake.plans.lake import Lake
 from meterlake.plans.layers import INGESTED_AT
@@ -17,6 +15,7 @@ from meterlake.sources.feeds import CURRENT, EARLY, RESENT, Feeds
 from meterlake.sources.table import Table
 from meterlake.streaming import jobs, matching
 from meterlake.streaming.closing import HourCloser
+from meterlake.streaming.registry import StreamJob
 from meterlake.streaming.replay import replay
 
 
@@ -82,7 +81,7 @@ def stream_close_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return closer.account()
 
 
-def _run(feeds: Feeds, job: Callable[[DataFrame, Table], DataStreamWriter], *tables: str) -> Table:
+def _run(feeds: Feeds, job: StreamJob, *tables: str) -> Table:
     lake = Lake.scratch(feeds.spark)
     output = Table(feeds.spark, lake.folder("output"), f"{lake.config.database}.output")
     replay(feeds, tables, lambda arrivals: job(arrivals, output), lake.folder("checkpoint"))

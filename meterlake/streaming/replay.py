@@ -37,4 +37,4 @@ def replay(
     for newest_files in (_NO_FILES, _ALL_FILES):
         earlier = arrivals(_ALL_FILES, f"file_month < DATE '{newest}'")
         latest = arrivals(newest_files, f"file_month >= DATE '{newest}'")
-        drain(job(unite(earlier + latest)), checkpoint)
+        drain(feeds.spark, job(unite(earlier + latest)), checkpoint)

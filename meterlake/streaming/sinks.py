@@ -2,17 +2,25 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from meterlake.session import default_settings
 from meterlake.sources import merge
 from meterlake.sources.layout import Layout
+from meterlake.sources.parquet import write_settings
 from meterlake.sources.table import Table
 
 
-def drain(stream: DataStreamWriter, checkpoint: str) -> None:
+def follow(spark: SparkSession, stream: DataStreamWriter, checkpoint: str) -> None:
+    """Go on from ``checkpoint`` with the lake's write settings, until the stream ends or fails."""
+    with default_settings(spark, write_settings(spark)):
+        stream.start(checkpointLocation=checkpoint).awaitTermination()
+
+
+def drain(spark: SparkSession, stream: DataStreamWriter, checkpoint: str) -> None:
     """Go on from ``checkpoint``, take in everything that has arrived since, and stop again."""
-    stream.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+    follow(spark, stream.trigger(availableNow=True), checkpoint)
 
 
 def declare(table: Table, rows: DataFrame, partition_by: Sequence[str]) -> None:

@@ -1,25 +1,13 @@
 """Every query that SQL can state returns what its SQL does; every query survives empty tables."""
 
-import inspect
-
 import pytest
 
 from meterlake.crosscheck import sql_for
-from meterlake.marts import queries as marts
-from meterlake.models import queries as models
-from meterlake.plans import bronze_queries, promotion_queries, run_queries
 from meterlake.profiling import queries as profiling
-from meterlake.quality import queries as quality
-from meterlake.streaming import queries as streams
+from meterlake.queries import all_queries
 from tests.compare import assert_matches_sql
 
-MODULES = (bronze_queries, promotion_queries, run_queries, marts, quality, profiling, models, streams)
-QUERIES = [
-    function
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
-]
+QUERIES = list(all_queries().values())
 
 
 @pytest.mark.parametrize("query", [query for query in QUERIES if sql_for(query)])

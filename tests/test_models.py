@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.models import anomalies, demand, fares, network, queries, repairs
+from meterlake.models import anomalies, demand, fares, network, queries, repairs, rhythms
 from meterlake.quality.rules import DETAILED
 from meterlake.schemas import DROPOFF, PICKUP
 from meterlake.session import small_frame
@@ -114,13 +114,13 @@ def test_zone_clusters_are_converged_and_repeatable(spark, data_dir):
     distances = ((shares(counts)[:, None] - centres) ** 2).sum(axis=2)
     assert (distances[np.arange(len(zones)), zones.cluster] <= distances.min(axis=1) + 1e-12).all()
     shuffled = Feeds(spark, data_dir).yellow(CURRENT).repartition(5)
-    assert values(demand.cluster_zones(shuffled)) == values(result)
+    assert values(rhythms.cluster_zones(shuffled)) == values(result)
 
 
 def test_zones_with_two_distinct_rhythms_make_two_clusters(spark):
     night = between("2023-01-02 23:00", "2023-01-02 23:30")
     trips = feed(spark, {"pulocationid": 9}, {"pulocationid": 5, **night}, *[{"pulocationid": 7}] * 3)
-    assert values(demand.cluster_zones(trips)) == [(5, 1, 23, 0), (7, 3, 10, 1), (9, 1, 10, 1)]
+    assert values(rhythms.cluster_zones(trips)) == [(5, 1, 23, 0), (7, 3, 10, 1), (9, 1, 10, 1)]
 
 
 def test_predicted_minutes_cover_the_newest_usable_trips(spark, data_dir):

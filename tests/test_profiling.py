@@ -9,7 +9,8 @@ import pytest
 
 from meterlake.profiling import queries
 from meterlake.quality import checks
-from meterlake.quality.queries import SAMPLE_COLUMNS, violation_samples
+from meterlake.quality.checks import SAMPLE_COLUMNS
+from meterlake.quality.queries import violation_samples
 from tests.compare import assert_same_rows, select
 
 FAULTS = {

@@ -55,8 +55,8 @@ def test_shuffled_batches_and_a_replay(spark, lake, awkward_dir, tmp_path, job,
     def stream():
         return job(read_arrivals(spark, inbox, rows.schema, maxFilesPerTrigger=1), table)
 
-    drain(stream(), str(tmp_path / "checkpoint"))
-    drain(stream(), as_if_crashed(tmp_path / "checkpoint"))
+    drain(spark, stream(), str(tmp_path / "checkpoint"))
+    drain(spark, stream(), as_if_crashed(tmp_path / "checkpoint"))
     columns = database(awkward_dir).sql(sql_for(query)).columns
     for stored in (table.read(), spark.table(table.name)):
         assert_matches_sql(stored.select(*columns), awkward_dir, sql_for(query))
@@ -68,14 +68,14 @@ def test_an_older_file_that_arrives_last_never_shows(spark, lake):
         rows = feed(spark, *trips).withColumn("landed_at", F.expr(f"TIMESTAMP_NTZ '{landed_at}'"))
         rows.write.parquet(inbox, mode="append")
         stream = jobs.track_newest_delivery(read_arrivals(spark, inbox, rows.schema), gold)
-        drain(stream, lake.folder("checkpoint"))
+        drain(spark, stream, lake.folder("checkpoint"))
     assert values(gold.read(), "file_rows", "total_trips", "sum_total_amount") == [(1, 0, 0.0)]
 
 
 def test_a_streamed_table_is_read_by_month_but_not_written_in_batch(spark, lake):
     inbox, bronze = lake.folder("inbox"), lake.bronze("yellow")
     feed(spark, {}, {"file_month": date(2023, 2, 1)}).write.parquet(inbox)
-    drain(jobs.ingest(read_arrivals(spark, inbox, FEED_LAYOUT), bronze), lake.folder("checkpoint"))
+    drain(spark, jobs.ingest(read_arrivals(spark, inbox, FEED_LAYOUT), bronze), lake.folder("checkpoint"))
     assert values(Table(spark, bronze.path).read([JANUARY.partition]), "mes") == [("01",)]
     with pytest.raises(ValueError, match="written by a stream"):
         bronze.replace(bronze.read([JANUARY.partition]), [JANUARY.partition])
@@ -88,7 +88,7 @@ def test_hours_close_once_and_stragglers_are_set_aside(spark, lake, tmp_path):
     )
 
     def account(at=str(checkpoint)):
-        drain(closer.stream(read_arrivals(spark, inbox, FEED_LAYOUT)), at)
+        drain(spark, closer.stream(read_arrivals(spark, inbox, FEED_LAYOUT)), at)
         rows = values(closer.account(), "hour_start", "status", "total_trips")
         return {(f"{hour:%Y %H}", status): trips for hour, status, trips in rows}
 
