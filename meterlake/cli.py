@@ -14,12 +14,10 @@ from meterlake.plans.lake import Lake
 from meterlake.queries import all_queries
 from meterlake.session import build_session
 from meterlake.sources.partitions import Month
-from meterlake.sources.table import Table
-from meterlake.streaming import sinks
 from meterlake.streaming.registry import STREAMS
-from meterlake.streaming.sources import read_arrivals
 
 SHOWN_ROWS = 100
+BATCH_BYTES = 100 * 2**30
 
 # Each single-step job, with the options that it requires beside --table-name.
 _STEPS = {
@@ -32,8 +30,10 @@ _STEPS = {
 _LAKE_COMMANDS = {
     commands.fetch: ("month", "until", "resume"),
     commands.run: ("month", "until", "resume", "layers"),
+    commands.stream: ("dataset", "name", "every", "batch-bytes"),
     commands.answer: ("dataset", "month", "until", "output"),
     commands.profile: ("dataset", "month", "until", "output"),
+    commands.verify: ("dataset", "month", "until", "output"),
     commands.reconcile: ("dataset", "output"),
     commands.register: (),
     commands.compact: (),
@@ -45,6 +45,9 @@ _OPTIONS = {
     "until": {"type": Month.parse, "help": "the last month of a range that starts at --month"},
     "resume": {"action": "store_true", "help": "skip what is already up to date"},
     "layers": {"nargs": "+", "choices": runs.LAYERS, "default": runs.LAYERS},
+    "name": {"required": True, "choices": STREAMS.names()},
+    "every": {"help": "such as '5 minutes'; without it, the stream stops once it has caught up"},
+    "batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "about the most to take at once"},
     "output": {"help": "a new folder for the whole result; without it, the first rows are shown"},
 }
 
@@ -78,25 +81,6 @@ def _run_on_lake(
     return int(any(result.status == runs.FAILED for result in outcome))
 
 
-def _run_stream(
-    spark: SparkSession,
-    name: str,
-    inbox: str,
-    layout: str,
-    table_path: str,
-    table_name: str | None,
-    checkpoint: str,
-    every: str | None,
-) -> None:
-    """Keep a table current from the files that land in a folder."""
-    job = STREAMS.get(name)
-    stream = job(read_arrivals(spark, inbox, layout), Table(spark, table_path, table_name))
-    if every:
-        sinks.follow(spark, stream.trigger(processingTime=every), checkpoint)
-    else:
-        sinks.drain(spark, stream, checkpoint)
-
-
 def _run_query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
     """Run a ready-made query on a folder of published tables."""
     _deliver({name: all_queries()[name](spark, data_dir)}, output)
@@ -140,16 +124,6 @@ def _parser() -> argparse.ArgumentParser:
         for option in options:
             command.add_argument(f"--{option}", **_OPTIONS[option])
 
-    stream = subparsers.add_parser("stream", help=_purpose(_run_stream))
-    stream.set_defaults(handler=_run_stream)
-    stream.add_argument("name", choices=STREAMS.names())
-    stream.add_argument("--inbox", required=True, help="the folder that Parquet files land in")
-    stream.add_argument("--layout", required=True, help="their columns, like 'VendorID int, ...'")
-    stream.add_argument("--table-path", required=True)
-    stream.add_argument("--table-name")
-    stream.add_argument("--checkpoint", required=True, help="a folder that all executors share")
-    stream.add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
-
     query = subparsers.add_parser(
         "query",
         help=_purpose(_run_query),

@@ -5,16 +5,22 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from meterlake.marts import answers
+from meterlake.operators.schema import unite
 from meterlake.plans import runs
 from meterlake.plans.lake import Lake
 from meterlake.plans.layers import INGESTED_AT
 from meterlake.plans.reconcile import stale_months
+from meterlake.plans.tasks import DatasetTasks
 from meterlake.profiling.report import full_profile
-from meterlake.quality.rules import Rule
-from meterlake.schemas import MONTH, Period
+from meterlake.quality import rules
+from meterlake.quality.checksums import compare_copy
+from meterlake.schemas import MONTH, YELLOW_COLUMNS, Period
 from meterlake.session import small_frame
 from meterlake.sources import compaction
 from meterlake.sources.partitions import Month, folder_of, months_in, partitions_of
+from meterlake.streaming import sinks
+from meterlake.streaming.registry import STREAMS
+from meterlake.streaming.sources import read_arrivals
 
 Months = Sequence[Month] | None
 Frames = Mapping[str, DataFrame]
@@ -32,6 +38,22 @@ def run(lake: Lake, months: Months, resume: bool, layers: Sequence[str]) -> list
     return runs.run_months(lake, months, resume, layers)
 
 
+def stream(lake: Lake, dataset: str, name: str, every: str | None, batch_bytes: int) -> Frames:
+    """Keep live tables current from the files that land in a dataset's inboxes."""
+    entry = lake.dataset(dataset)
+    if not entry.inboxes:
+        raise ValueError(f"The dataset {dataset} has no inboxes to watch")
+    columns = entry.columns or YELLOW_COLUMNS
+    arrivals = unite(
+        read_arrivals(lake.spark, inbox, layout, columns, maxBytesPerTrigger=batch_bytes)
+        for inbox, layout in entry.inboxes.items()
+    )
+    job = STREAMS.get(name).build(lake, dataset, arrivals).queryName(f"{dataset}_{name}")
+    job = job.trigger(processingTime=every) if every else job.trigger(availableNow=True)
+    sinks.start(lake.spark, job, lake.checkpoint(dataset, name)).awaitTermination()
+    return {}
+
+
 def register(lake: Lake) -> Frames:
     """Enter all stored tables in the catalog, without rewriting any data."""
     tables = lake.tables()
@@ -42,7 +64,7 @@ def register(lake: Lake) -> Frames:
 
 
 def compact(lake: Lake) -> Frames:
-    """Rewrite the partitions that lie in needlessly many files."""
+    """Rewrite the partitions that lie in needlessly many files. Stop all writers first."""
     rewritten = [
         (folder_of(table.path, tuple(partition), partition), files_before, files_after)
         for table in lake.tables()
@@ -61,11 +83,20 @@ def profile(lake: Lake, dataset: str, months: Months) -> Frames:
     return full_profile(trips, Period(min(months).period.start, max(months).period.end))
 
 
+def verify(lake: Lake, dataset: str, months: Months) -> Frames:
+    """Find, by checksums, the columns in which bronze differs from the delivered files."""
+    delivered = DatasetTasks(lake, lake.dataset(dataset), months).delivered()
+    months = sorted(delivered.changed_at)
+    if not months:
+        raise ValueError(f"The dataset {dataset} has no delivered files to compare with")
+    stored = lake.bronze(dataset).read(partitions_of(months))
+    compared = compare_copy(delivered.read(months), stored)
+    return {"altered": compared.where("NOT intact").orderBy(*MONTH, "column_name")}
+
+
 def reconcile(lake: Lake, dataset: str) -> Frames:
     """Find the months whose silver or monthly revenue no longer follows from bronze."""
-    rule = lake.rule(lake.dataset(dataset).rule_name)
-    if not isinstance(rule, Rule):
-        raise ValueError("Only a dataset with a declared Rule can be reconciled")
+    rule = rules.declared(lake.rule(lake.dataset(dataset).rule_name))
     layers = (lake.bronze(dataset), lake.silver(dataset), lake.gold(dataset, "monthly_revenue"))
     return {"months": stale_months(*(table.read() for table in layers), rule).orderBy(*MONTH)}
 

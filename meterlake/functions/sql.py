@@ -27,6 +27,12 @@ def names_where(conditions: Mapping[str, str]) -> str:
     return f"concat_ws(',', {', '.join(names)})"
 
 
+def decoded(column: str, names: Mapping[int, str]) -> str:
+    """SQL for the name of the column's code; 'invalid' for null and for codes without a name."""
+    cases = " ".join(f"WHEN {code} THEN {literal(name)}" for code, name in names.items())
+    return f"CASE {column} {cases} ELSE 'invalid' END"
+
+
 def named(**expressions: str) -> list[Column]:
     """One column per keyword, computed by the SQL expression given for it."""
     return [F.expr(f"{text} AS {quoted(name)}") for name, text in expressions.items()]

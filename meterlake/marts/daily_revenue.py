@@ -8,7 +8,6 @@ that is cut short or repeated can't put the two out of step.
 
 from pyspark.sql import DataFrame
 
-from meterlake.functions.clock import year_label
 from meterlake.functions.sql import named
 from meterlake.schemas import PICKUP
 from meterlake.sources.partitions import Month
@@ -51,4 +50,6 @@ def merge_file(table: Table, month: Month, trips: DataFrame) -> None:
             )
         )
     )
-    table.overwrite(days.withColumn("pickup_year", year_label("pickup_date")), ["pickup_year"])
+    # Only a partitioned table keeps its old rows until the new ones are complete.
+    century = named(century="STRING(year(pickup_date) DIV 100)")
+    table.overwrite(days.select("*", *century), ["century"])

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.marts import answers, daily_revenue, zones
 from meterlake.marts.registry import MARTS
-from meterlake.operators.schema import unite
 from meterlake.plans.lake import Lake
 from meterlake.quality import rules
 from meterlake.schemas import MONTH
@@ -56,6 +55,11 @@ def mart_payment_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(Feeds(spark, data_dir), "payment_tips").read_keys_first()
 
 
+def mart_amount_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in the mean amount, split into shifts between rates and within them."""
+    return _publish(Feeds(spark, data_dir), "amount_bridge").read()
+
+
 def mart_weekday_hour_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean passengers per trip by hour and weekday, for each month."""
     return _publish(Feeds(spark, data_dir), "weekday_hour_passengers").read_keys_first()
@@ -91,10 +95,9 @@ def mart_fleet_share(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Feeds(spark, data_dir)
     green, for_hire = feeds.read_each([GREEN, FOR_HIRE])
     fleets = {"yellow": feeds.yellow(), "green": green, "fhv": for_hire}
-    months = months_of(unite(feed.select("file_month") for feed in fleets.values()))
     mart = zones.fleet_share({name: by_month(feed) for name, feed in fleets.items()}, feeds.zones())
     gold = Lake.scratch(spark).gold("fleets", "fleet_share")
-    gold.replace(mart, partitions_of(months), MONTH)
+    _replace_months(gold, mart, *fleets.values())
     return gold.read_keys_first()
 
 
@@ -124,7 +127,16 @@ def _store(feeds: Feeds, mart_name: str, feed: DataFrame, rule: rules.Rule) -> T
     rows = mart.build(rule(by_month(feed)), *feeds.read_each(mart.lookups))
     gold = Lake.scratch(feeds.spark).gold("trips", mart_name)
     if mart.by_month:
-        gold.replace(rows, partitions_of(months_of(feed)), MONTH)
+        _replace_months(gold, rows, feed)
     else:
         gold.overwrite(rows)
     return gold
+
+
+def _replace_months(gold: Table, rows: DataFrame, *feeds: DataFrame) -> None:
+    """Replace the feeds' months, also those without rows. A new table has none to be cleared."""
+    if gold.exists():
+        months = {month for feed in feeds for month in months_of(feed)}
+        gold.replace(rows, partitions_of(sorted(months)), MONTH)
+    else:
+        gold.replace(rows, None, MONTH)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.clock import labelled_month, month_labels
 from meterlake.functions.numbers import is_finite
-from meterlake.functions.sql import named
-from meterlake.schemas import MONTH, PAYMENT_TYPES, PICKUP, REPORTING_PERIOD, Period
+from meterlake.functions.sql import decoded, named
+from meterlake.schemas import MONTH, PAYMENT_TYPES, PICKUP, RATES, REPORTING_PERIOD, Period
 
 
 def monthly_revenue(trips: DataFrame) -> DataFrame:
@@ -65,7 +66,6 @@ def daily_revenue_trend(trips: DataFrame, period: Period = REPORTING_PERIOD) ->
 
 def payment_tips(trips: DataFrame) -> DataFrame:
     """Each payment type's share of a month's trips, its revenue, and its tips relative to fares."""
-    names = " ".join(f"WHEN {code} THEN '{name}'" for code, name in PAYMENT_TYPES.items())
     sound_tip = (
         is_finite("fare_amount")
         & is_finite("tip_amount")
@@ -73,7 +73,7 @@ def payment_tips(trips: DataFrame) -> DataFrame:
     )
     totals = (
         trips.withColumn("sound_tip", sound_tip)
-        .groupBy(*MONTH, *named(payment=f"CASE payment_type {names} ELSE 'invalid' END"))
+        .groupBy(*MONTH, *named(payment=decoded("payment_type", PAYMENT_TYPES)))
         .agg(
             *named(
                 total_trips="count(*)",
@@ -93,3 +93,42 @@ def payment_tips(trips: DataFrame) -> DataFrame:
         "tipped_trips",
         "tips / fares AS tip_rate",
     )
+
+
+def amount_bridge(trips: DataFrame) -> DataFrame:
+    """Why the mean of the finite amounts moved since the calendar month before, rate by rate.
+
+    ``mix_effect`` is due to the rate gaining or losing share while it is dearer or cheaper than
+    the average trip, and ``price_effect`` to its own mean changing. Over all of a month's rates,
+    the two add up to the change of the month's mean.
+    """
+    totals = (
+        trips.where(is_finite("total_amount"))
+        .groupBy(*MONTH, *named(rate=decoded("ratecodeid", RATES)))
+        .agg(*named(n="count(*)", amount="sum(total_amount)"))
+    )
+    # Each month is entered twice: as itself, and as what the next month is compared with.
+    sides = totals.withColumn("own_month", labelled_month()).selectExpr(
+        "rate",
+        """stack(2, own_month, n, amount, 0L, 0D, add_months(own_month, 1), 0L, 0D, n, amount)
+           AS (month, n, amount, n_before, amount_before)""",
+    )
+    sums = {name: f"sum({name})" for name in ("n", "amount", "n_before", "amount_before")}
+    of_month = {f"all_{name}": f"{total} OVER (PARTITION BY month)" for name, total in sums.items()}
+    effects = named(
+        trip_share="n / all_n",
+        share_before="n_before / all_n_before",
+        avg_amount="try_divide(amount, n)",
+        avg_before="try_divide(amount_before, n_before)",
+        mix_effect="(trip_share - share_before) "
+        "* (coalesce(avg_before, avg_amount) - all_amount_before / all_n_before)",
+        price_effect="coalesce(trip_share * (avg_amount - avg_before), 0)",
+    )
+    return (
+        sides.groupBy("month", "rate")
+        .agg(*named(**sums))
+        .select("*", *named(**of_month))
+        .where("all_n > 0 AND all_n_before > 0")
+        .withColumns(month_labels("month"))
+        .select(*MONTH, "rate", *effects)
+    )

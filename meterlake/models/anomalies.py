@@ -73,8 +73,10 @@ def score_trips(trips: DataFrame) -> DataFrame:
         observed = observed.join(F.broadcast(of_kind), f"kind_{i}", "left")
         usual = f"coalesce(usual_{i}, {overall[i].usual})"
         spread = f"coalesce(spread_{i}, {overall[i].spread}D)"
-        scores.append(f"struct(abs(level_{i} - {usual}) / {spread} AS score, {literal(name)} AS signal)")
-    return observed.withColumn("oddest", F.expr(f"array_max(array({', '.join(scores)}))")).selectExpr(
+        score = f"abs(level_{i} - {usual}) / {spread}"
+        scores.append(f"struct({score} AS score, {literal(name)} AS signal)")
+    oddest = F.expr(f"array_max(array({', '.join(scores)}))")
+    return observed.withColumn("oddest", oddest).selectExpr(
         *trips.columns,
         "passes_checks",
         "oddest.score AS anomaly_score",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.models import anomalies, demand, fares, network, repairs, rhythms
-from meterlake.quality.rules import DETAILED
+from meterlake.quality.rules import DETAILED, SILVER_COLUMNS
 from meterlake.schemas import JOURNEY, MONTH, PICKUP, ROUTE
 from meterlake.sources.feeds import CURRENT, Feeds, by_month, split_at_newest_month
 
@@ -33,6 +33,14 @@ def impute_passenger_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.impute_passengers(earlier, shown, feeds.zones())
 
 
+def recover_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest file's rejected trips that an estimated count or dropoff makes fit for silver."""
+    feeds = Feeds(spark, data_dir)
+    earlier, newest = split_at_newest_month(feeds.yellow(CURRENT))
+    recovered = repairs.recover_rejects(earlier, by_month(newest), feeds.zones())
+    return recovered.select(*SILVER_COLUMNS, *MONTH, "estimated")
+
+
 def forecast_hourly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and real passengers per borough and hour of the reporting period's last week."""
     feeds = Feeds(spark, data_dir)

@@ -2,13 +2,15 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import is_weekend
+from meterlake.functions.sql import names_where
 from meterlake.functions.trips import PLAUSIBLE_DISTANCE, trip_minutes
 from meterlake.operators.regression import Factor, fit_linear
-from meterlake.schemas import MAX_PASSENGERS, PICKUP
+from meterlake.quality.rules import STANDARD
+from meterlake.schemas import DROPOFF, MAX_PASSENGERS, PICKUP
 
 MINUTES_PER_DAY = 1440
 SERVICE_AREAS = ("core", "outer", "airport")
@@ -27,28 +29,9 @@ SHORTEST_MILES = 0.05
 def predict_minutes(history: DataFrame, trips: DataFrame) -> DataFrame:
     """Give ``trips`` their ``minutes``, if plausible, and the minutes that ``history`` predicts.
 
-    Trips need a pickup and a plausible distance. The model is multiplicative: a curve over
-    distance, times a traffic factor for each hour of a weekday and of a weekend day.
+    Trips need a pickup and a plausible distance.
     """
-
-    def usable(rows: DataFrame) -> DataFrame:
-        minutes = trip_minutes()
-        plausible = F.when((minutes > 0) & (minutes <= MINUTES_PER_DAY), minutes)
-        measured = rows.where(f"{PICKUP} IS NOT NULL AND {PLAUSIBLE_DISTANCE}")
-        return measured.withColumn("minutes", plausible)
-
-    steps = f"rint(ln(greatest(trip_distance, {SHORTEST_MILES})) * {STEPS_PER_LOG_MILE})"
-    log_miles = f"{steps} / {STEPS_PER_LOG_MILE}"
-    curve = [log_miles, *(f"greatest({log_miles} - ln({bend}), 0)" for bend in BENDS)]
-    log_minutes = fit_linear(
-        usable(history).where("minutes IS NOT NULL"),
-        F.ln("minutes"),
-        [_hour_of_day_type()],
-        [F.expr(term) for term in curve],
-        untrained=math.log(UNTRAINED_MINUTES),
-    )
-    predicted = F.least(F.greatest(F.exp(log_minutes), F.lit(1 / 60)), F.lit(MINUTES_PER_DAY))
-    return usable(trips).withColumn("predicted_minutes", predicted)
+    return _timed(trips).withColumn("predicted_minutes", _learn_minutes(history))
 
 
 def impute_passengers(history: DataFrame, trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -73,7 +56,7 @@ def impute_passengers(history: DataFrame, trips: DataFrame, zones: DataFrame) ->
         [_hour_of_day_type(), area],
         untrained=UNTRAINED_PASSENGERS,
     )
-    expected = F.least(F.greatest(passengers, F.lit(1)), F.lit(MAX_PASSENGERS))
+    expected = _clamped(passengers, 1, MAX_PASSENGERS)
     return (
         located(trips)
         .select(*trips.columns, expected.alias("expected_passengers"))
@@ -81,5 +64,57 @@ def impute_passengers(history: DataFrame, trips: DataFrame, zones: DataFrame) ->
     )
 
 
+def recover_rejects(history: DataFrame, trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Those of ``trips`` that the standard rule rejects, but keeps once the models mend them.
+
+    Only a passenger count or a dropoff that the rule objects to is replaced, the dropoff only if
+    the distance is plausible. ``estimated`` lists the columns that now hold an estimate.
+    """
+    rejected = trips.where(f"({STANDARD.accepts}) IS NOT TRUE")
+    broken = {
+        "passenger_count": "(passenger_count > 0 AND NOT isnan(passenger_count)) IS NOT TRUE",
+        DROPOFF: f"({DROPOFF} > {PICKUP}) IS NOT TRUE",
+    }
+    estimates = {
+        "passenger_count": "expected_passengers",
+        DROPOFF: f"IF({PLAUSIBLE_DISTANCE}, {PICKUP} + INTERVAL 1 SECOND * seconds, NULL)",
+    }
+    mended = {name: F.expr(f"IF({broken[name]}, {estimates[name]}, {name})") for name in broken}
+    return (
+        impute_passengers(history, rejected, zones)
+        .withColumn("seconds", F.ceil(_learn_minutes(history) * 60))
+        .withColumns({"estimated": F.expr(names_where(broken)), **mended})
+        .where(STANDARD.accepts)
+        .select(*trips.columns, "estimated")
+    )
+
+
+def _learn_minutes(history: DataFrame) -> Column:
+    """A curve over distance, times a traffic factor for each hour of a weekday or weekend day."""
+    steps = f"rint(ln(greatest(trip_distance, {SHORTEST_MILES})) * {STEPS_PER_LOG_MILE})"
+    log_miles = f"{steps} / {STEPS_PER_LOG_MILE}"
+    curve = [log_miles, *(f"greatest({log_miles} - ln({bend}), 0)" for bend in BENDS)]
+    log_minutes = fit_linear(
+        _timed(history).where("minutes IS NOT NULL"),
+        F.ln("minutes"),
+        [_hour_of_day_type()],
+        [F.expr(term) for term in curve],
+        untrained=math.log(UNTRAINED_MINUTES),
+    )
+    return _clamped(F.exp(log_minutes), 1 / 60, MINUTES_PER_DAY)
+
+
+def _timed(trips: DataFrame) -> DataFrame:
+    """The trips with a pickup and a plausible distance, and their ``minutes`` if plausible."""
+    minutes = trip_minutes()
+    plausible = F.when((minutes > 0) & (minutes <= MINUTES_PER_DAY), minutes)
+    measured = trips.where(f"{PICKUP} IS NOT NULL AND {PLAUSIBLE_DISTANCE}")
+    return measured.withColumn("minutes", plausible)
+
+
 def _hour_of_day_type() -> Factor:
     return Factor(F.hour(PICKUP) + is_weekend(PICKUP).cast("int") * 24, 48)
+
+
+def _clamped(value: Column, least: float, greatest: float) -> Column:
+    return F.least(F.greatest(value, F.lit(least)), F.lit(greatest))

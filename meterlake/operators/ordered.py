@@ -38,7 +38,8 @@ def running_totals(
     # join key is nullable, Spark adds no filter to one side that would stop both from sharing the
     # shuffle that produced ``rows``.
     bucketed = rows.withColumns({"_group": F.struct(*keys), "_bucket": F.nvl(bucket, F.lit(0))})
-    earlier = "PARTITION BY _group ORDER BY _bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = """PARTITION BY _group ORDER BY _bucket
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
     offsets = (
         bucketed.groupBy("_group", "_bucket")
         .agg(*named(**{w: f"sum({w})" for w in weights}))

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.sql import quoted
+from meterlake.session import materialize
 
 # At eight bytes each, these hashes make a broadcast of some tens of megabytes.
 MAX_BROADCAST_HASHES = 2_000_000
+ROWS_PER_REPEAT = 100
 
 
 def can_broadcast(row_count: int) -> bool:
@@ -26,6 +28,26 @@ def possible_matches(
     """
     if not can_broadcast(wanted_count):
         return rows
-    fingerprint = F.xxhash64(*map(quoted, columns))
-    hashes = wanted.select(fingerprint.alias("_wanted")).distinct()
-    return rows.join(F.broadcast(hashes), fingerprint == F.col("_wanted"), "semi")
+    hashes = wanted.select(_fingerprint(columns).alias("_wanted")).distinct()
+    return _with_hash_in(rows, hashes, columns)
+
+
+def possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """At least those of ``rows`` that equal another of them in ``columns``.
+
+    Only hashes are shuffled to find them. That pass is skipped, and all rows are let through, if
+    they are so many that the usual share of repeats would be too large to broadcast.
+    """
+    if not can_broadcast(rows.count() // ROWS_PER_REPEAT):
+        return rows
+    counts = rows.groupBy(_fingerprint(columns).alias("_wanted")).count()
+    hashes = materialize(counts.where("count > 1").drop("count"))
+    return _with_hash_in(rows, hashes, columns) if can_broadcast(hashes.count()) else rows
+
+
+def _with_hash_in(rows: DataFrame, hashes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.join(F.broadcast(hashes), _fingerprint(columns) == F.col("_wanted"), "semi")
+
+
+def _fingerprint(columns: Sequence[str]) -> Column:
+    return F.xxhash64(*map(quoted, columns))

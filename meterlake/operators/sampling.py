@@ -59,7 +59,8 @@ def _draw(records: DataFrame, columns: Sequence[str], seed: int, cutoff: str) ->
         records.where(f"_copies > 1 OR {ticket('1L')} < {cutoff}")
         .selectExpr("*", f"explode(sequence(1L, _copies, {BATCH}L)) AS _first")
         .hint("rebalance")
-        .selectExpr("*", f"explode(sequence(_first, least(_first + {BATCH - 1}, _copies))) AS _copy")
+        .selectExpr("*", f"least(_first + {BATCH - 1}, _copies) AS _last")
+        .selectExpr("*", "explode(sequence(_first, _last)) AS _copy")
         .selectExpr("*", f"{ticket('_copy')} AS _ticket", "1L AS _entrants")
         .where(f"_ticket < {cutoff}")
     )
@@ -69,6 +70,6 @@ def _draw(records: DataFrame, columns: Sequence[str], seed: int, cutoff: str) ->
         ["_ticket", *columns, "_copy"],
         ["_entrants"],
         F.expr(f"floor(_ticket * _size / {BATCH})"),
-    )
-    winners = ranked.withColumnRenamed("_entrants_so_far", "sample_no").where("sample_no <= _wanted")
+    ).withColumnRenamed("_entrants_so_far", "sample_no")
+    winners = ranked.where("sample_no <= _wanted")
     return materialize(winners.select(*columns, "sample_no", "_size", "_wanted"))

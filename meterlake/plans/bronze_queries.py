@@ -17,6 +17,7 @@ from meterlake.plans.lake import Lake
 from meterlake.plans.layers import INGESTED_AT, load_feed
 from meterlake.plans.reconcile import per_month
 from meterlake.profiling.columns import filled_counts
+from meterlake.quality.checksums import compare_copy
 from meterlake.schemas import MONTH, MONTH_COLUMNS, PICKUP, YELLOW_COLUMNS
 from meterlake.session import side_by_side, small_frame
 from meterlake.sources import raw
@@ -88,6 +89,19 @@ def text_file_to_bronze(spark: SparkSession, data_dir: str, lenient: bool = True
     return bronze.read_as({**BRONZE_COLUMNS, BAD_VALUES: "int"})
 
 
+def verify_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the old layout into bronze typed by the current one, and check every stored column.
+
+    The load is lenient, so it goes through; checksums then show which columns it has altered.
+    """
+    early, current = Feeds(spark, data_dir).read_each([EARLY, CURRENT])
+    bronze = Lake.scratch(spark).bronze("yellow")
+    first_loaded = load_feed(bronze, current)
+    replaced = load_feed(bronze, early, lenient=True)
+    not_replaced = in_months(current, set(first_loaded) - set(replaced))
+    return compare_copy([by_month(early), by_month(not_replaced)], bronze.read())
+
+
 def register_existing_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach a stored bronze folder to a catalog that has forgotten it, and read it by name."""
     bronze = Lake.scratch(spark).bronze("green")

@@ -8,7 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from meterlake.schemas import Columns
+from meterlake.schemas import REPORTING_PERIOD, Columns, Period
+from meterlake.sources.partitions import Month
 
 
 @dataclass(frozen=True)
@@ -18,9 +19,12 @@ class Dataset:
     Attributes:
         silver_rule: the cleaning rule's name; by default the dataset's own.
         marts: the gold tables to build, from mart name to table name (None for the default).
+        audits: the names of the audits whose tables are built from bronze.
         endpoint_template: the publisher's file path, with ``{year}`` and ``{month}`` in it.
         feeds: paths of tables with a ``file_month`` to load in place of the raw zone's files.
             Of those that have a month, the last one counts.
+        inboxes: the folders that the dataset's streams watch, each with the columns of its files,
+            like ``"VendorID int, ..., file_month date"``.
         columns: bronze's declared columns. Without them, the first file sets the types.
         lenient: store null, and count it, for a value that its column's type can't hold.
         quarantine: keep the rows that the rule rejects in a table of their own.
@@ -32,15 +36,17 @@ class Dataset:
     silver_rule: str | None = None
     marts: Mapping[str, str | None] = field(default_factory=dict)
     endpoint_template: str | None = None
+    audits: Sequence[str] = ()
     feeds: Sequence[str] = ()
+    inboxes: Mapping[str, str] = field(default_factory=dict)
     columns: Columns | None = None
     lenient: bool = False
     quarantine: bool = False
     max_loss_percent: int | None = None
 
     def __post_init__(self) -> None:
-        if isinstance(self.feeds, str):
-            raise ValueError(f"{self.name}: feeds must be a list of paths")
+        if isinstance(self.feeds, str) or isinstance(self.audits, str):
+            raise ValueError(f"{self.name}: feeds and audits must be lists")
         if self.max_loss_percent is not None and not 0 <= self.max_loss_percent <= 100:
             raise ValueError(f"{self.name}: max_loss_percent must lie between 0 and 100")
 
@@ -54,11 +60,13 @@ class LakeConfig:
     """A lake and its datasets.
 
     Attributes:
-        root: the folder under which the layers lie, each at its prefix.
+        root: the folder under which the layers lie, each at its prefix. Streams keep their tables
+            at ``live_prefix`` and their progress at ``checkpoint_prefix``.
         database: the catalog database for tables whose names don't give one.
         publisher_root: the folder that the datasets' endpoint templates are relative to.
         sql_rules, sql_marts: rules and marts by name, as SQL that selects from ``{source}``.
         lookups: paths of the tables that marts join; one not listed is read from the catalog.
+        reporting_period: the pickups that the strict rule and the calendar marts cover.
     """
 
     root: str
@@ -69,10 +77,14 @@ class LakeConfig:
     silver_prefix: str = "silver"
     quarantine_prefix: str = "quarantine"
     gold_prefix: str = "gold"
+    audit_prefix: str = "audit"
+    live_prefix: str = "live"
+    checkpoint_prefix: str = "checkpoints"
     publisher_root: str | None = None
     sql_rules: Mapping[str, str] = field(default_factory=dict)
     sql_marts: Mapping[str, str] = field(default_factory=dict)
     lookups: Mapping[str, str] = field(default_factory=dict)
+    reporting_period: Period = REPORTING_PERIOD
 
     def __post_init__(self) -> None:
         names = [dataset.name for dataset in self.datasets]
@@ -85,8 +97,10 @@ class LakeConfig:
     def from_dict(cls, settings: Mapping[str, Any]) -> "LakeConfig":
         """Build a configuration from parsed YAML or JSON. Unknown or missing keys are refused."""
         try:
-            datasets = tuple(_dataset(entry) for entry in settings.get("datasets") or ())
-            return cls(**{**settings, "datasets": datasets})
+            parsed = {"datasets": tuple(map(_dataset, settings.get("datasets") or ()))}
+            if "reporting_period" in settings:
+                parsed["reporting_period"] = _period(**settings["reporting_period"])
+            return cls(**{**settings, **parsed})
         except (KeyError, TypeError) as error:
             raise ValueError(f"Malformed configuration: {error}") from error
 
@@ -117,6 +131,13 @@ def datasets_from_table(entries: DataFrame) -> tuple[Dataset, ...]:
     return tuple(datasets)
 
 
+def _period(first_month: str, last_month: str) -> Period:
+    first, last = Month.parse(first_month), Month.parse(last_month)
+    if last < first:
+        raise ValueError(f"The reporting period ends in {last}, before it starts in {first}")
+    return Period(first.period.start, last.period.end)
+
+
 def _dataset(entry: Mapping[str, Any]) -> Dataset:
     marts = {mart["name"]: mart.get("table_name") for mart in entry.get("marts") or ()}
     columns = {

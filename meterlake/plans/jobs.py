@@ -84,4 +84,4 @@ def silver_to_gold(
         log.warning("%s: no silver table at %s, so nothing is written", mart_name, silver_path)
         return None
     gold = Table(spark, gold_path, table_name)
-    return layers.build_gold(mart, silver, gold, [partition]).row_count
+    return layers.build_mart(mart, silver, gold, [partition]).row_count

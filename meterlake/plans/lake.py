@@ -1,4 +1,4 @@
-"""A configured lake: turns names into folders, tables, rules and marts."""
+"""A configured lake: turns names into folders, tables, rules, marts and audits."""
 
 from dataclasses import dataclass
 
@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.functions.sql import literal
 from meterlake.marts.registry import MARTS, Mart
 from meterlake.plans.config import Dataset, LakeConfig
-from meterlake.quality.rules import RULES, Step
+from meterlake.quality.registry import AUDITS
+from meterlake.quality.rules import RULES, Rule, Step
 from meterlake.registry import Registry
 from meterlake.session import scratch_folder
 from meterlake.sources import files
@@ -71,6 +72,16 @@ class Lake:
         name = next(configured, None) or f"gold_{dataset}_{mart}"
         return self._table(name, self.config.gold_prefix, dataset, mart)
 
+    def findings(self, dataset: str, audit: str) -> Table:
+        return self._table(f"audit_{dataset}_{audit}", self.config.audit_prefix, dataset, audit)
+
+    def live(self, dataset: str, name: str) -> Table:
+        """A table that one of the dataset's streams keeps current."""
+        return self._table(f"live_{dataset}_{name}", self.config.live_prefix, dataset, name)
+
+    def checkpoint(self, dataset: str, stream: str) -> str:
+        return self.folder(self.config.checkpoint_prefix, dataset, stream)
+
     def tables(self) -> list[Table]:
         """Those of the configured datasets' tables that have been written."""
         tables = []
@@ -78,17 +89,26 @@ class Lake:
             name = dataset.name
             tables += [self.bronze(name), self.silver(name), self.quarantine(name)]
             tables += [self.gold(name, mart) for mart in dataset.marts]
+            tables += [self.findings(name, audit) for audit in dataset.audits]
+            live = files.matching(self.spark, f"{self.folder(self.config.live_prefix, name)}/*")
+            tables += [self.live(name, folder.rpartition("/")[2]) for folder in live]
         return [table for table in tables if table.exists()]
 
     def rule(self, name: str) -> Step:
         """The rule that the configuration gives as SQL under ``name``, else the registered one."""
-        text = self.config.sql_rules.get(name)
-        return RULES.get(name) if text is None else sql_step(text)
+        if name in self.config.sql_rules:
+            return sql_step(self.config.sql_rules[name])
+        rule = RULES.get(name)
+        return rule.for_period(self.config.reporting_period) if isinstance(rule, Rule) else rule
 
     def mart(self, name: str) -> Mart:
         """The mart that the configuration gives as SQL under ``name``, else the registered one."""
-        text = self.config.sql_marts.get(name)
-        return MARTS.get(name) if text is None else Mart(sql_step(text))
+        if name in self.config.sql_marts:
+            return Mart(sql_step(self.config.sql_marts[name]))
+        return MARTS.get(name).for_period(self.config.reporting_period)
+
+    def audit(self, name: str) -> Mart:
+        return AUDITS.get(name).for_period(self.config.reporting_period)
 
     def lookup(self, name: str) -> DataFrame:
         path = self.config.lookups.get(name)

@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType
 from meterlake.functions.sql import quoted
 from meterlake.marts.registry import Mart
 from meterlake.operators.schema import align_checked, conform, lower_names, unite
-from meterlake.quality.rules import Rule, Step
+from meterlake.quality import rules
 from meterlake.schemas import MONTH, Columns
 from meterlake.sources.feeds import by_month
 from meterlake.sources.parquet import Written
@@ -62,7 +62,7 @@ def load_feed(
 
 
 def clean_to_silver(
-    rule: Step,
+    rule: rules.Step,
     bronze: Table,
     silver: Table,
     partitions: Sequence[Partition],
@@ -70,24 +70,25 @@ def clean_to_silver(
 ) -> Written:
     """Store what the rule keeps of bronze's partitions, and the rest in ``quarantine`` if given."""
     if quarantine:
-        if not isinstance(rule, Rule):
-            raise ValueError("Only a declared Rule can give the reasons that a quarantine needs")
         # Silver comes last, so that a finished silver month implies a finished quarantine.
-        _promote(rule.rejects, bronze, quarantine, partitions)
+        _promote(rules.declared(rule).rejects, bronze, quarantine, partitions)
     return _promote(rule, bronze, silver, partitions)
 
 
-def build_gold(
+def build_mart(
     mart: Mart,
-    silver: Table,
-    gold: Table,
+    source: Table,
+    target: Table,
     partitions: Sequence[Partition],
     lookup: Callable[[str], DataFrame] | None = None,
 ) -> Written:
-    """Store the mart of silver's partitions. Lookups come from ``lookup``, else the catalog."""
-    lookups = [(lookup or silver.spark.table)(name) for name in mart.lookups]
-    affected = partitions if mart.by_month else WHOLE_TABLE
-    return _promote(lambda trips: mart.build(trips, *lookups), silver, gold, affected)
+    """Store the mart of the source's partitions. Lookups come from ``lookup``, else the catalog."""
+    lookups = [(lookup or source.spark.table)(name) for name in mart.lookups]
+
+    def build(trips: DataFrame) -> DataFrame:
+        return mart.build(trips.drop(INGESTED_AT), *lookups)
+
+    return _promote(build, source, target, partitions if mart.by_month else WHOLE_TABLE)
 
 
 def _agreed_types(bronze: Table, declared: Columns) -> dict[str, str]:
@@ -101,7 +102,9 @@ def _agreed_types(bronze: Table, declared: Columns) -> dict[str, str]:
     return types
 
 
-def _promote(step: Step, source: Table, target: Table, partitions: Sequence[Partition]) -> Written:
+def _promote(
+    step: rules.Step, source: Table, target: Table, partitions: Sequence[Partition]
+) -> Written:
     """Replace the target's partitions. A new target takes over the source's partitioning."""
     rows = lower_names(step(source.read(partitions)))
     needed = {key for partition in partitions for key in partition}

@@ -132,7 +132,7 @@ def hold_suspect_deliveries(
     findings = []
     for delivery in deliveries_of(resent):
         offered, stored = rows_of(resent, [delivery]), bronze.read([delivery.month.partition])
-        [finding] = screening.screen(by_month(offered), stored, STANDARD, max_loss_percent).collect()
+        finding = screening.screen(by_month(offered), stored, STANDARD, max_loss_percent).first()
         if finding.verdict == screening.ACCEPTED:
             load_feed(bronze, offered)
         findings.append((delivery.landed_at, *finding))

@@ -1,12 +1,13 @@
 """Runs from raw to gold for every configured dataset: one month, a backfill, or a restart.
 
-A dataset's tasks are bronze, then silver, then its marts. Each reads what the one before has
-stored and writes all the run's months at once, so a backfill of years costs as many writes as a
-single month. Datasets don't wait for each other, and neither do the marts of one dataset.
+A dataset's tasks are bronze, then silver, then its marts; its audits need only bronze. Each task
+reads what the one before has stored and writes all the run's months at once, so a backfill of
+years costs as many writes as a single month. Datasets don't wait for each other, and neither do
+the marts or the audits of one dataset.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +21,7 @@ from meterlake.sources.partitions import Month
 
 log = logging.getLogger(__name__)
 
-LAYERS = ("bronze", "silver", "gold")
+LAYERS = ("bronze", "silver", "gold", "audit")
 
 WRITTEN = "written"
 UP_TO_DATE = "up_to_date"
@@ -28,6 +29,9 @@ NO_INPUT = "no_input"
 FAILED = "failed"
 BLOCKED = "blocked"
 
+# Tasks by name. Each is set up only when its turn comes, since it looks at what is stored by then.
+_Steps = Mapping[str, Callable[[], Task]]
+
 
 @dataclass(frozen=True)
 class TaskResult:
@@ -65,24 +69,21 @@ def run_months(
     """
 
     def run_dataset(dataset: Dataset) -> list[TaskResult]:
+        def run_layer(layer: str, steps: _Steps, needs: list[TaskResult]) -> list[TaskResult]:
+            names = list(steps) if layer in only else []
+            if any(result.status == FAILED for result in needs):
+                return [TaskResult(dataset.name, name, BLOCKED) for name in names]
+            return side_by_side(
+                lake.spark, lambda name: _attempt(dataset.name, name, steps[name], resume), names
+            )
+
         tasks = DatasetTasks(lake, dataset, months)
-        done: list[TaskResult] = []
-
-        def attempt(name: str, prepare: Callable[[], Task]) -> TaskResult:
-            if any(result.status == FAILED for result in done):
-                return TaskResult(dataset.name, name, BLOCKED)
-            return _attempt(dataset.name, name, prepare, resume)
-
-        def attempt_mart(mart: str) -> TaskResult:
-            return attempt(f"gold_{mart}", partial(tasks.gold, mart))
-
-        if "bronze" in only:
-            done.append(attempt("bronze", tasks.bronze))
-        if "silver" in only:
-            done.append(attempt("silver", tasks.silver))
-        if "gold" in only:
-            done.extend(side_by_side(lake.spark, attempt_mart, dataset.marts))
-        return done
+        marts = {f"gold_{name}": partial(tasks.gold, name) for name in dataset.marts}
+        audits = {f"audit_{name}": partial(tasks.audit, name) for name in dataset.audits}
+        bronze = run_layer("bronze", {"bronze": tasks.bronze}, needs=[])
+        silver = run_layer("silver", {"silver": tasks.silver}, needs=bronze)
+        gold = run_layer("gold", marts, needs=bronze + silver)
+        return bronze + silver + gold + run_layer("audit", audits, needs=bronze)
 
     outcomes = side_by_side(lake.spark, run_dataset, lake.config.datasets)
     return [result for results in outcomes for result in results]

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from meterlake.marts.registry import Mart
 from meterlake.plans import layers, screening
 from meterlake.plans.config import Dataset
 from meterlake.plans.lake import Lake
@@ -57,14 +58,16 @@ class DatasetTasks:
             lambda due: sum(side_by_side(spark, land, due)),
         )
 
+    def delivered(self) -> arrivals.Arrivals:
+        """The dataset's files: in its feeds if it has any, and else in the raw zone."""
+        if self.dataset.feeds:
+            return arrivals.in_feeds(self.lake.spark, self.dataset.feeds, self.months)
+        return arrivals.in_raw_zone(self.lake.spark, self.lake.raw(self.dataset.name), self.months)
+
     def bronze(self) -> Task:
-        """Load the dataset's files, from its feeds if it has any and else from the raw zone."""
+        """Load the delivered files, unless screening holds one of them back."""
         lake, dataset = self.lake, self.dataset
-        bronze = lake.bronze(dataset.name)
-        if dataset.feeds:
-            found = arrivals.in_feeds(lake.spark, dataset.feeds, self.months)
-        else:
-            found = arrivals.in_raw_zone(lake.spark, lake.raw(dataset.name), self.months)
+        bronze, found = lake.bronze(dataset.name), self.delivered()
 
         def write(due: list[Month]) -> int:
             partitions = partitions_of(due)
@@ -92,18 +95,24 @@ class DatasetTasks:
 
     def gold(self, mart_name: str) -> Task:
         """Build one mart from stored silver."""
-        name = self.dataset.name
-        mart = self.lake.mart(mart_name)
-        silver, gold = self.lake.silver(name), self.lake.gold(name, mart_name)
+        lake, name = self.lake, self.dataset.name
+        return self._derive(lake.mart(mart_name), lake.silver(name), lake.gold(name, mart_name))
+
+    def audit(self, audit_name: str) -> Task:
+        """Run one audit on stored bronze, and store its findings."""
+        lake, name = self.lake, self.dataset.name
+        findings = lake.findings(name, audit_name)
+        return self._derive(lake.audit(audit_name), lake.bronze(name), findings)
 
+    def _derive(self, mart: Mart, source: Table, target: Table) -> Task:
         def finished_at(month: Month) -> int | None:
-            return gold.finished_at(month.partition if mart.by_month else {})
+            return target.finished_at(month.partition if mart.by_month else {})
 
         def write(due: list[Month]) -> int:
-            written = layers.build_gold(mart, silver, gold, partitions_of(due), self.lake.lookup)
+            written = layers.build_mart(mart, source, target, partitions_of(due), self.lake.lookup)
             return written.row_count
 
-        return Task(self._stored(silver), finished_at, write)
+        return Task(self._stored(source), finished_at, write)
 
     def _stored(self, table: Table) -> dict[Month, int]:
         months = months_in(table.partitions()) if self.months is None else self.months

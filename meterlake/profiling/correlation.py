@@ -35,15 +35,13 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         f"struct({side(a, 'a')}, {side(b, 'b')}, covar_pop({a}, {b}) AS cov)" for a, b in pairs
     )
     pair = "OVER (PARTITION BY column_a, column_b)"
+    offsets = [f"mean_{x} - sum(size * mean_{x}) {pair} / sum(size) {pair}" for x in "ab"]
     pooled = (
         finite.groupBy(F.expr(gaps))
         .agg(*named(size="count(*)", moments=f"array({moments})"))
         .selectExpr("size", "inline(moments)")
         .where("cov IS NOT NULL")
-        .selectExpr(
-            "*",
-            *(f"mean_{x} - sum(size * mean_{x}) {pair} / sum(size) {pair} AS off_{x}" for x in "ab"),
-        )
+        .select("*", *named(off_a=offsets[0], off_b=offsets[1]))
         .groupBy(*_PAIR)
         .agg(
             *named(

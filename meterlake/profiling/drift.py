@@ -10,8 +10,10 @@ from meterlake.functions.sql import literal, named
 from meterlake.operators.ordered import running_totals, value_counts
 from meterlake.schemas import MONTH
 
+WATCHED = ("total_amount", "fare_amount", "tip_amount", "trip_distance")
 
-def month_on_month_distance(trips: DataFrame, columns: Sequence[str]) -> DataFrame:
+
+def month_on_month_distance(trips: DataFrame, columns: Sequence[str] = WATCHED) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance of each column from the calendar month before.
 
     Each month's count of a value is entered twice, as "now" for that month and as "before" for

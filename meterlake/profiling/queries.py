@@ -24,7 +24,6 @@ CORRELATED = (
     "total_amount",
     "trip_distance",
 )
-WATCHED_FOR_DRIFT = ("total_amount", "fare_amount", "tip_amount", "trip_distance")
 
 
 def union_drifted_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +78,7 @@ def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the clean trips' amounts and distances shift from each monthly file to the next."""
-    trips = DETAILED(by_month(Feeds(spark, data_dir).yellow()))
-    return drift.month_on_month_distance(trips, WATCHED_FOR_DRIFT)
+    return drift.month_on_month_distance(DETAILED(by_month(Feeds(spark, data_dir).yellow())))
 
 
 def clipped_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:

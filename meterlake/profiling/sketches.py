@@ -57,9 +57,5 @@ def frequent_routes(trips: DataFrame, one_in: int = 500) -> DataFrame:
     Each task shrinks its trips to one count per route, which is no more than a counting sketch
     would ship, so the estimates are exact.
     """
-    routes = (
-        trips.where(none_null(ROUTE))
-        .groupBy(*ROUTE)
-        .agg(*named(est_trips="count(*)"))
-    )
+    routes = trips.where(none_null(ROUTE)).groupBy(*ROUTE).agg(*named(est_trips="count(*)"))
     return routes.where(F.col("est_trips") * one_in >= routes.agg(F.sum("est_trips")).scalar())

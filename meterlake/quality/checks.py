@@ -112,8 +112,9 @@ def offenders(trips: DataFrame, keep: Sequence[str], checks: Checks = CHECKS) ->
 def with_faults(trips: DataFrame, checks: Checks = CHECKS) -> DataFrame:
     """The trips that fail at least one check, each with the names of its ``failed_checks``."""
     failed = names_where({name: name for name in sorted(checks)})
-    faulty = offenders(trips, trips.columns, checks)
-    return faulty.select(*trips.columns, *named(failed_checks=failed))
+    # Spark would push a filter below the flags, and so evaluate every check twice.
+    unless_empty = named(failed_checks=f"explode(array_remove(array({failed}), ''))")
+    return flagged(trips, trips.columns, checks).select(*trips.columns, *unless_empty)
 
 
 def violation_counts(

@@ -8,7 +8,7 @@ from meterlake.functions.sql import named
 from meterlake.schemas import PICKUP, REPORTING_PERIOD, Period
 
 # A day is unusual if it is off by this share of the usual trips, and by this many times the
-# deviation that chance alone gives such a count. The second keeps small vendors from ringing.
+# deviation that chance alone gives such a count. The second spares small vendors false alarms.
 UNUSUAL_SHARE = 0.2
 UNUSUAL_DEVIATIONS = 5
 
@@ -51,7 +51,8 @@ def daily_volume(trips: DataFrame, period: Period = REPORTING_PERIOD) -> DataFra
     # A vendor's map has at most one entry per day of the period.
     by_day = "map_from_entries(collect_list(struct(pickup_date, trips)))"
     usual = "median(trips) OVER (PARTITION BY vendorid, weekday(pickup_date))"
-    margin = f"greatest({UNUSUAL_SHARE}D * usual_trips, {UNUSUAL_DEVIATIONS} * sqrt(usual_trips + 1))"
+    by_chance = f"{UNUSUAL_DEVIATIONS} * sqrt(usual_trips + 1)"
+    margin = f"greatest({UNUSUAL_SHARE}D * usual_trips, {by_chance})"
     return (
         counted.groupBy("vendorid")
         .agg(*named(by_day=by_day))

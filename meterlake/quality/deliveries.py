@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame
 
 from meterlake.functions.numbers import is_finite
 from meterlake.functions.sql import named, names_where
-from meterlake.schemas import JOURNEY, MONTH, PICKUP
+from meterlake.operators.prefilter import possible_repeats
+from meterlake.schemas import DROPOFF, JOURNEY, MONTH, PICKUP
+
+# Rows that agree in these few columns are nearly always copies.
+_TELLTALE = (PICKUP, DROPOFF, "total_amount")
 
 
 def repeated_records(feed: DataFrame, record: Sequence[str]) -> DataFrame:
     """The records that occur more than once, with their copies and first and last file month.
 
-    Null equals null and NaN equals NaN. Tasks count their own copies before the one shuffle.
+    Null equals null and NaN equals NaN. Tasks count their own copies before the shuffle.
     """
     return (
-        feed.groupBy(*record)
+        possible_repeats(feed, [name for name in _TELLTALE if name in record] or record)
+        .groupBy(*record)
         .agg(*named(copies="count(*)", first_month="min(file_month)", last_month="max(file_month)"))
         .where("copies > 1")
     )

@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from meterlake.functions.sql import none_null
+from meterlake.functions.sql import literal, none_null
 from meterlake.functions.text import normalized_code
 from meterlake.operators.schema import FLOATING_TYPES, conform, lower_names
 from meterlake.registry import Registry
@@ -26,6 +26,8 @@ from meterlake.schemas import (
 
 Step = Callable[[DataFrame], DataFrame]
 
+OUT_OF_SCOPE = "out_of_scope"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -58,6 +60,12 @@ class Rule:
         rows = conform(rows, {**self.columns, **MONTH_COLUMNS})
         return rows.withColumns({name: normalized_code(name) for name in self.codes})
 
+    def for_period(self, period: Period) -> "Rule":
+        """The same rule for another reporting period, if it keeps pickups within one at all."""
+        if OUT_OF_SCOPE not in self.requirements:
+            return self
+        return replace(self, requirements={**self.requirements, OUT_OF_SCOPE: period.holds(PICKUP)})
+
     @property
     def accepts(self) -> str:
         """SQL that is true for a typed row that is kept."""
@@ -66,10 +74,20 @@ class Rule:
     @property
     def reason(self) -> str:
         """SQL for the first requirement that a typed row fails; null if it fails none."""
-        cases = (f"WHEN ({test}) IS NOT TRUE THEN '{why}'" for why, test in self.requirements.items())
+        cases = (
+            f"WHEN ({test}) IS NOT TRUE THEN {literal(why)}"
+            for why, test in self.requirements.items()
+        )
         return f"CASE {' '.join(cases)} END"
 
 
+def declared(rule: Step) -> Rule:
+    """``rule`` itself, for jobs that must know why it rejects a row. Any other step is refused."""
+    if not isinstance(rule, Rule):
+        raise ValueError("This job needs a Rule with named requirements, not a function or a query")
+    return rule
+
+
 def all_present(columns: Columns) -> str:
     """A SQL predicate that none of the columns is null or NaN."""
     numbers = (f"NOT isnan({name})" for name, kind in columns.items() if kind in FLOATING_TYPES)
@@ -115,18 +133,16 @@ FOR_HIRE = Rule(
     codes=("dispatching_base_num",),
 )
 
-
-def strict_checklist(period: Period) -> Rule:
-    """The standard rule, and beyond it: paid, within the cab's seats, picked up in ``period``."""
-    stricter = {
-        "out_of_scope": period.holds(PICKUP),
+# Beyond the standard rule: picked up in the reporting period, paid, and within the cab's seats.
+STRICT = replace(
+    STANDARD,
+    requirements={
+        **STANDARD.requirements,
+        OUT_OF_SCOPE: REPORTING_PERIOD.holds(PICKUP),
         "free_ride": "total_amount > 0",
         "too_many_passengers": f"passenger_count <= {MAX_PASSENGERS}",
-    }
-    return replace(STANDARD, requirements={**STANDARD.requirements, **stricter})
-
-
-STRICT = strict_checklist(REPORTING_PERIOD)
+    },
+)
 
 RULES: Registry[Step] = Registry(
     "rule",

@@ -65,12 +65,22 @@ PAYMENT_TYPES = {
     6: "voided",
 }
 
+# Names of the ratecodeid codes.
+RATES = {
+    1: "standard",
+    2: "first_airport",
+    3: "second_airport",
+    4: "out_of_town",
+    5: "negotiated",
+    6: "group",
+}
+
 # Zone ids start at 1. Those up to LAST_PLACE are places; the rest stand for unknown ones.
 LAST_PLACE = 263
 LAST_ZONE = 265
 
 STANDARD_RATE = 1
-LAST_RATE = 6
+LAST_RATE = max(RATES)
 MAX_PASSENGERS = 6
 
 

@@ -5,6 +5,7 @@ Republished months also carry ``landed_at``, which tells their deliveries apart.
 picked out of a feed by plain comparisons, so that the scan can skip the other files' row groups.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -18,7 +19,7 @@ from meterlake.functions.sql import named
 from meterlake.operators.schema import lower_names, unite
 from meterlake.schemas import YELLOW_COLUMNS
 from meterlake.session import side_by_side
-from meterlake.sources.partitions import Month
+from meterlake.sources.partitions import Month, periods_of
 
 EARLY = "yellow_trips_early"
 CURRENT = "yellow_trips"
@@ -68,15 +69,6 @@ class Delivery(NamedTuple):
     month: Month
     landed_at: datetime | None = None
 
-    @property
-    def predicate(self) -> str:
-        """SQL that is true for the file's rows."""
-        first, following = self.month, self.month.plus(1)
-        in_month = f"file_month >= DATE '{first}-01' AND file_month < DATE '{following}-01'"
-        if self.landed_at is None:
-            return in_month
-        return f"{in_month} AND landed_at = TIMESTAMP_NTZ '{self.landed_at}'"
-
 
 def by_month(feed: DataFrame) -> DataFrame:
     """The feed with ``ano`` and ``mes`` in place of its delivery columns, as the lake stores it."""
@@ -101,8 +93,17 @@ def newest_deliveries(feed: DataFrame) -> list[Delivery]:
 
 
 def rows_of(feed: DataFrame, deliveries: Iterable[Delivery]) -> DataFrame:
-    """The rows that came in the given files."""
-    return feed.where(" OR ".join(delivery.predicate for delivery in deliveries) or "false")
+    """The rows that came in the given files. A run of months is picked by a single range."""
+    months_by_landing = defaultdict(list)
+    for month, landed_at in deliveries:
+        landing = f"landed_at = TIMESTAMP_NTZ '{landed_at}'" if landed_at else "true"
+        months_by_landing[landing].append(month)
+    terms = (
+        f"file_month >= DATE '{period.start}' AND file_month < DATE '{period.end}' AND {landing}"
+        for landing, months in months_by_landing.items()
+        for period in periods_of(months)
+    )
+    return feed.where(" OR ".join(terms) or "false")
 
 
 def newest_rows(feed: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ class Layout:
 def read_layout(spark: SparkSession, path: str) -> Layout | None:
     """The layout recorded for the table at ``path``, if any."""
     content = files.read_bytes(spark, f"{path}/{_SUMMARY_FILE}")
-    entries = pq.read_schema(pa.BufferReader(content)).metadata if content else None
+    entries = pq.read_metadata(pa.BufferReader(content)).metadata if content else None
     if not entries or _KEYS_ENTRY not in entries:
         return None
     schema = StructType.fromJson(json.loads(entries[_SCHEMA_ENTRY]))
@@ -65,7 +65,8 @@ def write_layout(spark: SparkSession, path: str, layout: Layout) -> None:
     schema = StructType(list(layout.fields))
     entries = {_SCHEMA_ENTRY: schema.json(), _KEYS_ENTRY: json.dumps(layout.keys)}
     content = pa.BufferOutputStream()
-    pq.ParquetWriter(content, to_arrow_schema(schema).with_metadata(entries)).close()
+    with pq.ParquetWriter(content, to_arrow_schema(schema), store_schema=False) as summary:
+        summary.add_key_value_metadata(entries)
     files.write_bytes(spark, f"{path}/{_SUMMARY_FILE}", content.getvalue().to_pybytes())
 
 

@@ -78,6 +78,7 @@ def _possible_copies(table: Table, rows: DataFrame, partition_by: Sequence[str])
 
 
 def _stored_and_new(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Both in one frame. It runs in the table's session, not in the narrower one of a stream."""
     tagged = new.selectExpr("*", "true AS _is_new")
     return stored.selectExpr("*", "false AS _is_new").unionByName(tagged)
 

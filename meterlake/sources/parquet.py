@@ -1,5 +1,6 @@
 """The one way in which the lake reads optional Parquet, and the one in which it writes it."""
 
+import secrets
 from collections.abc import Sequence
 from typing import Any, NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.sql import quoted
 from meterlake.session import default_settings
 from meterlake.sources import files
-from meterlake.sources.partitions import Partition, labelled
+from meterlake.sources.partitions import Partition
 
 # A task meets few partitions, so it can keep their files open instead of sorting all its rows.
 OPEN_FILES_PER_TASK = 32
@@ -50,25 +51,29 @@ def write_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
-def write_partitions(rows: DataFrame, path: str, keys: Sequence[str], mode: str) -> Written:
-    """Append to, or overwrite, just the partitions that ``rows`` fall in."""
+def write_rows(rows: DataFrame, path: str, keys: Sequence[str], mode: str) -> int:
+    """Append to, or overwrite, just the partitions that ``rows`` fall in; return their number."""
+    return _write(rows, path, keys, mode)["rows"]
+
+
+def write_tracked(rows: DataFrame, path: str, keys: Sequence[str], mode: str) -> Written:
+    """Like :func:`write_rows`, but also note each row's partition, which slows narrow writes."""
     met = F.collect_set(F.struct(*map(quoted, keys))).alias("partitions")
     seen = _write(rows, path, keys, mode, met)
     return Written(seen["rows"], [dict(zip(keys, values)) for values in sorted(seen["partitions"])])
 
 
-def write_partition(rows: DataFrame, path: str, partition: Partition, mode: str) -> Written:
-    """Append all of ``rows`` to one partition, or overwrite it with them."""
-    seen = _write(labelled(rows, partition), path, list(partition), mode)
-    return Written(seen["rows"], [partition] if seen["rows"] else [])
-
-
 def _write(
     rows: DataFrame, path: str, keys: Sequence[str], mode: str, *figures: Column
 ) -> dict[str, Any]:
     """Write the rows. Their number and the ``figures`` are observed in the same pass."""
     spark, seen = rows.sparkSession, Observation()
-    writer = rows.observe(seen, F.count("*").alias("rows"), *figures).write.mode(mode)
+    options = {
+        "partitionOverwriteMode": "dynamic",
+        # Appends share a work folder by default, so one would publish what a crashed one left.
+        "mapreduce.job.application.attempt.id": secrets.randbits(31),
+    }
+    writer = rows.observe(seen, F.count("*").alias("rows"), *figures).write.options(**options)
     with default_settings(spark, write_settings(spark)):
-        writer.option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=list(keys))
+        writer.parquet(path, mode, partitionBy=list(keys))
     return seen.get

@@ -1,7 +1,8 @@
 """Partitions as job arguments, as folders and as predicates."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -62,6 +63,16 @@ class Month(NamedTuple):
         return f"{self.year:04d}-{self.month:02d}"
 
 
+def periods_of(months: Iterable[Month]) -> list[Period]:
+    """The days of the months, in as few unbroken periods as can be."""
+    periods: list[Period] = []
+    for month in sorted(set(months)):
+        follows_on = periods and periods[-1].end == month.period.start
+        start = periods.pop().start if follows_on else month.period.start
+        periods.append(Period(start, month.period.end))
+    return periods
+
+
 def partitions_of(months: Sequence[Month]) -> list[Partition]:
     """The partition of each month."""
     return [month.partition for month in months]
@@ -97,8 +108,8 @@ def escape(name: str) -> str:
 
 def folder_of(root: str, keys: Sequence[str], partition: Partition) -> str:
     """The partition's folder under ``root``; a key that it leaves open becomes a glob."""
-    levels = (f"{escape(key)}={escape(partition[key]) if key in partition else '*'}" for key in keys)
-    return "/".join([root, *levels])
+    values = (escape(partition[key]) if key in partition else "*" for key in keys)
+    return "/".join([root, *(f"{escape(key)}={value}" for key, value in zip(keys, values))])
 
 
 def partition_at(folder: str, keys: Sequence[str]) -> Partition:
@@ -108,12 +119,20 @@ def partition_at(folder: str, keys: Sequence[str]) -> Partition:
 
 
 def belongs_to(partitions: Sequence[Partition]) -> str:
-    """A SQL predicate that is true for the rows of any of the partitions."""
-    tests = (
-        " AND ".join(f"{quoted(key)} = {literal(value)}" for key, value in partition.items())
-        for partition in partitions
-    )
-    return " OR ".join(f"({test or 'true'})" for test in tests) or "false"
+    """A SQL predicate that is true for the rows of any of the partitions.
+
+    Those that differ only in their last key share a term, so a backfill tests each row once per
+    year, not once per month.
+    """
+    if not all(partitions):
+        return "true"
+    siblings = defaultdict(list)
+    for partition in partitions:
+        *leading, (last_key, last_value) = partition.items()
+        tests = [f"{quoted(key)} = {literal(value)}" for key, value in leading]
+        siblings[" AND ".join([*tests, quoted(last_key)])].append(literal(last_value))
+    terms = (f"({start} IN ({', '.join(values)}))" for start, values in siblings.items())
+    return " OR ".join(terms) or "false"
 
 
 def _items(text: str) -> list[str]:

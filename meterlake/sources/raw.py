@@ -10,8 +10,8 @@ from meterlake.session import side_by_side
 from meterlake.sources import files
 from meterlake.sources.feeds import by_month
 from meterlake.sources.layout import Layout
-from meterlake.sources.parquet import write_partition, write_partitions
-from meterlake.sources.partitions import Month, folder_of, months_in, partition_at
+from meterlake.sources.parquet import write_rows, write_tracked
+from meterlake.sources.partitions import Month, folder_of, labelled, months_in, partition_at
 
 
 def month_folder(root: str, month: Month) -> str:
@@ -31,12 +31,13 @@ def land(feed: DataFrame, root: str) -> list[Month]:
     One pass lands all months. A delivery takes the place of an earlier one for the same month.
     Returns the months landed, oldest first.
     """
-    return months_in(write_partitions(by_month(feed), root, MONTH, "overwrite").partitions)
+    return months_in(write_tracked(by_month(feed), root, MONTH, "overwrite").partitions)
 
 
 def land_file(spark: SparkSession, source: str, root: str, month: Month) -> int:
     """Put the Parquet at ``source`` in the month's folder as it is; return its number of rows."""
-    return write_partition(spark.read.parquet(source), root, month.partition, "overwrite").row_count
+    rows = labelled(spark.read.parquet(source), month.partition)
+    return write_rows(rows, root, MONTH, "overwrite")
 
 
 def read_months(spark: SparkSession, root: str, months: Sequence[Month]) -> list[DataFrame]:

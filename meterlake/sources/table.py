@@ -20,7 +20,7 @@ from meterlake.schemas import Columns
 from meterlake.session import materialize
 from meterlake.sources import catalog, files
 from meterlake.sources.layout import Layout, infer_layout, read_layout, write_layout
-from meterlake.sources.parquet import Written, write_partition, write_partitions
+from meterlake.sources.parquet import Written, write_rows, write_tracked
 from meterlake.sources.partitions import WHOLE_TABLE, Partition, belongs_to, folder_of, partition_at
 
 _FINISHED_MARKER = "_SUCCESS"
@@ -171,14 +171,20 @@ class Table:
         allowed = WHOLE_TABLE if allowed is None else allowed
         checked = _guarded(rows, layout, allowed)
         try:
-            if len(allowed) == 1 and tuple(allowed[0]) == layout.keys:
-                return write_partition(checked, self.path, allowed[0], mode)
-            return write_partitions(checked, self.path, layout.keys, mode)
+            if not self._folders_will_tell(layout, allowed):
+                return write_tracked(checked, self.path, layout.keys, mode)
+            row_count = write_rows(checked, self.path, layout.keys, mode)
+            return Written(row_count, self._stored(layout, allowed) if row_count else [])
         except (PySparkException, Py4JJavaError) as error:
             if f"[USER_RAISED_EXCEPTION] {_FOREIGN_ROW}" in str(error):
                 raise ForeignRowsError(f"{_FOREIGN_ROW} in {self.path}") from error
             raise
 
+    def _folders_will_tell(self, layout: Layout, partitions: Sequence[Partition]) -> bool:
+        """Whether, after a write of some rows, just those partitions with a folder got any."""
+        is_single = len(partitions) == 1 and len(partitions[0]) == len(layout.keys)
+        return is_single or not self._stored(layout, partitions)
+
     def _publish(self, layout: Layout, partitions: Sequence[Partition]) -> None:
         with _metadata_lock:
             recorded = read_layout(self.spark, self.path)

@@ -22,7 +22,7 @@ from meterlake.functions.clock import hour_start, labelled_month
 from meterlake.functions.sql import named
 from meterlake.operators.ordered import exact_quantiles
 from meterlake.operators.schema import unite
-from meterlake.quality.rules import SILVER_COLUMNS, STANDARD
+from meterlake.quality.rules import SILVER_COLUMNS, STANDARD, Step
 from meterlake.schemas import PICKUP
 from meterlake.session import materialize, side_by_side
 from meterlake.sources.feeds import by_month
@@ -55,9 +55,9 @@ class HourCloser:
     set_aside: Table
     wait_hours: int = 72
 
-    def stream(self, arrivals: DataFrame) -> DataStreamWriter:
+    def stream(self, arrivals: DataFrame, rule: Step = STANDARD) -> DataStreamWriter:
         """The stream that takes in the clean trips among ``arrivals``."""
-        trips = STANDARD(by_month(arrivals)).withColumn("hour_start", hour_start(PICKUP))
+        trips = rule(by_month(arrivals)).withColumn("hour_start", hour_start(PICKUP))
         return trips.writeStream.foreachBatch(self.take_batch)
 
     def take_batch(self, trips: DataFrame, batch_id: int) -> None:
@@ -107,6 +107,11 @@ class HourCloser:
         return F.expr(f"hour_start + INTERVAL {self.wait_hours} HOURS") < _wall_clock(clock)
 
 
+def close_hours(arrivals: DataFrame, *tables: Table, rule: Step = STANDARD) -> DataStreamWriter:
+    """The stream of an :class:`HourCloser` on the given tables, with the usual waiting time."""
+    return HourCloser(*tables).stream(arrivals, rule)
+
+
 def _advanced(clock: datetime | None, added: DataFrame) -> datetime | None:
     """The clock after a batch with these hourly totals. It never goes back."""
     counts = added.selectExpr("0 AS batch", "hour_start", "total_trips AS n")

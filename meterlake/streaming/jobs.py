@@ -15,7 +15,7 @@ from meterlake.marts.passengers import passenger_totals
 from meterlake.marts.revenue import monthly_revenue
 from meterlake.marts.zones import with_borough
 from meterlake.plans.layers import INGESTED_AT
-from meterlake.quality.rules import DETAILED, RULES, STANDARD, Rule
+from meterlake.quality.rules import DETAILED, STANDARD, Step, declared
 from meterlake.schemas import MONTH, PICKUP
 from meterlake.sources.feeds import by_month
 from meterlake.sources.table import Table
@@ -30,20 +30,24 @@ def ingest(arrivals: DataFrame, bronze: Table) -> DataStreamWriter:
     return appending(stamped, bronze, MONTH)
 
 
-def clean(arrivals: DataFrame, silver: Table, rule_name: str = "yellow_taxi") -> DataStreamWriter:
-    """Append to silver what the named rule keeps of the arriving rows."""
-    return appending(RULES.get(rule_name)(by_month(arrivals)), silver, MONTH)
+def clean(arrivals: DataFrame, silver: Table, rule: Step = STANDARD) -> DataStreamWriter:
+    """Append to silver what the rule keeps of the arriving rows."""
+    return appending(rule(by_month(arrivals)), silver, MONTH)
 
 
-def track_monthly_revenue(arrivals: DataFrame, gold: Table) -> DataStreamWriter:
+def track_monthly_revenue(
+    arrivals: DataFrame, gold: Table, rule: Step = STANDARD
+) -> DataStreamWriter:
     """Keep the monthly revenue mart current."""
-    return upserting(monthly_revenue(STANDARD(by_month(arrivals))), gold, MONTH, MONTH)
+    return upserting(monthly_revenue(rule(by_month(arrivals))), gold, MONTH, MONTH)
 
 
-def track_hourly_passengers(arrivals: DataFrame, gold: Table) -> DataStreamWriter:
+def track_hourly_passengers(
+    arrivals: DataFrame, gold: Table, rule: Step = STANDARD
+) -> DataStreamWriter:
     """Keep trips and passengers per clock hour of pickup current, correcting past hours."""
     hours = (
-        STANDARD(by_month(arrivals))
+        rule(by_month(arrivals))
         .groupBy(hour_start(PICKUP).alias("hour_start"))
         .agg(*passenger_totals())
         .withColumn(PICKUP_YEAR, year_label("hour_start"))
@@ -51,10 +55,12 @@ def track_hourly_passengers(arrivals: DataFrame, gold: Table) -> DataStreamWrite
     return upserting(hours, gold, ["hour_start"], [PICKUP_YEAR])
 
 
-def track_borough_demand(arrivals: DataFrame, gold: Table, zones: DataFrame) -> DataStreamWriter:
+def track_borough_demand(
+    arrivals: DataFrame, gold: Table, zones: DataFrame, rule: Step = DETAILED
+) -> DataStreamWriter:
     """Keep pickups per borough current for an hour that slides on by the quarter."""
     windows = (
-        with_borough(DETAILED(by_month(arrivals)), zones, "pulocationid", "borough")
+        with_borough(rule(by_month(arrivals)), zones, "pulocationid", "borough")
         .groupBy(F.window(PICKUP, "60 minutes", "15 minutes"), "borough")
         .agg(*named(trips="count(*)", sum_passengers="sum(passenger_count)"))
         .selectExpr("window.start AS window_start", "borough", "trips", "sum_passengers")
@@ -64,9 +70,10 @@ def track_borough_demand(arrivals: DataFrame, gold: Table, zones: DataFrame) ->
 
 
 def watch_rejections(
-    arrivals: DataFrame, table: Table, rule: Rule = STANDARD, alert_above_percent: int = 10
+    arrivals: DataFrame, table: Table, rule: Step = STANDARD, alert_above_percent: int = 10
 ) -> DataStreamWriter:
-    """Count what the rule rejects, by reason, per month and vendor; flag those that lose too much."""
+    """Count the rule's rejections by reason, month and vendor; flag feeds that lose too much."""
+    rule = declared(rule)
     reasons = {why: f"count_if(reason = {literal(why)})" for why in rule.requirements}
     keys = [*MONTH, "vendorid"]
     counts = (

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake.functions.clock import month_labels
 from meterlake.functions.sql import none_null
-from meterlake.operators.prefilter import possible_matches
+from meterlake.operators.prefilter import can_broadcast, possible_matches
+from meterlake.operators.schema import unite
 from meterlake.quality.refunds import refunded_journeys
 from meterlake.schemas import JOURNEY, MONTH, PICKUP
 from meterlake.session import materialize
@@ -42,13 +43,26 @@ def report_refunds(arrivals: DataFrame, table: Table, ledger: Table) -> DataStre
 
     def store(batch: DataFrame) -> None:
         known = ledger.read(ledger.append(batch, PICKUP_MONTH).partitions)
-        reversals = known.where("total_amount < 0")
-        refunded = refunded_journeys(possible_matches(known, reversals, reversals.count(), JOURNEY))
+        refunded = refunded_journeys(_possible_new_pairs(known, batch))
         merge.append_unseen(table, materialize(_by_pickup_month(refunded)), PICKUP_MONTH)
 
     return each_batch(entries, store)
 
 
+def _possible_new_pairs(known: DataFrame, batch: DataFrame) -> DataFrame:
+    """At least both rows of each pair that ``batch`` completes. ``known`` includes the batch.
+
+    Reversals are rare, so they are all taken, and say which charges to leave out of the shuffle.
+    Where they are too many for that, the old charges need to meet only the batch's own reversals.
+    """
+    reversals = known.where("total_amount < 0")
+    if can_broadcast(count := reversals.count()):
+        return possible_matches(known, reversals, count, JOURNEY)
+    new_reversals = batch.where("total_amount < 0")
+    reversed_now = possible_matches(known, new_reversals, new_reversals.count(), JOURNEY)
+    return unite([reversed_now, batch, reversals])
+
+
 def _by_pickup_month(rows: DataFrame) -> DataFrame:
     labels = month_labels(PICKUP)
     labelled = rows.withColumns({name: labels[key] for name, key in zip(PICKUP_MONTH, MONTH)})

@@ -8,81 +8,80 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlake.plans.config import Dataset
 from meterlake.plans.lake import Lake
 from meterlake.plans.layers import INGESTED_AT
-from meterlake.session import scratch_folder
-from meterlake.sources.feeds import CURRENT, EARLY, RESENT, Feeds
+from meterlake.sources.feeds import CURRENT, EARLY, RESENT, ZONES, Feeds
 from meterlake.sources.table import Table
-from meterlake.streaming import jobs, matching
 from meterlake.streaming.closing import HourCloser
-from meterlake.streaming.registry import StreamJob
+from meterlake.streaming.jobs import PICKUP_YEAR
+from meterlake.streaming.matching import PICKUP_MONTH
+from meterlake.streaming.registry import STREAMS
 from meterlake.streaming.replay import replay
 
 
 def stream_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze, filled from files as they land."""
-    return _run(Feeds(spark, data_dir), jobs.ingest, CURRENT).read().drop(INGESTED_AT)
+    [bronze] = _run(Feeds(spark, data_dir), "bronze", CURRENT)
+    return bronze.read().drop(INGESTED_AT)
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """One silver table, filled from feeds in two layouts by the batch job's rule."""
-    return _run(Feeds(spark, data_dir), jobs.clean, EARLY, CURRENT).read()
+    [silver] = _run(Feeds(spark, data_dir), "silver", EARLY, CURRENT)
+    return silver.read()
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct trip record, once."""
-    table = _run(Feeds(spark, data_dir), matching.drop_repeats, CURRENT)
-    return table.read().drop(*matching.PICKUP_MONTH)
+    [first_copies] = _run(Feeds(spark, data_dir), "first_copies", CURRENT)
+    return first_copies.read().drop(*PICKUP_MONTH)
 
 
 def stream_reversal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journeys whose charge and reversal have both arrived."""
-    job = partial(matching.report_refunds, ledger=Table(spark, scratch_folder(spark)))
-    return _run(Feeds(spark, data_dir), job, CURRENT).read().drop(*matching.PICKUP_MONTH)
+    refunds, _ = _run(Feeds(spark, data_dir), "refunds", CURRENT)
+    return refunds.read().drop(*PICKUP_MONTH)
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly revenue mart, kept current batch by batch."""
-    return _run(Feeds(spark, data_dir), jobs.track_monthly_revenue, CURRENT).read_keys_first()
+    [gold] = _run(Feeds(spark, data_dir), "monthly_revenue", CURRENT)
+    return gold.read_keys_first()
 
 
 def stream_hourly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and passengers per clock hour, with late trips counted in their own hour."""
-    gold = _run(Feeds(spark, data_dir), jobs.track_hourly_passengers, CURRENT)
-    return gold.read().drop(jobs.PICKUP_YEAR)
+    [gold] = _run(Feeds(spark, data_dir), "hourly_passengers", CURRENT)
+    return gold.read().drop(PICKUP_YEAR)
 
 
 def stream_borough_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per borough over a sliding hour."""
-    feeds = Feeds(spark, data_dir)
-    gold = _run(feeds, partial(jobs.track_borough_demand, zones=feeds.zones()), CURRENT)
-    return gold.read().drop(jobs.PICKUP_YEAR)
+    [gold] = _run(Feeds(spark, data_dir), "borough_demand", CURRENT, rule="yellow_taxi_detailed")
+    return gold.read().drop(PICKUP_YEAR)
 
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard rule's rejections per month and vendor, with an alert above a tenth."""
-    return _run(Feeds(spark, data_dir), jobs.watch_rejections, CURRENT).read_keys_first()
+    [rejections] = _run(Feeds(spark, data_dir), "rejections", CURRENT)
+    return rejections.read_keys_first()
 
 
 def stream_resent_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each republished month's totals according to its newest file."""
-    return _run(Feeds(spark, data_dir), jobs.track_newest_delivery, RESENT).read_keys_first()
+    [gold] = _run(Feeds(spark, data_dir), "newest_delivery", RESENT)
+    return gold.read_keys_first()
 
 
 def stream_close_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals by status: published once, still open, or set aside as late or ahead."""
-    lake = Lake.scratch(spark)
-    closer = HourCloser(
-        closed_hours=lake.gold("yellow", "closed_hours"),
-        open_hours=lake.gold("yellow", "open_hours"),
-        set_aside=lake.quarantine("yellow"),
-    )
-    replay(Feeds(spark, data_dir), [CURRENT], closer.stream, lake.folder("checkpoint"))
-    return closer.account()
-
-
-def _run(feeds: Feeds, job: StreamJob, *tables: str) -> Table:
-    lake = Lake.scratch(feeds.spark)
-    output = Table(feeds.spark, lake.folder("output"), f"{lake.config.database}.output")
-    replay(feeds, tables, lambda arrivals: job(arrivals, output), lake.folder("checkpoint"))
-    return output
+    return HourCloser(*_run(Feeds(spark, data_dir), "closed_hours", CURRENT)).account()
+
+
+def _run(feeds: Feeds, name: str, *tables: str, rule: str = "yellow_taxi") -> list[Table]:
+    """Replay ``tables`` through the named stream in a scratch lake; return its live tables."""
+    lake = Lake.scratch(feeds.spark, Dataset("yellow", rule), lookups={ZONES: feeds.path(ZONES)})
+    stream = STREAMS.get(name)
+    replay(feeds, tables, partial(stream.build, lake, "yellow"), lake.checkpoint("yellow", name))
+    return [lake.live("yellow", table) for table in stream.tables]

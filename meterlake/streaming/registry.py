@@ -1,25 +1,51 @@
-"""The streams that the command line can start by name: those that need just one table."""
+"""The streams that can be started by name for a configured dataset."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from meterlake.plans.lake import Lake
 from meterlake.registry import Registry
-from meterlake.sources.table import Table
-from meterlake.streaming import jobs, matching
+from meterlake.sources.feeds import ZONES
+from meterlake.streaming import closing, jobs, matching
 
-StreamJob = Callable[[DataFrame, Table], DataStreamWriter]
 
-STREAMS: Registry[StreamJob] = Registry(
+@dataclass(frozen=True)
+class Stream:
+    """How a streaming job is set up in a lake.
+
+    ``job`` takes the arriving rows, then a live table for each name in ``tables``, then a frame
+    for each name in ``lookups``. If it ``cleans``, it also gets the dataset's ``rule``.
+    """
+
+    job: Callable[..., DataStreamWriter]
+    tables: tuple[str, ...]
+    lookups: tuple[str, ...] = ()
+    cleans: bool = True
+
+    def build(self, lake: Lake, dataset: str, arrivals: DataFrame) -> DataStreamWriter:
+        """The stream that keeps the dataset's live tables current, ready to be started."""
+        tables = [lake.live(dataset, name) for name in self.tables]
+        rule = {"rule": lake.rule(lake.dataset(dataset).rule_name)} if self.cleans else {}
+        return self.job(arrivals, *tables, *map(lake.lookup, self.lookups), **rule)
+
+
+STREAMS: Registry[Stream] = Registry(
     "stream",
     {
-        "bronze": jobs.ingest,
-        "silver": jobs.clean,
-        "first_copies": matching.drop_repeats,
-        "monthly_revenue": jobs.track_monthly_revenue,
-        "hourly_passengers": jobs.track_hourly_passengers,
-        "rejections": jobs.watch_rejections,
-        "newest_delivery": jobs.track_newest_delivery,
+        "bronze": Stream(jobs.ingest, ("bronze",), cleans=False),
+        "silver": Stream(jobs.clean, ("silver",)),
+        "monthly_revenue": Stream(jobs.track_monthly_revenue, ("monthly_revenue",)),
+        "hourly_passengers": Stream(jobs.track_hourly_passengers, ("hourly_passengers",)),
+        "rejections": Stream(jobs.watch_rejections, ("rejections",)),
+        "closed_hours": Stream(closing.close_hours, ("closed_hours", "open_hours", "set_aside")),
+        # This needs the columns that the rule yellow_taxi_detailed keeps.
+        "borough_demand": Stream(jobs.track_borough_demand, ("borough_demand",), (ZONES,)),
+        # These take street-taxi rows as they arrive.
+        "first_copies": Stream(matching.drop_repeats, ("first_copies",), cleans=False),
+        "refunds": Stream(matching.report_refunds, ("refunds", "refund_ledger"), cleans=False),
+        "newest_delivery": Stream(jobs.track_newest_delivery, ("newest_delivery",), cleans=False),
     },
 )

@@ -10,12 +10,16 @@ from meterlake.sources.feeds import Feeds, newest_month_start
 from meterlake.streaming.sinks import drain
 from meterlake.streaming.sources import read_arrivals
 
+# Glob patterns for the names of files.
 _ALL_FILES = "*"
 _NO_FILES = "{}"
 
 
 def replay(
-    feeds: Feeds, tables: Sequence[str], job: Callable[[DataFrame], DataStreamWriter], checkpoint: str
+    feeds: Feeds,
+    tables: Sequence[str],
+    job: Callable[[DataFrame], DataStreamWriter],
+    checkpoint: str,
 ) -> None:
     """Stream the tables' own files through ``job``, as a monthly schedule would have.
 
@@ -26,15 +30,13 @@ def replay(
     frames = feeds.read_each(tables)
     newest = newest_month_start(unite(frame.select("file_month") for frame in frames))
 
-    def arrivals(files: str, months: str) -> list[DataFrame]:
-        return [
-            read_arrivals(feeds.spark, feeds.path(table), frame.schema, pathGlobFilter=files).where(
-                months
-            )
+    def arrivals(files: str) -> DataFrame:
+        return unite(
+            read_arrivals(feeds.spark, feeds.path(table), frame.schema, pathGlobFilter=files)
             for table, frame in zip(tables, frames)
-        ]
+        )
 
+    earlier = arrivals(_ALL_FILES).where(f"file_month < DATE '{newest}'")
     for newest_files in (_NO_FILES, _ALL_FILES):
-        earlier = arrivals(_ALL_FILES, f"file_month < DATE '{newest}'")
-        latest = arrivals(newest_files, f"file_month >= DATE '{newest}'")
-        drain(feeds.spark, job(unite(earlier + latest)), checkpoint)
+        latest = arrivals(newest_files).where(f"file_month >= DATE '{newest}'")
+        drain(feeds.spark, job(earlier.unionByName(latest)), checkpoint)

@@ -1,9 +1,11 @@
 """Writing streams to lake tables, each row once however often the stream is restarted."""
 
+import math
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterlake.session import default_settings
 from meterlake.sources import merge
@@ -11,16 +13,32 @@ from meterlake.sources.layout import Layout
 from meterlake.sources.parquet import write_settings
 from meterlake.sources.table import Table
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
 
-def follow(spark: SparkSession, stream: DataStreamWriter, checkpoint: str) -> None:
-    """Go on from ``checkpoint`` with the lake's write settings, until the stream ends or fails."""
-    with default_settings(spark, write_settings(spark)):
-        stream.start(checkpointLocation=checkpoint).awaitTermination()
+
+def start(
+    spark: SparkSession, stream: DataStreamWriter, checkpoint: str, stores: int | None = None
+) -> StreamingQuery:
+    """Go on from ``checkpoint``, with the lake's write settings and that many state ``stores``.
+
+    Spark would keep a store per shuffle partition and commit each in every batch: thousands of
+    files for state that is no larger than the calendar. The default is the root of the number of
+    cores. A stream takes a copy of the settings, so the session's own differ only as it starts.
+    """
+    stores = stores or math.isqrt(spark.sparkContext.defaultParallelism) + 1
+    with _starting, default_settings(spark, write_settings(spark)):
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, stores)
+        try:
+            return stream.start(checkpointLocation=checkpoint)
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def drain(spark: SparkSession, stream: DataStreamWriter, checkpoint: str) -> None:
     """Go on from ``checkpoint``, take in everything that has arrived since, and stop again."""
-    follow(spark, stream.trigger(availableNow=True), checkpoint)
+    start(spark, stream.trigger(availableNow=True), checkpoint).awaitTermination()
 
 
 def declare(table: Table, rows: DataFrame, partition_by: Sequence[str]) -> None:

@@ -1,17 +1,27 @@
--- The replay has two batches: the earlier months, and then the newest.
+-- The replay has two batches: the earlier months, and then the newest. Each moves the clock up to
+-- the hour by which 99 percent of its timely trips were picked up.
 WITH arrived AS (
-    SELECT *, date_trunc('hour', pickup) AS hour_start, pickup::DATE > last_day(file_month) AS ahead,
+    SELECT *, date_trunc('hour', pickup) AS hour_start, hour_start + INTERVAL 72 HOUR AS due,
+           pickup::DATE > last_day(file_month) AS ahead,
            ano || mes = (SELECT max(ano || mes) FROM current_rows) AS in_second_batch
     FROM current_clean
+), after_first_batch AS (
+    SELECT *, quantile_disc(hour_start, 0.99) FILTER (NOT ahead AND NOT in_second_batch) OVER ()
+               AS first_clock
+    FROM arrived
+), screened AS (
+    SELECT *, coalesce(in_second_batch AND due < first_clock, false) AS late FROM after_first_batch
 ), placed AS (
     SELECT *, CASE
         WHEN ahead THEN 'ahead'
-        WHEN in_second_batch AND hour_start + INTERVAL 72 HOUR
-            < max(hour_start) FILTER (NOT ahead AND NOT in_second_batch) OVER () THEN 'late'
-        WHEN hour_start + INTERVAL 72 HOUR < max(hour_start) FILTER (NOT ahead) OVER () THEN 'closed'
+        WHEN late THEN 'late'
+        WHEN due < greatest(first_clock, (
+            SELECT quantile_disc(hour_start, 0.99) FROM screened
+            WHERE in_second_batch AND NOT ahead AND NOT late
+        )) THEN 'closed'
         ELSE 'open'
     END AS status
-    FROM arrived
+    FROM screened
 )
 SELECT hour_start, status, count(*) AS total_trips, sum(passenger_count) AS sum_passengers,
        sum(total_amount) AS sum_total_amount

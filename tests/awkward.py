@@ -50,8 +50,8 @@ ODD_IN_OLD_LAYOUT = {
     "ratecodeid": [1.5, 2.0**63, -(2.0**63), inf, nan],
 }
 DAMAGED_NUMBERS = [
-    *("", " ", " 7 ", "\t7", "7\n", "+7", "-0", "007", "1.0", "1.", ".5", "1e3", "12d", "1,5", "--"),
-    *("nan", "NaN", "-nan", "inf", "Infinity", "９", "0x1F", "1_000", "9" * 40, "9" * 400),
+    *("", " ", " 7 ", "\t7", "7\n", "+7", "-0", "007", "1.0", "1.", ".5", "1e3", "12d"),
+    *("1,5", "--", "nan", "NaN", "-nan", "inf", "Infinity", "９", "0x1F", "1_000", "9" * 40, "9" * 400),
     *("9223372036854775807", "9223372036854775808", "-9223372036854775808", None),
 ]
 DAMAGED_TIMES = [
@@ -138,7 +138,11 @@ def _tables(rng: random.Random, template: Path) -> dict[str, list]:
         ],
         "taxi_zones": ZONES,
         "dataset_config": DATASETS,
-        "declared_columns": [*declared[2:], ("yellow", "Extra", "double"), ("bus", "seats", "bigint")],
+        "declared_columns": [
+            *declared[2:],
+            ("yellow", "Extra", "double"),
+            ("bus", "seats", "bigint"),
+        ],
     }
 
 

@@ -40,7 +40,8 @@ def select(data_dir: str, sql: str) -> pd.DataFrame:
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The frame has the columns, types and rows of the statement."""
-    expected = database(data_dir).sql(sql)
+    cursor = database(data_dir).cursor()
+    expected = cursor.sql(sql)
     types = [SPARK_TYPES[str(kind)] for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
     assert_same_rows(result, expected.fetchall())

@@ -14,11 +14,14 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # Jobs this short are over before the optimizing compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone with daylight saving, so that any time that passes through it shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("meterlake tests", "local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("meterlake tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

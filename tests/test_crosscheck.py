@@ -1,26 +1,44 @@
 """Every query that SQL can state returns what its SQL does; every query survives empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from meterlake.crosscheck import sql_for
-from meterlake.profiling import queries as profiling
 from meterlake.queries import all_queries
 from tests.compare import assert_matches_sql
 
-QUERIES = list(all_queries().values())
+QUERIES = all_queries()
+WITH_SQL = [name for name, query in QUERIES.items() if sql_for(query)]
+CASES = [
+    *(("sample_dir", name) for name in WITH_SQL),
+    *(("awkward_dir", name) for name in WITH_SQL),
+    *(("empty_dir", name) for name in QUERIES),
+]
+OF_EMPTY_TABLES = {"approx_distinct_routes": [("all", 0, 0, 0)]}
 
 
-@pytest.mark.parametrize("query", [query for query in QUERIES if sql_for(query)])
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql_for(query))
+def check(spark, data_dir: str, name: str) -> None:
+    result = QUERIES[name](spark, data_dir)
+    if name in WITH_SQL:
+        assert_matches_sql(result, data_dir, sql_for(QUERIES[name]))
+    else:
+        assert result.collect() == OF_EMPTY_TABLES.get(name, [])
 
 
-@pytest.mark.parametrize("query", QUERIES)
-def test_query_on_empty_tables(spark, empty_dir, query):
-    result = query(spark, empty_dir)
-    if sql_for(query):
-        assert_matches_sql(result, empty_dir, sql_for(query))
-    elif query is profiling.approx_distinct_routes:
-        assert result.collect() == [("all", 0, 0, 0)]
-    else:
-        assert result.collect() == []
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected cases, running side by side: on tables this small, a query mostly waits."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["folder"], item.callspec.params["name"]) for item in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (folder, name): pool.submit(check, spark, request.getfixturevalue(folder), name)
+        for folder, name in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder, name", CASES)
+def test_query_returns_the_expected_rows(checks, folder, name):
+    checks[folder, name].result()

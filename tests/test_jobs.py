@@ -17,8 +17,8 @@ def load(spark, lake):
     def load_month(rows, month, **options):
         raw, bronze = f"{scratch_folder(spark)}/file", lake.bronze("yellow")
         rows.write.parquet(raw)
-        arguments = month.arguments if month else ()
-        return jobs.raw_to_bronze(spark, "yellow", raw, bronze.path, bronze.name, *arguments, **options)
+        arguments = (raw, bronze.path, bronze.name, *(month.arguments if month else ()))
+        return jobs.raw_to_bronze(spark, "yellow", *arguments, **options)
 
     return load_month
 
@@ -28,11 +28,10 @@ def promote(spark, lake):
     """Run the silver job and then a gold job; return what each reports."""
 
     def promote_month(month, mart="monthly_revenue"):
-        bronze, silver, gold = lake.bronze("yellow"), lake.silver("yellow"), lake.gold("yellow", mart)
+        silver, gold = lake.silver("yellow"), lake.gold("yellow", mart)
+        tables = (lake.bronze("yellow").path, silver.path, silver.name)
         return (
-            jobs.bronze_to_silver(
-                spark, "yellow", "yellow_taxi", bronze.path, silver.path, silver.name, *month.arguments
-            ),
+            jobs.bronze_to_silver(spark, "yellow", "yellow_taxi", *tables, *month.arguments),
             jobs.silver_to_gold(spark, mart, silver.path, gold.path, gold.name, *month.arguments),
         )
 
@@ -43,7 +42,7 @@ def test_the_first_file_sets_bronze_types(spark, lake, load):
     load(small_frame(spark, [(1, 1.5)], "VendorID bigint, count double"), JANUARY)
     load(small_frame(spark, [(2, 2, "x")], "COUNT bigint, vendorid int, note string"), FEBRUARY)
     stored = spark.table(lake.bronze("yellow").name)
-    assert stored.select("vendorid", "count").dtypes == [("vendorid", "bigint"), ("count", "double")]
+    assert stored.dtypes[:2] == [("vendorid", "bigint"), ("count", "double")]
     assert values(stored.drop(INGESTED_AT)) == [
         (1, 1.5, None, "2023", "01"),
         (2, 2.0, "x", "2023", "02"),
@@ -58,7 +57,9 @@ def test_a_load_without_partition_arguments_replaces_the_whole_table(spark, lake
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-@pytest.mark.parametrize("value, kind", [(float("nan"), "double"), (2**40, "bigint"), ("1.0", "string")])
+@pytest.mark.parametrize(
+    "value, kind", [(float("nan"), "double"), (2**40, "bigint"), ("1.0", "string")]
+)
 def test_a_value_that_bronze_cannot_hold_fails_the_load(spark, lake, load, value, kind, ansi):
     load(small_frame(spark, [(1,)], "n int"), JANUARY)
     spark.conf.set("spark.sql.ansi.enabled", ansi)

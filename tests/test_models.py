@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.models import anomalies, demand, fares, network, queries, repairs, rhythms
-from meterlake.quality.rules import DETAILED
-from meterlake.schemas import DROPOFF, PICKUP
+from meterlake.quality.rules import DETAILED, STANDARD
+from meterlake.schemas import DROPOFF, PICKUP, ROUTE
 from meterlake.session import small_frame
 from meterlake.sources.feeds import CURRENT, Feeds, by_month, split_at_newest_month
 from tests.compare import assert_matches_sql, assert_same_rows, select, with_shared_views
@@ -119,7 +119,8 @@ def test_zone_clusters_are_converged_and_repeatable(spark, data_dir):
 
 def test_zones_with_two_distinct_rhythms_make_two_clusters(spark):
     night = between("2023-01-02 23:00", "2023-01-02 23:30")
-    trips = feed(spark, {"pulocationid": 9}, {"pulocationid": 5, **night}, *[{"pulocationid": 7}] * 3)
+    by_day = [{"pulocationid": zone} for zone in (9, 7, 7, 7)]
+    trips = feed(spark, *by_day, {"pulocationid": 5, **night})
     assert values(rhythms.cluster_zones(trips)) == [(5, 1, 23, 0), (7, 3, 10, 1), (9, 1, 10, 1)]
 
 
@@ -149,7 +150,8 @@ def test_imputed_passengers_cover_the_newest_trips(spark, data_dir):
     assert_matches_sql(imputed.select(imputed.columns[:3]), data_dir, with_shared_views(own))
     rows = imputed.toPandas()
     assert rows.expected_passengers.between(1, 6).all()
-    filled = rows.passenger_count.where(rows.passenger_count.between(1, 6), rows.expected_passengers)
+    is_valid = rows.passenger_count.between(1, 6)
+    filled = rows.passenger_count.where(is_valid, rows.expected_passengers)
     assert (rows.filled_passengers == filled).all()
 
 
@@ -183,6 +185,34 @@ def test_repairs_with_next_to_no_history(spark, small_dir, history, expected):
     assert (trip.predicted_minutes, trip.filled_passengers) == pytest.approx(expected)
 
 
+def test_recovered_trips_are_the_mendable_rejects_and_keep_their_sound_values(spark, data_dir):
+    recovered = queries.recover_rejected_trips(spark, data_dir)
+    assert STANDARD.rejects(recovered).isEmpty()
+    own_values = recovered.selectExpr(
+        "vendorid",
+        "total_amount",
+        PICKUP,
+        "IF(estimated LIKE 'passenger%', NULL, passenger_count) AS own_count",
+        f"IF(estimated LIKE '%dropoff%', NULL, {DROPOFF}) AS own_dropoff",
+    )
+    mendable = f"""
+        SELECT vendorid, total_amount, {PICKUP},
+               if(passenger_count > 0, nullif(passenger_count, 'nan'), NULL) AS own_count,
+               if(dropoff > pickup, dropoff, NULL) AS own_dropoff
+        {NEWEST} AND NOT is_clean AND vendorid IS NOT NULL AND pickup IS NOT NULL
+            AND total_amount >= 0 AND NOT isnan(total_amount)
+            AND (dropoff > pickup OR trip_distance > 0 AND trip_distance <= 100)"""
+    assert_matches_sql(own_values, data_dir, with_shared_views(mendable))
+
+
+def test_a_recovered_trip_looks_like_the_ones_learnt_from(spark, small_dir):
+    history = feed(spark, {"passenger_count": 2.0})
+    broken = feed(spark, {"passenger_count": 0.0, **between("2023-03-12 01:45", "2001-01-01")})
+    trip = repairs.recover_rejects(history, broken, Feeds(spark, small_dir).zones()).first()
+    assert (trip.passenger_count, trip.estimated) == (2, f"passenger_count,{DROPOFF}")
+    assert (trip[DROPOFF] - trip[PICKUP]).total_seconds() == pytest.approx(1800, abs=1)
+
+
 def hourly_grid(data_dir: str) -> pd.DataFrame:
     """Passengers per hour of the period (rows) and borough (columns)."""
     trips = select(data_dir, "FROM clean JOIN taxi_zones ON location_id = pulocationid")
@@ -227,8 +257,8 @@ def test_every_trip_gets_a_finite_anomaly_score(spark, data_dir):
 
 def test_planted_faults_that_pass_all_checks_stand_out(spark, sample_dir):
     trips = Feeds(spark, sample_dir).yellow().withColumn("planted", F.lit("nothing"))
-    busiest = trips.groupBy("pulocationid", "dolocationid").count().orderBy(F.desc("count")).limit(20)
-    victims = trips.where("ratecodeid = 1 AND fare_amount > 5").join(busiest, busiest.columns[:2], "semi")
+    busiest = trips.groupBy(*ROUTE).count().orderBy(F.desc("count")).limit(20)
+    victims = trips.where("ratecodeid = 1 AND fare_amount > 5").join(busiest, list(ROUTE), "semi")
     # These faults are made up for the test.
     mistyped = {
         "fare_amount": F.expr("fare_amount * 10"),

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import hour_start, whole_seconds
 from meterlake.functions.numbers import cents, magnitude_band
-from meterlake.operators import sampling
+from meterlake.operators import prefilter, sampling
 from meterlake.operators.clipping import clipped_mean
+from meterlake.operators.combinations import count_combinations
 from meterlake.operators.ordered import exact_quantiles, running_totals, value_counts
 from meterlake.operators.regression import Factor, fit_linear
 from meterlake.operators.schema import align, conform, lower_names, unite
@@ -41,9 +42,12 @@ def test_unite_matches_by_name_in_any_order(spark):
 
 
 def test_wall_clock_arithmetic_ignores_the_session_zone(spark):
-    times = [(datetime(1969, 12, 31, 23, 59, 58, 500_000),), (datetime(2023, 3, 12, 2, 30, 0, 700),)]
-    rows = small_frame(spark, times, "t timestamp_ntz").select(whole_seconds("t"), hour_start("t"))
-    assert values(rows) == [(-2, datetime(1969, 12, 31, 23)), (1678588200, datetime(2023, 3, 12, 2))]
+    times = [datetime(1969, 12, 31, 23, 59, 58, 500_000), datetime(2023, 3, 12, 2, 30, 0, 700)]
+    rows = small_frame(spark, zip(times), "t timestamp_ntz")
+    assert values(rows.select(whole_seconds("t"), hour_start("t"))) == [
+        (-2, datetime(1969, 12, 31, 23)),
+        (1678588200, datetime(2023, 3, 12, 2)),
+    ]
 
 
 def test_half_cents_go_away_from_zero(spark):
@@ -76,7 +80,8 @@ def test_exact_quantiles_equal_sorting(spark, pairs):
 
 
 def test_running_totals_equal_a_plain_window(spark):
-    rows = spark.range(500).selectExpr("nullif(id % 3, 0) AS k", "id DIV 7 AS at", "id % 11 - 5 AS w")
+    columns = ("nullif(id % 3, 0) AS k", "id DIV 7 AS at", "id % 11 - 5 AS w")
+    rows = spark.range(500).selectExpr(*columns)
     bucketed = running_totals(rows, ["k"], ["at"], ["w"], F.expr("at DIV 10"))
     assert values(bucketed) == values(running_totals(rows, ["k"], ["at"], ["w"], None))
 
@@ -85,7 +90,7 @@ def test_running_totals_equal_a_plain_window(spark):
 def population(spark):
     """Strata of 1, 100, 101 and 4798 rows; a third of the rows are copies of one."""
     return spark.range(5000).selectExpr(
-        "CASE WHEN id < 1 THEN NULL WHEN id < 101 THEN 'a' WHEN id < 202 THEN 'b' ELSE 'c' END AS s",
+        "CASE WHEN id > 201 THEN 'c' WHEN id > 100 THEN 'b' WHEN id > 0 THEN 'a' END AS s",
         "IF(id % 3 = 0, -1, id) AS x",
     )
 
@@ -123,6 +128,28 @@ def test_clipping_at_its_limits(spark, numbers, kept, rounds):
 
 
 def test_a_linear_fit_recovers_its_effects(spark):
-    rows = spark.range(300).selectExpr("INT(id % 3) AS kind", "id % 7 AS x", "2 * x + kind * kind AS y")
+    columns = ("INT(id % 3) AS kind", "id % 7 AS x", "2 * x + kind * kind AS y")
+    rows = spark.range(300).selectExpr(*columns)
     prediction = fit_linear(rows, F.col("y"), [Factor(F.col("kind"), 3)], [F.col("x")])
     assert rows.agg(F.max(F.abs(prediction - F.col("y")))).first()[0] < 0.01
+
+
+@pytest.mark.parametrize("limit, passed", [(0, 300), (3, 300), (4, 8)])
+def test_possible_repeats_are_picked_out_only_if_few(spark, monkeypatch, limit, passed):
+    monkeypatch.setattr(prefilter, "MAX_BROADCAST_HASHES", limit)
+    numbers = [None, None, nan, nan, 0.0, -0.0, 1.0, 1.0, *map(float, range(2, 294))]
+    rows = small_frame(spark, zip(numbers), "x double")
+    assert prefilter.possible_repeats(rows, ["x"]).count() == passed
+
+
+def test_combinations_of_more_conditions_than_one_mask_holds(spark):
+    conditions = {f"c{number:02}": f"id = {number} OR id = -{number}" for number in range(1, 71)}
+    rows = small_frame(spark, [(0,), (None,), (1,), (63,), (70,), (-70,)], "id int")
+    counted = count_combinations(rows, {**conditions, "positive": "id > 0"})
+    assert values(counted) == [
+        ("c01,positive", 2, 1),
+        ("c63,positive", 2, 1),
+        ("c70", 1, 1),
+        ("c70,positive", 2, 1),
+        ("none", 0, 2),
+    ]

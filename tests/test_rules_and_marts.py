@@ -91,6 +91,24 @@ def test_a_mean_on_a_tie_goes_up(bronze):
     assert passengers.hourly_passengers(trips).first().avg_passenger_count == 1.01
 
 
+def test_the_bridge_adds_up_to_the_change_in_the_mean(bronze):
+    def trips(month, *rides):
+        file = {"file_month": date(2023, month, 1)}
+        return [{**file, "ratecodeid": rate, "total_amount": amount} for rate, amount in rides]
+
+    january = trips(1, (1.0, 10.0), (1.0, 10.0), (2.0, 70.0), (5.0, 30.0))
+    february = trips(2, (1.0, 14.0), (2.0, 70.0), (2.0, 70.0), (99.0, 6.0))
+    bridge = revenue.amount_bridge(bronze(*january, *february, *trips(4, (1.0, 10.0))))
+    effects = values(bridge, "mes", "rate", "mix_effect", "price_effect")
+    assert effects == [
+        ("02", "first_airport", 10, 0),
+        ("02", "invalid", -6, 0),
+        ("02", "negotiated", 0, 0),
+        ("02", "standard", 5, 1),
+    ]
+    assert sum(mix + price for *_, mix, price in effects) == 40 - 30
+
+
 def test_peaks_at_the_edges_of_a_day(bronze):
     trips = bronze(
         between("2023-01-01 23:00", "2023-01-02 00:30"),
@@ -106,7 +124,8 @@ def test_peaks_at_the_edges_of_a_day(bronze):
 
 def test_daily_revenue_updates_inserts_and_deletes_days(lake, bronze):
     def days():
-        return [(str(day), *rest) for day, *rest in values(table.read_as(daily_revenue.DAILY_COLUMNS))]
+        stored = table.read_as(daily_revenue.DAILY_COLUMNS)
+        return [(str(day), *figures) for day, *figures in values(stored)]
 
     table = lake.gold("yellow", "daily_revenue")
     daily_revenue.merge_file(table, JANUARY, bronze({}, between("2001-01-01", "2001-01-02")))

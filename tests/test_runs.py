@@ -1,17 +1,16 @@
-import json
 from datetime import date
-from pathlib import Path
 
 import pytest
 
-from meterlake import cli
+from meterlake.marts.registry import MARTS as ALL_MARTS
 from meterlake.plans import runs
 from meterlake.plans.config import Dataset, LakeConfig
 from meterlake.plans.lake import Lake, sql_step
+from meterlake.quality.registry import AUDITS
 from meterlake.quality.rules import STANDARD
 from meterlake.sources import raw
-from meterlake.sources.feeds import CURRENT, FOR_HIRE, Feeds, by_month, in_months
-from tests.rows import FEBRUARY, JANUARY, MARCH, data_files, feed, values
+from meterlake.sources.feeds import CURRENT, FOR_HIRE, ZONES, Feeds, by_month
+from tests.rows import FEBRUARY, JANUARY, MARCH, between, data_files, feed, values
 
 MARTS = {"monthly_revenue": "takings", "hourly_passengers": None}
 IN_FEBRUARY = {"file_month": date(2023, 2, 1)}
@@ -42,7 +41,8 @@ def test_a_month_runs_through_all_layers_and_a_rerun_replaces_it(spark, lake):
             ("gold_monthly_revenue", "written", 1),
             ("gold_hourly_passengers", "written", 1),
         ]
-    assert values(spark.table(f"{lake.config.database}.takings"), "mes", "total_trips") == [("01", 1)]
+    takings = spark.table(f"{lake.config.database}.takings")
+    assert values(takings, "mes", "total_trips") == [("01", 1)]
 
 
 def test_a_month_without_a_file_changes_nothing(lake):
@@ -55,7 +55,9 @@ def test_a_month_without_a_file_changes_nothing(lake):
 def test_a_backfill_across_layouts_equals_the_months_one_by_one(spark):
     in_bulk, one_by_one = (landed(spark, Dataset("yellow", "yellow_taxi", MARTS)) for _ in range(2))
     narrower = feed(spark, IN_FEBRUARY).selectExpr(
-        "INT(passenger_count) AS Passenger_Count", "0.5D AS fee", "* EXCEPT (passenger_count, extra)"
+        "INT(passenger_count) AS Passenger_Count",
+        "0.5D AS fee",
+        "* EXCEPT (passenger_count, extra)",
     )
     for lake in (in_bulk, one_by_one):
         raw.land(narrower, lake.raw("yellow"))
@@ -64,8 +66,8 @@ def test_a_backfill_across_layouts_equals_the_months_one_by_one(spark):
         runs.raise_failures(runs.run_month(one_by_one, month))
 
     def tables(lake):
-        stored = (lake.bronze("yellow"), lake.silver("yellow"), lake.gold("yellow", "monthly_revenue"))
-        frames = [table.read().drop("_ingestion_timestamp") for table in stored]
+        frames = [table.read().drop("_ingestion_timestamp") for table in lake.tables()]
+        assert len(frames) == 4
         return [(rows.dtypes, values(rows)) for rows in frames]
 
     assert tables(in_bulk) == tables(one_by_one)
@@ -104,7 +106,8 @@ def test_a_failure_stops_only_what_depends_on_it(spark):
 
 
 def test_a_failed_load_blocks_the_layers_above(spark):
-    lake = landed(spark, Dataset("yellow", "yellow_taxi", MARTS, columns={"store_and_fwd_flag": "int"}))
+    mistyped = {"store_and_fwd_flag": "int"}
+    lake = landed(spark, Dataset("yellow", "yellow_taxi", MARTS, columns=mistyped))
     assert list(statuses(runs.run_month(lake, JANUARY)).values()) == ["failed", *["blocked"] * 3]
 
 
@@ -114,7 +117,62 @@ def test_a_rerun_replaces_the_month_in_silver_and_quarantine(spark):
     assert values(lake.quarantine("yellow").read(), "reason") == [("negative_amount",)]
     raw.land(feed(spark, {}, {}), lake.raw("yellow"))
     runs.run_month(lake, JANUARY)
-    assert (lake.silver("yellow").read().count(), lake.quarantine("yellow").read().count()) == (2, 0)
+    assert lake.silver("yellow").read().count() == 2
+    assert lake.quarantine("yellow").read().count() == 0
+
+
+def test_audits_need_bronze_but_not_silver(spark):
+    lake = landed(spark, Dataset("yellow", "misspelt", MARTS, audits=["faulty_trips", "nope"]))
+    assert list(statuses(runs.run_month(lake, JANUARY)).items())[-3:] == [
+        ("gold_hourly_passengers", "blocked"),
+        ("audit_faulty_trips", "written"),
+        ("audit_nope", "failed"),
+    ]
+    faults = values(lake.findings("yellow", "faulty_trips").read(), "failed_checks")
+    assert faults == [("amount_mismatch,nonpositive_amount",)]
+
+
+def test_every_registered_mart_and_audit_can_be_configured(spark, small_dir):
+    feeds = Feeds(spark, small_dir)
+    marts = dict.fromkeys(ALL_MARTS.names())
+    of_bases = {"base_activity": marts.pop("base_activity")}
+    yellow = {"audits": AUDITS.names(), "feeds": feeds.paths(CURRENT)}
+    lake = Lake.scratch(
+        spark,
+        Dataset("yellow", "yellow_taxi_detailed", marts, **yellow),
+        Dataset("fhv", "for_hire", of_bases, feeds=feeds.paths(FOR_HIRE)),
+        lookups={ZONES: feeds.path(ZONES)},
+    )
+    results = runs.run_months(lake)
+    runs.raise_failures(results)
+    assert all(result.row_count for result in results)
+    assert {result.status for result in runs.run_months(lake, resume=True)} == {"up_to_date"}
+
+
+def test_the_configured_period_reaches_rules_marts_and_audits(spark):
+    marts = {"daily_revenue_trend": None}
+    dataset = Dataset("yellow", "yellow_taxi_strict", marts, audits=["faulty_trips"])
+    lake = Lake.scratch(spark, dataset, reporting_period=FEBRUARY.period)
+    raw.land(feed(spark, {}, between("2023-02-03 10:00", "2023-02-03 10:30")), lake.raw("yellow"))
+    runs.raise_failures(runs.run_month(lake, JANUARY))
+    trend = lake.gold("yellow", "daily_revenue_trend").read()
+    assert lake.silver("yellow").read().count() == 1 and trend.count() == 28
+    faults = lake.findings("yellow", "faulty_trips").read()
+    assert values(faults, "failed_checks") == [("out_of_scope",)]
+
+
+@pytest.mark.parametrize(
+    "resent, verdict",
+    [([IN_FEBRUARY], "cut_short"), ([{**IN_FEBRUARY, "passenger_count": None}] * 2, "spoilt")],
+)
+def test_a_suspect_delivery_is_held_back(spark, resent, verdict):
+    lake = landed(spark, Dataset("yellow", "yellow_taxi", max_loss_percent=20))
+    runs.raise_failures(runs.run_month(lake, FEBRUARY))
+    stored = data_files(lake.bronze("yellow").path)
+    raw.land(feed(spark, *resent), lake.raw("yellow"))
+    bronze, silver = runs.run_month(lake, FEBRUARY)
+    assert f"2023-02 is {verdict}" in str(bronze.error) and silver.status == "blocked"
+    assert data_files(lake.bronze("yellow").path) == stored
 
 
 def test_sql_without_the_partition_columns_is_refused_before_writing(spark):
@@ -140,48 +198,11 @@ def test_sql_steps_take_other_braces_literally(spark):
         {"root": "lake", "datasets": [{"silver_rule": "green"}]},
         {"root": "lake", "datasets": [{"name": "a"}, {"name": "a"}]},
         {"root": "lake", "datasets": [{"name": "a", "marts": [{"table_name": "t"}]}]},
+        {"root": "lake", "datasets": [{"name": "a", "audits": "violations"}]},
+        {"root": "lake", "reporting_period": {"first_month": "2023-02"}},
+        {"root": "lake", "reporting_period": {"first_month": "2023-02", "last_month": "2023-01"}},
     ],
 )
 def test_unsound_configurations_are_refused(settings):
     with pytest.raises(ValueError):
         LakeConfig.from_dict(settings)
-
-
-def test_the_example_configuration_runs_from_the_command_line(spark, small_dir, tmp_path, capsys):
-    yaml = pytest.importorskip("yaml")
-    example = Path(__file__).parent.parent / "examples" / "lake.yaml"
-    assert [dataset.name for dataset in LakeConfig.load(example).datasets] == ["yellow", "green", "fhv"]
-
-    scratch = Lake.scratch(spark)
-    for dataset, table in (("yellow", CURRENT), ("fhv", FOR_HIRE)):
-        published = in_months(Feeds(spark, small_dir).read(table), [MARCH]).drop("file_month")
-        published.write.parquet(scratch.folder(f"published/drops/{dataset}/2023-03.parquet"))
-    here = {
-        "root": scratch.config.root,
-        "database": scratch.config.database,
-        "publisher_root": scratch.folder("published"),
-        "lookups": {"taxi_zones": f"{small_dir}/taxi_zones.parquet"},
-    }
-    config = tmp_path / "lake.json"
-    config.write_text(json.dumps(yaml.safe_load(example.read_text()) | here))
-
-    options = ["--config", str(config), "--month", "2023-02", "--until", "2023-03"]
-    assert cli.main(["fetch", *options], spark) == 0
-    assert cli.main(["run", *options], spark) == 0
-    lines = [line.split() for line in capsys.readouterr().out.splitlines()]
-    assert {(line[0], line[2]) for line in lines} == {
-        ("yellow", "written"),
-        ("green", "no_input"),
-        ("fhv", "written"),
-    }
-
-
-def test_a_single_step_runs_from_the_command_line(spark, lake, capsys):
-    bronze = lake.bronze("yellow")
-    command = (
-        f"raw-to-bronze --dataset yellow --raw-path {raw.month_folder(lake.raw('yellow'), JANUARY)} "
-        f"--bronze-path {bronze.path} --table-name {bronze.name} "
-        "--partition-keys ano,mes --partition-values 2023,01"
-    )
-    assert cli.main(command.split(), spark) == 0
-    assert capsys.readouterr().out == "written 2\n"

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.crosscheck import sql_for
+from meterlake.operators import prefilter
 from meterlake.sources.feeds import CURRENT, EARLY, RESENT, Feeds
 from meterlake.sources.table import Table
 from meterlake.streaming import jobs, matching, queries
 from meterlake.streaming.closing import HourCloser
-from meterlake.streaming.sinks import drain
+from meterlake.streaming.sinks import drain, start
 from meterlake.streaming.sources import read_arrivals
 from tests.compare import assert_matches_sql, database
 from tests.rows import FEED_LAYOUT, JANUARY, between, feed, values
@@ -72,10 +73,35 @@ def test_an_older_file_that_arrives_last_never_shows(spark, lake):
     assert values(gold.read(), "file_rows", "total_trips", "sum_total_amount") == [(1, 0, 0.0)]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1])
+def test_refunds_are_paired_when_too_many_to_broadcast(spark, lake, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(prefilter, "MAX_BROADCAST_HASHES", broadcast_limit)
+    inbox = lake.folder("inbox")
+    tables = lake.live("yellow", "refunds"), lake.live("yellow", "ledger")
+    for amounts in ([1.0, -2.0, -3.0, 4.0, -4.0, 5.0], [-1.0, 2.0, 4.0, 6.0]):
+        trips = ({"pulocationid": int(abs(amount)), "total_amount": amount} for amount in amounts)
+        feed(spark, *trips).write.parquet(inbox, mode="append")
+        stream = matching.report_refunds(read_arrivals(spark, inbox, FEED_LAYOUT), *tables)
+        drain(spark, stream, lake.folder("checkpoint"))
+    assert values(tables[0].read(), "amount") == [(1.0,), (2.0,), (4.0,)]
+
+
+def test_state_lies_in_as_many_stores_as_asked_for(spark, lake, tmp_path):
+    inbox, settings = lake.folder("inbox"), spark.conf.getAll
+    feed(spark, {}).write.parquet(inbox)
+    arrivals = read_arrivals(spark, inbox, FEED_LAYOUT)
+    stream = jobs.track_monthly_revenue(arrivals, lake.live("yellow", "revenue"))
+    running = start(spark, stream.trigger(availableNow=True), str(tmp_path), stores=2)
+    assert spark.conf.getAll == settings
+    running.awaitTermination()
+    assert {store.name for store in tmp_path.glob("state/0/[0-9]*")} == {"0", "1"}
+
+
 def test_a_streamed_table_is_read_by_month_but_not_written_in_batch(spark, lake):
     inbox, bronze = lake.folder("inbox"), lake.bronze("yellow")
     feed(spark, {}, {"file_month": date(2023, 2, 1)}).write.parquet(inbox)
-    drain(spark, jobs.ingest(read_arrivals(spark, inbox, FEED_LAYOUT), bronze), lake.folder("checkpoint"))
+    stream = jobs.ingest(read_arrivals(spark, inbox, FEED_LAYOUT), bronze)
+    drain(spark, stream, lake.folder("checkpoint"))
     assert values(Table(spark, bronze.path).read([JANUARY.partition]), "mes") == [("01",)]
     with pytest.raises(ValueError, match="written by a stream"):
         bronze.replace(bronze.read([JANUARY.partition]), [JANUARY.partition])

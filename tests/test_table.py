@@ -1,10 +1,11 @@
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from meterlake.operators import prefilter
 from meterlake.session import side_by_side, small_frame
-from meterlake.sources import merge
-from meterlake.sources.partitions import Month, parse_partition, partitions_of
+from meterlake.sources import compaction, merge
+from meterlake.sources.partitions import Month, parse_partition, partitions_of, periods_of
 from meterlake.sources.table import ForeignRowsError, Table
 from tests.rows import FEBRUARY, JANUARY, MARCH, data_files, values
 
@@ -75,6 +76,44 @@ def test_a_write_that_fails_leaves_the_old_rows(lake, frame, partition_by):
     assert held(table) == [(1, "01")]
 
 
+def test_a_task_that_is_tried_again_stores_and_counts_its_rows_once(table, frame):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("The machine is lost")
+
+    rows = frame(*((n, "2023", "02") for n in (3, 4, 5))).repartition(2)
+    written = table.replace(rows.mapInArrow(lose_first_attempt, rows.schema), None)
+    assert written == (3, [FEBRUARY.partition])
+    assert held(table) == [(1, "01"), (3, "02"), (4, "02"), (5, "02")]
+
+
+def test_an_append_does_not_publish_what_a_crashed_one_left(table, frame):
+    # This is where Hadoop keeps the output of a finished task until its job is committed.
+    left_over = f"{table.path}/_temporary/0/task_202301010000_0001_m_000000"
+    frame((3, "2023", "02")).write.partitionBy("ano", "mes").parquet(left_over)
+    table.append(frame((3, "2023", "02")))
+    assert held(table) == [(1, "01"), (2, "02"), (3, "02")]
+
+
+def test_a_first_write_reports_only_the_months_that_got_rows(lake, frame):
+    table = lake.bronze("numbers")
+    written = table.replace(frame((1, "2023", "02")), partitions_of([JANUARY, FEBRUARY]))
+    assert written == (1, [FEBRUARY.partition])
+    assert table.finished_at(JANUARY.partition) is not None
+
+
+def test_compaction_keeps_the_rows_and_spares_tidy_months(table, frame):
+    january = data_files(f"{table.path}/ano=2023/mes=01")
+    table.append(frame(*((n, "2023", "02") for n in (2, 3, None, 4, 5, 6))).repartition(4))
+    before = held(table)
+    [(partition, files_before, files_after)] = compaction.compact(table)
+    assert (partition, files_after) == (FEBRUARY.partition, 1) and files_before > 2
+    assert held(table) == before
+    assert data_files(f"{table.path}/ano=2023/mes=01") == january
+    assert compaction.compact(table) == []
+
+
 def test_a_new_column_reaches_every_reader_without_a_rewrite(spark, table, frame):
     january = data_files(f"{table.path}/ano=2023/mes=01")
     spark.table(table.name).collect()
@@ -115,9 +154,11 @@ def test_partition_values_may_hold_any_character(spark, lake, value):
 def test_months_can_be_written_at_the_same_time(spark, lake, frame):
     table = lake.bronze("numbers")
     months = JANUARY.through(Month(2023, 8))
-    side_by_side(
-        spark, lambda m: table.replace(frame((m.month, *m.partition.values())), [m.partition]), months
-    )
+
+    def write(month):
+        table.replace(frame((month.month, *month.partition.values())), [month.partition])
+
+    side_by_side(spark, write, months)
     assert held(table) == [(month.month, month.partition["mes"]) for month in months]
 
 
@@ -208,3 +249,11 @@ def test_months_count_across_years():
     assert list(map(str, span)) == ["2022-11", "2022-12", "2023-01", "2023-02"]
     assert JANUARY.plus(-1) == Month(2022, 12)
     assert FEBRUARY.through(JANUARY) == []
+
+
+def test_adjacent_months_merge_into_one_period():
+    periods = periods_of([MARCH, JANUARY, Month(2022, 12), JANUARY])
+    assert [(str(period.start), str(period.end)) for period in periods] == [
+        ("2022-12-01", "2023-02-01"),
+        ("2023-03-01", "2023-04-01"),
+    ]
