@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,12 +54,19 @@ _OPTIONS = {
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 if a task failed; missing input is no failure."""
+    """Run one command. The exit status is 1 if a task failed, and 2 if the command was refused.
+
+    A month without input is no failure.
+    """
     options = vars(_parser().parse_args(argv))
     command, handler = options.pop("command"), options.pop("handler")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return handler(spark or build_session(f"meterlake {command}"), **options) or 0
+    try:
+        return handler(spark or build_session(f"meterlake {command}"), **options) or 0
+    except (ValueError, FileNotFoundError) as refusal:
+        print(f"meterlake {command}: {refusal}", file=sys.stderr)
+        return 2
 
 
 def _run_step(spark: SparkSession, job: Callable, **arguments: str) -> None:

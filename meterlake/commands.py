@@ -80,6 +80,8 @@ def profile(lake: Lake, dataset: str, months: Months) -> Frames:
     bronze = lake.bronze(dataset)
     months = months or months_in(bronze.partitions())
     trips = bronze.read(partitions_of(months)).drop(INGESTED_AT, *MONTH)
+    if not months:
+        raise ValueError(f"{bronze.path} has no months to profile")
     return full_profile(trips, Period(min(months).period.start, max(months).period.end))
 
 

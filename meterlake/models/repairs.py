@@ -9,7 +9,7 @@ from meterlake.functions.clock import is_weekend
 from meterlake.functions.sql import names_where
 from meterlake.functions.trips import PLAUSIBLE_DISTANCE, trip_minutes
 from meterlake.operators.regression import Factor, fit_linear
-from meterlake.quality.rules import STANDARD
+from meterlake.quality.rules import STANDARD, all_present
 from meterlake.schemas import DROPOFF, MAX_PASSENGERS, PICKUP
 
 MINUTES_PER_DAY = 1440
@@ -70,21 +70,24 @@ def recover_rejects(history: DataFrame, trips: DataFrame, zones: DataFrame) -> D
     Only a passenger count or a dropoff that the rule objects to is replaced, the dropoff only if
     the distance is plausible. ``estimated`` lists the columns that now hold an estimate.
     """
-    rejected = trips.where(f"({STANDARD.accepts}) IS NOT TRUE")
+    mendable = (
+        trips.where(f"({STANDARD.accepts}) IS NOT TRUE")
+        .where(all_present({"vendorid": "bigint", "total_amount": "double"}))
+        .where(f"total_amount >= 0 AND ({DROPOFF} > {PICKUP} OR {PLAUSIBLE_DISTANCE})")
+    )
     broken = {
         "passenger_count": "(passenger_count > 0 AND NOT isnan(passenger_count)) IS NOT TRUE",
         DROPOFF: f"({DROPOFF} > {PICKUP}) IS NOT TRUE",
     }
     estimates = {
         "passenger_count": "expected_passengers",
-        DROPOFF: f"IF({PLAUSIBLE_DISTANCE}, {PICKUP} + INTERVAL 1 SECOND * seconds, NULL)",
+        DROPOFF: f"{PICKUP} + INTERVAL 1 SECOND * seconds",
     }
     mended = {name: F.expr(f"IF({broken[name]}, {estimates[name]}, {name})") for name in broken}
     return (
-        impute_passengers(history, rejected, zones)
+        impute_passengers(history, mendable, zones)
         .withColumn("seconds", F.ceil(_learn_minutes(history) * 60))
         .withColumns({"estimated": F.expr(names_where(broken)), **mended})
-        .where(STANDARD.accepts)
         .select(*trips.columns, "estimated")
     )
 

@@ -6,6 +6,7 @@ from meterlake.functions.sql import named
 from meterlake.profiling import columns
 from meterlake.quality import checks
 from meterlake.schemas import PICKUP, REPORTING_PERIOD, Period
+from meterlake.session import small_frame
 
 
 def extent(trips: DataFrame) -> DataFrame:
@@ -26,6 +27,7 @@ def full_profile(trips: DataFrame, period: Period = REPORTING_PERIOD) -> dict[st
     inspected = {name: all_checks[name] for name in checks.INSPECTED}
     return {
         "extent": extent(trips),
+        "schema": small_frame(trips.sparkSession, trips.dtypes, "name string, data_type string"),
         "missing_values": columns.missing_values(trips),
         "summary": columns.summary(trips),
         "violations": checks.violation_counts(trips, checks=all_checks),

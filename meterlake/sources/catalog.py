@@ -26,6 +26,9 @@ def create_or_extend(spark: SparkSession, name: str, path: str, layout: Layout)
     """Give the catalog entry all of the layout's columns. Return whether the entry is new."""
     table = _identifier(name)
     if not spark.catalog.tableExists(table):
+        database = name.rpartition(".")[0]
+        if database and not spark.catalog.databaseExists(_identifier(database)):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)}")
         keys = f"PARTITIONED BY ({', '.join(map(quoted, layout.keys))})" if layout.keys else ""
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({layout.schema.toDDL()}) "

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 # Spark takes names that start with an underscore or a dot for bookkeeping, not for data.
-_DATA_FILES = "[^_.]*"
+_VISIBLE = "[^_.]*"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -29,14 +29,20 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in _entries(spark, pattern))
 
 
+def subfolder_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders in a folder, but for those that Spark ignores."""
+    entries = _entries(spark, f"{folder}/{_VISIBLE}")
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
 def data_file_sizes(spark: SparkSession, folder: str) -> list[int]:
     """The size in bytes of each data file in a folder."""
-    return [entry.getLen() for entry in _entries(spark, f"{folder}/{_DATA_FILES}")]
+    return [entry.getLen() for entry in _entries(spark, f"{folder}/{_VISIBLE}")]
 
 
 def modified_at(spark: SparkSession, path: str) -> int | None:
     """When a file, or a folder's newest data file, was written, in milliseconds; None if never."""
-    pattern = path if is_file(spark, path) else f"{path}/{_DATA_FILES}"
+    pattern = path if is_file(spark, path) else f"{path}/{_VISIBLE}"
     return max((entry.getModificationTime() for entry in _entries(spark, pattern)), default=None)
 
 

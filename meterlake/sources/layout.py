@@ -20,6 +20,7 @@ from meterlake.sources import files
 from meterlake.sources.parquet import read_if_present
 
 _SUMMARY_FILE = "_common_metadata"
+_TRANSACTION_LOG = "_delta_log"
 _SCHEMA_ENTRY = b"org.apache.spark.sql.parquet.row.metadata"
 _KEYS_ENTRY = b"meterlake.partition_keys"
 
@@ -71,12 +72,17 @@ def write_layout(spark: SparkSession, path: str, layout: Layout) -> None:
 
 
 def infer_layout(spark: SparkSession, path: str) -> Layout | None:
-    """Work out the layout of a folder that another tool wrote; None if it holds no data."""
-    rows = read_if_present(spark, path, mergeSchema=True)
-    if rows is None:
-        return None
+    """Work out the layout of a folder that another tool wrote; None if it holds no data.
+
+    Anything but plain, partitioned Parquet is refused, so that no write can wipe it by mistake.
+    """
+    if files.exists(spark, f"{path}/{_TRANSACTION_LOG}"):
+        raise ValueError(f"{path} has a transaction log, without which its files would be misread")
     keys, folder = [], path
-    while below := files.matching(spark, f"{folder}/*=*"):
-        folder = below[0]
-        keys.append(unquote(folder.rpartition("/")[2].partition("=")[0]))
-    return Layout(keys=tuple(keys)).extended(rows.schema)
+    while names := files.subfolder_names(spark, folder):
+        if not all("=" in name for name in names):
+            raise ValueError(f"{path} holds something other than a table")
+        keys.append(unquote(names[0].partition("=")[0]))
+        folder = f"{folder}/{names[0]}"
+    rows = read_if_present(spark, path, mergeSchema=True)
+    return None if rows is None else Layout(keys=tuple(keys)).extended(rows.schema)

@@ -55,7 +55,7 @@ def _possible_new_pairs(known: DataFrame, batch: DataFrame) -> DataFrame:
     Reversals are rare, so they are all taken, and say which charges to leave out of the shuffle.
     Where they are too many for that, the old charges need to meet only the batch's own reversals.
     """
-    reversals = known.where("total_amount < 0")
+    reversals = materialize(known.where("total_amount < 0"))
     if can_broadcast(count := reversals.count()):
         return possible_matches(known, reversals, count, JOURNEY)
     new_reversals = batch.where("total_amount < 0")

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Jobs this short are over before the optimizing compiler could pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         # A zone with daylight saving, so that any time that passes through it shows.
         "spark.sql.session.timeZone": "America/New_York",
     }

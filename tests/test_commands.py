@@ -77,7 +77,7 @@ def test_the_answers_come_from_gold(spark, small_dir, command, tmp_path):
 
 def test_the_profile_judges_pickups_by_the_months_asked_for(spark, small_dir, command, tmp_path):
     command(f"profile --dataset yellow --month 2023-03 --output {tmp_path}")
-    sections = {"extent", "missing_values", "summary", "violations", "samples"}
+    sections = {"extent", "schema", "missing_values", "summary", "violations", "samples"}
     assert {folder.name for folder in tmp_path.iterdir()} == sections
     violations = spark.read.parquet(str(tmp_path / "violations"))
     strays = "FROM current_rows WHERE mes = '03' AND date_trunc('month', pickup) <> file_month"
@@ -133,6 +133,22 @@ def test_a_failed_task_sets_the_exit_status(spark, lake, tmp_path, capsys):
     assert capsys.readouterr().out == "pedicab bronze no_input\npedicab silver failed\n"
 
 
+@pytest.mark.parametrize(
+    "line, complaint",
+    [
+        ("fetch", "which months"),
+        ("run --until 2023-03", "needs a --month"),
+        ("profile --dataset green", "no table"),
+        ("verify --dataset green", "no delivered files"),
+        ("stream --dataset green --name silver", "no inboxes"),
+        ("reconcile --dataset pedicab", "Unknown dataset"),
+    ],
+)
+def test_a_refused_command_says_why(spark, config, capsys, line, complaint):
+    assert cli.main([*line.split(), "--config", config], spark) == 2
+    assert complaint in capsys.readouterr().err
+
+
 def test_a_single_step_needs_no_configuration(spark, lake, capsys):
     raw.land(feed(spark, {}, {}), lake.raw("yellow"))
     bronze, folder = lake.bronze("yellow"), raw.month_folder(lake.raw("yellow"), JANUARY)

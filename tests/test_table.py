@@ -195,6 +195,25 @@ def test_a_name_that_stands_for_another_folder_is_refused(spark, lake, table, fr
     assert not impostor.exists()
 
 
+def test_a_folder_of_other_tables_is_never_overwritten(spark, lake, table, frame):
+    with pytest.raises(ValueError, match="other than a table"):
+        Table(spark, lake.config.root).overwrite(frame((3, "2023", "03")))
+    assert held(table) == [(1, "01"), (2, "02")]
+
+
+def test_a_folder_with_a_transaction_log_is_refused(spark, frame, tmp_path):
+    frame((1, "2023", "01")).write.parquet(str(tmp_path), mode="append")
+    (tmp_path / "_delta_log").mkdir()
+    with pytest.raises(ValueError, match="transaction log"):
+        Table(spark, str(tmp_path)).read()
+
+
+def test_a_missing_database_is_created(spark, lake, frame):
+    table = Table(spark, lake.folder("numbers"), f"{lake.config.database}_other.numbers")
+    table.replace(frame((1, "2023", "01")), [JANUARY.partition])
+    assert held(table) == [(1, "01")]
+
+
 def test_a_path_may_have_spaces_and_a_trailing_slash(spark, lake, frame):
     table = Table(spark, lake.folder("two words") + "/", lake.bronze("numbers").name)
     for number in (1, 2):
