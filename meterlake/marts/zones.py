@@ -24,7 +24,7 @@ TIME_PREFIXES = {"yellow": "tpep_", "green": "lpep_", "fhv": ""}
 
 
 def with_borough(rows: DataFrame, zones: DataFrame, location: str, name: str) -> DataFrame:
-    """Add the borough of ``location`` as ``name``. Spark broadcasts the zones if they are small."""
+    """Add the borough of ``location`` as ``name``, to rows that are already summed by zone."""
     boroughs = zones.selectExpr(f"location_id AS {location}", f"borough AS {name}")
     return rows.join(boroughs, location, "left").fillna(UNKNOWN_BOROUGH, [name])
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.clock import is_weekend
 from meterlake.functions.sql import names_where
 from meterlake.functions.trips import PLAUSIBLE_DISTANCE, trip_minutes
+from meterlake.operators.lookups import join_lookup
 from meterlake.operators.regression import Factor, fit_linear
 from meterlake.quality.rules import STANDARD, all_present
 from meterlake.schemas import DROPOFF, MAX_PASSENGERS, PICKUP
@@ -46,7 +47,7 @@ def impute_passengers(history: DataFrame, trips: DataFrame, zones: DataFrame) ->
     )
 
     def located(rows: DataFrame) -> DataFrame:
-        return rows.where(f"{PICKUP} IS NOT NULL").join(areas, "pulocationid", "left")
+        return join_lookup(rows.where(f"{PICKUP} IS NOT NULL"), areas, "pulocationid")
 
     valid = f"passenger_count BETWEEN 1 AND {MAX_PASSENGERS}"
     area = Factor(F.expr("INT(coalesce(_area, 0))"), len(SERVICE_AREAS) + 1)

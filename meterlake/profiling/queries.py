@@ -7,6 +7,7 @@ from meterlake.functions.sql import named
 from meterlake.functions.trips import PLAUSIBLE_DISTANCE, with_measures
 from meterlake.operators.clipping import clipped_mean
 from meterlake.operators.sampling import stratified_sample
+from meterlake.operators.schema import lower_names
 from meterlake.plans.lake import Lake
 from meterlake.profiling import columns, drift, report, sketches
 from meterlake.profiling.correlation import correlations
@@ -67,7 +68,7 @@ def profile_exact_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of the coded columns, to find the codes that the data dictionary lacks."""
-    return columns.code_frequencies(Feeds(spark, data_dir).read(CURRENT), CODED)
+    return columns.code_frequencies(lower_names(Feeds(spark, data_dir).read(CURRENT)), CODED)
 
 
 def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

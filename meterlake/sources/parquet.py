@@ -63,6 +63,11 @@ def write_tracked(rows: DataFrame, path: str, keys: Sequence[str], mode: str) ->
     return Written(seen["rows"], [dict(zip(keys, values)) for values in sorted(seen["partitions"])])
 
 
+def write_no_rows(rows: DataFrame, folder: str) -> None:
+    """Empty a partition, which a write without rows for it leaves alone. Its columns stay known."""
+    rows.limit(0).write.parquet(folder, mode="overwrite")
+
+
 def _write(
     rows: DataFrame, path: str, keys: Sequence[str], mode: str, *figures: Column
 ) -> dict[str, Any]:

@@ -10,7 +10,7 @@ from meterlake.session import side_by_side
 from meterlake.sources import files
 from meterlake.sources.feeds import by_month
 from meterlake.sources.layout import Layout
-from meterlake.sources.parquet import write_rows, write_tracked
+from meterlake.sources.parquet import write_no_rows, write_rows, write_tracked
 from meterlake.sources.partitions import Month, folder_of, labelled, months_in, partition_at
 
 
@@ -36,8 +36,11 @@ def land(feed: DataFrame, root: str) -> list[Month]:
 
 def land_file(spark: SparkSession, source: str, root: str, month: Month) -> int:
     """Put the Parquet at ``source`` in the month's folder as it is; return its number of rows."""
-    rows = labelled(spark.read.parquet(source), month.partition)
-    return write_rows(rows, root, MONTH, "overwrite")
+    rows = spark.read.parquet(source)
+    row_count = write_rows(labelled(rows, month.partition), root, MONTH, "overwrite")
+    if not row_count:
+        write_no_rows(rows, month_folder(root, month))
+    return row_count
 
 
 def read_months(spark: SparkSession, root: str, months: Sequence[Month]) -> list[DataFrame]:

@@ -20,7 +20,7 @@ from meterlake.schemas import Columns
 from meterlake.session import materialize
 from meterlake.sources import catalog, files
 from meterlake.sources.layout import Layout, infer_layout, read_layout, write_layout
-from meterlake.sources.parquet import Written, write_rows, write_tracked
+from meterlake.sources.parquet import Written, write_no_rows, write_rows, write_tracked
 from meterlake.sources.partitions import WHOLE_TABLE, Partition, belongs_to, folder_of, partition_at
 
 _FINISHED_MARKER = "_SUCCESS"
@@ -118,8 +118,7 @@ class Table:
         written = self._write(rows, layout, partitions, "overwrite")
         emptied = [each for each in before if layout.keys and each not in written.partitions]
         for partition in emptied:
-            folder = folder_of(self.path, layout.keys, partition)
-            rows.drop(*layout.keys).limit(0).write.parquet(folder, mode="overwrite")
+            write_no_rows(rows.drop(*layout.keys), folder_of(self.path, layout.keys, partition))
         self._publish(layout, written.partitions)
         self._mark_finished(layout, [*written.partitions, *emptied, *listed])
         return written

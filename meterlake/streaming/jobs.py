@@ -13,7 +13,8 @@ from meterlake.functions.clock import hour_start, month_labels, year_label
 from meterlake.functions.sql import literal, named
 from meterlake.marts.passengers import passenger_totals
 from meterlake.marts.revenue import monthly_revenue
-from meterlake.marts.zones import with_borough
+from meterlake.marts.zones import UNKNOWN_BOROUGH
+from meterlake.operators.lookups import join_lookup
 from meterlake.plans.layers import INGESTED_AT
 from meterlake.quality.rules import DETAILED, STANDARD, Step, declared
 from meterlake.schemas import MONTH, PICKUP
@@ -59,8 +60,10 @@ def track_borough_demand(
     arrivals: DataFrame, gold: Table, zones: DataFrame, rule: Step = DETAILED
 ) -> DataStreamWriter:
     """Keep pickups per borough current for an hour that slides on by the quarter."""
+    boroughs = zones.selectExpr("location_id AS pulocationid", "borough")
     windows = (
-        with_borough(rule(by_month(arrivals)), zones, "pulocationid", "borough")
+        join_lookup(rule(by_month(arrivals)), boroughs, "pulocationid")
+        .fillna(UNKNOWN_BOROUGH, ["borough"])
         .groupBy(F.window(PICKUP, "60 minutes", "15 minutes"), "borough")
         .agg(*named(trips="count(*)", sum_passengers="sum(passenger_count)"))
         .selectExpr("window.start AS window_start", "borough", "trips", "sum_passengers")

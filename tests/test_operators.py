@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import hour_start, whole_seconds
 from meterlake.functions.numbers import cents, magnitude_band
-from meterlake.operators import prefilter, sampling
+from meterlake.operators import lookups, prefilter, sampling
 from meterlake.operators.clipping import clipped_mean
 from meterlake.operators.combinations import count_combinations
 from meterlake.operators.ordered import exact_quantiles, running_totals, value_counts
@@ -153,3 +153,11 @@ def test_combinations_of_more_conditions_than_one_mask_holds(spark):
         ("c70,positive", 2, 1),
         ("none", 0, 2),
     ]
+
+
+@pytest.mark.parametrize("limit", [0, 2])
+def test_a_lookup_loses_and_doubles_no_row_whether_broadcast_or_salted(spark, monkeypatch, limit):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", limit)
+    rows = spark.range(0, 200, 1, 70).selectExpr("nullif(id % 4, 0) AS k", "id")
+    lookup = small_frame(spark, [(1, "one"), (2, None)], "k bigint, name string")
+    assert values(lookups.join_lookup(rows, lookup, "k")) == values(rows.join(lookup, "k", "left"))

@@ -97,6 +97,16 @@ def test_resume_follows_a_republished_file_through_all_layers(spark):
     assert values(gold, "mes", "total_trips") == [("01", 3), ("02", 2)]
 
 
+def test_a_republished_file_without_rows_empties_its_month(spark, tmp_path):
+    dataset = Dataset("yellow", "yellow_taxi", MARTS, endpoint_template="{year}/{month}")
+    lake = Lake.scratch(spark, dataset, publisher_root=str(tmp_path))
+    for trips in ([{}], []):
+        feed(spark, *trips).write.parquet(lake.endpoint(dataset, JANUARY), mode="overwrite")
+        results = runs.fetch_months(lake, [JANUARY], True) + runs.run_month(lake, JANUARY, True)
+        assert [result.row_count for result in results] == [len(trips)] * 5
+    assert all(table.read().isEmpty() for table in lake.tables())
+
+
 def test_a_failure_stops_only_what_depends_on_it(spark):
     lake = landed(spark, Dataset("yellow", "yellow_taxi", {"misspelt": None, **MARTS}))
     results = runs.run_month(lake, JANUARY)
