@@ -124,7 +124,7 @@ def _publish(feeds: Feeds, mart_name: str, *tables: str) -> Table:
 
 def _store(feeds: Feeds, mart_name: str, feed: DataFrame, rule: rules.Rule) -> Table:
     mart = MARTS.get(mart_name)
-    rows = mart.build(rule(by_month(feed)), *feeds.read_each(mart.lookups))
+    rows = mart(rule(by_month(feed)), *feeds.read_each(mart.lookups))
     gold = Lake.scratch(feeds.spark).gold("trips", mart_name)
     if mart.by_month:
         _replace_months(gold, rows, feed)

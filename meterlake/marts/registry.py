@@ -1,41 +1,13 @@
 """The marts that a configuration can ask for by name."""
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import partial
-
-from pyspark.sql import DataFrame
-
 from meterlake.marts import bases, passengers, revenue, zones
+from meterlake.marts.mart import Mart
 from meterlake.models import demand, fares, network, rhythms
 from meterlake.profiling import drift, sketches
 from meterlake.quality import deliveries
 from meterlake.registry import Registry
-from meterlake.schemas import Period
 from meterlake.sources.feeds import ZONES
 
-
-@dataclass(frozen=True)
-class Mart:
-    """How a derived table is built.
-
-    ``build`` takes the stored trips, followed by one frame for each table named in ``lookups``
-    and, if it ``takes_period``, by the reporting ``period``. A mart is ``by_month`` if each of its
-    rows draws on one file month. Any other is rebuilt from all months whenever one changes.
-    """
-
-    build: Callable[..., DataFrame]
-    lookups: tuple[str, ...] = ()
-    by_month: bool = True
-    takes_period: bool = False
-
-    def for_period(self, period: Period) -> "Mart":
-        """The same mart for another reporting period."""
-        if not self.takes_period:
-            return self
-        return replace(self, build=partial(self.build, period=period))
-
-
 MARTS: Registry[Mart] = Registry(
     "mart",
     {
@@ -44,22 +16,30 @@ MARTS: Registry[Mart] = Registry(
         "weekday_hour_passengers": Mart(passengers.weekday_hour_passengers),
         "amount_percentiles": Mart(sketches.amount_percentiles),
         "lateness": Mart(deliveries.lateness),
-        "revenue_rollup": Mart(revenue.revenue_rollup, by_month=False),
-        "daily_revenue_trend": Mart(revenue.daily_revenue_trend, by_month=False, takes_period=True),
-        "peak_trips_in_progress": Mart(passengers.peak_trips_in_progress, by_month=False),
+        "revenue_rollup": Mart.across_months(
+            revenue.revenue_rollup, summarize=revenue.vendor_totals
+        ),
+        "daily_revenue_trend": Mart.across_months(
+            revenue.daily_revenue_trend, summarize=revenue.day_totals, takes_period=True
+        ),
+        "peak_trips_in_progress": Mart.across_months(passengers.peak_trips_in_progress),
         # These need the columns that the rule yellow_taxi_detailed keeps.
         "payment_tips": Mart(revenue.payment_tips),
-        "zone_revenue": Mart(zones.zone_revenue, (ZONES,)),
-        "borough_flows": Mart(zones.borough_flows, (ZONES,)),
+        "zone_revenue": Mart(zones.zone_revenue, lookups=(ZONES,)),
+        "borough_flows": Mart(zones.borough_flows, lookups=(ZONES,)),
         "top_routes": Mart(zones.top_routes),
         "route_sketches": Mart(sketches.monthly_sketches),
         "tariffs": Mart(fares.tariffs),
-        "amount_bridge": Mart(revenue.amount_bridge, by_month=False),
-        "amount_drift": Mart(drift.month_on_month_distance, by_month=False),
-        "route_travel_times": Mart(zones.route_travel_times, by_month=False),
-        "flow_rank": Mart(network.flow_rank, by_month=False),
-        "zone_clusters": Mart(rhythms.cluster_zones, by_month=False),
-        "forecast": Mart(demand.forecast_last_week, (ZONES,), by_month=False, takes_period=True),
+        "amount_bridge": Mart.across_months(revenue.amount_bridge, summarize=revenue.rate_totals),
+        "amount_drift": Mart.across_months(
+            drift.month_on_month_distance, summarize=drift.distributions
+        ),
+        "route_travel_times": Mart.across_months(zones.route_travel_times),
+        "flow_rank": Mart.across_months(network.flow_rank),
+        "zone_clusters": Mart.across_months(rhythms.cluster_zones),
+        "forecast": Mart.across_months(
+            demand.forecast_last_week, lookups=(ZONES,), takes_period=True
+        ),
         # This needs the columns that the rule for_hire keeps.
         "base_activity": Mart(bases.base_activity),
     },

@@ -1,4 +1,8 @@
-"""Marts about money."""
+"""Marts about money.
+
+Those that span months are built from each file month's totals, not from trips, so that a lake can
+store the totals and need never read an old month again.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,15 +24,50 @@ def monthly_revenue(trips: DataFrame) -> DataFrame:
     )
 
 
-def revenue_rollup(trips: DataFrame) -> DataFrame:
-    """Revenue per month, quarter, year and overall, by vendor and (null vendor) for all.
+def payment_tips(trips: DataFrame) -> DataFrame:
+    """Each payment type's share of a month's trips, its revenue, and its tips relative to fares."""
+    sound_tip = (
+        is_finite("fare_amount")
+        & is_finite("tip_amount")
+        & F.expr("fare_amount > 0 AND tip_amount >= 0")
+    )
+    totals = (
+        trips.withColumn("sound_tip", sound_tip)
+        .groupBy(*MONTH, *named(payment=decoded("payment_type", PAYMENT_TYPES)))
+        .agg(
+            *named(
+                total_trips="count(*)",
+                revenue="sum(total_amount)",
+                tipped_trips="count_if(sound_tip AND tip_amount > 0)",
+                tips="sum(tip_amount) FILTER (WHERE sound_tip)",
+                fares="sum(fare_amount) FILTER (WHERE sound_tip)",
+            )
+        )
+    )
+    return totals.selectExpr(
+        *MONTH,
+        "payment",
+        "total_trips",
+        "total_trips / sum(total_trips) OVER (PARTITION BY ano, mes) AS trip_share",
+        "revenue",
+        "tipped_trips",
+        "tips / fares AS tip_rate",
+    )
+
+
+def vendor_totals(trips: DataFrame) -> DataFrame:
+    """The trips ``n`` and their ``amount`` per file month and vendor."""
+    return _totals(trips, vendorid="vendorid")
 
-    Trips are summed once, at the finest level; only those sums are fanned out to the others.
+
+def revenue_rollup(totals: DataFrame) -> DataFrame:
+    """Revenue per month, quarter, year and overall, from :func:`vendor_totals`.
+
+    Each period has a row per vendor, and one with a null vendor for all of them.
     """
-    finest = trips.groupBy(*MONTH, "vendorid").agg(*named(n="count(*)", amount="sum(total_amount)"))
     periods = "array(ano || '-' || mes, ano || '-Q' || ((INT(mes) + 2) DIV 3), ano, 'all')"
     return (
-        finest.selectExpr(f"explode({periods}) AS period", "vendorid", "n", "amount")
+        totals.selectExpr(f"explode({periods}) AS period", "vendorid", "n", "amount")
         .groupingSets([["period", "vendorid"], ["period"]], "period", "vendorid")
         .agg(
             *named(
@@ -40,14 +79,22 @@ def revenue_rollup(trips: DataFrame) -> DataFrame:
     )
 
 
-def daily_revenue_trend(trips: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Revenue on every day of ``period``, with a weekly mean, month to date and week on week."""
-    calendar = trips.sparkSession.sql(
+def day_totals(trips: DataFrame) -> DataFrame:
+    """The trips ``n`` and their ``amount`` per file month and day of pickup."""
+    return _totals(trips, pickup_date=f"DATE({PICKUP})")
+
+
+def daily_revenue_trend(totals: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """Revenue on every day of ``period``, from :func:`day_totals`.
+
+    Beside it stand its mean over seven days, the month to date, and the ratio to a week before.
+    """
+    calendar = totals.sparkSession.sql(
         f"SELECT explode({period.days}) AS pickup_date, 0 AS n, 0D AS amount"
     )
     daily = (
-        trips.where(period.holds(PICKUP))
-        .selectExpr(f"DATE({PICKUP}) AS pickup_date", "1 AS n", "total_amount AS amount")
+        totals.where(period.holds("pickup_date"))
+        .select(*calendar.columns)
         .unionByName(calendar)
         .groupBy("pickup_date")
         .agg(*named(trips="sum(n)", revenue="sum(amount)"))
@@ -64,49 +111,18 @@ def daily_revenue_trend(trips: DataFrame, period: Period = REPORTING_PERIOD) ->
     )
 
 
-def payment_tips(trips: DataFrame) -> DataFrame:
-    """Each payment type's share of a month's trips, its revenue, and its tips relative to fares."""
-    sound_tip = (
-        is_finite("fare_amount")
-        & is_finite("tip_amount")
-        & F.expr("fare_amount > 0 AND tip_amount >= 0")
-    )
-    totals = (
-        trips.withColumn("sound_tip", sound_tip)
-        .groupBy(*MONTH, *named(payment=decoded("payment_type", PAYMENT_TYPES)))
-        .agg(
-            *named(
-                total_trips="count(*)",
-                revenue="sum(total_amount)",
-                tipped_trips="count_if(sound_tip AND tip_amount > 0)",
-                tips="sum(tip_amount) FILTER (WHERE sound_tip)",
-                fares="sum(fare_amount) FILTER (WHERE sound_tip)",
-            )
-        )
-    )
-    return totals.selectExpr(
-        *MONTH,
-        "payment",
-        "total_trips",
-        "total_trips / sum(total_trips) OVER (PARTITION BY ano, mes) AS trip_share",
-        "revenue",
-        "tipped_trips",
-        "tips / fares AS tip_rate",
-    )
+def rate_totals(trips: DataFrame) -> DataFrame:
+    """The trips ``n`` with a finite amount, and that ``amount``, per file month and rate."""
+    return _totals(trips.where(is_finite("total_amount")), rate=decoded("ratecodeid", RATES))
 
 
-def amount_bridge(trips: DataFrame) -> DataFrame:
-    """Why the mean of the finite amounts moved since the calendar month before, rate by rate.
+def amount_bridge(totals: DataFrame) -> DataFrame:
+    """Why the mean amount moved since the calendar month before, from :func:`rate_totals`.
 
-    ``mix_effect`` is due to the rate gaining or losing share while it is dearer or cheaper than
-    the average trip, and ``price_effect`` to its own mean changing. Over all of a month's rates,
-    the two add up to the change of the month's mean.
+    ``mix_effect`` is due to a rate gaining or losing share while it is dearer or cheaper than the
+    average trip, and ``price_effect`` to its own mean changing. Over all of a month's rates, the
+    two add up to the change of the month's mean.
     """
-    totals = (
-        trips.where(is_finite("total_amount"))
-        .groupBy(*MONTH, *named(rate=decoded("ratecodeid", RATES)))
-        .agg(*named(n="count(*)", amount="sum(total_amount)"))
-    )
     # Each month is entered twice: as itself, and as what the next month is compared with.
     sides = totals.withColumn("own_month", labelled_month()).selectExpr(
         "rate",
@@ -132,3 +148,8 @@ def amount_bridge(trips: DataFrame) -> DataFrame:
         .withColumns(month_labels("month"))
         .select(*MONTH, "rate", *effects)
     )
+
+
+def _totals(trips: DataFrame, **key: str) -> DataFrame:
+    totals = named(n="count(*)", amount="sum(total_amount)")
+    return trips.groupBy(*MONTH, *named(**key)).agg(*totals)

@@ -64,6 +64,8 @@ class _Kept:
     """What is left of a group: always an interval, since values are dropped from the ends.
 
     Deviations are summed around ``centre`` and in multiples of ``unit``, to keep them accurate.
+    Both come from the pass before. If they turn out to be far off, as after dropping a huge
+    outlier, that pass only corrects them and the group is ``remeasuring``.
     """
 
     low: float = -math.inf

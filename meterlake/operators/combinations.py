@@ -1,6 +1,6 @@
 """Counting rows by which of many conditions they meet."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -9,8 +9,10 @@ from meterlake.functions.sql import named, names_where
 BITS_PER_MASK = 63
 
 
-def count_combinations(rows: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
-    """One row per exact set of true conditions that occurs; ``conditions`` are SQL, by name.
+def count_combinations(
+    rows: DataFrame, conditions: Mapping[str, str], by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per group and exact set of true ``conditions`` that occurs; they are SQL, by name.
 
     ``names`` lists the set in alphabetical order, with commas, or is 'none'. ``size`` is the
     number of conditions in it and ``n`` that of its rows. Sets are grouped as bit masks, and only
@@ -24,8 +26,6 @@ def count_combinations(rows: DataFrame, conditions: Mapping[str, str]) -> DataFr
         is_set[name] = f"{mask} & {bit}L > 0"
     masks = {mask: " + ".join(bits) for mask, bits in terms.items()}
     size = " + ".join(f"bit_count({mask})" for mask in masks)
-    return (
-        rows.groupBy(*named(**masks))
-        .agg(*named(n="count(*)"))
-        .select(*named(names=f"IF({size} = 0, 'none', {names_where(is_set)})", size=size), "n")
-    )
+    names = f"IF({size} = 0, 'none', {names_where(is_set)})"
+    counts = rows.groupBy(*by, *named(**masks)).agg(*named(n="count(*)"))
+    return counts.select(*by, *named(names=names, size=size), "n")

@@ -67,6 +67,8 @@ class LakeConfig:
         sql_rules, sql_marts: rules and marts by name, as SQL that selects from ``{source}``.
         lookups: paths of the tables that marts join; one not listed is read from the catalog.
         reporting_period: the pickups that the strict rule and the calendar marts cover.
+        months_per_write: how much of a backfill bronze and silver store in one go. No more than
+            that is staged at a time, or has to be done again after a failure.
     """
 
     root: str
@@ -85,11 +87,14 @@ class LakeConfig:
     sql_marts: Mapping[str, str] = field(default_factory=dict)
     lookups: Mapping[str, str] = field(default_factory=dict)
     reporting_period: Period = REPORTING_PERIOD
+    months_per_write: int = 12
 
     def __post_init__(self) -> None:
         names = [dataset.name for dataset in self.datasets]
         if not self.root:
             raise ValueError("The lake needs a root folder")
+        if self.months_per_write < 1:
+            raise ValueError("months_per_write must be at least 1")
         if len(set(names)) < len(names):
             raise ValueError(f"A dataset is listed twice among {names}")
 

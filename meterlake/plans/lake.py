@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.sql import literal
-from meterlake.marts.registry import MARTS, Mart
+from meterlake.marts.mart import Mart
+from meterlake.marts.registry import MARTS
 from meterlake.plans.config import Dataset, LakeConfig
 from meterlake.quality.registry import AUDITS
 from meterlake.quality.rules import RULES, Rule, Step

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from meterlake.functions.sql import quoted
-from meterlake.marts.registry import Mart
+from meterlake.marts.mart import Mart
 from meterlake.operators.schema import align_checked, conform, lower_names, unite
 from meterlake.quality import rules
 from meterlake.schemas import MONTH, Columns
@@ -20,6 +20,7 @@ from meterlake.sources.partitions import WHOLE_TABLE, Month, Partition, months_i
 from meterlake.sources.table import Table
 
 INGESTED_AT = "_ingestion_timestamp"
+SUMMARY_SUFFIX = ".summary"
 
 
 def bronze_rows(
@@ -84,6 +85,8 @@ def build_mart(
 ) -> Written:
     """Store the mart of the source's partitions. Lookups come from ``lookup``, else the catalog."""
     lookups = [(lookup or source.spark.table)(name) for name in mart.lookups]
+    if mart.summarize:
+        source = _summarized(mart.summarize, source, target, partitions)
 
     def build(trips: DataFrame) -> DataFrame:
         return mart.build(trips.drop(INGESTED_AT), *lookups)
@@ -91,6 +94,21 @@ def build_mart(
     return _promote(build, source, target, partitions if mart.by_month else WHOLE_TABLE)
 
 
+def _summarized(
+    summarize: rules.Step, source: Table, target: Table, partitions: Sequence[Partition]
+) -> Table:
+    """The summary beside ``target``, renewed for the given partitions and all that lag behind."""
+    summary = Table(target.spark, target.path.rstrip("/") + SUMMARY_SUFFIX)
+    asked = source.partitions(partitions)
+    due = [
+        each
+        for each in source.partitions()
+        if each in asked or (summary.finished_at(each) or 0) < (source.changed_at(each) or 0)
+    ]
+    _promote(summarize, source, summary, due if all(partitions) else WHOLE_TABLE)
+    return summary
+
+
 def _agreed_types(bronze: Table, declared: Columns) -> dict[str, str]:
     """The stored and the declared types together. Where both name a column, they must agree."""
     layout = bronze.layout()

@@ -180,7 +180,7 @@ def _gold_by_mart(spark: SparkSession, data_dir: str, mart_name: str) -> DataFra
         ),
         months,
     )
-    return gold.read_as(dict(MARTS.get(mart_name).build(silver.read()).dtypes))
+    return gold.read_as(dict(MARTS.get(mart_name)(silver.read()).dtypes))
 
 
 def _load_and_promote(lake: Lake, feed: DataFrame) -> None:

@@ -1,9 +1,9 @@
 """Runs from raw to gold for every configured dataset: one month, a backfill, or a restart.
 
 A dataset's tasks are bronze, then silver, then its marts; its audits need only bronze. Each task
-reads what the one before has stored and writes all the run's months at once, so a backfill of
-years costs as many writes as a single month. Datasets don't wait for each other, and neither do
-the marts or the audits of one dataset.
+reads what the one before has stored and writes the run's months in bulk, so a backfill of a year
+costs as many writes as a single month. Datasets don't wait for each other, and neither do the
+marts or the audits of one dataset.
 """
 
 import logging

@@ -48,4 +48,4 @@ def refuse_suspects(verdicts: DataFrame) -> None:
             f"{row.offered_rows} in place of {row.stored_clean} of {row.stored_rows}"
             for row in held
         )
-        raise SuspectDeliveryError(f"Nothing was loaded: {'; '.join(details)}")
+        raise SuspectDeliveryError(f"The load was held back: {'; '.join(details)}")

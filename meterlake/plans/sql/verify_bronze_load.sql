@@ -1,6 +1,5 @@
-WITH loaded AS (
+WITH early AS (
     FROM yellow WHERE layout = 'early'
-    UNION ALL BY NAME FROM current_rows ANTI JOIN (FROM yellow WHERE layout = 'early') USING (ano, mes)
 ), months AS (
     SELECT ano, mes, count(*) AS n, map {
         'vendorid': bool_and(vendorid IS NOT DISTINCT FROM TRY_CAST(vendorid AS INTEGER)),
@@ -8,7 +7,10 @@ WITH loaded AS (
             bool_and(passenger_count IS NOT DISTINCT FROM TRY_CAST(passenger_count AS BIGINT)),
         'ratecodeid': bool_and(ratecodeid IS NOT DISTINCT FROM TRY_CAST(ratecodeid AS BIGINT))
     } AS survives
-    FROM loaded GROUP BY ano, mes
+    FROM early GROUP BY ano, mes
+    UNION ALL
+    SELECT ano, mes, count(*), NULL FROM current_rows ANTI JOIN early USING (ano, mes)
+    GROUP BY ano, mes
 )
 SELECT ano, mes, lower(column_name) AS column_name, n AS source_rows, n AS stored_rows,
        coalesce(survives[lower(column_name)], true) AS intact

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from meterlake.marts.registry import Mart
+from meterlake.marts.mart import Mart
 from meterlake.plans import layers, screening
 from meterlake.plans.config import Dataset
 from meterlake.plans.lake import Lake
@@ -12,6 +12,8 @@ from meterlake.sources import arrivals, files, raw
 from meterlake.sources.partitions import Month, months_in, partitions_of
 from meterlake.sources.table import Table
 
+Writer = Callable[[list[Month]], int]
+
 
 @dataclass(frozen=True)
 class Task:
@@ -25,7 +27,7 @@ class Task:
 
     inputs: Mapping[Month, int]
     finished_at: Callable[[Month], int | None]
-    write: Callable[[list[Month]], int]
+    write: Writer
 
     def outdated_months(self) -> list[Month]:
         """The months that haven't been finished since their input last changed."""
@@ -78,7 +80,7 @@ class DatasetTasks:
                 screening.refuse_suspects(verdicts)
             return bronze.replace(rows, partitions).row_count
 
-        return Task(found.changed_at, lambda month: bronze.finished_at(month.partition), write)
+        return self._in_parts(found.changed_at, bronze, write)
 
     def silver(self) -> Task:
         """Clean stored bronze by the dataset's rule."""
@@ -91,7 +93,7 @@ class DatasetTasks:
             written = layers.clean_to_silver(rule, bronze, silver, partitions_of(due), quarantine)
             return written.row_count
 
-        return Task(self._stored(bronze), lambda month: silver.finished_at(month.partition), write)
+        return self._in_parts(self._stored(bronze), silver, write)
 
     def gold(self, mart_name: str) -> Task:
         """Build one mart from stored silver."""
@@ -104,6 +106,15 @@ class DatasetTasks:
         findings = lake.findings(name, audit_name)
         return self._derive(lake.audit(audit_name), lake.bronze(name), findings)
 
+    def _in_parts(self, inputs: Mapping[Month, int], target: Table, write: Writer) -> Task:
+        """A task that writes trips, and therefore only so many months at once, oldest first."""
+        size = self.lake.config.months_per_write
+
+        def write_parts(due: list[Month]) -> int:
+            return sum(write(due[first : first + size]) for first in range(0, len(due), size))
+
+        return Task(inputs, lambda month: target.finished_at(month.partition), write_parts)
+
     def _derive(self, mart: Mart, source: Table, target: Table) -> Task:
         def finished_at(month: Month) -> int | None:
             return target.finished_at(month.partition if mart.by_month else {})

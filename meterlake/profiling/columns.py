@@ -29,10 +29,10 @@ def missing_values(rows: DataFrame) -> DataFrame:
     return _row_per_column(rows, (), tallies)
 
 
-def missing_patterns(rows: DataFrame) -> DataFrame:
-    """Rows counted by the exact set of columns that are null or NaN in them."""
-    patterns = count_combinations(rows, _is_missing(rows))
-    return patterns.toDF("missing_columns", "n_columns", "row_count")
+def missing_patterns(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's rows counted by the exact set of columns that are null or NaN in them."""
+    patterns = count_combinations(rows, _is_missing(rows), by)
+    return patterns.toDF(*by, "missing_columns", "n_columns", "row_count")
 
 
 def filled_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -13,18 +13,28 @@ from meterlake.schemas import MONTH
 WATCHED = ("total_amount", "fare_amount", "tip_amount", "trip_distance")
 
 
-def month_on_month_distance(trips: DataFrame, columns: Sequence[str] = WATCHED) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance of each column from the calendar month before.
+def distributions(trips: DataFrame, columns: Sequence[str] = WATCHED) -> DataFrame:
+    """Per file month and column: each finite ``value`` with its number of trips ``n``."""
+    # A date and a position make a far quicker key than the three texts that they stand for.
+    values = trips.withColumn("month", labelled_month()).selectExpr(
+        "month", f"posexplode(array({', '.join(columns)})) AS (position, value)"
+    )
+    name = f"array({', '.join(map(literal, columns))})[position] AS column_name"
+    return (
+        value_counts(values.where(is_finite("value")), ["month", "position"], "value")
+        .withColumns(month_labels("month"))
+        .selectExpr(*MONTH, name, "value", "n")
+    )
+
+
+def month_on_month_distance(counts: DataFrame) -> DataFrame:
+    """Exact Kolmogorov-Smirnov distances between consecutive months' :func:`distributions`.
 
     Each month's count of a value is entered twice, as "now" for that month and as "before" for
     the next, so both distributions of a comparison share one running total and need no join.
     """
-    values = trips.withColumn("own_month", labelled_month()).selectExpr(
-        "own_month", f"posexplode(array({', '.join(columns)})) AS (position, value)"
-    )
-    counts = value_counts(values.where(is_finite("value")), ["own_month", "position"], "value")
-    sides = counts.selectExpr(
-        f"array({', '.join(map(literal, columns))})[position] AS column_name",
+    sides = counts.withColumn("own_month", labelled_month()).selectExpr(
+        "column_name",
         "value",
         "stack(2, own_month, n, 0L, add_months(own_month, 1), 0L, n) AS (month, now, before)",
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.functions.numbers import is_finite
-from meterlake.functions.sql import named
 from meterlake.functions.trips import PLAUSIBLE_DISTANCE, with_measures
 from meterlake.operators.clipping import clipped_mean
 from meterlake.operators.sampling import stratified_sample
@@ -79,7 +78,8 @@ def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the clean trips' amounts and distances shift from each monthly file to the next."""
-    return drift.month_on_month_distance(DETAILED(by_month(Feeds(spark, data_dir).yellow())))
+    trips = DETAILED(by_month(Feeds(spark, data_dir).yellow()))
+    return drift.month_on_month_distance(drift.distributions(trips))
 
 
 def clipped_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:

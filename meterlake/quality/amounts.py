@@ -1,6 +1,6 @@
 """Audits of the money: totals that miss their components, and the effect of cleaning."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from meterlake.quality.checks import AMOUNT_MARGIN
 from meterlake.schemas import FARE_COMPONENTS, MONTH
 
 
-def gap_breakdown(trips: DataFrame) -> DataFrame:
-    """Per vendor and likely cause: the trips, and the cents by which totals exceed components.
+def gap_breakdown(trips: DataFrame, by: Sequence[str] = ("vendorid",)) -> DataFrame:
+    """Per group and likely cause: the trips, and the cents by which totals exceed components.
 
     A null component counts as zero here, which uncovers the trips that the standard check can't
     judge. Amounts beyond a billion dollars, or NaN, are damage and not a gap to explain.
@@ -20,7 +20,7 @@ def gap_breakdown(trips: DataFrame) -> DataFrame:
     amounts = ("total_amount", *FARE_COMPONENTS)
     largest = f"greatest({', '.join(f'abs({name})' for name in amounts)})"
     in_cents = trips.where(f"total_amount IS NOT NULL AND {largest} <= 1e9").select(
-        "vendorid",
+        *by,
         *(cents(name).alias(name) for name in amounts),
         *named(incomplete=" OR ".join(f"{name} IS NULL" for name in FARE_COMPONENTS)),
     )
@@ -32,7 +32,7 @@ def gap_breakdown(trips: DataFrame) -> DataFrame:
     return (
         in_cents.fillna(0, list(FARE_COMPONENTS))
         .withColumn("gap", F.expr(" - ".join(amounts)))
-        .groupBy("vendorid", *named(cause=cause))
+        .groupBy(*by, *named(cause=cause))
         .agg(*named(trips="count(*)", gap_cents="sum(gap)"))
     )
 

@@ -131,10 +131,10 @@ def violation_counts(
     )
 
 
-def check_overlap(trips: DataFrame, checks: Checks = CHECKS) -> DataFrame:
-    """Trips counted by the exact set of checks that they fail."""
-    overlap = count_combinations(with_measures(trips), checks)
-    return overlap.toDF("failed_checks", "n_failed", "trips")
+def check_overlap(trips: DataFrame, by: Sequence[str] = (), checks: Checks = CHECKS) -> DataFrame:
+    """Each group's trips counted by the exact set of checks that they fail."""
+    overlap = count_combinations(with_measures(trips), checks, by)
+    return overlap.toDF(*by, "failed_checks", "n_failed", "trips")
 
 
 def violation_samples(

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import whole_seconds
-from meterlake.functions.sql import named
-from meterlake.schemas import PICKUP, REPORTING_PERIOD, Period
+from meterlake.functions.sql import named, none_null
+from meterlake.schemas import MONTH, PICKUP, REPORTING_PERIOD, Period
 
 # A day is unusual if it is off by this share of the usual trips, and by this many times the
 # deviation that chance alone gives such a count. The second spares small vendors false alarms.
@@ -13,40 +13,48 @@ UNUSUAL_SHARE = 0.2
 UNUSUAL_DEVIATIONS = 5
 
 
+def vendor_hours(trips: DataFrame) -> DataFrame:
+    """Per file month, vendor and clock hour: the pickups ``n``, and the earliest and the latest."""
+    hour = F.floor(whole_seconds(PICKUP) / 3600).alias("hour")
+    return (
+        trips.where(none_null(["vendorid", PICKUP]))
+        .groupBy(*MONTH, "vendorid", hour)
+        .agg(*named(n="count(*)", earliest=f"min({PICKUP})", latest=f"max({PICKUP})"))
+    )
+
+
 def reporting_gaps(
-    trips: DataFrame, period: Period = REPORTING_PERIOD, longer_than_minutes: int = 60
+    hours: DataFrame, period: Period = REPORTING_PERIOD, longer_than_hours: int = 1
 ) -> DataFrame:
     """The stretches of ``period`` between two pickups in which a vendor reported nothing.
 
-    No gap fits inside a slot as long as the threshold, so only each slot's first and last pickup
-    matter. A vendor's window thus has one row per slot, however many trips the vendor has.
+    No such gap fits inside a clock hour, so :func:`vendor_hours` is enough to find them all. A
+    vendor's window thus has one row per hour, however many trips the vendor has.
     """
-    slot = F.floor(whole_seconds(PICKUP) / (longer_than_minutes * 60)).alias("slot")
-    slots = (
-        _reported(trips, period)
-        .groupBy("vendorid", slot)
-        .agg(*named(earliest=f"min({PICKUP})", latest=f"max({PICKUP})"))
-    )
     return (
-        slots.selectExpr(
+        hours.where(period.holds("earliest"))
+        .groupBy("vendorid", "hour")
+        .agg(*named(earliest="min(earliest)", latest="max(latest)"))
+        .selectExpr(
             "vendorid",
-            "lag(latest) OVER (PARTITION BY vendorid ORDER BY slot) AS gap_start",
+            "lag(latest) OVER (PARTITION BY vendorid ORDER BY hour) AS gap_start",
             "earliest AS gap_end",
         )
-        .where(f"gap_end - gap_start > INTERVAL {longer_than_minutes} MINUTES")
+        .where(f"gap_end - gap_start > INTERVAL {longer_than_hours} HOURS")
         .selectExpr("*", "DOUBLE(CAST(gap_end - gap_start AS DECIMAL(18, 6))) / 60 AS gap_minutes")
     )
 
 
-def daily_volume(trips: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Each vendor's trips on every day of ``period``, beside the median of that weekday.
+def daily_volume(hours: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """Each vendor's trips on every day of ``period``, from :func:`vendor_hours`.
 
-    A feed that loses or doubles part of its trips leaves no silence, but its days are ``unusual``.
+    A feed that loses or doubles part of its trips leaves no silence, but beside the median of
+    their weekday its days are ``unusual``.
     """
     counted = (
-        _reported(trips, period)
-        .groupBy("vendorid", *named(pickup_date=f"DATE({PICKUP})"))
-        .agg(*named(trips="count(*)"))
+        hours.where(period.holds("earliest"))
+        .groupBy("vendorid", *named(pickup_date="DATE(earliest)"))
+        .agg(*named(trips="sum(n)"))
     )
     # A vendor's map has at most one entry per day of the period.
     by_day = "map_from_entries(collect_list(struct(pickup_date, trips)))"
@@ -61,7 +69,3 @@ def daily_volume(trips: DataFrame, period: Period = REPORTING_PERIOD) -> DataFra
         .selectExpr("*", f"{usual} AS usual_trips")
         .selectExpr("*", f"abs(trips - usual_trips) > {margin} AS unusual")
     )
-
-
-def _reported(trips: DataFrame, period: Period) -> DataFrame:
-    return trips.where(f"vendorid IS NOT NULL AND {period.holds(PICKUP)}")

@@ -98,14 +98,14 @@ def suggested_types(rows: DataFrame, min_percent: int = 95) -> DataFrame:
             *(F.count(parse_text("text", kind)).alias(count) for kind, count in readable.items()),
         )
     )
-    choices = " ".join(
-        f"WHEN {count} > 0 AND {count} * 100 >= filled_values * {min_percent} "
-        f"THEN ('{dictionary_type(kind)}', filled_values - {count})"
-        for kind, count in readable.items()
-    )
-    return counts.withColumn("choice", F.expr(f"CASE {choices} ELSE ('string', 0) END")).select(
+    names, losses = [], []
+    for kind, count in readable.items():
+        fits = f"{count} > 0 AND {count} * 100 >= filled_values * {min_percent}"
+        names.append(f"WHEN {fits} THEN {literal(dictionary_type(kind))}")
+        losses.append(f"WHEN {fits} THEN filled_values - {count}")
+    return counts.selectExpr(
         "column_name",
-        *named(suggested_type="choice.col1"),
+        f"CASE {' '.join(names)} ELSE 'string' END AS suggested_type",
         "filled_values",
-        *named(unreadable_values="choice.col2"),
+        f"CASE {' '.join(losses)} ELSE 0 END AS unreadable_values",
     )

@@ -103,12 +103,12 @@ def pickup_month_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences of over an hour in a vendor's pickups, which hint at lost data."""
-    return completeness.reporting_gaps(Feeds(spark, data_dir).yellow())
+    return completeness.reporting_gaps(_vendor_hours(spark, data_dir))
 
 
 def vendor_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's trips per day beside the usual for the weekday, to spot partly lost days."""
-    return completeness.daily_volume(Feeds(spark, data_dir).yellow())
+    return completeness.daily_volume(_vendor_hours(spark, data_dir))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +127,7 @@ def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_text_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The types to declare for a file that came as nothing but text, judged by all its values."""
     return layouts.suggested_types(Feeds(spark, data_dir).read(TEXT))
+
+
+def _vendor_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return completeness.vendor_hours(by_month(Feeds(spark, data_dir).yellow()))

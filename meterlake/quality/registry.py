@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from meterlake.marts.registry import Mart
+from meterlake.marts.mart import Mart
 from meterlake.models import anomalies, fares
 from meterlake.profiling import columns
 from meterlake.quality import amounts, checks, checksums, completeness, refunds
@@ -13,30 +13,34 @@ from meterlake.registry import Registry
 from meterlake.schemas import MONTH, REPORTING_PERIOD, Period
 
 
-def _of_checks(report: Callable[..., DataFrame], by_month: bool = True) -> Mart:
+def _of_checks(report: Callable[..., DataFrame], **options) -> Mart:
     """An audit that reports on the reporting period's thirteen checks."""
 
     def build(trips: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
-        return report(trips, checks=checks.checks_for(period))
+        return report(trips, checks=checks.checks_for(period), **options)
 
-    return Mart(build, by_month=by_month, takes_period=True)
+    return Mart(build, takes_period=True)
 
 
 AUDITS: Registry[Mart] = Registry(
     "audit",
     {
         "filled_columns": Mart(partial(columns.filled_counts, by=MONTH)),
+        "missing_patterns": Mart(partial(columns.missing_patterns, by=MONTH)),
         "checksums": Mart(checksums.column_checksums),
-        "missing_patterns": Mart(columns.missing_patterns, by_month=False),
         # These need the street-taxi columns.
-        "violations": _of_checks(partial(checks.violation_counts, by=[*MONTH, "vendorid"])),
+        "violations": _of_checks(checks.violation_counts, by=[*MONTH, "vendorid"]),
         "faulty_trips": _of_checks(checks.with_faults),
-        "check_overlap": _of_checks(checks.check_overlap, by_month=False),
-        "amount_gaps": Mart(amounts.gap_breakdown, by_month=False),
-        "refunds": Mart(refunds.restated_revenue, by_month=False),
-        "reporting_gaps": Mart(completeness.reporting_gaps, by_month=False, takes_period=True),
-        "daily_volume": Mart(completeness.daily_volume, by_month=False, takes_period=True),
-        "fare_outliers": Mart(fares.fare_outliers, by_month=False),
-        "anomaly_scores": Mart(anomalies.score_trips, by_month=False),
+        "check_overlap": _of_checks(checks.check_overlap, by=MONTH),
+        "amount_gaps": Mart(partial(amounts.gap_breakdown, by=[*MONTH, "vendorid"])),
+        "refunds": Mart.across_months(refunds.restated_revenue),
+        "reporting_gaps": Mart.across_months(
+            completeness.reporting_gaps, summarize=completeness.vendor_hours, takes_period=True
+        ),
+        "daily_volume": Mart.across_months(
+            completeness.daily_volume, summarize=completeness.vendor_hours, takes_period=True
+        ),
+        "fare_outliers": Mart.across_months(fares.fare_outliers),
+        "anomaly_scores": Mart.across_months(anomalies.score_trips),
     },
 )

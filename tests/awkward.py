@@ -51,8 +51,8 @@ ODD_IN_OLD_LAYOUT = {
 }
 DAMAGED_NUMBERS = [
     *("", " ", " 7 ", "\t7", "7\n", "+7", "-0", "007", "1.0", "1.", ".5", "1e3", "12d"),
-    *("1,5", "--", "nan", "NaN", "-nan", "inf", "Infinity", "９", "0x1F", "1_000", "9" * 40, "9" * 400),
-    *("9223372036854775807", "9223372036854775808", "-9223372036854775808", None),
+    *("1,5", "--", "nan", "NaN", "-nan", "inf", "Infinity", "９", "0x1F", "1_000", "9" * 40),
+    *("9" * 400, "9223372036854775807", "9223372036854775808", "-9223372036854775808", None),
 ]
 DAMAGED_TIMES = [
     *("", "2023", "2023-06-09", "2023-6-9 17:04:55", "2023-06-09T17:04:55", "06/14/2023 8:05 PM"),

@@ -98,7 +98,7 @@ def test_the_bridge_adds_up_to_the_change_in_the_mean(bronze):
 
     january = trips(1, (1.0, 10.0), (1.0, 10.0), (2.0, 70.0), (5.0, 30.0))
     february = trips(2, (1.0, 14.0), (2.0, 70.0), (2.0, 70.0), (99.0, 6.0))
-    bridge = revenue.amount_bridge(bronze(*january, *february, *trips(4, (1.0, 10.0))))
+    bridge = MARTS.get("amount_bridge")(bronze(*january, *february, *trips(4, (1.0, 10.0))))
     effects = values(bridge, "mes", "rate", "mix_effect", "price_effect")
     assert effects == [
         ("02", "first_airport", 10, 0),

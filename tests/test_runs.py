@@ -97,6 +97,37 @@ def test_resume_follows_a_republished_file_through_all_layers(spark):
     assert values(gold, "mes", "total_trips") == [("01", 3), ("02", 2)]
 
 
+def test_a_long_backfill_keeps_the_parts_that_it_finished(spark):
+    dataset = Dataset("yellow", "yellow_taxi", columns={"vendorid": "int"})
+    lake = landed(spark, dataset, months_per_write=2)
+    raw.land(feed(spark, {"file_month": date(2023, 3, 1), "vendorid": 2**40}), lake.raw("yellow"))
+    assert statuses(runs.run_months(lake)) == {"bronze": "failed", "silver": "blocked"}
+    raw.land(feed(spark, {"file_month": date(2023, 3, 1)}), lake.raw("yellow"))
+    bronze, silver = runs.run_months(lake, resume=True)
+    assert (bronze.months, silver.months) == ((MARCH,), (JANUARY, FEBRUARY, MARCH))
+    assert lake.bronze("yellow").read().count() == 5
+
+
+def test_a_mart_across_months_reads_only_the_months_that_changed(spark):
+    def overall_trips(month):
+        runs.raise_failures(runs.run_months(lake, [month], only=["gold"]))
+        rollup = lake.gold("yellow", "revenue_rollup").read()
+        return rollup.where("period = 'all' AND vendorid IS NULL").first().total_trips
+
+    lake = landed(spark, Dataset("yellow", "yellow_taxi", {"revenue_rollup": None}))
+    runs.run_months(lake, only=["bronze", "silver"])
+    assert overall_trips(FEBRUARY) == 3
+
+    raw.land(feed(spark, {}, {}, {}), lake.raw("yellow"))
+    runs.run_months(lake, [JANUARY], only=["bronze", "silver"])
+    assert overall_trips(FEBRUARY) == 5
+
+    # The damage is made up for the test: reading January again would now fail.
+    for file in data_files(f"{lake.silver('yellow').path}/ano=2023/mes=01"):
+        file.write_text("this is not Parquet")
+    assert overall_trips(FEBRUARY) == 5
+
+
 def test_a_republished_file_without_rows_empties_its_month(spark, tmp_path):
     dataset = Dataset("yellow", "yellow_taxi", MARTS, endpoint_template="{year}/{month}")
     lake = Lake.scratch(spark, dataset, publisher_root=str(tmp_path))
@@ -205,6 +236,7 @@ def test_sql_steps_take_other_braces_literally(spark):
         {},
         {"root": ""},
         {"root": "lake", "prefix": "x"},
+        {"root": "lake", "months_per_write": 0},
         {"root": "lake", "datasets": [{"silver_rule": "green"}]},
         {"root": "lake", "datasets": [{"name": "a"}, {"name": "a"}]},
         {"root": "lake", "datasets": [{"name": "a", "marts": [{"table_name": "t"}]}]},

@@ -7,11 +7,13 @@ import pytest
 
 from meterlake.functions.clock import month_labels
 from meterlake.marts import passengers, revenue, zones
+from meterlake.marts.registry import MARTS
 from meterlake.models import fares
 from meterlake.operators import prefilter
 from meterlake.plans.layers import bronze_rows, load_feed
-from meterlake.profiling import columns, drift
-from meterlake.quality import checks, completeness, deliveries, refunds
+from meterlake.profiling import columns, sketches
+from meterlake.quality import checks, deliveries, refunds
+from meterlake.quality.registry import AUDITS
 from meterlake.quality.rules import STANDARD
 from meterlake.schemas import YELLOW_COLUMNS
 from meterlake.session import scratch_folder
@@ -67,6 +69,13 @@ def test_all_checks_share_one_scan(trips, plan_of, report):
     assert plan_of(report(trips)).count("ReadSchema") == 1
 
 
+@pytest.mark.parametrize("job", [MARTS.get("amount_drift"), sketches.frequent_routes])
+def test_counts_that_are_used_twice_come_from_one_scan(trips, plan_of, job):
+    result = job(by_month(trips))
+    result.collect()
+    assert "ReusedExchange" in plan_of(result)
+
+
 def test_samples_are_cut_down_before_the_shuffle(trips, plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(checks.violation_samples(trips)))
 
@@ -94,13 +103,13 @@ def test_a_long_backfill_tests_each_row_only_a_few_times(trips, plan_of):
     [
         partial(deliveries.repeated_records, record=list(YELLOW_COLUMNS)),
         refunds.restated_revenue,
-        completeness.reporting_gaps,
+        AUDITS.get("reporting_gaps"),
         checks.violation_samples,
         passengers.peak_trips_in_progress,
         zones.route_travel_times,
         fares.fare_outliers,
         columns.summary,
-        drift.month_on_month_distance,
+        MARTS.get("amount_drift"),
     ],
 )
 def test_copies_of_a_hot_record_never_cross_a_shuffle(hot_trips, plan_of, monkeypatch, job):
