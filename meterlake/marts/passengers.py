@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import whole_seconds
+from meterlake.functions.clock import SECONDS_PER_DAY, whole_seconds
 from meterlake.functions.sql import named
 from meterlake.operators.prefilter import possible_matches
 from meterlake.schemas import DROPOFF, MONTH, PICKUP
@@ -70,18 +70,19 @@ def _starts_and_ends(trips: DataFrame) -> DataFrame:
 
     A trip that passes midnight starts again there, so that every day can count up from zero.
     """
-    spans = trips.where(f"{DROPOFF} - {PICKUP} <= INTERVAL 24 HOURS").selectExpr(
-        f"{PICKUP} AS pickup",
-        f"{DROPOFF} AS dropoff",
-        f"CAST(DATE({PICKUP}) + 1 AS TIMESTAMP_NTZ) AS midnight",
-    )
-    events = spans.selectExpr(
-        """stack(3, pickup, 1,
-                    IF(dropoff > midnight, midnight, NULL), 1,
-                    nullif(dropoff, midnight), -1) AS (instant, step)"""
+    # Most trips end on the day they start, and so are spared the slow arithmetic on dates.
+    first_day, last_day = (F.floor(whole_seconds(t) / SECONDS_PER_DAY) for t in (PICKUP, DROPOFF))
+    is_short = (first_day == last_day) | F.expr(f"{DROPOFF} - {PICKUP} <= INTERVAL 24 HOURS")
+    midnight = F.when(first_day < last_day, F.expr(f"CAST(DATE({DROPOFF}) AS TIMESTAMP_NTZ)"))
+    restart, end = f"IF({DROPOFF} > midnight, midnight, NULL)", f"nullif({DROPOFF}, midnight)"
+    return (
+        trips.where(is_short)
+        .withColumn("midnight", midnight)
+        .selectExpr(f"posexplode(array({PICKUP}, {restart}, {end})) AS (position, instant)")
+        .where("instant IS NOT NULL")
+        .selectExpr("instant", "IF(position = 2, -1, 1) AS step")
+        .withColumn("minute", F.floor(whole_seconds("instant") / 60))
     )
-    minute = F.floor(whole_seconds("instant") / 60)
-    return events.where("instant IS NOT NULL").withColumn("minute", minute)
 
 
 def _contending_minutes(events: DataFrame) -> DataFrame:

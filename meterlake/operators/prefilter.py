@@ -1,4 +1,9 @@
-"""Sparing a large frame its shuffle when only a few of its rows can matter."""
+"""Sparing a large frame its shuffle when only a few of its rows can matter.
+
+Hashes of the few are broadcast and pick rows out where they are read. The hashes are counted
+first, and if they are too many, every row is let through. Either way no row that matters is lost,
+and the exact comparison is left to the caller.
+"""
 
 from collections.abc import Sequence
 
@@ -21,33 +26,43 @@ def can_broadcast(row_count: int) -> bool:
 def possible_matches(
     rows: DataFrame, wanted: DataFrame, wanted_count: int, columns: Sequence[str]
 ) -> DataFrame:
-    """At least those of ``rows`` that equal a row of ``wanted`` in ``columns``, nulls included.
-
-    If ``wanted_count`` is small, the wanted rows' hashes are broadcast and filter ``rows`` where
-    they are read. Otherwise all rows pass. Either way the exact comparison is the caller's.
-    """
+    """At least those of ``rows`` that equal a row of ``wanted`` in ``columns``, nulls included."""
     if not can_broadcast(wanted_count):
         return rows
-    hashes = wanted.select(_fingerprint(columns).alias("_wanted")).distinct()
-    return _with_hash_in(rows, hashes, columns)
+    return _join_hashes(rows, _hashes(wanted, columns).distinct(), columns, "semi")
+
+
+def flag_possible_matches(
+    rows: DataFrame, wanted: DataFrame, columns: Sequence[str], flag: str
+) -> DataFrame:
+    """All of ``rows``, with a ``flag`` that is true for the :func:`possible_matches`."""
+    hashes = materialize(_hashes(wanted, columns).distinct())
+    if not can_broadcast(hashes.count()):
+        return rows.withColumn(flag, F.lit(True))
+    joined = _join_hashes(rows, hashes, columns, "left")
+    return joined.withColumn(flag, F.col("_hash").isNotNull()).drop("_hash")
 
 
 def possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """At least those of ``rows`` that equal another of them in ``columns``.
 
-    Only hashes are shuffled to find them. That pass is skipped, and all rows are let through, if
-    they are so many that the usual share of repeats would be too large to broadcast.
+    Only hashes are shuffled to find them. That pass is skipped if the rows are so many that the
+    usual share of repeats would be too large to broadcast.
     """
     if not can_broadcast(rows.count() // ROWS_PER_REPEAT):
         return rows
-    counts = rows.groupBy(_fingerprint(columns).alias("_wanted")).count()
+    counts = _hashes(rows, columns).groupBy("_hash").count()
     hashes = materialize(counts.where("count > 1").drop("count"))
-    return _with_hash_in(rows, hashes, columns) if can_broadcast(hashes.count()) else rows
+    return _join_hashes(rows, hashes, columns, "semi") if can_broadcast(hashes.count()) else rows
+
+
+def _hashes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.select(_hash(columns).alias("_hash"))
 
 
-def _with_hash_in(rows: DataFrame, hashes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.join(F.broadcast(hashes), _fingerprint(columns) == F.col("_wanted"), "semi")
+def _join_hashes(rows: DataFrame, hashes: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    return rows.join(F.broadcast(hashes), _hash(columns) == F.col("_hash"), how)
 
 
-def _fingerprint(columns: Sequence[str]) -> Column:
+def _hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(*map(quoted, columns))

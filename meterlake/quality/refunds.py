@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import is_finite
 from meterlake.functions.sql import named, none_null
+from meterlake.operators.prefilter import flag_possible_matches
 from meterlake.quality.rules import STANDARD
 from meterlake.schemas import JOURNEY, MONTH, PICKUP
 from meterlake.sources.feeds import by_month
 
 # A journey with a null in it can't be recognised, so it matches nothing.
 _COMPLETE = none_null(JOURNEY)
+_COUNTS = {"charges": "count_if(total_amount > 0)", "reversals": "count_if(total_amount < 0)"}
 
 
 def charges_and_reversals(trips: DataFrame, **more: str) -> DataFrame:
@@ -22,11 +24,10 @@ def charges_and_reversals(trips: DataFrame, **more: str) -> DataFrame:
 
     ``more`` names further SQL aggregates over the same rows.
     """
-    counts = named(charges="count_if(total_amount > 0)", reversals="count_if(total_amount < 0)")
     return (
         trips.where(is_finite("total_amount"))
         .groupBy(*JOURNEY, *named(amount="abs(total_amount)"))
-        .agg(*counts, *named(**more))
+        .agg(*named(**_COUNTS, **more))
     )
 
 
@@ -39,13 +40,23 @@ def refunded_journeys(trips: DataFrame) -> DataFrame:
 def restated_revenue(trips: DataFrame) -> DataFrame:
     """Revenue per pickup month and vendor, before and after refunds cancel their charges.
 
-    A reversal cancels one charge, from whichever file.
+    A reversal cancels one charge, from whichever file. Rows that can't be part of a pair have
+    their journey blanked, so that tasks merge them before the shuffle.
     """
     dated = trips.where(f"{none_null(['vendorid', PICKUP])} AND total_amount <> 0")
+    keys = named(
+        pickup_month=f"trunc(DATE({PICKUP}), 'month')",
+        amount="abs(total_amount)",
+        **{f"journey_{name}": f"IF(may_pair, {name}, NULL)" for name in JOURNEY},
+    )
     return (
-        charges_and_reversals(dated)
-        .withColumn("pairs", F.expr(f"IF({_COMPLETE}, least(charges, reversals), 0)"))
-        .groupBy(*named(pickup_month=f"trunc(DATE({PICKUP}), 'month')"), "vendorid")
+        flag_possible_matches(dated, dated.where("total_amount < 0"), JOURNEY, "may_pair")
+        .where(is_finite("total_amount"))
+        .withColumn("may_pair", F.expr(f"may_pair AND {_COMPLETE}"))
+        .groupBy("vendorid", "may_pair", *keys)
+        .agg(*named(**_COUNTS))
+        .withColumn("pairs", F.expr("IF(may_pair, least(charges, reversals), 0)"))
+        .groupBy("pickup_month", "vendorid")
         .agg(
             *named(
                 charges="sum(charges)",
