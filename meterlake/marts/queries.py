@@ -29,69 +29,113 @@ MAY = Month(2023, 5)
 
 
 def answer_monthly_avg_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean amount received per trip in each month, asked of the monthly revenue mart."""
+    """The mean amount received per trip in each month, asked of the monthly revenue mart.
+
+    The mart is published first; the answer is SQL on its few rows, in order of month.
+    """
     gold = _publish(Feeds(spark, data_dir), "monthly_revenue")
     return answers.mean_amount_by_month(spark, gold.name)
 
 
 def answer_may_hourly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean passengers per trip in each hour of May's file, asked of the hourly mart."""
+    """The mean passengers per trip in each hour of May's file, asked of the hourly mart.
+
+    The mart is published for all months; the answer is SQL on one of them, in order of hour.
+    """
     gold = _publish(Feeds(spark, data_dir), "hourly_passengers", CURRENT)
     return answers.mean_passengers_by_hour(spark, gold.name, MAY)
 
 
 def mart_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by month, quarter, year and overall, per vendor and for all vendors."""
+    """Revenue by month, quarter, year and overall, per vendor and for all vendors.
+
+    Periods are written like 2023-04, 2023-Q2, 2023 and all. Each mean is over trips, never a mean
+    of means.
+    """
     return _publish(Feeds(spark, data_dir), "revenue_rollup").read()
 
 
 def mart_daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue over the reporting period, with its moving and cumulative figures."""
+    """Daily revenue over the reporting period, with its moving and cumulative figures.
+
+    One row per day of pickup, also for days without trips, so that a week is always seven rows.
+    """
     return _publish(Feeds(spark, data_dir), "daily_revenue_trend").read()
 
 
 def mart_payment_tips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly mix of payment types, and how much each of them tips."""
+    """The monthly mix of payment types, and how much each of them tips.
+
+    ``tip_rate`` is tips over fares, among the trips with a sound value for both. Codes outside the
+    data dictionary count as ``invalid``.
+    """
     return _publish(Feeds(spark, data_dir), "payment_tips").read_keys_first()
 
 
 def mart_amount_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's change in the mean amount, split into shifts between rates and within them."""
+    """Each month's change in the mean amount, split into shifts between rates and within them.
+
+    It tells a dearer tariff from, say, more airport rides. One row per file month and rate.
+    """
     return _publish(Feeds(spark, data_dir), "amount_bridge").read()
 
 
 def mart_weekday_hour_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean passengers per trip by hour and weekday, for each month."""
+    """Mean passengers per trip by hour and weekday, for each month.
+
+    The result is a grid with a column per weekday, ready for a heat map.
+    """
     return _publish(Feeds(spark, data_dir), "weekday_hour_passengers").read_keys_first()
 
 
 def mart_peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's largest number of simultaneous trips: the fleet that the day needed."""
+    """Each day's largest number of simultaneous trips: the fleet that the day needed.
+
+    ``peak_at`` is the first instant of that number. Trips of over 24 hours are left out.
+    """
     return _publish(Feeds(spark, data_dir), "peak_trips_in_progress").read()
 
 
 def mart_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly trips and revenue per named pickup zone, with rank and share."""
+    """Monthly trips and revenue per named pickup zone, with rank and share.
+
+    No clean trip is lost: null and unlisted zone ids keep rows of their own, without a name.
+    """
     return _publish(Feeds(spark, data_dir), "zone_revenue", CURRENT).read_keys_first()
 
 
 def mart_borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly origin-destination matrix between boroughs."""
+    """The monthly origin-destination matrix between boroughs.
+
+    ``net_trips`` is a flow's surplus over the opposite one, which cabs must make up empty. Trips
+    without a borough count under ``Unknown``.
+    """
     return _publish(Feeds(spark, data_dir), "borough_flows", CURRENT).read_keys_first()
 
 
 def mart_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three most frequent destinations from each zone in each month."""
+    """The three most frequent destinations from each zone in each month.
+
+    Only trips between real places count. ``share`` is of all such trips from the zone.
+    """
     return _publish(Feeds(spark, data_dir), "top_routes", CURRENT).read_keys_first()
 
 
 def mart_route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typical and the slow travel time per route and part of the day."""
+    """The typical and the slow travel time per route and part of the day.
+
+    These are the exact median and 90th percentile over all months, for pickups in the six hours
+    from ``from_hour``.
+    """
     return _publish(Feeds(spark, data_dir), "route_travel_times", CURRENT).read()
 
 
 def mart_fleet_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three fleets' shares of each borough's monthly pickups."""
+    """The three fleets' shares of each borough's monthly pickups.
+
+    For-hire trips have no fares to clean by, so every trip that ends after it starts counts, in all
+    fleets alike.
+    """
     feeds = Feeds(spark, data_dir)
     green, for_hire = feeds.read_each([GREEN, FOR_HIRE])
     fleets = {"yellow": feeds.yellow(), "green": green, "fhv": for_hire}
@@ -108,7 +152,11 @@ def mart_base_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by pickup day after merging in each monthly file, then each republished one."""
+    """Revenue by pickup day after merging in each monthly file, then each republished one.
+
+    Late trips update days that are already published, without earlier files being read again.
+    ``source_months`` counts the files behind a day.
+    """
     gold = Lake.scratch(spark).gold("yellow", "daily_revenue")
     for feed in Feeds(spark, data_dir).read_each([CURRENT, RESENT]):
         for delivery in newest_deliveries(feed):

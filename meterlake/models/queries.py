@@ -9,24 +9,40 @@ from meterlake.sources.feeds import CURRENT, Feeds, by_month, split_at_newest_mo
 
 
 def learn_fare_formula(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's tariff, as the standard-rate trips reveal it."""
+    """Each month's tariff, as the standard-rate trips reveal it.
+
+    One row per file month: a base fare, a price per mile, a price per minute, and the error of that
+    fit.
+    """
     return fares.tariffs(by_month(Feeds(spark, data_dir).yellow()))
 
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standard-rate fares above twice, or below half, what their route usually costs."""
+    """Standard-rate fares above twice, or below half, what their route usually costs.
+
+    One row per such trip, beside its route's median. Routes with fewer than three trips aren't
+    judged.
+    """
     return fares.fare_outliers(Feeds(spark, data_dir).yellow(CURRENT))
 
 
 def predict_trip_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest file's trips with the duration that the earlier files predict for them."""
+    """The newest file's trips with the duration that the earlier files predict for them.
+
+    The prediction can stand in for a broken dropoff time. ``minutes`` is the trip's own duration,
+    if plausible.
+    """
     earlier, newest = split_at_newest_month(Feeds(spark, data_dir).yellow(CURRENT))
     predicted = repairs.predict_minutes(earlier, newest)
     return predicted.select(PICKUP, *ROUTE, "trip_distance", "minutes", "predicted_minutes")
 
 
 def impute_passenger_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest file's trips with missing or impossible passenger counts filled in."""
+    """The newest file's trips with missing or impossible passenger counts filled in.
+
+    The estimate is learnt from the earlier files, and lets such trips be kept where silver would
+    drop them.
+    """
     feeds = Feeds(spark, data_dir)
     earlier, newest = split_at_newest_month(feeds.yellow(CURRENT))
     shown = newest.select(PICKUP, "pulocationid", "passenger_count")
@@ -34,7 +50,10 @@ def impute_passenger_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest file's rejected trips that an estimated count or dropoff makes fit for silver."""
+    """The newest file's rejected trips that an estimated count or dropoff makes fit for silver.
+
+    Returns them in silver's columns, with the names of those that are ``estimated``.
+    """
     feeds = Feeds(spark, data_dir)
     earlier, newest = split_at_newest_month(feeds.yellow(CURRENT))
     recovered = repairs.recover_rejects(earlier, by_month(newest), feeds.zones())
@@ -42,29 +61,47 @@ def recover_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_hourly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast and real passengers per borough and hour of the reporting period's last week."""
+    """Forecast and real passengers per borough and hour of the reporting period's last week.
+
+    The forecast knows only the earlier weeks, so the two columns show how well it does.
+    """
     feeds = Feeds(spark, data_dir)
     return demand.forecast_last_week(DETAILED(by_month(feeds.yellow())), feeds.zones())
 
 
 def cluster_zones_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pickup zones sorted into four kinds by their daily rhythm."""
+    """The pickup zones sorted into four kinds by their daily rhythm.
+
+    Zones are compared by the shares of their pickups in each hour, so that size doesn't matter. One
+    row per zone.
+    """
     return rhythms.cluster_zones(Feeds(spark, data_dir).yellow(CURRENT))
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where cabs end up in the long run if they keep following the clean trips."""
+    """Where cabs end up in the long run if they keep following the clean trips.
+
+    One row per zone. ``score`` is its PageRank, weighted by trips, and adds up to 1.
+    """
     return network.flow_rank(DETAILED(by_month(Feeds(spark, data_dir).yellow(CURRENT))))
 
 
 def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Travel times between all connected zones, by chaining the well-travelled routes."""
+    """Travel times between all connected zones, by chaining the well-travelled routes.
+
+    This also covers pairs without direct trips. A leg takes the median time of at least three
+    trips.
+    """
     trips = DETAILED(by_month(Feeds(spark, data_dir).yellow(CURRENT)))
     return network.fastest_paths(network.travelled_legs(trips))
 
 
 def score_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip's oddness. The hidden faults are both ``anomalous`` and ``passes_checks``."""
+    """Every trip's oddness. The hidden faults are both ``anomalous`` and ``passes_checks``.
+
+    ``anomaly_score`` is how many deviations a trip's fare, total, duration or distance lies from
+    that of ordinary trips like it.
+    """
     trips = by_month(Feeds(spark, data_dir).yellow())
     scored = anomalies.score_trips(trips)
     verdict = scored.columns[len(trips.columns) :]

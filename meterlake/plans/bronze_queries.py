@@ -39,7 +39,11 @@ BRONZE_COLUMNS = {**YELLOW_COLUMNS, **MONTH_COLUMNS}
 
 
 def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the monthly files of the old and then the current layout, and load each into bronze."""
+    """Land the monthly files of the old and then the current layout, and load each into bronze.
+
+    Returns every loaded row, unfiltered. The first file sets the types, so later ones whose column
+    case and types have drifted still fit in the one table.
+    """
     lake = Lake.scratch(spark)
     for feed in Feeds(spark, data_dir).read_each([EARLY, CURRENT]):
         _load_raw_months(lake, "yellow", raw.land(feed, lake.raw("yellow")))
@@ -47,7 +51,11 @@ def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skip_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the second fleet on a monthly schedule that runs one month past its newest file."""
+    """Load the second fleet on a monthly schedule that runs one month past its newest file.
+
+    A month that was never published must not stop the later ones. Returns one row per scheduled
+    month, with its status and stored rows.
+    """
     lake = Lake.scratch(spark)
     delivered = raw.land(Feeds(spark, data_dir).read(GREEN), lake.raw("green"))
     schedule = delivered[0].through(delivered[-1].plus(1)) if delivered else []
@@ -61,7 +69,11 @@ def skip_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load republished months that add one column and drop another; show what each month holds."""
+    """Load republished months that add one column and drop another; show what each month holds.
+
+    One row per month and column. A new column is null in the months that weren't rewritten, and a
+    dropped one in those that were.
+    """
     first, resent = Feeds(spark, data_dir).read_each([CURRENT, RESENT])
     bronze = Lake.scratch(spark).bronze("yellow")
     load_feed(bronze, first)
@@ -71,7 +83,11 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the newest layout before the oldest; the declaration keeps the types from narrowing."""
+    """Load the newest layout before the oldest; the declaration keeps the types from narrowing.
+
+    Returns every loaded row in exactly the declared columns, so bronze doesn't depend on which file
+    came first.
+    """
     resent, early = Feeds(spark, data_dir).read_each([RESENT, EARLY])
     bronze = Lake.scratch(spark).bronze("yellow")
     for feed in (newest_rows(resent), early):
@@ -103,7 +119,11 @@ def verify_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_existing_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach a stored bronze folder to a catalog that has forgotten it, and read it by name."""
+    """Attach a stored bronze folder to a catalog that has forgotten it, and read it by name.
+
+    This is what a new session must do, and it rewrites no data. Returns each month's rows and its
+    first and last pickup.
+    """
     bronze = Lake.scratch(spark).bronze("green")
     load_feed(bronze, Feeds(spark, data_dir).read(GREEN))
     bronze.unregister()

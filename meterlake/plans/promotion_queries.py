@@ -53,34 +53,55 @@ _TOTALS = {"total_trips": "bigint", "sum_total_amount": "double"}
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver by the standard rule, promoted from stored bronze with one job per month."""
+    """Silver by the standard rule, promoted from stored bronze with one job per month.
+
+    Returns one row per clean trip, in the five columns that the business questions need. Repeats
+    stay.
+    """
     return _silver_by_rule(spark, data_dir, "yellow_taxi")
 
 
 def silver_strict_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver by the strict checklist, which the same job picks by its name."""
+    """Silver by the strict checklist, which the same job picks by its name.
+
+    Beyond the standard rule, it drops free rides, cabs with over six passengers, and pickups
+    outside the reporting period.
+    """
     return _silver_by_rule(spark, data_dir, "yellow_taxi_strict")
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a promotion to silver set aside, each with its reason."""
+    """The rows that a promotion to silver set aside, each with its reason.
+
+    Every bronze row ends up in either silver or the quarantine, so none is lost without a trace.
+    """
     lake = Lake.scratch(spark, Dataset(YELLOW, "yellow_taxi", quarantine=True))
     _load_and_promote(lake, Feeds(spark, data_dir).yellow())
     return lake.quarantine(YELLOW).read_as({**_SILVER, "reason": "string"})
 
 
 def silver_to_gold_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly revenue mart, built from stored silver with one job per month."""
+    """The monthly revenue mart, built from stored silver with one job per month.
+
+    One row per file month: its clean trips, their takings, and the mean amount to the cent.
+    """
     return _gold_by_mart(spark, data_dir, "monthly_revenue")
 
 
 def silver_to_gold_hourly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly passengers mart, built from stored silver with one job per month."""
+    """The hourly passengers mart, built from stored silver with one job per month.
+
+    One row per file month and hour of the day (``hora``): its clean trips, their passengers, and
+    the mean per trip.
+    """
     return _gold_by_mart(spark, data_dir, "hourly_passengers")
 
 
 def sql_defined_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per month and vendor, through a rule and a mart that exist only as configured SQL."""
+    """Revenue per month and vendor, through a rule and a mart that exist only as configured SQL.
+
+    This is how an analyst adds a step without writing a job.
+    """
     lake = Lake.scratch(
         spark,
         Dataset(YELLOW, "clean_trips", {"vendor_revenue": None}),
@@ -94,7 +115,11 @@ def sql_defined_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue after bronze was swapped for another feed and all was rebuilt from it."""
+    """Monthly revenue after bronze was swapped for another feed and all was rebuilt from it.
+
+    Jobs that are given no partition overwrite their whole table, so no month of the first feed
+    survives.
+    """
     lake = Lake.scratch(spark)
     bronze, silver = lake.bronze(YELLOW), lake.silver(YELLOW)
     gold = lake.gold(YELLOW, "monthly_revenue")
@@ -106,7 +131,11 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_resent_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each layer holds per month after every republished file went through all of them."""
+    """What each layer holds per month after every republished file went through all of them.
+
+    Trips have no id, so a file replaces its whole month. One without clean trips empties the month
+    in silver and gold.
+    """
     first, resent = Feeds(spark, data_dir).read_each([CURRENT, RESENT])
     lake = Lake.scratch(spark, WITH_REVENUE)
     _load_and_promote(lake, first)
@@ -145,7 +174,11 @@ def hold_suspect_deliveries(
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the months whose silver and gold went stale when only bronze was reloaded."""
+    """Find the months whose silver and gold went stale when only bronze was reloaded.
+
+    One row per month, with what the rule would make of bronze now beside what the upper layers
+    hold.
+    """
     first, resent = Feeds(spark, data_dir).read_each([CURRENT, RESENT])
     lake = Lake.scratch(spark, WITH_REVENUE)
     _load_and_promote(lake, first)

@@ -27,7 +27,11 @@ _REVENUE = {**MONTH_COLUMNS, "total_trips": "bigint", "sum_total_amount": "doubl
 
 
 def configured_monthly_run(spark: SparkSession, data_dir: str, month: str = "2023-05") -> DataFrame:
-    """Run one month for every row of the table ``dataset_config``, and report on each task."""
+    """Run one month for every row of the table ``dataset_config``, and report on each task.
+
+    A task is ``written``, has ``no_input``, has ``failed`` on an unknown rule or mart, or is
+    ``blocked`` by a failed one before it.
+    """
     feeds = Feeds(spark, data_dir)
     paths = {name: feeds.paths(table) for name, table in PUBLISHED.items()}
     datasets = [
@@ -38,7 +42,11 @@ def configured_monthly_run(spark: SparkSession, data_dir: str, month: str = "202
 
 
 def bulk_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly passengers mart after one bulk run over the current files of three layouts."""
+    """The hourly passengers mart after one bulk run over the current files of three layouts.
+
+    A month's current file is its newest. The tables come out as if the months had been run one by
+    one, in far fewer writes.
+    """
     columns = {**YELLOW_COLUMNS, "district_fee": "double"}
     paths = Feeds(spark, data_dir).paths(EARLY, CURRENT, RESENT)
     dataset = Dataset("yellow", "yellow_taxi", BOTH_MARTS, feeds=paths, columns=columns)
@@ -70,7 +78,11 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def green_raw_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The second fleet's two marts, side by side, built by the same jobs as the first fleet's."""
+    """The second fleet's two marts, side by side, built by the same jobs as the first fleet's.
+
+    Its columns have other names, yet it takes only a rule and a configuration entry. One row per
+    file month and hour of the day.
+    """
     paths = Feeds(spark, data_dir).paths(GREEN)
     lake = _backfilled(spark, Dataset("green", marts=BOTH_MARTS, feeds=paths))
     hourly = lake.gold("green", "hourly_passengers").read_as(_HOURLY)
@@ -79,7 +91,11 @@ def green_raw_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fhv_raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For-hire trips in silver. They carry no fares, so their dataset lists no marts."""
+    """For-hire trips in silver. They carry no fares, so their dataset lists no marts.
+
+    Returns the trips that end after they start and name their base, which is trimmed and put in
+    upper case.
+    """
     paths = Feeds(spark, data_dir).paths(FOR_HIRE)
     lake = _backfilled(spark, Dataset("fhv", "for_hire", feeds=paths))
     return lake.silver("fhv").read_as({**rules.FOR_HIRE.columns, **MONTH_COLUMNS})

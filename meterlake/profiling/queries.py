@@ -27,13 +27,20 @@ CORRELATED = (
 
 
 def union_drifted_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rows of the three typed layouts in one frame that keeps every column."""
+    """All rows of the three typed layouts in one frame that keeps every column.
+
+    Each layout is read with its own schema and matched by name. A column that it lacks is null, and
+    no file replaces another.
+    """
     rows = Feeds(spark, data_dir).yellow(EARLY, CURRENT, RESENT)
     return rows.select(*rows.drop(*DELIVERY_COLUMNS).columns, *DELIVERY_COLUMNS)
 
 
 def trip_derived_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every uncleaned trip with its pickup hour, duration, speed and sum of fare components."""
+    """Every uncleaned trip with its pickup hour, duration, speed and sum of fare components.
+
+    These are the measures that the quality checks judge by. Each is null if one of its inputs is.
+    """
     shown = (PICKUP, DROPOFF, "trip_distance", "total_amount")
     trips = Feeds(spark, data_dir).yellow().select(*shown, *FARE_COMPONENTS)
     return with_measures(trips).drop(*FARE_COMPONENTS)
@@ -45,7 +52,10 @@ def profile_extent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nulls and NaN in every column of the uncleaned data."""
+    """The nulls and NaN in every column of the uncleaned data.
+
+    One row per column. Zero and blank text don't count as missing.
+    """
     return columns.missing_values(_trip_columns(spark, data_dir))
 
 
@@ -55,35 +65,54 @@ def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Descriptive statistics of every numeric and text column of the uncleaned data."""
+    """Descriptive statistics of every numeric and text column of the uncleaned data.
+
+    One row per column. NaN is kept, so it shows as the greatest value and spoils the mean.
+    """
     return columns.summary(_trip_columns(spark, data_dir))
 
 
 def profile_exact_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quartiles and tails of the measured columns, for choosing cleaning thresholds."""
+    """Exact quartiles and tails of the measured columns, for choosing cleaning thresholds.
+
+    One row per column. Each percentile is a value that occurs; nulls and NaN are left out.
+    """
     percents = {"p1": 1, **columns.QUARTILES, "p99": 99}
     return columns.percentiles(Feeds(spark, data_dir).yellow(), MEASURED, percents)
 
 
 def code_value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value of the coded columns, to find the codes that the data dictionary lacks."""
+    """Every value of the coded columns, to find the codes that the data dictionary lacks.
+
+    Values are exactly as delivered, null included. ``first_month`` says when a code first appeared.
+    """
     return columns.code_frequencies(lower_names(Feeds(spark, data_dir).read(CURRENT)), CODED)
 
 
 def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How distance, passengers and amounts move together over clean trips of plausible length."""
+    """How distance, passengers and amounts move together over clean trips of plausible length.
+
+    One row per pair of columns, with Pearson's coefficient over the trips that have both.
+    """
     trips = DETAILED(by_month(Feeds(spark, data_dir).yellow(CURRENT)))
     return correlations(trips.where(PLAUSIBLE_DISTANCE), CORRELATED)
 
 
 def monthly_amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the clean trips' amounts and distances shift from each monthly file to the next."""
+    """How far the clean trips' amounts and distances shift from each monthly file to the next.
+
+    ``distance`` runs from 0, for equal distributions, to 1. A jump points to a new tariff or a
+    broken feed.
+    """
     trips = DETAILED(by_month(Feeds(spark, data_dir).yellow()))
     return drift.month_on_month_distance(drift.distributions(trips))
 
 
 def clipped_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's mean amount once mistyped fares and other outliers are clipped away."""
+    """Each month's mean amount once mistyped fares and other outliers are clipped away.
+
+    Amounts over three deviations from the mean are dropped, up to twenty times over.
+    """
     trips = _silver(spark, data_dir).where(is_finite("total_amount"))
     return clipped_mean(trips, MONTH, "total_amount").selectExpr(
         *MONTH,
@@ -96,24 +125,38 @@ def clipped_monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable, weighted one percent of the clean trips of every month and vendor."""
+    """A repeatable, weighted one percent of the clean trips of every month and vendor.
+
+    It is for exploring on one machine. Even the smallest vendor is in it, and ``weight`` is the
+    number of trips that a row stands for.
+    """
     return stratified_sample(_silver(spark, data_dir), [*MONTH, "vendorid"])
 
 
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and high percentiles of clean trips' amounts, by month and hour."""
+    """The estimated median and high percentiles of clean trips' amounts, by month and hour.
+
+    They stand beside the marts' means, which outliers pull up. A null hour is the whole month.
+    """
     return sketches.amount_percentiles(_silver(spark, data_dir))
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct routes and journeys, combined from a stored sketch per month."""
+    """Estimated distinct routes and journeys, combined from a stored sketch per month.
+
+    Distinct counts don't add up across months, but sketches do, so the row ``all`` needs no second
+    look at the trips.
+    """
     stored = Lake.scratch(spark).gold("yellow", "route_sketches")
     stored.overwrite(sketches.monthly_sketches(by_month(Feeds(spark, data_dir).yellow())), MONTH)
     return sketches.distinct_estimates(stored.read())
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes that carry at least a fifth of a percent of all trips."""
+    """The routes that carry at least a fifth of a percent of all trips.
+
+    A route is an ordered pair of zone ids; trips that lack either aren't counted.
+    """
     return sketches.frequent_routes(Feeds(spark, data_dir).yellow())
 
 

@@ -22,22 +22,34 @@ from meterlake.sources.feeds import (
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many uncleaned trips fail each of the thirteen checks."""
+    """How many uncleaned trips fail each of the thirteen checks.
+
+    One row per check, zeros included. It is the first thing to read about a new delivery.
+    """
     return checks.violation_counts(Feeds(spark, data_dir).yellow()).drop("share")
 
 
 def quality_by_month_and_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thirteen checks per file month and meter vendor, to trace faults to their source."""
+    """The thirteen checks per file month and meter vendor, to trace faults to their source.
+
+    ``share`` is of the vendor's rows in that month, so that large and small vendors compare.
+    """
     return checks.violation_counts(by_month(Feeds(spark, data_dir).yellow()), [*MONTH, "vendorid"])
 
 
 def quality_check_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips by the exact set of checks that they fail, to see which faults come together."""
+    """Trips by the exact set of checks that they fail, to see which faults come together.
+
+    Every trip is counted once; those that fail no check are under ``none``.
+    """
     return checks.check_overlap(Feeds(spark, data_dir).yellow())
 
 
 def violation_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five offending trips for each of the checks that are inspected by eye."""
+    """Five offending trips for each of the checks that are inspected by eye.
+
+    A count says how common a fault is; a few rows say what it is. Reruns show the same rows.
+    """
     return checks.violation_samples(Feeds(spark, data_dir).yellow())
 
 
@@ -47,25 +59,39 @@ def faulty_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def governance_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean trips that still have a bad code, distance, speed or total."""
+    """Clean trips that still have a bad code, distance, speed or total.
+
+    No cleaning rule looks at these columns, so such trips reach silver. One row per trip, with a
+    flag for each fault.
+    """
     trips = DETAILED(by_month(Feeds(spark, data_dir).yellow()))
     shown = [*MONTH, "vendorid", PICKUP, DROPOFF, "total_amount"]
     return checks.offenders(trips, shown, checks.GOVERNANCE)
 
 
 def cleaning_impact_on_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the monthly means move between no cleaning, the standard rule and the strict one."""
+    """How the monthly means move between no cleaning, the standard rule and the strict one.
+
+    Three rows per file month. They show how much the published answers owe to the choice of rule.
+    """
     cleanings = {"none": "true", "standard": STANDARD.accepts, "strict": STRICT.accepts}
     return amounts.cleaning_impact(by_month(Feeds(spark, data_dir).yellow()), cleanings)
 
 
 def amount_gap_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each vendor's totals differ from the sum of their fare components."""
+    """Why each vendor's totals differ from the sum of their fare components.
+
+    One row per vendor and likely cause, with its trips and their signed gap in cents.
+    """
     return amounts.gap_breakdown(Feeds(spark, data_dir).yellow())
 
 
 def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue net of refunds; silver overstates it, as it keeps a refunded charge."""
+    """Monthly revenue net of refunds; silver overstates it, as it keeps a refunded charge.
+
+    One row per pickup month and vendor. A reversal cancels one charge with the same journey and the
+    opposite amount.
+    """
     return refunds.restated_revenue(Feeds(spark, data_dir).yellow())
 
 
@@ -75,12 +101,20 @@ def settled_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trip records that were delivered more than once, in one file or in several."""
+    """Trip records that were delivered more than once, in one file or in several.
+
+    No layer removes them. One row per record that is equal in all 19 columns, with its number of
+    copies.
+    """
     return deliveries.repeated_records(Feeds(spark, data_dir).yellow(), list(YELLOW_COLUMNS))
 
 
 def resent_month_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each month's newest republished file removes from and adds to the first delivery."""
+    """What each month's newest republished file removes from and adds to the first delivery.
+
+    Trips have no id, so whole records are compared by their numbers of copies. A corrected trip
+    gives two rows.
+    """
     feeds = Feeds(spark, data_dir)
     first, resent = feeds.yellow(CURRENT), feeds.yellow(RESENT)
     shared = [name for name in YELLOW_COLUMNS if name in first.columns and name in resent.columns]
@@ -97,12 +131,19 @@ def resent_month_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pickup_month_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each monthly file belongs to trips that were picked up in other months."""
+    """How much of each monthly file belongs to trips that were picked up in other months.
+
+    The monthly marts book such trips in the file's month. ``months_late`` is negative for pickups
+    after it.
+    """
     return deliveries.lateness(STANDARD(by_month(Feeds(spark, data_dir).yellow())))
 
 
 def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silences of over an hour in a vendor's pickups, which hint at lost data."""
+    """Silences of over an hour in a vendor's pickups, which hint at lost data.
+
+    One row per gap between two pickups in the reporting period, whichever files they came in.
+    """
     return completeness.reporting_gaps(_vendor_hours(spark, data_dir))
 
 
@@ -112,14 +153,21 @@ def vendor_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip table's columns held against the table ``declared_columns``."""
+    """Every trip table's columns held against the table ``declared_columns``.
+
+    A column is ``missing``, ``undeclared``, of another type or case, or the ``same``.
+    ``filled_rows`` says how many values that touches.
+    """
     *tables, declared = Feeds(spark, data_dir).read_each([*TRIP_TABLES, "declared_columns"])
     delivered = {name: rows.drop(*DELIVERY_COLUMNS) for name, rows in zip(TRIP_TABLES, tables)}
     return layouts.drift_report(delivered, declared)
 
 
 def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the old layout's values would lose in a bronze table typed by the current layout."""
+    """What the old layout's values would lose in a bronze table typed by the current layout.
+
+    To be run before such a load. One row per month and column whose type differs.
+    """
     early, current = Feeds(spark, data_dir).read_each([EARLY, CURRENT])
     return layouts.cast_losses(by_month(early), dict(lower_names(current).dtypes), MONTH)
 

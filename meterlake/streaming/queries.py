@@ -21,61 +21,92 @@ from meterlake.streaming.replay import replay
 
 
 def stream_raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze, filled from files as they land."""
+    """Bronze, filled from files as they land.
+
+    Every row is stored exactly once, whatever the batches and restarts.
+    """
     [bronze] = _run(Feeds(spark, data_dir), "bronze", CURRENT)
     return bronze.read().drop(INGESTED_AT)
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One silver table, filled from feeds in two layouts by the batch job's rule."""
+    """One silver table, filled from feeds in two layouts by the batch job's rule.
+
+    It ends up with the same rows as the batch promotion, without waiting for the month's end.
+    """
     [silver] = _run(Feeds(spark, data_dir), "silver", EARLY, CURRENT)
     return silver.read()
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct trip record, once."""
+    """Every distinct trip record, once.
+
+    A copy is dropped however long after the first it arrives, also across a restart.
+    """
     [first_copies] = _run(Feeds(spark, data_dir), "first_copies", CURRENT)
     return first_copies.read().drop(*PICKUP_MONTH)
 
 
 def stream_reversal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The journeys whose charge and reversal have both arrived."""
+    """The journeys whose charge and reversal have both arrived.
+
+    Each is reported once, in whichever order and however far apart its two rows come.
+    """
     refunds, _ = _run(Feeds(spark, data_dir), "refunds", CURRENT)
     return refunds.read().drop(*PICKUP_MONTH)
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly revenue mart, kept current batch by batch."""
+    """The monthly revenue mart, kept current batch by batch.
+
+    Only the months that a batch changes are written again.
+    """
     [gold] = _run(Feeds(spark, data_dir), "monthly_revenue", CURRENT)
     return gold.read_keys_first()
 
 
 def stream_hourly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips and passengers per clock hour, with late trips counted in their own hour."""
+    """Trips and passengers per clock hour, with late trips counted in their own hour.
+
+    One row per date and hour. Past hours are corrected in place, however late their trips come.
+    """
     [gold] = _run(Feeds(spark, data_dir), "hourly_passengers", CURRENT)
     return gold.read().drop(PICKUP_YEAR)
 
 
 def stream_borough_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickups per borough over a sliding hour."""
+    """Pickups per borough over a sliding hour.
+
+    A window starts every quarter of an hour, so each clean trip counts in four.
+    """
     [gold] = _run(Feeds(spark, data_dir), "borough_demand", CURRENT, rule="yellow_taxi_detailed")
     return gold.read().drop(PICKUP_YEAR)
 
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard rule's rejections per month and vendor, with an alert above a tenth."""
+    """The standard rule's rejections per month and vendor, with an alert above a tenth.
+
+    Every received row counts once: as kept, or under the first requirement that it fails.
+    """
     [rejections] = _run(Feeds(spark, data_dir), "rejections", CURRENT)
     return rejections.read_keys_first()
 
 
 def stream_resent_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each republished month's totals according to its newest file."""
+    """Each republished month's totals according to its newest file.
+
+    Files may arrive in any order and in pieces; an older one never shows through.
+    """
     [gold] = _run(Feeds(spark, data_dir), "newest_delivery", RESENT)
     return gold.read_keys_first()
 
 
 def stream_close_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly totals by status: published once, still open, or set aside as late or ahead."""
+    """Hourly totals by status: published once, still open, or set aside as late or ahead.
+
+    Unlike the other streams, this one never corrects what it has published, and its state stays
+    small. Every clean trip is in exactly one row.
+    """
     return HourCloser(*_run(Feeds(spark, data_dir), "closed_hours", CURRENT)).account()
 
 
