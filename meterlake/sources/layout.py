@@ -52,9 +52,12 @@ class Layout:
 
 
 def read_layout(spark: SparkSession, path: str) -> Layout | None:
-    """The layout recorded for the table at ``path``, if any."""
+    """The layout recorded for the table at ``path``; None if there is none, or only half of one."""
     content = files.read_bytes(spark, f"{path}/{_SUMMARY_FILE}")
-    entries = pq.read_metadata(pa.BufferReader(content)).metadata if content else None
+    try:
+        entries = pq.read_metadata(pa.BufferReader(content or b"")).metadata
+    except pa.ArrowInvalid:
+        return None
     if not entries or _KEYS_ENTRY not in entries:
         return None
     schema = StructType.fromJson(json.loads(entries[_SCHEMA_ENTRY]))
@@ -84,5 +87,5 @@ def infer_layout(spark: SparkSession, path: str) -> Layout | None:
             raise ValueError(f"{path} holds something other than a table")
         keys.append(unquote(names[0].partition("=")[0]))
         folder = f"{folder}/{names[0]}"
-    rows = read_if_present(spark, path, mergeSchema=True)
+    rows = read_if_present(spark, path, mergeSchema=True, pathGlobFilter="[^_]*")
     return None if rows is None else Layout(keys=tuple(keys)).extended(rows.schema)

@@ -1,3 +1,4 @@
+from contextlib import suppress
 from datetime import date
 
 import pytest
@@ -8,7 +9,7 @@ from meterlake.plans.config import Dataset, LakeConfig
 from meterlake.plans.lake import Lake, sql_step
 from meterlake.quality.registry import AUDITS
 from meterlake.quality.rules import STANDARD
-from meterlake.sources import raw
+from meterlake.sources import catalog, files, parquet, raw
 from meterlake.sources.feeds import CURRENT, FOR_HIRE, ZONES, Feeds, by_month
 from tests.rows import FEBRUARY, JANUARY, MARCH, between, data_files, feed, values
 
@@ -33,6 +34,15 @@ def statuses(results) -> dict[str, str]:
     return {result.task: result.status for result in results}
 
 
+def contents(lake: Lake) -> list[tuple]:
+    """The types and rows of the lake's four tables, by path and by name, less the load time."""
+    tables = lake.tables()
+    assert len(tables) == 4
+    stored = [rows for table in tables for rows in (table.read(), lake.spark.table(table.name))]
+    frames = [rows.drop("_ingestion_timestamp") for rows in stored]
+    return [(rows.dtypes, values(rows)) for rows in frames]
+
+
 def test_a_month_runs_through_all_layers_and_a_rerun_replaces_it(spark, lake):
     for _ in range(2):
         assert [(r.task, r.status, r.row_count) for r in runs.run_month(lake, JANUARY)] == [
@@ -47,9 +57,9 @@ def test_a_month_runs_through_all_layers_and_a_rerun_replaces_it(spark, lake):
 
 def test_a_month_without_a_file_changes_nothing(lake):
     runs.run_month(lake, JANUARY)
-    files = data_files(lake.config.root)
+    stored = data_files(lake.config.root)
     assert set(statuses(runs.run_month(lake, MARCH)).values()) == {"no_input"}
-    assert data_files(lake.config.root) == files
+    assert data_files(lake.config.root) == stored
 
 
 def test_a_backfill_across_layouts_equals_the_months_one_by_one(spark):
@@ -64,13 +74,7 @@ def test_a_backfill_across_layouts_equals_the_months_one_by_one(spark):
     runs.raise_failures(runs.backfill(in_bulk, JANUARY, MARCH))
     for month in JANUARY.through(MARCH):
         runs.raise_failures(runs.run_month(one_by_one, month))
-
-    def tables(lake):
-        frames = [table.read().drop("_ingestion_timestamp") for table in lake.tables()]
-        assert len(frames) == 4
-        return [(rows.dtypes, values(rows)) for rows in frames]
-
-    assert tables(in_bulk) == tables(one_by_one)
+    assert contents(in_bulk) == contents(one_by_one)
 
 
 def test_resume_redoes_nothing_finished_and_replaces_what_is_half_written(lake):
@@ -87,6 +91,42 @@ def test_resume_redoes_nothing_finished_and_replaces_what_is_half_written(lake):
     assert values(lake.silver("yellow").read(), "mes") == [("01",), ("02",), ("02",)]
 
 
+class Stop(BaseException):
+    """Stands in for the end of the process, which no handler can catch."""
+
+
+def test_a_run_that_stops_at_every_step_ends_like_an_unbroken_one(spark, lake, monkeypatch):
+    unbroken = landed(spark, lake.dataset("yellow"))
+    runs.raise_failures(runs.run_months(unbroken))
+    stops = set()
+
+    def stop_once_per_target(module, name, last_act=lambda step, *arguments: step(*arguments)):
+        step = getattr(module, name)
+
+        def interrupted(first, target, *rest):
+            if (name, target) in stops:
+                return step(first, target, *rest)
+            stops.add((name, target))
+            last_act(step, first, target, *rest)
+            raise Stop
+
+        monkeypatch.setattr(module, name, interrupted)
+
+    def write_half(write, session, path, content):
+        write(session, path, content[: len(content) // 2])
+
+    stop_once_per_target(parquet, "_write")
+    stop_once_per_target(files, "write_bytes", write_half)
+    stop_once_per_target(catalog, "create_or_extend")
+    results = None
+    while results is None:
+        with suppress(Stop):
+            results = runs.run_months(lake, resume=True)
+    runs.raise_failures(results)
+    assert len(stops) == 20
+    assert contents(lake) == contents(unbroken)
+
+
 def test_resume_follows_a_republished_file_through_all_layers(spark):
     lake = landed(spark, Dataset("yellow", "yellow_taxi", {**MARTS, "revenue_rollup": None}))
     runs.backfill(lake, JANUARY, FEBRUARY)
