@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from meterlake.functions.sql import named
 from meterlake.schemas import PICKUP
+from meterlake.sources.merge import read_for_rewrite
 from meterlake.sources.partitions import Month
 from meterlake.sources.table import Table
 
@@ -31,7 +32,7 @@ def merge_file(table: Table, month: Month, trips: DataFrame) -> None:
     Known days are updated, new ones inserted, and days left without trips deleted.
     """
     other_parts = (
-        table.read_as(_MEMORY_COLUMNS)
+        read_for_rewrite(table, _MEMORY_COLUMNS)
         .selectExpr("pickup_date", "inline(parts)")
         .where(f"file_month <> '{month}'")
     )

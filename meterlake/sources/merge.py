@@ -11,9 +11,33 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.sql import named, quoted
 from meterlake.operators import prefilter
-from meterlake.sources.partitions import Partition, belongs_to
+from meterlake.schemas import Columns
+from meterlake.sources.partitions import WHOLE_TABLE, Partition, belongs_to
 from meterlake.sources.table import Table
 
+# Readers of a table ignore this folder inside it.
+_BACKUP = "_previous"
+
+
+def read_for_rewrite(
+    table: Table, columns: Columns, partitions: Sequence[Partition] = WHOLE_TABLE
+) -> DataFrame:
+    """The rows of partitions that are about to be replaced by something made from them.
+
+    Spark removes a partition's folder just before it moves the new one in, and a stop in between
+    would lose rows that no rerun brings back. So the rows are first copied aside. Where the last
+    rewrite didn't finish, the copy from before it counts.
+    """
+    backup = Table(table.spark, f"{table.path}/{_BACKUP}")
+    sound = [
+        partition
+        for partition in table.partitions(partitions)
+        if table.finished_at(partition) or not backup.finished_at(partition)
+    ]
+    if sound:
+        backup.replace(table.read(sound), sound)
+    return backup.read_as(columns, backup.partitions(partitions))
+
 
 def upsert(
     table: Table,
@@ -31,7 +55,8 @@ def upsert(
     try:
         partitions = [partition for partition, _ in _sizes(changes, partition_by)]
         if partitions:
-            both = _stored_and_new(table.read_as(dict(changes.dtypes), partitions), changes)
+            stored = read_for_rewrite(table, dict(changes.dtypes), partitions)
+            both = _stored_and_new(stored, changes)
             winner = F.max_by(F.struct(*changes.columns), F.struct(*version, "_is_new"))
             merged = both.groupBy(*keys).agg(winner.alias("winner")).select("winner.*")
             table.replace(merged, partitions, partition_by)

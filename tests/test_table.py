@@ -235,6 +235,28 @@ def test_upsert_updates_inserts_and_leaves_other_partitions(spark, lake):
     assert data_files(f"{table.path}/p=b") == untouched
 
 
+def test_an_upsert_that_stops_while_folders_are_swapped_loses_nothing(spark, lake, monkeypatch):
+    def upsert(*rows):
+        merge.upsert(table, small_frame(spark, rows, "k int, v int, p string"), ["k"], ["p"])
+
+    def stop_once_emptied(target, rows, *arguments):
+        if target != table:
+            return replace(target, rows, *arguments)
+        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        rows.drop("p").limit(0).write.options(**unmarked).parquet(f"{table.path}/p=a", "overwrite")
+        raise InterruptedError
+
+    table, replace = lake.gold("any", "totals"), Table.replace
+    upsert((1, 1, "a"))
+    upsert((2, 1, "a"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace", stop_once_emptied)
+        upsert((1, 2, "a"))
+    assert values(table.read()) == []
+    upsert((1, 2, "a"))
+    assert values(table.read()) == values(spark.table(table.name)) == [(1, 2, "a"), (2, 1, "a")]
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_unseen_rows_are_appended_once(table, frame, monkeypatch, broadcast_limit):
     monkeypatch.setattr(prefilter, "MAX_BROADCAST_HASHES", broadcast_limit)
