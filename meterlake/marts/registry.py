@@ -34,11 +34,16 @@ MARTS: Registry[Mart] = Registry(
         "amount_drift": Mart.across_months(
             drift.month_on_month_distance, summarize=drift.distributions
         ),
-        "route_travel_times": Mart.across_months(zones.route_travel_times),
-        "flow_rank": Mart.across_months(network.flow_rank),
-        "zone_clusters": Mart.across_months(rhythms.cluster_zones),
+        "route_travel_times": Mart.across_months(
+            zones.route_travel_times, summarize=zones.route_durations
+        ),
+        "flow_rank": Mart.across_months(network.flow_rank, summarize=network.route_counts),
+        "zone_clusters": Mart.across_months(rhythms.cluster_zones, summarize=rhythms.hour_counts),
         "forecast": Mart.across_months(
-            demand.forecast_last_week, lookups=(ZONES,), takes_period=True
+            demand.forecast_last_week,
+            summarize=demand.zone_hours,
+            lookups=(ZONES,),
+            takes_period=True,
         ),
         # This needs the columns that the rule for_hire keeps.
         "base_activity": Mart(bases.base_activity),

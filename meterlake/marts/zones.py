@@ -89,15 +89,21 @@ def top_routes(trips: DataFrame, places: int = 3) -> DataFrame:
     )
 
 
-def route_travel_times(trips: DataFrame) -> DataFrame:
-    """The exact median and 90th percentile of minutes per route and part of the day."""
+def route_durations(trips: DataFrame) -> DataFrame:
+    """The trips ``n`` per file month, route, part of the day and ``seconds``, up to a day."""
     timed = trips.where(are_places(*ROUTE)).select(
+        *MONTH,
         *ROUTE,
         *named(from_hour=f"INT(hour({PICKUP}) DIV {HOURS_PER_DAY_PART}) * {HOURS_PER_DAY_PART}"),
         trip_seconds().alias("seconds"),
     )
+    plausible = timed.where(f"seconds BETWEEN 1 AND {SECONDS_PER_DAY}")
+    return value_counts(plausible, [*MONTH, *ROUTE, "from_hour"], "seconds")
+
+
+def route_travel_times(counts: DataFrame) -> DataFrame:
+    """The exact median and 90th percentile of minutes, from :func:`route_durations`."""
     keys = [*ROUTE, "from_hour"]
-    counts = value_counts(timed.where(f"seconds BETWEEN 1 AND {SECONDS_PER_DAY}"), keys, "seconds")
     times = exact_quantiles(counts, keys, "seconds", {"p50": 50, "p90": 90}, few_values=True)
     return times.selectExpr(
         *keys, "n AS trips", "p50 / 60 AS median_minutes", "p90 / 60 AS p90_minutes"

@@ -7,22 +7,30 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import hour_start
 from meterlake.functions.sql import named
-from meterlake.schemas import PICKUP, REPORTING_PERIOD, Period
+from meterlake.schemas import MONTH, PICKUP, REPORTING_PERIOD, Period
+
+
+def zone_hours(trips: DataFrame) -> DataFrame:
+    """The ``passengers`` picked up per file month, zone and clock ``hour``."""
+    hour = hour_start(PICKUP).alias("hour")
+    passengers = named(passengers="sum(passenger_count)")
+    return trips.groupBy(*MONTH, "pulocationid", hour).agg(*passengers)
 
 
 def forecast_last_week(
-    trips: DataFrame, zones: DataFrame, period: Period = REPORTING_PERIOD
+    hours: DataFrame, zones: DataFrame, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
     """Forecast each borough's hourly passengers in the period's last week, beside the real ones.
 
-    The forecast for an hour is the median of the same hour of the week over all earlier weeks,
-    hours without trips included. A median has the least absolute error and shrugs off outages.
+    ``hours`` are :func:`zone_hours`. The forecast for an hour is the median of the same hour of
+    the week over all earlier weeks, hours without trips included. A median has the least absolute
+    error and shrugs off outages.
     """
     is_past = Period(period.start, period.end - timedelta(days=7)).holds("hour_start")
     has_history = f"bool_or({is_past} AND passengers > 0) OVER (PARTITION BY borough)"
     usual = f"median(passengers) FILTER (WHERE {is_past} AND passengers < DOUBLE('inf'))"
     return (
-        _passengers_every_hour(trips, zones, period)
+        _passengers_every_hour(hours, zones, period)
         .withColumn("has_history", F.expr(has_history))
         .where("has_history")
         .groupBy("borough", F.weekday("hour_start"), F.hour("hour_start"))
@@ -37,13 +45,11 @@ def forecast_last_week(
     )
 
 
-def _passengers_every_hour(trips: DataFrame, zones: DataFrame, period: Period) -> DataFrame:
+def _passengers_every_hour(hours: DataFrame, zones: DataFrame, period: Period) -> DataFrame:
     """The ``passengers`` picked up per borough with trips and hour of the period, zeros too."""
     boroughs = zones.selectExpr("location_id AS pulocationid", "borough").dropna()
     hourly = (
-        trips.where(period.holds(PICKUP))
-        .groupBy("pulocationid", hour_start(PICKUP).alias("hour"))
-        .agg(*named(passengers="sum(passenger_count)"))
+        hours.where(period.holds("hour"))
         .join(boroughs, "pulocationid")
         .groupBy("borough", "hour")
         .agg(*named(passengers="sum(passengers)"))

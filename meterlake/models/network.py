@@ -13,14 +13,19 @@ from meterlake.functions.clock import SECONDS_PER_DAY
 from meterlake.functions.sql import named
 from meterlake.functions.trips import are_places, trip_seconds
 from meterlake.operators.ordered import exact_quantiles, value_counts
-from meterlake.schemas import LAST_PLACE, ROUTE
+from meterlake.schemas import LAST_PLACE, MONTH, ROUTE
 
 SHORTEST_LEG_SECONDS = 60
 ORIGINS_PER_TASK = 64
 
 
-def flow_rank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
-    """Each place's PageRank, weighted by trips, with its departures and arrivals.
+def route_counts(trips: DataFrame) -> DataFrame:
+    """The trips ``n`` per file month and pair of places."""
+    return trips.where(are_places(*ROUTE)).groupBy(*MONTH, *ROUTE).agg(*named(n="count(*)"))
+
+
+def flow_rank(counts: DataFrame, damping: float = 0.85) -> DataFrame:
+    """Each place's PageRank, weighted by :func:`route_counts`, with its departures and arrivals.
 
     The scores solve the walk's balance equations directly, so they are fully converged.
     """
@@ -44,9 +49,8 @@ def flow_rank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
         )
 
     return (
-        trips.where(are_places(*ROUTE))
-        .groupBy(*ROUTE)
-        .agg(*named(n="count(*)"))
+        counts.groupBy(*ROUTE)
+        .agg(*named(n="sum(n)"))
         .groupBy()
         .applyInArrow(rank, "location_id bigint, score double, departures bigint, arrivals bigint")
     )

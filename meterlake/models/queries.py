@@ -66,7 +66,8 @@ def forecast_hourly_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     The forecast knows only the earlier weeks, so the two columns show how well it does.
     """
     feeds = Feeds(spark, data_dir)
-    return demand.forecast_last_week(DETAILED(by_month(feeds.yellow())), feeds.zones())
+    hours = demand.zone_hours(DETAILED(by_month(feeds.yellow())))
+    return demand.forecast_last_week(hours, feeds.zones())
 
 
 def cluster_zones_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,8 @@ def cluster_zones_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     Zones are compared by the shares of their pickups in each hour, so that size doesn't matter. One
     row per zone.
     """
-    return rhythms.cluster_zones(Feeds(spark, data_dir).yellow(CURRENT))
+    trips = by_month(Feeds(spark, data_dir).yellow(CURRENT))
+    return rhythms.cluster_zones(rhythms.hour_counts(trips))
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,8 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per zone. ``score`` is its PageRank, weighted by trips, and adds up to 1.
     """
-    return network.flow_rank(DETAILED(by_month(Feeds(spark, data_dir).yellow(CURRENT))))
+    trips = DETAILED(by_month(Feeds(spark, data_dir).yellow(CURRENT)))
+    return network.flow_rank(network.route_counts(trips))
 
 
 def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:

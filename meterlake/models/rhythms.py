@@ -7,15 +7,24 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.sql import named
 from meterlake.functions.trips import are_places
-from meterlake.schemas import PICKUP
+from meterlake.schemas import MONTH, PICKUP
 
 _ATTEMPT = "pulocationid bigint, trips bigint, peak_hour int, cluster int, cost double, seed int"
 
 
-def cluster_zones(trips: DataFrame, clusters: int = 4, starts: int = 10) -> DataFrame:
+def hour_counts(trips: DataFrame) -> DataFrame:
+    """The pickups ``n`` per file month, place and ``hour`` of the day."""
+    return (
+        trips.where(are_places("pulocationid") & F.col(PICKUP).isNotNull())
+        .groupBy(*MONTH, "pulocationid", F.hour(PICKUP).alias("hour"))
+        .agg(*named(n="count(*)"))
+    )
+
+
+def cluster_zones(hours: DataFrame, clusters: int = 4, starts: int = 10) -> DataFrame:
     """Group the places by how their pickups spread over the day, with k-means weighted by trips.
 
-    Spark boils the trips down to 24 counts per place, a table whose size is fixed by the map.
+    Spark boils :func:`hour_counts` down to 24 per place, a table whose size is fixed by the map.
     Each seeded start then runs on those counts to convergence, and the tightest grouping wins.
     No group is empty, and groups are numbered in order of their lowest zone id.
     """
@@ -59,9 +68,8 @@ def cluster_zones(trips: DataFrame, clusters: int = 4, starts: int = 10) -> Data
         )
 
     return (
-        trips.where(are_places("pulocationid") & F.col(PICKUP).isNotNull())
-        .groupBy("pulocationid", F.hour(PICKUP).alias("hour"))
-        .agg(*named(n="count(*)"))
+        hours.groupBy("pulocationid", "hour")
+        .agg(*named(n="sum(n)"))
         .selectExpr("*", f"explode(sequence(1, {starts})) AS seed")
         .groupBy("seed")
         .applyInArrow(attempt, _ATTEMPT)

@@ -83,8 +83,8 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group: ``n`` and, for each percent, the least value with that share at or below it.
 
-    ``counts`` are :func:`value_counts` without null values. ``few_values`` saves two shuffles
-    when the value's domain is small, such as the seconds of a day.
+    ``counts`` are :func:`value_counts` without null values; a value may have several rows.
+    ``few_values`` saves two shuffles if the value's domain is small, like the seconds of a day.
     """
     bucket = None if few_values else magnitude_band(value)
     ranked = running_totals(counts, keys, [value], ["n"], bucket)

@@ -109,7 +109,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit one independent Spark job per item concurrently; results keep the items' order."""
+    """Run one independent job per item concurrently; results keep the items' order."""
     items = list(items)
     if len(items) < 2:
         return [job(item) for item in items]

@@ -101,6 +101,16 @@ def parse_partition(keys: str, values: str) -> Partition:
     return dict(zip(names, parts))
 
 
+def common_part(partitions: Sequence[Partition]) -> Partition:
+    """The keys and values that all of the partitions share."""
+    return dict(set.intersection(*(set(partition.items()) for partition in partitions)))
+
+
+def overlap(one: Partition, other: Partition) -> bool:
+    """Whether a row can belong to both partitions."""
+    return all(one[key] == other[key] for key in one.keys() & other.keys())
+
+
 def escape(name: str) -> str:
     """``name`` as a single folder name."""
     return _RESERVED.sub(lambda match: f"%{ord(match.group()):02X}", name)

@@ -17,11 +17,19 @@ from pyspark.sql import functions as F
 from meterlake.functions.sql import literal, quoted
 from meterlake.operators.schema import align, conform
 from meterlake.schemas import Columns
-from meterlake.session import materialize
+from meterlake.session import materialize, side_by_side
 from meterlake.sources import catalog, files
 from meterlake.sources.layout import Layout, infer_layout, read_layout, write_layout
 from meterlake.sources.parquet import Written, write_no_rows, write_rows, write_tracked
-from meterlake.sources.partitions import WHOLE_TABLE, Partition, belongs_to, folder_of, partition_at
+from meterlake.sources.partitions import (
+    WHOLE_TABLE,
+    Partition,
+    belongs_to,
+    common_part,
+    folder_of,
+    overlap,
+    partition_at,
+)
 
 _FINISHED_MARKER = "_SUCCESS"
 _STREAM_LOG = "_spark_metadata"
@@ -62,7 +70,7 @@ class Table:
         return self._stored(layout, among) if layout else []
 
     def read(self, partitions: Sequence[Partition] = WHOLE_TABLE) -> DataFrame:
-        """The rows of the given partitions. Other partitions' folders aren't even listed."""
+        """The rows of the given partitions. Other partitions' files aren't even listed."""
         layout = self._existing_layout()
         reader = self.spark.read.schema(layout.schema)
         if not all(partitions) or not layout.keys or self.belongs_to_stream():
@@ -197,9 +205,11 @@ class Table:
 
     def _stored(self, layout: Layout, partitions: Sequence[Partition]) -> list[Partition]:
         """The partitions with a folder that fall under any of the given ones."""
-        patterns = {folder_of(self.path, layout.keys, partition) for partition in partitions}
-        folders = {folder for pattern in patterns for folder in files.matching(self.spark, pattern)}
-        return [partition_at(folder, layout.keys) for folder in sorted(folders)]
+        if not partitions:
+            return []
+        pattern = folder_of(self.path, layout.keys, common_part(partitions))
+        found = (partition_at(path, layout.keys) for path in files.matching(self.spark, pattern))
+        return [each for each in found if any(overlap(each, wanted) for wanted in partitions)]
 
     def _existing_layout(self) -> Layout:
         layout = self.layout()
@@ -213,8 +223,7 @@ class Table:
             leading_keys = layout.keys[: len(partition)]
             if set(partition) == set(leading_keys):
                 markers.add(self._marker(leading_keys, partition))
-        for marker in markers:
-            files.write_bytes(self.spark, marker, b"")
+        side_by_side(self.spark, lambda marker: files.write_bytes(self.spark, marker, b""), markers)
 
     def _marker(self, keys: Sequence[str], partition: Partition) -> str:
         return f"{folder_of(self.path, keys, partition)}/{_FINISHED_MARKER}"

@@ -9,7 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.models import anomalies, demand, fares, network, queries, repairs, rhythms
+from meterlake.marts.registry import MARTS
+from meterlake.models import anomalies, fares, network, queries, repairs
 from meterlake.quality.rules import DETAILED, STANDARD
 from meterlake.schemas import DROPOFF, PICKUP, ROUTE
 from meterlake.session import small_frame
@@ -114,14 +115,15 @@ def test_zone_clusters_are_converged_and_repeatable(spark, data_dir):
     distances = ((shares(counts)[:, None] - centres) ** 2).sum(axis=2)
     assert (distances[np.arange(len(zones)), zones.cluster] <= distances.min(axis=1) + 1e-12).all()
     shuffled = Feeds(spark, data_dir).yellow(CURRENT).repartition(5)
-    assert values(rhythms.cluster_zones(shuffled)) == values(result)
+    assert values(MARTS.get("zone_clusters")(by_month(shuffled))) == values(result)
 
 
 def test_zones_with_two_distinct_rhythms_make_two_clusters(spark):
     night = between("2023-01-02 23:00", "2023-01-02 23:30")
     by_day = [{"pulocationid": zone} for zone in (9, 7, 7, 7)]
     trips = feed(spark, *by_day, {"pulocationid": 5, **night})
-    assert values(rhythms.cluster_zones(trips)) == [(5, 1, 23, 0), (7, 3, 10, 1), (9, 1, 10, 1)]
+    clusters = MARTS.get("zone_clusters")(by_month(trips))
+    assert values(clusters) == [(5, 1, 23, 0), (7, 3, 10, 1), (9, 1, 10, 1)]
 
 
 def test_predicted_minutes_cover_the_newest_usable_trips(spark, data_dir):
@@ -242,7 +244,7 @@ def test_the_forecast_beats_the_boroughs_means(spark, sample_dir):
 def test_a_borough_first_seen_in_the_forecast_week_gets_no_forecast(spark):
     zones = small_frame(spark, [(1, "Old"), (2, "New")], "location_id bigint, borough string")
     trips = feed(spark, {}, {"pulocationid": 2, **between("2023-05-25 00:00", "2023-05-25 00:10")})
-    week = demand.forecast_last_week(DETAILED(by_month(trips)), zones).toPandas()
+    week = MARTS.get("forecast")(DETAILED(by_month(trips)), zones).toPandas()
     assert set(week.borough) == {"Old"} and len(week) == 168
     assert week.hour_start.min() == datetime(2023, 5, 25)
 

@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 
 from meterlake.functions.clock import month_labels
-from meterlake.marts import passengers, revenue, zones
+from meterlake.marts import passengers, revenue
 from meterlake.marts.registry import MARTS
 from meterlake.models import fares
 from meterlake.operators import prefilter
@@ -106,7 +106,7 @@ def test_a_long_backfill_tests_each_row_only_a_few_times(trips, plan_of):
         AUDITS.get("reporting_gaps"),
         checks.violation_samples,
         passengers.peak_trips_in_progress,
-        zones.route_travel_times,
+        MARTS.get("route_travel_times"),
         fares.fare_outliers,
         columns.summary,
         MARTS.get("amount_drift"),
