@@ -59,8 +59,9 @@ def _possible_new_pairs(known: DataFrame, batch: DataFrame) -> DataFrame:
     if can_broadcast(count := reversals.count()):
         return possible_matches(known, reversals, count, JOURNEY)
     new_reversals = batch.where("total_amount < 0")
-    reversed_now = possible_matches(known, new_reversals, new_reversals.count(), JOURNEY)
-    return unite([reversed_now, batch, reversals])
+    if can_broadcast(count := new_reversals.count()):
+        return unite([possible_matches(known, new_reversals, count, JOURNEY), batch, reversals])
+    return known
 
 
 def _by_pickup_month(rows: DataFrame) -> DataFrame:

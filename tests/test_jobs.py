@@ -7,7 +7,7 @@ import pytest
 from meterlake.plans import bronze_queries, jobs
 from meterlake.plans.layers import INGESTED_AT
 from meterlake.session import scratch_folder, small_frame
-from tests.rows import FEBRUARY, JANUARY, feed, values
+from tests.rows import FEBRUARY, JANUARY, MARCH, feed, values
 
 
 @pytest.fixture
@@ -147,9 +147,13 @@ def test_a_file_without_clean_trips_empties_its_month_in_every_layer(spark, lake
     assert values(gold, "mes", "total_trips") == [("02", 2)]
 
 
-def test_a_mart_across_months_is_rebuilt_from_all_of_silver(spark, lake, load, promote):
+def test_a_mart_across_months_always_covers_all_of_silver(spark, lake, load, promote):
     for month in (JANUARY, FEBRUARY):
         load(feed(spark, {}), month)
         promote(month, "revenue_rollup")
-    overall = lake.gold("yellow", "revenue_rollup").read().where("period = 'all'")
+    silver, gold = lake.silver("yellow"), lake.gold("yellow", "revenue_rollup")
+    tables = (silver.path, gold.path, gold.name)
+    for partition in (MARCH.arguments, ()):
+        assert jobs.silver_to_gold(spark, "revenue_rollup", *tables, *partition) == 10
+    overall = gold.read().where("period = 'all'")
     assert values(overall, "vendorid", "total_trips") == [(1, 2), (None, 2)]
