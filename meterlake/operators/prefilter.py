@@ -15,6 +15,7 @@ from meterlake.session import materialize
 
 # At eight bytes each, these hashes make a broadcast of some tens of megabytes.
 MAX_BROADCAST_HASHES = 2_000_000
+# About one row in this many is expected to be a repeat. No result depends on it.
 ROWS_PER_REPEAT = 100
 
 

@@ -128,7 +128,8 @@ def _attempt(dataset: str, name: str, prepare: Callable[[], Task], resume: bool)
             return TaskResult(dataset, name, UP_TO_DATE)
         row_count = task.write(due)
     except Exception as error:
-        log.error("%s: task %s failed: %s", dataset, name, error)
+        is_refusal = isinstance(error, ValueError)
+        log.error("%s: task %s failed: %s", dataset, name, error, exc_info=not is_refusal)
         return TaskResult(dataset, name, FAILED, error=error)
     log.info("%s: task %s wrote %d rows for %d months", dataset, name, row_count, len(due))
     return TaskResult(dataset, name, WRITTEN, row_count, tuple(due))
