@@ -81,11 +81,14 @@ def infer_layout(spark: SparkSession, path: str) -> Layout | None:
     """
     if files.exists(spark, f"{path}/{_TRANSACTION_LOG}"):
         raise ValueError(f"{path} has a transaction log, without which its files would be misread")
-    keys, folder = [], path
-    while names := files.subfolder_names(spark, folder):
-        if not all("=" in name for name in names):
-            raise ValueError(f"{path} holds something other than a table")
-        keys.append(unquote(names[0].partition("=")[0]))
-        folder = f"{folder}/{names[0]}"
+    if not all("=" in name for name in files.subfolder_names(spark, path)):
+        raise ValueError(f"{path} holds something other than a table")
     rows = read_if_present(spark, path, mergeSchema=True, pathGlobFilter="[^_]*")
-    return None if rows is None else Layout(keys=tuple(keys)).extended(rows.schema)
+    if rows is None:
+        return None
+    # Another writer may be moving its first month in. So keys are looked for only once data has
+    # been seen, and in all folders, as some may still be empty.
+    keys = []
+    while folders := files.matching(spark, path + "/*=*" * (len(keys) + 1)):
+        keys.append(unquote(folders[0].rpartition("/")[2].partition("=")[0]))
+    return Layout(keys=tuple(keys)).extended(rows.schema)

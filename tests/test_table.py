@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from meterlake.operators import prefilter
 from meterlake.session import side_by_side, small_frame
-from meterlake.sources import compaction, merge
+from meterlake.sources import compaction, layout, merge
 from meterlake.sources.partitions import Month, parse_partition, partitions_of, periods_of
 from meterlake.sources.table import ForeignRowsError, Table
 from tests.rows import FEBRUARY, JANUARY, MARCH, data_files, values
@@ -162,6 +162,19 @@ def test_months_can_be_written_at_the_same_time(spark, lake, frame):
     assert held(table) == [(month.month, month.partition["mes"]) for month in months]
 
 
+def test_a_table_is_recognised_while_its_first_months_are_being_moved_in(
+    spark, frame, tmp_path, monkeypatch
+):
+    def read_after_another_writer(*arguments, **options):
+        frame((1, "2023", "01")).write.partitionBy("ano", "mes").parquet(str(tmp_path), "append")
+        (tmp_path / "ano=2022").mkdir()
+        return read(*arguments, **options)
+
+    read = layout.read_if_present
+    monkeypatch.setattr(layout, "read_if_present", read_after_another_writer)
+    assert Table(spark, str(tmp_path)).layout().keys == ("ano", "mes")
+
+
 def test_registering_rewrites_nothing_and_can_be_repeated(spark, table):
     files = data_files(table.path)
     table.unregister()
