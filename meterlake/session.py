@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ from meterlake.sources import files
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Store = Callable[[DataFrame], DataFrame]
 
 MAX_CONCURRENT_JOBS = 8
 
@@ -31,6 +33,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Once a result is written, the shuffles behind it are of no use, and need not wait for the cleaner.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _borrowed_settings: Counter[tuple[SparkSession, str]] = Counter()
 _settings_lock = threading.Lock()
 
@@ -90,7 +95,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared space that lasts until the application ends."""
-    return files.make_temporary_folder(spark, shared_folder(spark), f"meterlake_{uuid.uuid4().hex}")
+    return files.make_temporary_folder(spark, shared_folder(spark), _new_name())
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a scratch folder and read them back.
+
+    Unlike a checkpoint, the table can be read by column, and Spark knows its true size when it
+    chooses how to join it.
+    """
+    return _store_in(scratch_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like :func:`stored` for intermediate results, which go when the block ends."""
+    with files.short_lived_folder(spark, shared_folder(spark), _new_name()) as folder:
+        yield partial(_store_in, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -116,3 +137,14 @@ def side_by_side(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def _new_name() -> str:
+    return f"meterlake_{uuid.uuid4().hex}"
+
+
+def _store_in(folder: str, rows: DataFrame) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/{_new_name()}"
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

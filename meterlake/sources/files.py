@@ -1,5 +1,8 @@
 """Small file operations through Hadoop, so that they work on every store that Spark can read."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Spark takes names that start with an underscore or a dot for bookkeeping, not for data.
@@ -78,6 +81,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return path
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """Make a folder that didn't exist before, and remove it when the block ends."""
+    path = make_temporary_folder(spark, parent, name)
+    try:
+        yield path
+    finally:
+        store, location = _resolve(spark, path)
+        store.delete(location, True)
+        store.cancelDeleteOnExit(location)
+
+
 def _entries(spark: SparkSession, pattern: str) -> list:
     store, location = _resolve(spark, pattern)
     return list(store.globStatus(location) or ())
