@@ -62,6 +62,12 @@ class Groups(NamedTuple):
         return result
 
 
+def totals(keys: np.ndarray, *amounts: np.ndarray) -> tuple:
+    """The distinct keys in order, and the sums of each kind of amount by key."""
+    equal = Groups.of(keys)
+    return keys[equal.heads], *(equal.reduce(np.add, amount) for amount in amounts)
+
+
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default) -> np.ndarray:
     """The values of the ``wanted`` keys in a table whose keys are sorted."""
     if not len(keys):

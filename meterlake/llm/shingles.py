@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.arrays import Groups, as_lists, bounds_of, mix, run_bounds
+from meterlake.llm.arrays import Groups, as_lists, bounds_of, mix, run_bounds, totals
 from meterlake.llm.batches import identified, map_slices
 from meterlake.llm.shards import PACKS, Shards, shards_for
 from meterlake.llm.words import Words
@@ -26,12 +26,10 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """
     texts = identified(docs)
     shards = Shards(shards_for(texts), (np.uint32, np.int64, np.bool_))
+    by_document = Shards(shards.count, (np.int64, np.int32))
     dealt = map_slices(texts, partial(_deal_shingles, shards, width), PACKS)
-    shared = (
-        shards.reduce(dealt, _count_shared, "doc_id long, shared long")
-        .groupBy("doc_id")
-        .agg(F.sum("shared").alias("shared"))
-    )
+    counts = shards.reduce(dealt, partial(_count_shared, by_document), PACKS)
+    shared = by_document.reduce(counts, totals, "doc_id long, shared long")
     one_per_id = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
     counted = one_per_id.join(shared, "doc_id", "left").fillna({"shared": 0})
     return map_slices(counted, partial(_screened_sets, width, percent), _SETS)
@@ -65,9 +63,12 @@ def _deal_shingles(shards: Shards, width: int, doc_ids: pa.Array, texts: pa.Arra
     return shards.deal(routes, hashes, ids, equal.spread(equal.sizes > 1))
 
 
-def _count_shared(hashes: np.ndarray, ids: np.ndarray, known: np.ndarray) -> tuple:
+def _count_shared(
+    by_document: Shards, hashes: np.ndarray, ids: np.ndarray, known: np.ndarray
+) -> tuple:
     equal = Groups.of(hashes)
-    return np.unique(ids[known | equal.spread(equal.sizes > 1)], return_counts=True)
+    ids, counts = np.unique(ids[known | equal.spread(equal.sizes > 1)], return_counts=True)
+    return by_document.deal(ids, ids, counts)
 
 
 def _screened_sets(
