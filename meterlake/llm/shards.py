@@ -54,6 +54,10 @@ class Shards:
         """The columns of ``PACKS`` that take records with equal ``routes`` to the same shard."""
         return self._split(self._strides[0], self.shard_of(routes), fields)
 
+    def hold(self, *fields: np.ndarray) -> tuple:
+        """Like :meth:`deal`, in one pack, for records that are only to be stored and scanned."""
+        return self._split(1, np.zeros(len(fields[0]), np.int64), fields)
+
     def delivered(self, packs: DataFrame) -> DataFrame:
         """Dealt packs after all hops but the last, so that each is for one shard."""
         for stride in self._strides[1:]:
