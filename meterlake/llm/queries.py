@@ -3,9 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import boilerplate, decontamination, near_duplicates, passages
+from meterlake.llm import (
+    boilerplate,
+    bpe,
+    decontamination,
+    extraction,
+    near_duplicates,
+    passages,
+    quality,
+    warc,
+)
+from meterlake.llm.token_counts import count_tokens
+from meterlake.session import scratch_folder
 from meterlake.sources.feeds import Feeds
 
+CONTEXT_TOKENS = 1024
+
 
 def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document that holds a passage of a benchmark item, with the item and the place."""
@@ -30,3 +43,40 @@ def boilerplate_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text without the lines that are boilerplate at its source."""
     cleaned = boilerplate.remove_boilerplate_lines(Feeds(spark, sf_dir).read("documents"))
     return cleaned.select("page.doc_id", "page.source", "n_lines", "n_removed", "page.text")
+
+
+def perplexity_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's perplexity, its quantile in its language, and whether to keep it."""
+    tables = Feeds(spark, sf_dir)
+    return quality.score_quality(tables.read("documents"), tables.read("labels"))
+
+
+def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive every page, storing equal ones once, and list what the archives then hold."""
+    folder = scratch_folder(spark)
+    warc.write_pages(Feeds(spark, sf_dir).read("pages"), folder)
+    return warc.archived_pages(warc.read_records(spark, folder))
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of their decoded text."""
+    coded = bpe.round_trip(Feeds(spark, sf_dir).read("documents"), bpe.Tokenizer.load())
+    return coded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for a model's context."""
+    counts = count_tokens(Feeds(spark, sf_dir).read("documents"), bpe.Tokenizer.load())
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's article, without its menus, notices, adverts and comments."""
+    pages = Feeds(spark, sf_dir).read("pages")
+    articles = extraction.extract_main_text(pages, extraction.train_labeller(pages))
+    return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
