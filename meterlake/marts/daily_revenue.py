@@ -51,6 +51,4 @@ def merge_file(table: Table, month: Month, trips: DataFrame) -> None:
             )
         )
     )
-    # Only a partitioned table keeps its old rows until the new ones are complete.
-    century = named(century="STRING(year(pickup_date) DIV 100)")
-    table.overwrite(days.select("*", *century), ["century"])
+    table.overwrite(days)

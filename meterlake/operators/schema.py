@@ -64,8 +64,9 @@ def converted(name: str, found: str, wanted: str) -> Column:
 def align_checked(rows: DataFrame, columns: Columns, lenient: bool = False) -> DataFrame:
     """Like :func:`align`, but no value turns null unnoticed, with or without ANSI mode.
 
-    A value that its new type can't hold fails the job. If ``lenient``, it becomes null instead
-    and is counted in a new column, ``bad_values``.
+    A value that can't be cast to its new type fails the job. If ``lenient``, it becomes null
+    instead and is counted in a new column, ``bad_values``. A cast that only drops a fraction or
+    some precision passes; :func:`rounded_values` counts those.
     """
     rows = lower_names(rows)
     risky = {
@@ -87,6 +88,36 @@ def align_checked(rows: DataFrame, columns: Columns, lenient: bool = False) -> D
     return align(checked, columns)
 
 
+def align_exactly(rows: DataFrame, columns: Columns) -> DataFrame:
+    """Like :func:`align`, but a value that wouldn't come back from its new type fails the job."""
+    rows = lower_names(rows)
+
+    def checked(name: str, found: str) -> str:
+        column, wanted = quoted(name), columns.get(name, found)
+        if found in (wanted, "void"):
+            return column
+        complaint = literal(f"Column {name} is stored as {wanted}, which would alter the value ")
+        refusal = f"raise_error({complaint} || STRING({column}))"
+        return f"IF({_survives(name, found, wanted)}, {column}, {refusal}) AS {column}"
+
+    if all(columns.get(name, found) == found for name, found in rows.dtypes):
+        return rows
+    return align(rows.selectExpr(*(checked(*column) for column in rows.dtypes)), columns)
+
+
+def rounded_values(rows: DataFrame, columns: Columns) -> dict[str, int]:
+    """How many numbers change in each column that a cast narrows. Only those columns are read."""
+    counts = [
+        f"count_if(try_cast({quoted(name)} AS {wanted}) IS NOT NULL "
+        f"AND NOT {_survives(name, found, wanted)}) AS {quoted(name)}"
+        for name, found in rows.dtypes
+        if (found in FLOATING_TYPES or found.startswith("decimal"))
+        and _can_fail(found, wanted := columns.get(name, found))
+    ]
+    found = rows.selectExpr(*counts).first().asDict() if counts else {}
+    return {name: count for name, count in found.items() if count}
+
+
 def unite(frames: Iterable[DataFrame], columns: Columns | None = None) -> DataFrame:
     """Stack frames by lower-cased name, keeping every column; absent ones are null.
 
@@ -105,3 +136,7 @@ def _can_fail(found: str, wanted: str) -> bool:
     if found in _WIDENING and wanted in _WIDENING:
         return _WIDENING.index(found) > _WIDENING.index(wanted)
     return found != wanted
+
+
+def _survives(name: str, found: str, wanted: str) -> str:
+    return f"(try_cast(try_cast({quoted(name)} AS {wanted}) AS {found}) <=> {quoted(name)})"

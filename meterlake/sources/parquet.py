@@ -68,6 +68,15 @@ def write_no_rows(rows: DataFrame, folder: str) -> None:
     rows.limit(0).write.parquet(folder, mode="overwrite")
 
 
+def write_no_partitions(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Overwrite a table with one that has no partitions, and isn't marked as finished."""
+    options = {
+        "partitionOverwriteMode": "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    }
+    rows.limit(0).write.options(**options).parquet(path, "overwrite", partitionBy=list(keys))
+
+
 def _write(
     rows: DataFrame, path: str, keys: Sequence[str], mode: str, *figures: Column
 ) -> dict[str, Any]:

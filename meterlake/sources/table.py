@@ -15,12 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.sql import literal, quoted
-from meterlake.operators.schema import align, conform
+from meterlake.operators.schema import align_exactly, conform, lower_names
 from meterlake.schemas import Columns
-from meterlake.session import materialize, side_by_side
+from meterlake.session import scratch_tables, side_by_side
 from meterlake.sources import catalog, files
 from meterlake.sources.layout import Layout, infer_layout, read_layout, write_layout
-from meterlake.sources.parquet import Written, write_no_rows, write_rows, write_tracked
+from meterlake.sources.parquet import (
+    Written,
+    write_no_partitions,
+    write_no_rows,
+    write_rows,
+    write_tracked,
+)
 from meterlake.sources.partitions import (
     WHOLE_TABLE,
     Partition,
@@ -109,22 +115,24 @@ class Table:
         """Make ``rows`` the whole content of the partitions; None means those that they fall in.
 
         A listed partition that gets no rows is emptied, and a row of an unlisted one raises
-        :class:`ForeignRowsError`. Known columns keep their stored types; new ones are added
-        without touching other partitions. A new table is partitioned by ``partition_by``, or
-        else by the partitions' own keys.
+        :class:`ForeignRowsError`. Known columns keep their stored types, and a value that its type
+        would alter fails the write; new columns are added without touching other partitions. A new
+        table is partitioned by ``partition_by``, or else by the partitions' own keys. Replacing
+        the whole table is an :meth:`overwrite`.
         """
         listed = partitions or ()
+        if not all(listed):
+            return self.overwrite(rows, partition_by)
         asked = tuple(dict.fromkeys(key for partition in listed for key in partition))
-        layout, rows = self._prepare(rows, tuple(partition_by) or asked)
+        layout, rows = self._prepare(rows, self.layout() or Layout(keys=(*partition_by,) or asked))
         if not set(asked) <= set(layout.keys):
             raise ValueError(f"{self.path} is partitioned by {layout.keys}, not by {asked}")
+        if not layout.keys:
+            return self.overwrite(rows)
         before = self._stored(layout, listed)
-        if not layout.keys and self.exists():
-            # Spark empties an unpartitioned folder first, so the rows must be safe by then.
-            rows = materialize(rows)
 
         written = self._write(rows, layout, partitions, "overwrite")
-        emptied = [each for each in before if layout.keys and each not in written.partitions]
+        emptied = [each for each in before if each not in written.partitions]
         for partition in emptied:
             write_no_rows(rows.drop(*layout.keys), folder_of(self.path, layout.keys, partition))
         self._publish(layout, written.partitions)
@@ -132,12 +140,30 @@ class Table:
         return written
 
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Written:
-        """Make ``rows`` the whole content of the table."""
-        return self.replace(rows, WHOLE_TABLE, partition_by)
+        """Make ``rows`` the whole table: its old columns, types and partitions all go.
+
+        Without ``partition_by``, it keeps those of its partition keys that the rows have. Spark
+        empties the folder first, so rows that replace others are staged in the shared folder.
+        """
+        old, rows = self.layout(), lower_names(rows)
+        keys = partition_by or [key for key in (old.keys if old else ()) if key in rows.columns]
+        layout, rows = self._prepare(rows, Layout(keys=tuple(keys)))
+        if old is None:
+            written = self._write(rows, layout, None, "overwrite")
+        else:
+            with scratch_tables(self.spark) as store:
+                staged = store(_guarded(rows, layout, WHOLE_TABLE))
+                self.unregister()
+                if layout.keys:
+                    write_no_partitions(staged, self.path, layout.keys)
+                written = self._write(staged, layout, None, "overwrite")
+        self._publish(layout, written.partitions)
+        self._mark_finished(layout, [*written.partitions, *WHOLE_TABLE])
+        return written
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Written:
         """Add ``rows`` to the table. Repeating this adds them again."""
-        layout, rows = self._prepare(rows, tuple(partition_by))
+        layout, rows = self._prepare(rows, self.layout() or Layout(keys=tuple(partition_by)))
         written = self._write(rows, layout, None, "append")
         self._publish(layout, written.partitions)
         self._mark_finished(layout, written.partitions)
@@ -159,14 +185,13 @@ class Table:
             catalog.check_name(self.spark, self.name, self.path)
             catalog.forget(self.spark, self.name)
 
-    def _prepare(self, rows: DataFrame, keys_if_new: tuple[str, ...]) -> tuple[Layout, DataFrame]:
+    def _prepare(self, rows: DataFrame, layout: Layout) -> tuple[Layout, DataFrame]:
         """Check that ``rows`` may be written; return the layout after it, and the aligned rows."""
         if self.belongs_to_stream():
             raise ValueError(f"{self.path} is written by a stream, which would hide other writes")
         if self.name:
             catalog.check_name(self.spark, self.name, self.path)
-        layout = self.layout() or Layout(keys=keys_if_new)
-        rows = align(rows, layout.columns)
+        rows = align_exactly(rows, layout.columns)
         missing = [key for key in layout.keys if key not in rows.columns]
         if missing:
             raise ValueError(f"Rows for {self.path} lack the partition columns {missing}")
