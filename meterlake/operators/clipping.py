@@ -1,22 +1,31 @@
 """A mean that outliers can't distort, by repeated sigma clipping."""
 
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterlake.functions.sql import literal, named
+from meterlake.functions.sql import named
 from meterlake.operators.ordered import value_counts
-from meterlake.session import materialize
-
-MAX_GROUPS = 10_000
+from meterlake.session import scratch_tables, stored
 
 # A value exactly on the limit stays, even if floating-point noise puts it a hair beyond.
 _NOISE = 1e-12
 # Squares summed around a point this many deviations off the mean have lost too many digits.
 _FAR_OFF = 30
 
+# What is left of a group is the interval from low to high, as values are dropped from the ends.
+# Deviations are summed around a centre and in multiples of a unit, both from the pass before. If
+# those turn out to be far off, as after dropping a huge outlier, the pass only corrects them.
+_START = {
+    "low": "DOUBLE('-inf')",
+    "high": "DOUBLE('inf')",
+    "centre": "0D",
+    "unit": "1D",
+    "rounds": "0",
+    "remeasuring": "false",
+}
+
 
 def clipped_mean(
     rows: DataFrame, keys: Sequence[str], value: str, deviations: float = 3, max_rounds: int = 20
@@ -25,81 +34,58 @@ def clipped_mean(
 
     Returns ``n``, ``n_kept``, the ``rounds`` that dropped something, and the ``mean`` and
     ``greatest`` of the kept values, which must be finite. The rows are read once, into counts per
-    distinct value. Each pass sums those counts on the cluster and brings back five numbers per
-    group, so this suits few groups of any size, such as months.
+    distinct value. Each pass joins those to a table of the limits of the groups that aren't done,
+    so there can be any number of groups of any size.
     """
-    label = f"to_json(struct({', '.join(keys)})) AS label"
-    counts = materialize(value_counts(rows, keys, value).selectExpr("*", label))
-    labels = counts.select("label").distinct().take(MAX_GROUPS + 1)
-    if len(labels) > MAX_GROUPS:
-        raise ValueError(f"Can't clip more than {MAX_GROUPS} groups at once")
-    groups = {row.label: _Kept() for row in labels}
-
-    is_kept = f"{value} BETWEEN kept.low AND kept.high"
+    with scratch_tables(rows.sparkSession) as store:
+        counted = value_counts(rows, keys, value)
+        counts = store(counted.select(F.struct(*keys).alias("key"), F.col(value).alias("x"), "n"))
+        sizes = counts.groupBy("key").agg(*named(n_all="sum(n)"))
+        groups = store(sizes.select("*", *named(**_START, done="false")))
+        while True:
+            narrowed = _narrowed(counts, groups.where("NOT done"), deviations, max_rounds)
+            groups = store(narrowed.unionByName(groups.where("done"), allowMissingColumns=True))
+            if groups.where("NOT done").isEmpty():
+                outcome = ["n_all AS n", "n_kept", "rounds", "mean", "greatest"]
+                return stored(groups.selectExpr("key.*", *outcome))
+
+
+def _narrowed(
+    counts: DataFrame, groups: DataFrame, deviations: float, max_rounds: int
+) -> DataFrame:
+    """The groups after one pass, with the figures of what they kept before it."""
     moments = named(
-        least=f"min({value})",
-        greatest=f"max({value})",
-        mean=f"sum(n * {value}) / sum(n)",
-        offset=f"sum(n * ({value} - kept.centre) / kept.unit) / sum(n)",
-        square=f"sum(n * pow(({value} - kept.centre) / kept.unit, 2)) / sum(n)",
+        n_kept="sum(n)",
+        least="min(x)",
+        greatest="max(x)",
+        mean="sum(n * x) / sum(n)",
+        offset="sum(n * (x - centre) / unit) / sum(n)",
+        square="sum(n * pow((x - centre) / unit, 2)) / sum(n)",
     )
-    active = list(groups)
-    while active := [label for label in active if groups[label].rounds < max_rounds]:
-        remaining = _with_limits(counts, {label: groups[label] for label in active}).where(is_kept)
-        measured = remaining.groupBy("label").agg(*moments).collect()
-        active = [row.label for row in measured if groups[row.label].narrow(row, deviations)]
-
-    outcome = named(
-        n="sum(n)",
-        n_kept=f"sum(n) FILTER (WHERE {is_kept})",
-        rounds="INT(max(kept.rounds))",
-        mean=f"sum(n * {value}) FILTER (WHERE {is_kept}) / sum(n) FILTER (WHERE {is_kept})",
-        greatest=f"max({value}) FILTER (WHERE {is_kept})",
+    verdict = named(
+        spread="sqrt(greatest(square - offset * offset, 0))",
+        reach=f"{deviations}D * spread * unit * {1 + _NOISE}D",
+        goes_on=f"least < greatest AND rounds < {max_rounds}",
+        accurate=f"abs(offset) < {_FAR_OFF} * spread AND spread < DOUBLE('inf')",
+        again="goes_on AND NOT (accurate OR remeasuring)",
+        new_low="greatest(low, nanvl(mean - reach, low))",
+        new_high="least(high, mean + reach)",
+        drops="goes_on AND NOT again AND (least < new_low OR greatest > new_high)",
+    )
+    following = named(
+        low="IF(drops, new_low, low)",
+        high="IF(drops, new_high, high)",
+        centre="mean",
+        unit="greatest - least",
+        rounds="rounds + INT(drops)",
+        remeasuring="again",
+        done="NOT (drops OR again)",
+    )
+    return (
+        counts.join(groups, "key")
+        .where("x BETWEEN low AND high")
+        .groupBy("key", "n_all", *_START)
+        .agg(*moments)
+        .select("*", *verdict)
+        .select("key", "n_all", "n_kept", "mean", "greatest", *following)
     )
-    return _with_limits(counts, groups or {"": _Kept()}).groupBy(*keys).agg(*outcome)
-
-
-@dataclass
-class _Kept:
-    """What is left of a group: always an interval, since values are dropped from the ends.
-
-    Deviations are summed around ``centre`` and in multiples of ``unit``, to keep them accurate.
-    Both come from the pass before. If they turn out to be far off, as after dropping a huge
-    outlier, that pass only corrects them and the group is ``remeasuring``.
-    """
-
-    low: float = -math.inf
-    high: float = math.inf
-    centre: float = 0.0
-    unit: float = 1.0
-    rounds: int = 0
-    remeasuring: bool = False
-
-    def narrow(self, measured: Row, deviations: float) -> bool:
-        """Take in one pass's figures. Return False once nothing more is to be dropped."""
-        if measured.least == measured.greatest:
-            return False
-        spread = math.sqrt(max(measured.square - measured.offset * measured.offset, 0.0))
-        accurate = abs(measured.offset) < _FAR_OFF * spread < math.inf
-        reach = deviations * spread * self.unit * (1 + _NOISE)
-        self.centre, self.unit = measured.mean, measured.greatest - measured.least
-        self.remeasuring = not (accurate or self.remeasuring)
-        if self.remeasuring:
-            return True
-        low, high = measured.mean - reach, measured.mean + reach
-        if not (measured.least < low or measured.greatest > high):
-            return False
-        self.low, self.high = max(self.low, low), min(self.high, high)
-        self.rounds += 1
-        return True
-
-
-def _with_limits(counts: DataFrame, groups: Mapping[str, _Kept]) -> DataFrame:
-    """Give each count its group's state as ``kept``, from a constant rather than by a join."""
-
-    def as_struct(kept: _Kept) -> str:
-        fields = (f"DOUBLE('{float(number)!r}') AS {name}" for name, number in vars(kept).items())
-        return f"struct({', '.join(fields)})"
-
-    entries = ", ".join(f"{literal(label)}, {as_struct(kept)}" for label, kept in groups.items())
-    return counts.selectExpr("*", f"map({entries})[label] AS kept")
