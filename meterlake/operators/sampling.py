@@ -1,4 +1,4 @@
-"""A stratified sample of exact size that depends on nothing but the rows' values."""
+"""A repeatable stratified sample of exact size, for which little but the sample is shuffled."""
 
 from collections.abc import Sequence
 
@@ -6,70 +6,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.sql import named, quoted
+from meterlake.operators.lookups import join_lookup
 from meterlake.operators.ordered import running_totals
 from meterlake.session import materialize
 
-# Copies of one record that a task numbers in one go, and draws that it ranks in one go.
+# About how many tickets a task ranks in one go.
 BATCH = 50_000
-MAX_BROADCAST_STRATA = 100_000
 
 
 def stratified_sample(
-    rows: DataFrame, strata: Sequence[str], one_in: int = 100, seed: int = 0, margin: float = 6.0
+    rows: DataFrame,
+    strata: Sequence[str],
+    row_key: str,
+    one_in: int = 100,
+    seed: int = 0,
+    margin: float = 6.0,
 ) -> DataFrame:
     """Draw one in ``one_in`` rows, rounded up, from every stratum, without replacement.
 
     Adds ``sample_no``, counting from 1 in each stratum, and ``weight``, the rows that a drawn one
-    stands for. Every row gets a lottery ticket, a hash of its values and of which copy of them it
-    is, and the lowest tickets win. So neither row order nor a retried task changes the sample.
+    stands for. Every row gets a lottery ticket, a hash of its values, and the lowest tickets win.
+    The column ``row_key`` must tell copies apart, as a row's place in its file does, and is
+    dropped. So neither the way the scan is split nor a retried task changes the sample.
 
-    Only tickets below a cut-off, ``margin`` deviations beyond the expected one, are ranked. If
-    that leaves a stratum short, all tickets are, with the same outcome.
+    Only tickets below a cut-off, ``margin`` deviations beyond the expected one, leave the scan. If
+    that leaves a stratum short, all tickets are ranked, with the same outcome.
     """
-    keyed = rows.withColumn("_stratum", F.struct(*strata))
+    hashed = F.xxhash64(F.lit(seed), *map(quoted, rows.columns))
+    keyed = rows.withColumns(
+        {"_stratum": F.struct(*strata), "_ticket": F.shiftrightunsigned(hashed, 11) / 2.0**53}
+    )
     sizes = materialize(
         keyed.groupBy("_stratum").agg(
             *named(_size="count(*)", _wanted=f"(count(*) + {one_in - 1}) DIV {one_in}")
         )
     )
-    stratum_count, all_wanted = sizes.agg(F.count("*"), F.sum("_wanted")).first()
-    if stratum_count <= MAX_BROADCAST_STRATA:
-        sizes = F.broadcast(sizes)
-
-    columns = [quoted(name) for name in rows.columns]
-    records = (
-        rows.groupBy(*columns)
-        .agg(*named(_copies="count(*)"))
-        .withColumn("_stratum", F.struct(*strata))
-        .join(sizes, "_stratum")
-    )
-    drawn = _draw(records, columns, seed, f"(_wanted + {margin} * (sqrt(_wanted) + 3)) / _size")
-    if drawn.count() < (all_wanted or 0):
-        drawn = _draw(records, columns, seed, "1")
-    others = [quoted(name) for name in rows.columns if name not in strata]
+    entered = join_lookup(keyed, sizes, "_stratum")
+    cutoff = f"(_wanted + {margin} * (sqrt(_wanted) + 3)) / _size"
+    drawn = _draw(entered.where(f"_ticket < {cutoff}"), row_key)
+    if drawn.count() < (sizes.agg(F.sum("_wanted")).first()[0] or 0):
+        drawn = _draw(entered, row_key)
+    others = [quoted(name) for name in rows.columns if name not in (*strata, row_key)]
     return drawn.selectExpr(*strata, "sample_no", "_size / _wanted AS weight", *others)
 
 
-def _draw(records: DataFrame, columns: Sequence[str], seed: int, cutoff: str) -> DataFrame:
-    def ticket(copy: str) -> str:
-        return f"shiftrightunsigned(xxhash64({seed}, {', '.join(columns)}, {copy}), 11) / {2**53}D"
-
-    # A record with very many copies is cut into batches, which the rebalance spreads over tasks.
-    entrants = (
-        records.where(f"_copies > 1 OR {ticket('1L')} < {cutoff}")
-        .selectExpr("*", f"explode(sequence(1L, _copies, {BATCH}L)) AS _first")
-        .hint("rebalance")
-        .selectExpr("*", f"least(_first + {BATCH - 1}, _copies) AS _last")
-        .selectExpr("*", "explode(sequence(_first, _last)) AS _copy")
-        .selectExpr("*", f"{ticket('_copy')} AS _ticket", "1L AS _entrants")
-        .where(f"_ticket < {cutoff}")
-    )
+def _draw(entrants: DataFrame, row_key: str) -> DataFrame:
     ranked = running_totals(
-        entrants,
+        materialize(entrants.selectExpr("*", "1L AS _entrants")),
         ["_stratum"],
-        ["_ticket", *columns, "_copy"],
+        ["_ticket", row_key],
         ["_entrants"],
         F.expr(f"floor(_ticket * _size / {BATCH})"),
     ).withColumnRenamed("_entrants_so_far", "sample_no")
-    winners = ranked.where("sample_no <= _wanted")
-    return materialize(winners.select(*columns, "sample_no", "_size", "_wanted"))
+    return materialize(ranked.where("sample_no <= _wanted"))

@@ -130,7 +130,9 @@ def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     It is for exploring on one machine. Even the smallest vendor is in it, and ``weight`` is the
     number of trips that a row stands for.
     """
-    return stratified_sample(_silver(spark, data_dir), [*MONTH, "vendorid"])
+    clean = by_month(Feeds(spark, data_dir).located_yellow()).where(STANDARD.accepts)
+    trips = clean.select(*STANDARD.columns, *MONTH, "origin")
+    return stratified_sample(trips, [*MONTH, "vendorid"], "origin")
 
 
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,9 @@ RATES = {
 LAST_PLACE = 263
 LAST_ZONE = 265
 
+# A column for the path of a row's file. A filter on it makes the scan skip the other files.
+SOURCE_FILE = "_source_file"
+
 STANDARD_RATE = 1
 LAST_RATE = max(RATES)
 MAX_PASSENGERS = 6
@@ -97,7 +100,7 @@ class Period:
         return f"sequence(DATE '{self.start}', DATE '{self.end}' - 1, INTERVAL 1 DAY)"
 
     def holds(self, time: str) -> str:
-        """A SQL predicate on the column ``time`` that Parquet scans can push down."""
+        """A SQL predicate that the column ``time`` lies in the period."""
         return f"({time} >= TIMESTAMP_NTZ '{self.start}' AND {time} < TIMESTAMP_NTZ '{self.end}')"
 
 

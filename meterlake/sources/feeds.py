@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.clock import month_labels
 from meterlake.functions.sql import named
 from meterlake.operators.schema import lower_names, unite
-from meterlake.schemas import YELLOW_COLUMNS
+from meterlake.schemas import SOURCE_FILE, YELLOW_COLUMNS
 from meterlake.session import side_by_side
 from meterlake.sources.partitions import Month, periods_of
 
@@ -59,6 +59,16 @@ class Feeds:
         """Street-taxi tables as one frame in declared types; by default all first deliveries."""
         return unite(self.read_each(tables or (EARLY, CURRENT)), YELLOW_COLUMNS)
 
+    def located_yellow(self) -> DataFrame:
+        """Like :meth:`yellow`, with ``SOURCE_FILE`` and an ``origin`` that no two rows share."""
+        tables, path = (EARLY, CURRENT), F.col("_metadata.file_path").alias(SOURCE_FILE)
+        place = named(file="_metadata.file_name", row="_metadata.row_index")
+        located = (
+            rows.select("*", path, F.struct(F.lit(table).alias("table"), *place).alias("origin"))
+            for table, rows in zip(tables, self.read_each(tables))
+        )
+        return unite(located, YELLOW_COLUMNS)
+
     def zones(self) -> DataFrame:
         return lower_names(self.read(ZONES))
 
