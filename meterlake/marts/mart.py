@@ -19,6 +19,9 @@ class Mart:
             other mart is replaced whole.
         summarize: reduces trips to a few rows per file month, which ``build`` then takes in their
             place. A run stores those rows, so that it reads only the months that have changed.
+        per_day: like ``summarize``, but gives rows per ``trip_date`` that draw on the trips of any
+            file that were picked up that day or the day before. A run redoes only the days that
+            its months touch.
         takes_period: ``build`` has a ``period``, for which a lake passes its reporting period.
     """
 
@@ -26,15 +29,25 @@ class Mart:
     lookups: tuple[str, ...] = ()
     by_month: bool = True
     summarize: Callable[[DataFrame], DataFrame] | None = None
+    per_day: Callable[[DataFrame], DataFrame] | None = None
     takes_period: bool = False
 
     @classmethod
     def across_months(cls, build: Callable[..., DataFrame], **options) -> "Mart":
         return cls(build, by_month=False, **options)
 
+    @classmethod
+    def of_days(
+        cls,
+        per_day: Callable[[DataFrame], DataFrame],
+        build: Callable[[DataFrame], DataFrame] = lambda days: days,
+    ) -> "Mart":
+        return cls(build, by_month=False, per_day=per_day)
+
     def __call__(self, trips: DataFrame, *lookups: DataFrame) -> DataFrame:
         """The mart's rows for ``trips``, with nothing stored on the way."""
-        return self.build(self.summarize(trips) if self.summarize else trips, *lookups)
+        reduce = self.summarize or self.per_day
+        return self.build(reduce(trips) if reduce else trips, *lookups)
 
     def for_period(self, period: Period) -> "Mart":
         """The same mart for another reporting period."""

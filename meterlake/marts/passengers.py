@@ -50,7 +50,7 @@ def peak_trips_in_progress(trips: DataFrame) -> DataFrame:
     minutes = materialize(_contending_minutes(events))
     so_far = "sum(step) OVER (PARTITION BY minute ORDER BY instant)"
     return (
-        possible_matches(events, minutes, minutes.count(), ["minute"])
+        possible_matches(events, minutes, ["minute"])
         .groupBy("minute", "instant")
         .agg(*named(step="sum(step)"))
         .join(minutes, "minute")

@@ -1,6 +1,6 @@
 """The marts that a configuration can ask for by name."""
 
-from meterlake.marts import bases, passengers, revenue, zones
+from meterlake.marts import bases, passengers, revenue, waits, zones
 from meterlake.marts.mart import Mart
 from meterlake.models import demand, fares, network, rhythms
 from meterlake.profiling import drift, sketches
@@ -22,7 +22,7 @@ MARTS: Registry[Mart] = Registry(
         "daily_revenue_trend": Mart.across_months(
             revenue.daily_revenue_trend, summarize=revenue.day_totals, takes_period=True
         ),
-        "peak_trips_in_progress": Mart.across_months(passengers.peak_trips_in_progress),
+        "peak_trips_in_progress": Mart.of_days(passengers.peak_trips_in_progress),
         # These need the columns that the rule yellow_taxi_detailed keeps.
         "payment_tips": Mart(revenue.payment_tips),
         "zone_revenue": Mart(zones.zone_revenue, lookups=(ZONES,)),
@@ -37,6 +37,7 @@ MARTS: Registry[Mart] = Registry(
         "route_travel_times": Mart.across_months(
             zones.route_travel_times, summarize=zones.route_durations
         ),
+        "next_pickup_wait": Mart.across_months(waits.next_pickup_wait),
         "flow_rank": Mart.across_months(network.flow_rank, summarize=network.route_counts),
         "zone_clusters": Mart.across_months(rhythms.cluster_zones, summarize=rhythms.hour_counts),
         "forecast": Mart.across_months(

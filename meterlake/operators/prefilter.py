@@ -1,69 +1,75 @@
 """Sparing a large frame its shuffle when only a few of its rows can matter.
 
-Hashes of the few are broadcast and pick rows out where they are read. The hashes are counted
-first, and if they are too many, every row is let through. Either way no row that matters is lost,
-and the exact comparison is left to the caller.
+A Bloom filter of the few is sized by their count, broadcast, and picks rows out where they are
+read. No row that matters is lost, and the exact comparison is left to the caller.
+
+The few may be too many for one filter. If the rows name their ``SOURCE_FILE``, a shuffle of hashes
+then finds which files hold them, and each group of files is read with a filter of its own. Without
+that column, the one filter just lets more rows through.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.sql import quoted
-from meterlake.session import materialize
-
-# At eight bytes each, these hashes make a broadcast of some tens of megabytes.
-MAX_BROADCAST_HASHES = 2_000_000
-# About one row in this many is expected to be a repeat. No result depends on it.
-ROWS_PER_REPEAT = 100
+from meterlake.schemas import SOURCE_FILE
+from meterlake.session import Store, side_by_side, stored
 
+# A filter has at most this many cells of 64 bits, which make a broadcast of some tens of megabytes.
+MAX_FILTER_CELLS = 1 << 20
+# With this many hashes in a cell, about one in a hundred other rows gets through.
+HASHES_PER_CELL = 5
 
-def can_broadcast(row_count: int) -> bool:
-    """Whether the hashes of that many rows may be sent to every executor."""
-    return row_count <= MAX_BROADCAST_HASHES
+_BITS = " | ".join(f"shiftleft(1L, INT(shiftright(_hash, {at}) & 63))" for at in range(40, 64, 6))
 
 
 def possible_matches(
-    rows: DataFrame, wanted: DataFrame, wanted_count: int, columns: Sequence[str]
+    rows: DataFrame, wanted: DataFrame, columns: Sequence[str], store: Store = stored
 ) -> DataFrame:
     """At least those of ``rows`` that equal a row of ``wanted`` in ``columns``, nulls included."""
-    if not can_broadcast(wanted_count):
-        return rows
-    return _join_hashes(rows, _hashes(wanted, columns).distinct(), columns, "semi")
+    return _pick(rows, store(wanted.select(_hash(columns)).distinct()), columns, store)
 
 
-def flag_possible_matches(
-    rows: DataFrame, wanted: DataFrame, columns: Sequence[str], flag: str
-) -> DataFrame:
-    """All of ``rows``, with a ``flag`` that is true for the :func:`possible_matches`."""
-    hashes = materialize(_hashes(wanted, columns).distinct())
-    if not can_broadcast(hashes.count()):
-        return rows.withColumn(flag, F.lit(True))
-    joined = _join_hashes(rows, hashes, columns, "left")
-    return joined.withColumn(flag, F.col("_hash").isNotNull()).drop("_hash")
+def possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """At least those of ``rows`` that equal another in ``columns``; only hashes are shuffled."""
+    repeated = rows.groupBy(_hash(columns)).count().where("count > 1")
+    return _pick(rows, stored(repeated.drop("count")), columns, stored)
 
 
-def possible_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """At least those of ``rows`` that equal another of them in ``columns``.
+def _pick(rows: DataFrame, hashes: DataFrame, columns: Sequence[str], store: Store) -> DataFrame:
+    needed = hashes.count() // HASHES_PER_CELL + 1
+    cell = F.pmod("_hash", F.lit(min(2 * needed, MAX_FILTER_CELLS))).alias("_cell")
+
+    def sift(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+        bloom = hashes.groupBy(cell).agg(F.expr(f"bit_or({_BITS}) AS _set"))
+        hashed = rows.select("*", _hash(columns)).select("*", cell)
+        passed = hashed.join(F.broadcast(bloom), "_cell").where(f"({_BITS}) & ~_set = 0")
+        return passed.select(*map(quoted, rows.columns))
 
-    Only hashes are shuffled to find them. That pass is skipped if the rows are so many that the
-    usual share of repeats would be too large to broadcast.
-    """
-    if not can_broadcast(rows.count() // ROWS_PER_REPEAT):
-        return rows
-    counts = _hashes(rows, columns).groupBy("_hash").count()
-    hashes = materialize(counts.where("count > 1").drop("count"))
-    return _join_hashes(rows, hashes, columns, "semi") if can_broadcast(hashes.count()) else rows
+    if needed <= MAX_FILTER_CELLS or SOURCE_FILE not in rows.columns:
+        return sift(rows, hashes)
+    by_file = rows.select(_hash(columns), SOURCE_FILE).distinct()
+    located = store(by_file.join(hashes, "_hash", "semi"))
 
+    def sift_files(paths: list[str]) -> DataFrame:
+        among = F.col(SOURCE_FILE).isin(paths)
+        return store(sift(rows.where(among), located.where(among)))
 
-def _hashes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.select(_hash(columns).alias("_hash"))
+    return reduce(DataFrame.union, side_by_side(rows.sparkSession, sift_files, _groups(located)))
 
 
-def _join_hashes(rows: DataFrame, hashes: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
-    return rows.join(F.broadcast(hashes), _hash(columns) == F.col("_hash"), how)
+def _groups(located: DataFrame) -> list[list[str]]:
+    """The files in groups whose hashes about fill a filter."""
+    groups, so_far = defaultdict(list), 0
+    for path, count in sorted(located.groupBy(SOURCE_FILE).count().collect()):
+        groups[so_far // (MAX_FILTER_CELLS * HASHES_PER_CELL)].append(path)
+        so_far += count
+    return list(groups.values())
 
 
 def _hash(columns: Sequence[str]) -> Column:
-    return F.xxhash64(*map(quoted, columns))
+    return F.xxhash64(*map(quoted, columns)).alias("_hash")

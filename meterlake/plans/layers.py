@@ -3,6 +3,7 @@
 Bronze and silver are narrow: a scan, a projection, a filter and a write, with no shuffle.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,16 +12,20 @@ from pyspark.sql.types import DataType
 
 from meterlake.functions.sql import quoted
 from meterlake.marts.mart import Mart
-from meterlake.operators.schema import align_checked, conform, lower_names, unite
+from meterlake.operators.schema import align_checked, conform, lower_names, rounded_values, unite
 from meterlake.quality import rules
-from meterlake.schemas import MONTH, Columns
+from meterlake.schemas import MONTH, PICKUP, SOURCE_FILE, Columns
+from meterlake.session import stored
 from meterlake.sources.feeds import by_month
 from meterlake.sources.parquet import Written
 from meterlake.sources.partitions import WHOLE_TABLE, Month, Partition, months_in
 from meterlake.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 INGESTED_AT = "_ingestion_timestamp"
 SUMMARY_SUFFIX = ".summary"
+DAYS_SUFFIX = ".days"
 
 
 def bronze_rows(
@@ -34,7 +39,8 @@ def bronze_rows(
 
     ``deliveries`` has one frame per layout, each with its partition columns. With ``declared``,
     the result has exactly those columns. Otherwise a column's type is the one it first came in,
-    and new columns are added. A value that its type can't hold fails the load unless ``lenient``.
+    and new columns are added. A value that can't be cast fails the load unless ``lenient``. Numbers
+    that a narrower type cuts off or rounds are stored that way, and counted in a warning.
     """
     types = _agreed_types(bronze, declared or {})
     typed = []
@@ -43,6 +49,8 @@ def bronze_rows(
             wanted = [name for name in rows.columns if name in declared or name in partition_by]
             rows = rows.selectExpr(*map(quoted, wanted))
         types = dict(rows.dtypes) | types
+        for name, count in rounded_values(rows, types).items():
+            log.warning("%s: %d values of %s change as %s", bronze.path, count, name, types[name])
         typed.append(align_checked(rows, types, lenient))
     rows = unite(typed)
     if declared:
@@ -85,6 +93,9 @@ def build_mart(
 ) -> Written:
     """Store the mart of the source's partitions. Lookups come from ``lookup``, else the catalog."""
     lookups = [(lookup or source.spark.table)(name) for name in mart.lookups]
+    if mart.per_day:
+        days = _by_day(mart.per_day, source, target, partitions)
+        return target.overwrite(mart.build(days, *lookups))
     if mart.summarize:
         source = _summarized(mart.summarize, source, target, partitions)
 
@@ -109,6 +120,40 @@ def _summarized(
     return summary
 
 
+def _by_day(
+    per_day: rules.Step, source: Table, target: Table, partitions: Sequence[Partition]
+) -> DataFrame:
+    """The rows per day that are kept beside ``target``, redone where a partition has changed.
+
+    The summary notes which days each partition reaches, and when it was read. A stored day holds
+    while those notes are the ones it was made from, so an interrupted run leaves nothing stale.
+    """
+    keys = source.layout().keys
+
+    def days_reached(trips: DataFrame) -> DataFrame:
+        pickups = trips.select(*keys, F.to_date(PICKUP).alias("day")).dropna().distinct()
+        reach = "explode(array(day, day + 1)) AS trip_date"
+        return pickups.selectExpr("*", reach, "current_timestamp() AS read_at")
+
+    reached = _summarized(days_reached, source, target, partitions).read()
+    versions = reached.groupBy("trip_date").agg(
+        F.bit_xor(F.xxhash64(*keys, "day", "read_at")).alias("version")
+    )
+    days = Table(target.spark, target.path.rstrip("/") + DAYS_SUFFIX)
+    kept = days.read() if days.exists() else versions.limit(0)
+    valid = kept.join(versions, versions.columns, "semi")
+    due = stored(versions.join(valid, "trip_date", "anti"))
+
+    needed = reached.join(due, "trip_date", "semi")
+    holders = [row.asDict() for row in needed.select(*keys).distinct().collect()]
+    on_days = F.to_date(PICKUP).isin([row.day for row in needed.select("day").distinct().collect()])
+    trips = source.read(holders).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+    found = per_day(trips.where(on_days).drop(INGESTED_AT))
+    renewed = due.join(found.select("trip_date", F.struct("*").alias("found")), "trip_date", "left")
+    days.overwrite(renewed if valid.isEmpty() else renewed.unionByName(valid))
+    return days.read().where("found IS NOT NULL").select("found.*")
+
+
 def _agreed_types(bronze: Table, declared: Columns) -> dict[str, str]:
     """The stored and the declared types together. Where both name a column, they must agree."""
     layout = bronze.layout()

@@ -92,7 +92,7 @@ def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per pickup month and vendor. A reversal cancels one charge with the same journey and the
     opposite amount.
     """
-    return refunds.restated_revenue(Feeds(spark, data_dir).yellow())
+    return refunds.restated_revenue(Feeds(spark, data_dir).located_yellow())
 
 
 def settled_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,8 @@ def repeated_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     No layer removes them. One row per record that is equal in all 19 columns, with its number of
     copies.
     """
-    return deliveries.repeated_records(Feeds(spark, data_dir).yellow(), list(YELLOW_COLUMNS))
+    feed = Feeds(spark, data_dir).located_yellow()
+    return deliveries.repeated_records(feed, list(YELLOW_COLUMNS))
 
 
 def resent_month_diff(spark: SparkSession, data_dir: str) -> DataFrame:

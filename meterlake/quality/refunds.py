@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import is_finite
 from meterlake.functions.sql import named, none_null
-from meterlake.operators.prefilter import flag_possible_matches
+from meterlake.operators.prefilter import possible_matches
 from meterlake.quality.rules import STANDARD
 from meterlake.schemas import JOURNEY, MONTH, PICKUP
 from meterlake.sources.feeds import by_month
@@ -17,6 +17,14 @@ from meterlake.sources.feeds import by_month
 # A journey with a null in it can't be recognised, so it matches nothing.
 _COMPLETE = none_null(JOURNEY)
 _COUNTS = {"charges": "count_if(total_amount > 0)", "reversals": "count_if(total_amount < 0)"}
+_RESTATED = {
+    "charges": "sum(charges)",
+    "reversals": "sum(reversals)",
+    "matched": "sum(pairs)",
+    "charged_amount": "sum(charges * amount)",
+    "refunded_amount": "sum(pairs * amount)",
+    "net_amount": "sum((charges - pairs) * amount)",
+}
 
 
 def charges_and_reversals(trips: DataFrame, **more: str) -> DataFrame:
@@ -31,45 +39,40 @@ def charges_and_reversals(trips: DataFrame, **more: str) -> DataFrame:
     )
 
 
-def refunded_journeys(trips: DataFrame) -> DataFrame:
-    """The complete journeys, with their ``amount``, that were both charged and paid back."""
-    counts = charges_and_reversals(trips.where(_COMPLETE))
-    return counts.where("charges > 0 AND reversals > 0").select(*JOURNEY, "amount")
+def restated_revenue(trips: DataFrame) -> DataFrame:
+    """Revenue per pickup month and vendor, before and after refunds cancel their charges."""
+    return restated_months(restated_days(trips))
 
 
-def restated_revenue(trips: DataFrame) -> DataFrame:
-    """Revenue per pickup month and vendor, before and after refunds cancel their charges.
+def restated_days(trips: DataFrame) -> DataFrame:
+    """Charges, reversals and their pairs per day of pickup, which no pair crosses, and vendor.
 
-    A reversal cancels one charge, from whichever file. Rows that can't be part of a pair have
-    their journey blanked, so that tasks merge them before the shuffle.
+    A reversal cancels one charge, from whichever file. All rows are counted by amount alone, and
+    only those that may belong to a reversal's journey are shuffled with theirs.
     """
     dated = trips.where(f"{none_null(['vendorid', PICKUP])} AND total_amount <> 0")
-    keys = named(
-        pickup_month=f"trunc(DATE({PICKUP}), 'month')",
-        amount="abs(total_amount)",
-        **{f"journey_{name}": f"IF(may_pair, {name}, NULL)" for name in JOURNEY},
+    paid = dated.where(is_finite("total_amount"))
+    complete, day = paid.where(_COMPLETE), F.to_date(PICKUP).alias("trip_date")
+    involved = possible_matches(complete, complete.where("total_amount < 0"), JOURNEY)
+    pairs = charges_and_reversals(involved).select(
+        day, "vendorid", "amount", F.least("charges", "reversals").alias("pairs")
     )
+    single = paid.select(day, "vendorid", F.abs("total_amount").alias("amount"), "total_amount")
     return (
-        flag_possible_matches(dated, dated.where("total_amount < 0"), JOURNEY, "may_pair")
-        .where(is_finite("total_amount"))
-        .withColumn("may_pair", F.expr(f"may_pair AND {_COMPLETE}"))
-        .groupBy("vendorid", "may_pair", *keys)
-        .agg(*named(**_COUNTS))
-        .withColumn("pairs", F.expr("IF(may_pair, least(charges, reversals), 0)"))
-        .groupBy("pickup_month", "vendorid")
-        .agg(
-            *named(
-                charges="sum(charges)",
-                reversals="sum(reversals)",
-                matched="sum(pairs)",
-                charged_amount="sum(charges * amount)",
-                refunded_amount="sum(pairs * amount)",
-                net_amount="sum((charges - pairs) * amount)",
-            )
-        )
+        single.unionByName(pairs, allowMissingColumns=True)
+        .groupBy("trip_date", "vendorid", "amount")
+        .agg(*named(**_COUNTS, pairs="coalesce(sum(pairs), 0)"))
+        .groupBy("trip_date", "vendorid")
+        .agg(*named(**_RESTATED))
     )
 
 
+def restated_months(days: DataFrame) -> DataFrame:
+    """The sums of :func:`restated_days` per pickup month and vendor."""
+    month = F.trunc("trip_date", "month").alias("pickup_month")
+    return days.groupBy(month, "vendorid").agg(*(F.sum(name).alias(name) for name in _RESTATED))
+
+
 def settled_revenue(feed: DataFrame) -> DataFrame:
     """Per file month: the way from its clean rows to the trips that were really paid for.
 

@@ -33,7 +33,7 @@ AUDITS: Registry[Mart] = Registry(
         "faulty_trips": _of_checks(checks.with_faults),
         "check_overlap": _of_checks(checks.check_overlap, by=MONTH),
         "amount_gaps": Mart(partial(amounts.gap_breakdown, by=[*MONTH, "vendorid"])),
-        "refunds": Mart.across_months(refunds.restated_revenue),
+        "refunds": Mart.of_days(refunds.restated_days, refunds.restated_months),
         "reporting_gaps": Mart.across_months(
             completeness.reporting_gaps, summarize=completeness.vendor_hours, takes_period=True
         ),
@@ -41,6 +41,6 @@ AUDITS: Registry[Mart] = Registry(
             completeness.daily_volume, summarize=completeness.vendor_hours, takes_period=True
         ),
         "fare_outliers": Mart.across_months(fares.fare_outliers),
-        "anomaly_scores": Mart.across_months(anomalies.score_trips),
+        "anomaly_scores": Mart.across_months(anomalies.score_trips, takes_period=True),
     },
 )

@@ -9,9 +9,9 @@ from meterlake.functions.clock import month_labels
 from meterlake.marts import passengers, revenue
 from meterlake.marts.registry import MARTS
 from meterlake.models import fares
-from meterlake.operators import prefilter
 from meterlake.plans.layers import bronze_rows, load_feed
 from meterlake.profiling import columns, sketches
+from meterlake.profiling.queries import stratified_trip_sample
 from meterlake.quality import checks, deliveries, refunds
 from meterlake.quality.registry import AUDITS
 from meterlake.quality.rules import STANDARD
@@ -20,6 +20,7 @@ from meterlake.session import scratch_folder
 from meterlake.sources.feeds import CURRENT, Feeds, by_month, in_months
 from meterlake.sources.partitions import Month, belongs_to, partitions_of
 from tests.rows import MARCH, feed
+from tests.work import measured
 
 FIFTEEN_YEARS = Month(2009, 1).through(Month(2023, 12))
 HOT_COPIES = 100_000
@@ -107,16 +108,22 @@ def test_a_long_backfill_tests_each_row_only_a_few_times(trips, plan_of):
         checks.violation_samples,
         passengers.peak_trips_in_progress,
         MARTS.get("route_travel_times"),
+        MARTS.get("next_pickup_wait"),
         fares.fare_outliers,
         columns.summary,
         MARTS.get("amount_drift"),
     ],
 )
-def test_copies_of_a_hot_record_never_cross_a_shuffle(hot_trips, plan_of, monkeypatch, job):
-    monkeypatch.setattr(prefilter, "MAX_BROADCAST_HASHES", 0)
+def test_copies_of_a_hot_record_never_cross_a_shuffle(hot_trips, plan_of, job):
     result = job(hot_trips)
     result.collect()
     plan = plan_of(result)
     shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", plan)
     assert 0 < max(map(float, shuffled)) < HOT_COPIES / 2
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+
+
+def test_a_sample_shuffles_little_more_than_itself(spark, sample_dir):
+    with measured(spark) as work:
+        stratified_trip_sample(spark, sample_dir).collect()
+    assert 0 < work["shuffled"] < 0.05 * Feeds(spark, sample_dir).yellow().count()
