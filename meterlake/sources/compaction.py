@@ -4,7 +4,7 @@ from math import ceil
 from typing import NamedTuple
 
 from meterlake.session import side_by_side
-from meterlake.sources import files
+from meterlake.sources import files, merge
 from meterlake.sources.partitions import Partition, folder_of
 from meterlake.sources.table import Table
 
@@ -12,7 +12,7 @@ TARGET_FILE_BYTES = 128 * 2**20
 
 
 class Compacted(NamedTuple):
-    """A rewritten partition, with its number of files before and after."""
+    """A partition, with its number of files before and after."""
 
     partition: Partition
     files_before: int
@@ -20,20 +20,36 @@ class Compacted(NamedTuple):
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Compacted]:
-    """Rewrite each partition that has over twice the files it needs, with the very same rows.
+    """Rewrite each partition that has over twice the files it needs; report on all partitions.
 
-    Rows are dealt out in turn, so the new files come out even whatever the rows hold. The old
-    files stay readable until the new ones are complete. Nothing else may write to the table
-    meanwhile, as rows added to a partition during its rewrite would be lost.
+    Rows are dealt out in turn, so the new files come out even whatever the rows hold. A partition
+    is copied aside for as long as its rewrite lasts, and if that is interrupted, the next
+    compaction restores it. Nothing else may write to the table until then, as rows added to a
+    partition during its rewrite would be lost.
     """
-
-    def rewrite(partition: Partition) -> Compacted | None:
-        folder = folder_of(table.path, tuple(partition), partition)
-        sizes = files.data_file_sizes(table.spark, folder)
+    backup = merge.backup_of(table)
+    layout, present = table.layout() or backup.layout(), table.partitions()
+    interrupted = [
+        partition
+        for partition in backup.partitions()
+        if backup.finished_at(partition)
+        and not table.finished_at(partition)
+        and not backup.read([partition]).isEmpty()
+    ]
+
+    def rewrite(partition: Partition) -> Compacted:
+        before = _file_sizes(table, partition)
+        sizes = _file_sizes(backup, partition) if partition in interrupted else before
         needed = ceil(sum(sizes) / target_bytes)
-        if len(sizes) <= 2 * needed:
-            return None
-        table.replace(table.read([partition]).repartition(needed), [partition])
-        return Compacted(partition, len(sizes), len(files.data_file_sizes(table.spark, folder)))
+        if partition in interrupted or len(sizes) > 2 * needed:
+            rows = merge.read_for_rewrite(table, layout.columns, [partition])
+            table.replace(rows.repartition(needed), [partition])
+            backup.replace(rows.limit(0), [partition])
+        return Compacted(partition, len(before), len(_file_sizes(table, partition)))
+
+    lost = [partition for partition in interrupted if partition not in present]
+    return side_by_side(table.spark, rewrite, present + lost)
+
 
-    return [done for done in side_by_side(table.spark, rewrite, table.partitions()) if done]
+def _file_sizes(table: Table, partition: Partition) -> list[int]:
+    return files.data_file_sizes(table.spark, folder_of(table.path, tuple(partition), partition))

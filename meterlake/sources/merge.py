@@ -9,14 +9,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.clock import SECONDS_PER_DAY
 from meterlake.functions.sql import named, quoted
 from meterlake.operators import prefilter
+from meterlake.operators.spans import within_spans
 from meterlake.schemas import Columns
-from meterlake.sources.partitions import WHOLE_TABLE, Partition, belongs_to
+from meterlake.session import Store, default_settings, scratch_tables
+from meterlake.sources.partitions import WHOLE_TABLE, Partition
 from meterlake.sources.table import Table
 
-# Readers of a table ignore this folder inside it.
-_BACKUP = "_previous"
+# Parquet skips pages by their least and greatest value, so a late row costs one page of history.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+_SECONDS_PER_HOUR = 3_600
+
+
+def backup_of(table: Table) -> Table:
+    """Where :func:`read_for_rewrite` copies rows: beside the table, under a hidden name."""
+    parent, slash, name = table.path.rstrip("/").rpartition("/")
+    return Table(table.spark, f"{parent}{slash}_previous/{name}")
 
 
 def read_for_rewrite(
@@ -28,7 +38,7 @@ def read_for_rewrite(
     would lose rows that no rerun brings back. So the rows are first copied aside. Where the last
     rewrite didn't finish, the copy from before it counts.
     """
-    backup = Table(table.spark, f"{table.path}/{_BACKUP}")
+    backup = backup_of(table)
     sound = [
         partition
         for partition in table.partitions(partitions)
@@ -53,7 +63,7 @@ def upsert(
     """
     changes.persist()
     try:
-        partitions = [partition for partition, _ in _sizes(changes, partition_by)]
+        partitions = _partitions_of(changes, partition_by)
         if partitions:
             stored = read_for_rewrite(table, dict(changes.dtypes), partitions)
             both = _stored_and_new(stored, changes)
@@ -64,42 +74,60 @@ def upsert(
         changes.unpersist()
 
 
-def append_unseen(table: Table, rows: DataFrame, partition_by: Sequence[str]) -> None:
-    """Append one copy of each row that the table doesn't have yet.
+def append_unseen(table: Table, rows: DataFrame, partition_by: Sequence[str], second: str) -> None:
+    """Append one copy of each row that the table doesn't have yet, by :func:`append_in_order`."""
+    with scratch_tables(table.spark) as store:
+        known = possible_matches(table, rows, partition_by, second, rows.columns, store)
+        unseen = distinct_with_news(known, rows).where("_is_new").drop("_is_new")
+        append_in_order(table, unseen, partition_by, second)
+
+
+def distinct_with_news(known: DataFrame, rows: DataFrame) -> DataFrame:
+    """The distinct rows of both frames; ``_is_new`` marks those that aren't ``known``.
+
+    They meet in one aggregation. Unlike a join, that merges copies before the shuffle, and takes
+    null for equal to null.
+    """
+    both = _stored_and_new(known, rows).groupBy(*map(quoted, rows.columns))
+    return both.agg(*named(_is_new="bool_and(_is_new)"))
+
+
+def append_in_order(
+    table: Table, rows: DataFrame, partition_by: Sequence[str], second: str
+) -> None:
+    """Append ``rows`` in files that hold few days each, sorted by their time.
 
-    New and stored rows meet in one aggregation. Unlike a join, that merges copies before the
-    shuffle, and takes null for equal to null. ``rows`` are read more than once.
+    The column ``second`` gives that as a whole number: Spark skips no pages by a wall-clock time.
     """
-    unseen = (
-        _stored_and_new(_possible_copies(table, rows, partition_by), rows)
-        .groupBy(*map(quoted, rows.columns))
-        .agg(*named(_is_new="bool_and(_is_new)"))
-        .where("_is_new")
-    )
-    table.append(unseen.drop("_is_new"), partition_by)
+    day = F.floor(F.col(second) / SECONDS_PER_DAY)
+    by_day = rows.withColumn("_day", day).hint("rebalance", "_day").drop("_day")
+    with default_settings(rows.sparkSession, _SMALL_PAGES):
+        table.append(by_day.sortWithinPartitions(*partition_by, second), partition_by)
 
 
-def _possible_copies(table: Table, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """At least those stored rows that equal one of ``rows``.
+def possible_matches(
+    table: Table,
+    rows: DataFrame,
+    partition_by: Sequence[str],
+    second: str,
+    columns: Sequence[str],
+    store: Store,
+) -> DataFrame:
+    """At least those stored rows that equal one of ``rows`` in ``second`` and in ``columns``.
 
-    Old partitions get only a few late rows each. As far as those rows' hashes fit in a broadcast,
-    they filter such partitions in the scan, so that history stays out of the shuffle.
+    Only the stretches of time that the rows fall in are read, and the rows' hashes keep the rest
+    of those stretches out of the shuffle.
     """
-    stored = table.partitions()
-    sparse, dense, sparse_rows = [], [], 0
-    for partition, size in _sizes(rows, partition_by) if stored else ():
-        if partition not in stored:
-            continue
-        if prefilter.can_broadcast(sparse_rows + size):
-            sparse.append(partition)
-            sparse_rows += size
-        else:
-            dense.append(partition)
-    columns = dict(rows.dtypes)
-    filtered = prefilter.possible_matches(
-        table.read_as(columns, sparse), rows.where(belongs_to(sparse)), sparse_rows, rows.columns
-    )
-    return filtered.unionByName(table.read_as(columns, dense))
+    hours = rows.groupBy(*partition_by, F.floor(F.col(second) / _SECONDS_PER_HOUR))
+    stored, touched, spans = table.partitions(), {}, []
+    busy = hours.agg(F.min(second), F.max(second)).collect() if stored else []
+    for *labels, _, first, last in busy:
+        if (partition := dict(zip(partition_by, labels))) in stored:
+            touched[tuple(labels)] = partition
+            spans.append((first, last))
+    known = table.read_as(dict(rows.dtypes), list(touched.values()))
+    nearby = known.where(within_spans(second, spans, _SECONDS_PER_HOUR))
+    return prefilter.possible_matches(nearby, rows, columns, store) if spans else nearby
 
 
 def _stored_and_new(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -108,7 +136,5 @@ def _stored_and_new(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.selectExpr("*", "false AS _is_new").unionByName(tagged)
 
 
-def _sizes(rows: DataFrame, partition_by: Sequence[str]) -> list[tuple[Partition, int]]:
-    """Each partition that the rows fall in, with its number of rows, smallest first."""
-    counts = sorted(rows.groupBy(*partition_by).count().collect(), key=lambda row: row["count"])
-    return [({key: row[key] for key in partition_by}, row["count"]) for row in counts]
+def _partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[Partition]:
+    return [row.asDict() for row in rows.select(*partition_by).distinct().collect()]

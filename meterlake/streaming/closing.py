@@ -1,10 +1,10 @@
 """Publishing each pickup hour exactly once, with state that stays small for ever.
 
-The stream's clock moves up to the hour by which nearly all of a batch's trips were picked up, so a
-few meters that run ahead can't move it. An hour stays open until the clock has passed its end by
-the waiting time; then its totals are published and forgotten. Trips that come after that are set
-aside as ``late``. Trips picked up after their own file's month would stay open for years, and are
-set aside as ``ahead``.
+The stream's clock moves up to the hour by which nearly all the trips of the open hours and the new
+batch were picked up. So a few meters that run ahead can't move it, however small the batch. An hour
+stays open until the clock has passed its end by the waiting time; then its totals are published and
+forgotten. Trips that come after that are set aside as ``late``. Trips picked up after their own
+file's month would stay open for years, and are set aside as ``ahead``.
 
 Spark's watermark won't do here: it discards late rows without a trace, and follows any meter.
 So the open hours are kept in a table. Batches write it to two alternating slots, and their output
@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake.functions.clock import hour_start, labelled_month
 from meterlake.functions.sql import named
-from meterlake.operators.ordered import exact_quantiles
+from meterlake.operators.ordered import running_totals
 from meterlake.operators.schema import unite
 from meterlake.quality.rules import SILVER_COLUMNS, STANDARD, Step
 from meterlake.schemas import PICKUP
@@ -29,7 +29,7 @@ from meterlake.sources.feeds import by_month
 from meterlake.sources.partitions import Partition, labelled
 from meterlake.sources.table import Table
 
-# The share of a batch's trips that must have been picked up by an hour for the clock to stop there.
+# The share of the open trips that must have been picked up by an hour for the clock to stop there.
 CLOCK_PERCENT = 99
 
 HOUR_COLUMNS = {
@@ -48,12 +48,16 @@ _TOTALS = {
 
 @dataclass(frozen=True)
 class HourCloser:
-    """The stream's three tables. They belong with one checkpoint and start out empty with it."""
+    """The stream's three tables. They belong with one checkpoint and start out empty with it.
+
+    The clock moves to an hour only on the word of ``witnesses`` trips picked up in or after it.
+    """
 
     closed_hours: Table
     open_hours: Table
     set_aside: Table
     wait_hours: int = 72
+    witnesses: int = 10
 
     def stream(self, arrivals: DataFrame, rule: Step = STANDARD) -> DataStreamWriter:
         """The stream that takes in the clean trips among ``arrivals``."""
@@ -68,10 +72,11 @@ class HourCloser:
         trips = trips.withColumn("status", F.when(ahead, "ahead").when(self._is_due(clock), "late"))
 
         on_time = trips.where("status IS NULL")
-        added = materialize(on_time.groupBy("hour_start").agg(*named(**_TOTALS)))
-        clock = _advanced(clock, added)
+        added = on_time.groupBy("hour_start").agg(*named(**_TOTALS))
         summed = named(**{name: f"sum({name})" for name in _TOTALS})
-        hours = state.select(*HOUR_COLUMNS).unionByName(added).groupBy("hour_start").agg(*summed)
+        both = state.select(*HOUR_COLUMNS).unionByName(added)
+        hours = materialize(both.groupBy("hour_start").agg(*summed))
+        clock = self._advanced(clock, hours)
         still_open = hours.where(~self._is_due(clock)).withColumns(
             {"clock": _wall_clock(clock), "as_of": F.lit(batch_id).cast("bigint")}
         )
@@ -100,6 +105,16 @@ class HourCloser:
             ]
         )
 
+    def _advanced(self, clock: datetime | None, hours: DataFrame) -> datetime | None:
+        """The clock once a batch has brought the open hours to these totals. It never goes back."""
+        together = hours.selectExpr("0 AS together", "hour_start", "total_trips AS n")
+        from_then_on = "n_total - n_so_far + n"
+        reached = running_totals(together, ["together"], ["hour_start"], ["n"], None).where(
+            f"{from_then_on} >= {self.witnesses} "
+            f"AND 100 * ({from_then_on}) > {100 - CLOCK_PERCENT} * n_total"
+        )
+        return max(filter(None, [clock, reached.agg(F.max("hour_start")).first()[0]]), default=None)
+
     def _is_due(self, clock: datetime | None) -> Column:
         """Whether an hour's waiting time is over at ``clock``."""
         if clock is None:
@@ -112,14 +127,6 @@ def close_hours(arrivals: DataFrame, *tables: Table, rule: Step = STANDARD) -> D
     return HourCloser(*tables).stream(arrivals, rule)
 
 
-def _advanced(clock: datetime | None, added: DataFrame) -> datetime | None:
-    """The clock after a batch with these hourly totals. It never goes back."""
-    counts = added.selectExpr("0 AS batch", "hour_start", "total_trips AS n")
-    percents = {"hour": CLOCK_PERCENT}
-    reached = exact_quantiles(counts, ["batch"], "hour_start", percents, few_values=True).first()
-    return max(filter(None, [clock, reached and reached.hour]), default=None)
-
-
 def _wall_clock(time: datetime | None) -> Column:
     return F.lit(time and str(time)).cast("timestamp_ntz")
 

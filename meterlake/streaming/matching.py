@@ -1,70 +1,67 @@
 """Streams that must remember every trip for ever: dropping repeats and pairing refunds.
 
 A state store would have to hold a copy of the whole history on the executors, and load it again
-at each restart. These jobs keep their memory in lake tables instead, partitioned by pickup month.
-A copy or a refund always has its original's pickup, so a batch consults only the months that it
-touches, and what was seen before a restart is still there after it.
+at each restart. These jobs keep their memory in lake tables instead, partitioned by pickup month
+and sorted by pickup. A copy or a refund always has its original's pickup, so a batch reads only the
+pages that cover its own pickups, and what was seen before a restart is still there after it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from meterlake.functions.clock import month_labels
-from meterlake.functions.sql import none_null
-from meterlake.operators.prefilter import can_broadcast, possible_matches
-from meterlake.operators.schema import unite
-from meterlake.quality.refunds import refunded_journeys
+from meterlake.functions.clock import month_labels, whole_seconds
+from meterlake.functions.numbers import is_finite
+from meterlake.functions.sql import named, none_null
 from meterlake.schemas import JOURNEY, MONTH, PICKUP
-from meterlake.session import materialize
+from meterlake.session import scratch_tables
 from meterlake.sources import merge
 from meterlake.sources.feeds import DELIVERY_COLUMNS
 from meterlake.sources.table import Table
 from meterlake.streaming.sinks import declare, each_batch
 
 PICKUP_MONTH = ("pickup_year", "pickup_month")
+PICKUP_SECOND = "pickup_second"
 NO_PICKUP = "none"
 
+_LAYOUT = PICKUP_MONTH, PICKUP_SECOND
+
 
 def drop_repeats(arrivals: DataFrame, table: Table) -> DataStreamWriter:
     """Append only the first copy of each record, however far apart the copies arrive."""
     records = _by_pickup_month(arrivals.drop(*DELIVERY_COLUMNS))
     declare(table, records, PICKUP_MONTH)
-    return each_batch(records, lambda batch: merge.append_unseen(table, batch, PICKUP_MONTH))
+    return each_batch(records, lambda batch: merge.append_unseen(table, batch, *_LAYOUT))
 
 
 def report_refunds(arrivals: DataFrame, table: Table, ledger: Table) -> DataStreamWriter:
     """Append a journey once both its charge and its reversal have come, in either order.
 
-    ``ledger`` holds the rows that wait for their match. A replayed batch enters its rows there
-    again, which does no harm, since repeats make no new pairs.
-    """
-    entries = _by_pickup_month(arrivals.where(none_null(JOURNEY)).select(*JOURNEY, "total_amount"))
-    declare(table, _by_pickup_month(refunded_journeys(entries)), PICKUP_MONTH)
-
-    def store(batch: DataFrame) -> None:
-        known = ledger.read(ledger.append(batch, PICKUP_MONTH).partitions)
-        refunded = refunded_journeys(_possible_new_pairs(known, batch))
-        merge.append_unseen(table, materialize(_by_pickup_month(refunded)), PICKUP_MONTH)
-
-    return each_batch(entries, store)
-
-
-def _possible_new_pairs(known: DataFrame, batch: DataFrame) -> DataFrame:
-    """At least both rows of each pair that ``batch`` completes. ``known`` includes the batch.
-
-    Reversals are rare, so they are all taken, and say which charges to leave out of the shuffle.
-    Where they are too many for that, the old charges need to meet only the batch's own reversals.
+    ``ledger`` holds each distinct journey and signed amount that has been seen, and is probed once
+    for a batch's own journeys. It is written last, so a batch that is replayed finds its pairs
+    again, and ``table`` takes only those that it lacks.
     """
-    reversals = materialize(known.where("total_amount < 0"))
-    if can_broadcast(count := reversals.count()):
-        return possible_matches(known, reversals, count, JOURNEY)
-    new_reversals = batch.where("total_amount < 0")
-    if can_broadcast(count := new_reversals.count()):
-        return unite([possible_matches(known, new_reversals, count, JOURNEY), batch, reversals])
-    return known
+    paid = arrivals.where(none_null(JOURNEY)).where(is_finite("total_amount"))
+    entries = _by_pickup_month(paid.where("total_amount <> 0").select(*JOURNEY, "total_amount"))
+    refund = [*JOURNEY, *named(amount="abs(total_amount)"), PICKUP_SECOND, *PICKUP_MONTH]
+    declare(table, entries.select(*refund), PICKUP_MONTH)
+
+    def take(batch: DataFrame) -> None:
+        with scratch_tables(ledger.spark) as store:
+            known = merge.possible_matches(ledger, batch, *_LAYOUT, JOURNEY, store)
+            seen = store(merge.distinct_with_news(known, batch))
+            pairs = (
+                seen.groupBy(*refund)
+                .agg(*named(completed="count(*) = 2 AND bool_or(_is_new)"))
+                .where("completed")
+            )
+            merge.append_unseen(table, store(pairs.drop("completed")), *_LAYOUT)
+            merge.append_in_order(ledger, seen.where("_is_new").drop("_is_new"), *_LAYOUT)
+
+    return each_batch(entries, take)
 
 
 def _by_pickup_month(rows: DataFrame) -> DataFrame:
     labels = month_labels(PICKUP)
     labelled = rows.withColumns({name: labels[key] for name, key in zip(PICKUP_MONTH, MONTH)})
-    return labelled.fillna(NO_PICKUP, list(PICKUP_MONTH))
+    timed = labelled.withColumn(PICKUP_SECOND, whole_seconds(PICKUP))
+    return timed.fillna(NO_PICKUP, list(PICKUP_MONTH))

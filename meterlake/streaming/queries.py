@@ -15,7 +15,7 @@ from meterlake.sources.feeds import CURRENT, EARLY, RESENT, ZONES, Feeds
 from meterlake.sources.table import Table
 from meterlake.streaming.closing import HourCloser
 from meterlake.streaming.jobs import PICKUP_YEAR
-from meterlake.streaming.matching import PICKUP_MONTH
+from meterlake.streaming.matching import PICKUP_MONTH, PICKUP_SECOND
 from meterlake.streaming.registry import STREAMS
 from meterlake.streaming.replay import replay
 
@@ -44,7 +44,7 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     A copy is dropped however long after the first it arrives, also across a restart.
     """
     [first_copies] = _run(Feeds(spark, data_dir), "first_copies", CURRENT)
-    return first_copies.read().drop(*PICKUP_MONTH)
+    return first_copies.read().drop(*PICKUP_MONTH, PICKUP_SECOND)
 
 
 def stream_reversal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def stream_reversal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     Each is reported once, in whichever order and however far apart its two rows come.
     """
     refunds, _ = _run(Feeds(spark, data_dir), "refunds", CURRENT)
-    return refunds.read().drop(*PICKUP_MONTH)
+    return refunds.read().drop(*PICKUP_MONTH, PICKUP_SECOND)
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

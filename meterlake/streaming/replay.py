@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from meterlake.operators.schema import unite
 from meterlake.sources.feeds import Feeds, newest_month_start
 from meterlake.streaming.sinks import drain
-from meterlake.streaming.sources import read_arrivals
+from meterlake.streaming.sources import BATCH_BYTES, read_arrivals, stream_session
 
 # Glob patterns for the names of files.
 _ALL_FILES = "*"
@@ -20,23 +20,26 @@ def replay(
     tables: Sequence[str],
     job: Callable[[DataFrame], DataStreamWriter],
     checkpoint: str,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Stream the tables' own files through ``job``, as a monthly schedule would have.
 
     The job catches up on the earlier months and stops. Then the newest month arrives, and a new
     instance of the job goes on from the checkpoint. Nothing is copied for this: the newest month
-    has a source of its own, which is shown no files until the restart.
+    has a source of its own, which is shown no files until the restart. Each source gives a batch
+    about ``batch_bytes`` of files at most.
     """
-    frames = feeds.read_each(tables)
+    frames, session = feeds.read_each(tables), stream_session(feeds.spark)
     newest = newest_month_start(unite(frame.select("file_month") for frame in frames))
 
     def arrivals(files: str) -> DataFrame:
+        options = {"pathGlobFilter": files, "maxBytesPerTrigger": batch_bytes}
         return unite(
-            read_arrivals(feeds.spark, feeds.path(table), frame.schema, pathGlobFilter=files)
+            read_arrivals(session, feeds.path(table), frame.schema, **options)
             for table, frame in zip(tables, frames)
         )
 
     earlier = arrivals(_ALL_FILES).where(f"file_month < DATE '{newest}'")
     for newest_files in (_NO_FILES, _ALL_FILES):
         latest = arrivals(newest_files).where(f"file_month >= DATE '{newest}'")
-        drain(feeds.spark, job(earlier.unionByName(latest)), checkpoint)
+        drain(job(earlier.unionByName(latest)), checkpoint)

@@ -1,11 +1,32 @@
 """Reading an inbox of Parquet files as a stream."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterlake.operators.schema import align
 from meterlake.schemas import YELLOW_COLUMNS, Columns
 from meterlake.sources import files
+from meterlake.sources.parquet import write_settings
+
+# About the most that a stream takes in one batch, unless it is told otherwise.
+BATCH_BYTES = 100 * 2**30
+
+
+def stream_session(spark: SparkSession, stores: int | None = None) -> SparkSession:
+    """A copy of the session for a stream, with the lake's write settings and its state ``stores``.
+
+    Spark would keep a store per shuffle partition and commit each in every batch: thousands of
+    files for state that is no larger than the calendar. The default is the root of the number of
+    cores. Batch jobs in the original session see none of this.
+    """
+    own, chosen = spark.newSession(), spark.conf.getAll
+    stores = stores or math.isqrt(spark.sparkContext.defaultParallelism) + 1
+    settings = write_settings(spark) | chosen | {"spark.sql.shuffle.partitions": str(stores)}
+    for key, value in settings.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    return own
 
 
 def read_arrivals(
@@ -18,7 +39,8 @@ def read_arrivals(
     """The files that land in ``inbox``, with lower-case names and the types of ``columns``.
 
     ``layout`` declares the files' own schema, so a feed in another layout needs another inbox.
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
+    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch. The
+    stream will run with the settings of ``spark``, which is best a :func:`stream_session`.
     """
     if files.is_file(spark, inbox):
         # The file source takes a single file only in the form of a pattern.

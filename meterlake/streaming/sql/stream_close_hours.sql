@@ -1,29 +1,29 @@
 -- The replay has two batches: the earlier months, and then the newest. Each moves the clock up to
--- the hour by which 99 percent of its timely trips were picked up.
+-- the last hour from which on there are ten or more of the open trips, and over one percent of them.
 WITH arrived AS (
     SELECT *, date_trunc('hour', pickup) AS hour_start, hour_start + INTERVAL 72 HOUR AS due,
            pickup::DATE > last_day(file_month) AS ahead,
            ano || mes = (SELECT max(ano || mes) FROM current_rows) AS in_second_batch
     FROM current_clean
-), after_first_batch AS (
-    SELECT *, quantile_disc(hour_start, 0.99) FILTER (NOT ahead AND NOT in_second_batch) OVER ()
-               AS first_clock
-    FROM arrived
-), screened AS (
-    SELECT *, coalesce(in_second_batch AND due < first_clock, false) AS late FROM after_first_batch
-), placed AS (
-    SELECT *, CASE
-        WHEN ahead THEN 'ahead'
-        WHEN late THEN 'late'
-        WHEN due < greatest(first_clock, (
-            SELECT quantile_disc(hour_start, 0.99) FROM screened
-            WHERE in_second_batch AND NOT ahead AND NOT late
-        )) THEN 'closed'
-        ELSE 'open'
-    END AS status
-    FROM screened
+), first_batch AS (
+    SELECT max(hour_start) AS first_clock
+    FROM (
+        FROM arrived WHERE NOT ahead AND NOT in_second_batch
+        QUALIFY count(*) OVER (ORDER BY hour_start DESC) > greatest(9, count(*) OVER () // 100)
+    )
+), second_batch AS (
+    SELECT max(hour_start) AS second_clock
+    FROM (
+        FROM arrived, first_batch WHERE NOT ahead AND coalesce(due >= first_clock, true)
+        QUALIFY count(*) OVER (ORDER BY hour_start DESC) > greatest(9, count(*) OVER () // 100)
+    )
 )
-SELECT hour_start, status, count(*) AS total_trips, sum(passenger_count) AS sum_passengers,
+SELECT hour_start,
+       CASE WHEN ahead THEN 'ahead'
+            WHEN in_second_batch AND due < first_clock THEN 'late'
+            WHEN due < greatest(first_clock, second_clock) THEN 'closed'
+            ELSE 'open' END AS status,
+       count(*) AS total_trips, sum(passenger_count) AS sum_passengers,
        sum(total_amount) AS sum_total_amount
-FROM placed
+FROM arrived, first_batch, second_batch
 GROUP BY hour_start, status

@@ -1,7 +1,11 @@
+import random
+import re
 from collections import Counter
 from datetime import datetime
 from math import inf, isnan, nan
 
+import duckdb
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,8 +19,12 @@ from meterlake.operators.combinations import count_combinations
 from meterlake.operators.ordered import exact_quantiles, running_totals, value_counts
 from meterlake.operators.regression import Factor, fit_linear
 from meterlake.operators.schema import align, conform, lower_names, unite
+from meterlake.operators.spans import MAX_RANGES, within_spans
+from meterlake.schemas import SOURCE_FILE
 from meterlake.session import small_frame
+from tests.compare import assert_same_rows
 from tests.rows import values
+from tests.work import measured
 
 few_examples = settings(max_examples=10, deadline=None, database=None, derandomize=True)
 
@@ -92,26 +100,27 @@ def population(spark):
     return spark.range(5000).selectExpr(
         "CASE WHEN id > 201 THEN 'c' WHEN id > 100 THEN 'b' WHEN id > 0 THEN 'a' END AS s",
         "IF(id % 3 = 0, -1, id) AS x",
+        "id",
     )
 
 
 def test_a_sample_depends_on_neither_order_nor_cutoff_nor_batches(population, monkeypatch):
-    sample = values(sampling.stratified_sample(population, ["s"]))
+    sample = values(sampling.stratified_sample(population, ["s"], "id"))
     assert Counter(row[0] for row in sample) == {None: 1, "a": 1, "b": 2, "c": 48}
-    assert values(sampling.stratified_sample(population, ["s"], seed=1)) != sample
+    assert values(sampling.stratified_sample(population, ["s"], "id", seed=1)) != sample
     monkeypatch.setattr(sampling, "BATCH", 7)
-    assert values(sampling.stratified_sample(population.repartition(5), ["s"], margin=-1)) == sample
+    shuffled = population.repartition(5)
+    assert values(sampling.stratified_sample(shuffled, ["s"], "id", margin=-1)) == sample
 
 
 def test_copies_are_drawn_one_by_one(population):
-    sample = sampling.stratified_sample(population, ["s"], one_in=5).toPandas()
+    sample = sampling.stratified_sample(population, ["s"], "id", one_in=5).toPandas()
     assert (sample.x == -1).mean() == pytest.approx(1 / 3, abs=0.05)
     assert sample.x[sample.x >= 0].is_unique
 
 
-@pytest.mark.parametrize(
-    "numbers, kept, rounds",
-    [
+def test_clipping_at_its_limits(spark):
+    cases = [
         ([0.1] * 7, 7, 0),
         ([10.1] * 9 + [77.7], 10, 0),
         ([10.1] * 10 + [77.7], 10, 1),
@@ -119,12 +128,25 @@ def test_copies_are_drawn_one_by_one(population):
         ([1.0, 2.0] * 10 + [50.0, 1e15], 20, 2),
         ([1.0, 2.0] * 10 + [1e300], 20, 1),
         ([1.0] * 20 + [10.0**power for power in range(1, 26)], 25, 20),
-    ],
-)
-def test_clipping_at_its_limits(spark, numbers, kept, rounds):
-    rows = small_frame(spark, [("k", number) for number in numbers], "k string, x double")
-    result = clipped_mean(rows, ["k"], "x").first()
-    assert (result.n, result.n_kept, result.rounds) == (len(numbers), kept, rounds)
+    ]
+    rows = [(k, number) for k, (numbers, _, _) in enumerate(cases) for number in numbers]
+    result = clipped_mean(small_frame(spark, rows, "k int, x double"), ["k"], "x")
+    expected = [(k, len(numbers), *outcome) for k, (numbers, *outcome) in enumerate(cases)]
+    assert values(result, "k", "n", "n_kept", "rounds") == expected
+
+
+def test_clipping_twenty_thousand_groups_equals_exact_arithmetic(spark):
+    def clipped(numbers, rounds=0):
+        n, total = len(numbers), sum(numbers)
+        limit = 9 * (n * sum(x * x for x in numbers) - total**2)
+        kept = [x for x in numbers if (n * x - total) ** 2 <= limit]
+        return clipped(kept, rounds + 1) if len(kept) < n else (n, rounds, total / n, max(kept))
+
+    rng = random.Random(0)
+    groups = {k or None: [int(rng.paretovariate(0.8)) for _ in range(16)] for k in range(20_000)}
+    rows = small_frame(spark, ((k, x) for k in groups for x in groups[k]), "k int, x bigint")
+    expected = [(k, len(numbers), *clipped(numbers)) for k, numbers in groups.items()]
+    assert_same_rows(clipped_mean(rows, ["k"], "x"), expected)
 
 
 def test_a_linear_fit_recovers_its_effects(spark):
@@ -134,12 +156,31 @@ def test_a_linear_fit_recovers_its_effects(spark):
     assert rows.agg(F.max(F.abs(prediction - F.col("y")))).first()[0] < 0.01
 
 
-@pytest.mark.parametrize("limit, passed", [(0, 300), (3, 300), (4, 8)])
-def test_possible_repeats_are_picked_out_only_if_few(spark, monkeypatch, limit, passed):
-    monkeypatch.setattr(prefilter, "MAX_BROADCAST_HASHES", limit)
-    numbers = [None, None, nan, nan, 0.0, -0.0, 1.0, 1.0, *map(float, range(2, 294))]
-    rows = small_frame(spark, zip(numbers), "x double")
-    assert prefilter.possible_repeats(rows, ["x"]).count() == passed
+@pytest.mark.parametrize("max_cells", [8, 1000])
+def test_repeats_are_picked_out_in_few_scans_however_many_filters_that_takes(
+    spark, tmp_path, monkeypatch, max_cells
+):
+    monkeypatch.setattr(prefilter, "MAX_FILTER_CELLS", max_cells)
+    repeats = [*[None, nan, *map(float, range(30, 3000, 30))] * 2, 0.0, -0.0]
+    rows = [*((x, True) for x in repeats), *((x + 0.5, False) for x in range(30_000))]
+    folder = str(tmp_path / "two words")
+    small_frame(spark, rows, "x double, repeat boolean").repartition(12).write.parquet(folder)
+    located = spark.read.parquet(folder).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+    with measured(spark) as work:
+        counts = Counter(row.repeat for row in prefilter.possible_repeats(located, ["x"]).collect())
+    assert counts[True] == len(repeats) and counts[False] < len(rows) / 20
+    assert work["read"] < 3.5 * len(rows)
+
+
+@given(st.lists(st.tuples(st.integers(-999, 999), st.integers(0, 99))))
+@settings(deadline=None, max_examples=30)
+def test_a_filter_on_spans_is_short_and_loses_none_of_them(stretches):
+    spans = [(start, start + length) for start, length in stretches]
+    spans += [*((number, number) for number in range(0, 5000, 50)), (None, None)]
+    predicate = within_spans("t", spans, min_gap=5)
+    ends = pa.table({"t": [end for span in spans for end in span]})
+    assert predicate.count(" OR ") <= MAX_RANGES
+    assert len(duckdb.from_arrow(ends).filter(re.sub(r"(\d)L", r"\1", predicate))) == len(ends)
 
 
 def test_combinations_of_more_conditions_than_one_mask_holds(spark):

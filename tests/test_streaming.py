@@ -1,7 +1,7 @@
 """The streams' results don't depend on arrival order, batch sizes, restarts or replays."""
 
 import shutil
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
@@ -9,15 +9,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.crosscheck import sql_for
+from meterlake.functions.clock import hour_start
 from meterlake.operators import prefilter
-from meterlake.sources.feeds import CURRENT, EARLY, RESENT, Feeds
+from meterlake.quality.rules import STANDARD
+from meterlake.schemas import DROPOFF, PICKUP
+from meterlake.sources.feeds import CURRENT, EARLY, RESENT, Feeds, by_month
 from meterlake.sources.table import Table
 from meterlake.streaming import jobs, matching, queries
 from meterlake.streaming.closing import HourCloser
-from meterlake.streaming.sinks import drain, start
-from meterlake.streaming.sources import read_arrivals
+from meterlake.streaming.registry import STREAMS
+from meterlake.streaming.sinks import drain
+from meterlake.streaming.sources import read_arrivals, stream_session
 from tests.compare import assert_matches_sql, database
 from tests.rows import FEED_LAYOUT, JANUARY, between, feed, values
+from tests.work import measured
 
 
 def as_if_crashed(checkpoint: Path) -> str:
@@ -56,8 +61,8 @@ def test_shuffled_batches_and_a_replay(spark, lake, awkward_dir, tmp_path, job,
     def stream():
         return job(read_arrivals(spark, inbox, rows.schema, maxFilesPerTrigger=1), table)
 
-    drain(spark, stream(), str(tmp_path / "checkpoint"))
-    drain(spark, stream(), as_if_crashed(tmp_path / "checkpoint"))
+    drain(stream(), str(tmp_path / "checkpoint"))
+    drain(stream(), as_if_crashed(tmp_path / "checkpoint"))
     columns = database(awkward_dir).sql(sql_for(query)).columns
     for stored in (table.read(), spark.table(table.name)):
         assert_matches_sql(stored.select(*columns), awkward_dir, sql_for(query))
@@ -69,31 +74,32 @@ def test_an_older_file_that_arrives_last_never_shows(spark, lake):
         rows = feed(spark, *trips).withColumn("landed_at", F.expr(f"TIMESTAMP_NTZ '{landed_at}'"))
         rows.write.parquet(inbox, mode="append")
         stream = jobs.track_newest_delivery(read_arrivals(spark, inbox, rows.schema), gold)
-        drain(spark, stream, lake.folder("checkpoint"))
+        drain(stream, lake.folder("checkpoint"))
     assert values(gold.read(), "file_rows", "total_trips", "sum_total_amount") == [(1, 0, 0.0)]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1])
-def test_refunds_are_paired_when_too_many_to_broadcast(spark, lake, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(prefilter, "MAX_BROADCAST_HASHES", broadcast_limit)
+def test_refunds_are_paired_when_too_many_for_one_filter(spark, lake, monkeypatch):
+    monkeypatch.setattr(prefilter, "MAX_FILTER_CELLS", 1)
+    monkeypatch.setattr(prefilter, "HASHES_PER_CELL", 2)
     inbox = lake.folder("inbox")
     tables = lake.live("yellow", "refunds"), lake.live("yellow", "ledger")
     for amounts in ([1.0, -2.0, -3.0, 4.0, -4.0, 5.0], [-1.0, 2.0, 4.0, 6.0]):
         trips = ({"pulocationid": int(abs(amount)), "total_amount": amount} for amount in amounts)
         feed(spark, *trips).write.parquet(inbox, mode="append")
         stream = matching.report_refunds(read_arrivals(spark, inbox, FEED_LAYOUT), *tables)
-        drain(spark, stream, lake.folder("checkpoint"))
+        drain(stream, lake.folder("checkpoint"))
     assert values(tables[0].read(), "amount") == [(1.0,), (2.0,), (4.0,)]
 
 
 def test_state_lies_in_as_many_stores_as_asked_for(spark, lake, tmp_path):
     inbox, settings = lake.folder("inbox"), spark.conf.getAll
     feed(spark, {}).write.parquet(inbox)
-    arrivals = read_arrivals(spark, inbox, FEED_LAYOUT)
+    session = stream_session(spark, stores=2)
+    arrivals = read_arrivals(session, inbox, FEED_LAYOUT)
     stream = jobs.track_monthly_revenue(arrivals, lake.live("yellow", "revenue"))
-    running = start(spark, stream.trigger(availableNow=True), str(tmp_path), stores=2)
+    drain(stream, str(tmp_path))
     assert spark.conf.getAll == settings
-    running.awaitTermination()
+    assert session.conf.get("spark.sql.session.timeZone") == settings["spark.sql.session.timeZone"]
     assert {store.name for store in tmp_path.glob("state/0/[0-9]*")} == {"0", "1"}
 
 
@@ -101,7 +107,7 @@ def test_a_streamed_table_is_read_by_month_but_not_written_in_batch(spark, lake)
     inbox, bronze = lake.folder("inbox"), lake.bronze("yellow")
     feed(spark, {}, {"file_month": date(2023, 2, 1)}).write.parquet(inbox)
     stream = jobs.ingest(read_arrivals(spark, inbox, FEED_LAYOUT), bronze)
-    drain(spark, stream, lake.folder("checkpoint"))
+    drain(stream, lake.folder("checkpoint"))
     assert values(Table(spark, bronze.path).read([JANUARY.partition]), "mes") == [("01",)]
     with pytest.raises(ValueError, match="written by a stream"):
         bronze.replace(bronze.read([JANUARY.partition]), [JANUARY.partition])
@@ -109,12 +115,11 @@ def test_a_streamed_table_is_read_by_month_but_not_written_in_batch(spark, lake)
 
 def test_hours_close_once_and_stragglers_are_set_aside(spark, lake, tmp_path):
     inbox, checkpoint = lake.folder("inbox"), tmp_path / "checkpoint"
-    closer = HourCloser(
-        lake.gold("yellow", "closed"), lake.gold("yellow", "open"), lake.quarantine("yellow"), 2
-    )
+    tables = (lake.live("yellow", name) for name in ("closed", "open", "aside"))
+    closer = HourCloser(*tables, wait_hours=2, witnesses=1)
 
     def account(at=str(checkpoint)):
-        drain(spark, closer.stream(read_arrivals(spark, inbox, FEED_LAYOUT)), at)
+        drain(closer.stream(read_arrivals(spark, inbox, FEED_LAYOUT)), at)
         rows = values(closer.account(), "hour_start", "status", "total_trips")
         return {(f"{hour:%Y %H}", status): trips for hour, status, trips in rows}
 
@@ -136,3 +141,36 @@ def test_hours_close_once_and_stragglers_are_set_aside(spark, lake, tmp_path):
     assert account() == final
     assert account(as_if_crashed(checkpoint)) == final
     assert closer.closed_hours.read().count() == 4
+
+
+def test_a_lone_trip_from_the_months_end_makes_no_honest_trip_late(spark, lake):
+    closer = HourCloser(*(lake.live("yellow", name) for name in ("closed", "open", "aside")), 24)
+    stray = [datetime(2023, 1, 31, 23)]
+    days = [[datetime(2023, 1, day, hour) for hour in range(24)] * 3 for day in range(1, 5)]
+    for batch_id, pickups in enumerate([stray, *days[:2], stray, *days[2:]]):
+        trips = feed(spark, *({PICKUP: time, DROPOFF: datetime(2024, 1, 1)} for time in pickups))
+        clean = STANDARD(by_month(trips)).withColumn("hour_start", hour_start(PICKUP))
+        closer.take_batch(clean, batch_id)
+    account = values(closer.account(), "hour_start", "total_trips", "status")
+    honest = {(hour, 3) for day in days for hour in day}
+    assert sorted(row[:2] for row in account) == sorted({*honest, (stray[0], 2)})
+    assert {status for _, _, status in account} == {"closed", "open"}
+
+
+@pytest.mark.parametrize("name, found", [("first_copies", 300_201), ("refunds", 1)])
+def test_a_batch_of_one_day_and_a_few_late_trips_reads_little_history(spark, lake, name, found):
+    def deliver(numbers):
+        """A trip every ten seconds of 2023; a negative number stands for that trip's refund."""
+        pickup = F.expr("TIMESTAMP_NTZ '2023-01-01' + abs(number) * INTERVAL 10 SECONDS")
+        trips = feed(spark, {}).selectExpr("*", f"explode({numbers}) AS number")
+        trips = trips.withColumns({PICKUP: pickup, "total_amount": F.signum("number")})
+        trips.drop("number").write.parquet(inbox, mode="append")
+        stream = STREAMS.get(name).build(lake, "yellow", read_arrivals(spark, inbox, FEED_LAYOUT))
+        drain(stream, lake.folder("checkpoint"))
+
+    inbox = lake.folder("inbox")
+    deliver("sequence(1, 300000)")
+    with measured(spark) as work:
+        deliver("sequence(300040, 308000, 40) || array(77, 280000, -150000)")
+    assert lake.live("yellow", name).read().count() == found
+    assert 0 < work["read"] < 10_000

@@ -30,6 +30,21 @@ def held(table: Table) -> list[tuple]:
     return by_path
 
 
+def stopping_once_emptied(table: Table, folder: str):
+    """A stand-in for ``Table.replace`` that stops when the table's folder has lost its old rows."""
+    replace = Table.replace
+
+    def stop(target, rows, *arguments):
+        if target != table:
+            return replace(target, rows, *arguments)
+        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        nothing = rows.drop(*table.layout().keys).limit(0)
+        nothing.write.options(**unmarked).parquet(f"{table.path}/{folder}", "overwrite")
+        raise InterruptedError
+
+    return stop
+
+
 def test_replace_touches_only_its_month_and_can_be_repeated(table, frame):
     january = data_files(f"{table.path}/ano=2023/mes=01")
     for _ in range(2):
@@ -57,6 +72,26 @@ def test_overwrite_discards_all_months_and_keeps_the_partitioning(table, frame):
     assert table.layout().keys == ("ano", "mes")
 
 
+@pytest.mark.parametrize("keys", [("ano", "mes"), ()])
+def test_overwrite_discards_the_old_types_columns_and_partitions(spark, table, frame, keys):
+    table.append(frame((3, "2023", "01")).withColumn("old", F.lit("gone")))
+    table.overwrite(frame((2, "2023", "03")).selectExpr("n + 0.75D AS n", *keys))
+    for rows in (table.read(), spark.table(table.name), spark.read.parquet(table.path)):
+        assert rows.columns == ["n", *keys] and values(rows, "n") == [(2.75,)]
+    assert table.partitions() == [MARCH.partition if keys else {}]
+    if keys:
+        assert values(spark.sql(f"SHOW PARTITIONS {table.name}")) == [("ano=2023/mes=03",)]
+
+
+def test_a_month_that_the_stored_types_would_alter_is_refused(table, frame):
+    february = frame((3, "2023", "02"))
+    with pytest.raises(Exception, match="would alter the value 2.75"):
+        table.replace(february.withColumn("n", F.col("n") - 0.25), [FEBRUARY.partition])
+    assert held(table) == [(1, "01"), (2, "02")]
+    table.replace(february.withColumn("n", F.col("n") * 1.0), [FEBRUARY.partition])
+    assert held(table) == [(1, "01"), (3, "02")]
+
+
 @pytest.mark.parametrize("stray", [("2023", "01"), ("2024", "02"), ("2023", None), (None, None)])
 def test_a_foreign_row_refuses_the_whole_write(table, frame, stray):
     finished = table.finished_at(FEBRUARY.partition)
@@ -107,11 +142,24 @@ def test_compaction_keeps_the_rows_and_spares_tidy_months(table, frame):
     january = data_files(f"{table.path}/ano=2023/mes=01")
     table.append(frame(*((n, "2023", "02") for n in (2, 3, None, 4, 5, 6))).repartition(4))
     before = held(table)
-    [(partition, files_before, files_after)] = compaction.compact(table)
+    tidy, (partition, files_before, files_after) = compaction.compact(table)
+    assert tidy == (JANUARY.partition, 1, 1)
     assert (partition, files_after) == (FEBRUARY.partition, 1) and files_before > 2
     assert held(table) == before
     assert data_files(f"{table.path}/ano=2023/mes=01") == january
-    assert compaction.compact(table) == []
+    assert [done[1:] for done in compaction.compact(table)] == [(1, 1), (1, 1)]
+
+
+def test_a_compaction_that_stops_while_folders_are_swapped_loses_nothing(table, frame, monkeypatch):
+    table.append(frame(*((n, "2023", "02") for n in range(6))).repartition(4))
+    before = held(table)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace", stopping_once_emptied(table, "ano=2023/mes=02"))
+        compaction.compact(table)
+    assert values(table.read(), "n") == [(1,)]
+    compaction.compact(table)
+    assert held(table) == before
+    assert merge.backup_of(table).read().isEmpty()
 
 
 def test_a_new_column_reaches_every_reader_without_a_rewrite(spark, table, frame):
@@ -252,31 +300,26 @@ def test_an_upsert_that_stops_while_folders_are_swapped_loses_nothing(spark, lak
     def upsert(*rows):
         merge.upsert(table, small_frame(spark, rows, "k int, v int, p string"), ["k"], ["p"])
 
-    def stop_once_emptied(target, rows, *arguments):
-        if target != table:
-            return replace(target, rows, *arguments)
-        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-        rows.drop("p").limit(0).write.options(**unmarked).parquet(f"{table.path}/p=a", "overwrite")
-        raise InterruptedError
-
-    table, replace = lake.gold("any", "totals"), Table.replace
+    table = lake.gold("any", "totals")
     upsert((1, 1, "a"))
     upsert((2, 1, "a"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "replace", stop_once_emptied)
+        patch.setattr(Table, "replace", stopping_once_emptied(table, "p=a"))
         upsert((1, 2, "a"))
     assert values(table.read()) == []
     upsert((1, 2, "a"))
     assert values(table.read()) == values(spark.table(table.name)) == [(1, 2, "a"), (2, 1, "a")]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_unseen_rows_are_appended_once(table, frame, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(prefilter, "MAX_BROADCAST_HASHES", broadcast_limit)
-    offered = frame(*((n, "2023", "02") for n in (1, 2, 3, 3, None, None)))
-    for _ in range(2):
-        merge.append_unseen(table, offered, ["ano", "mes"])
-    assert held(table) == [(1, "01"), (1, "02"), (2, "02"), (3, "02"), (None, "02")]
+@pytest.mark.parametrize("max_cells", [1, 100])
+def test_unseen_rows_are_appended_once(spark, lake, monkeypatch, max_cells):
+    monkeypatch.setattr(prefilter, "MAX_FILTER_CELLS", max_cells)
+    table, times = lake.bronze("numbers"), [None, -5, 10**9]
+    rows = [(n, time, p) for n in (1, None) for time in times for p in "ab"]
+    for offered in (rows[::3], rows * 2, rows):
+        frame = small_frame(spark, offered, "n int, t bigint, p string")
+        merge.append_unseen(table, frame, ["p"], "t")
+    assert values(table.read()) == values(spark.table(table.name)) == sorted(rows, key=repr)
 
 
 def test_writing_leaves_the_sessions_settings_as_they_were(spark, table, frame):
