@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import DecimalType, LongType, NumericType, StructField
 
 from meterlake.functions.sql import named, quoted
 from meterlake.operators.schema import conform, lower_names, unite
@@ -18,15 +18,10 @@ from meterlake.schemas import MONTH
 def column_checksums(rows: DataFrame) -> DataFrame:
     """Per month and column: the month's rows and the column's checksum.
 
-    Numbers are hashed as doubles, so a wider type leaves the checksum as it is.
+    Numbers are hashed as doubles, so a wider type leaves the checksum as it is. What a double
+    can't hold of a number is hashed too, so a type that rounds it doesn't.
     """
-
-    def summed(field: StructField) -> str:
-        value = quoted(field.name)
-        is_number = isinstance(field.dataType, NumericType)
-        return f"sum(hash(DOUBLE({value})))" if is_number else f"sum(hash({value}))"
-
-    sums = {field.name: summed(field) for field in rows.schema if field.name not in MONTH}
+    sums = {field.name: f"sum({_hash(field)})" for field in rows.schema if field.name not in MONTH}
     # One task's 32-bit hashes fit in a bigint. A whole month's need the far slower decimal.
     per_task = rows.groupBy(*MONTH, F.spark_partition_id()).agg(*named(_rows="count(*)", **sums))
     return (
@@ -54,3 +49,17 @@ def compare_copy(sources: Sequence[DataFrame], copy: DataFrame) -> DataFrame:
         .select("*", *named(intact="source_rows = stored_rows AND expected <=> found"))
         .drop("expected", "found")
     )
+
+
+def _hash(field: StructField) -> str:
+    value, kind = quoted(field.name), field.dataType
+    rounded = f"DOUBLE({value})"
+    if isinstance(kind, LongType):
+        # Taken in halves, as the largest bigints round to a double that is no bigint.
+        half = f"BIGINT({rounded} / 2)"
+        rest = f"IF(abs({rounded}) < pow(2, 53), 0, {value} - {half} - {half})"
+    elif isinstance(kind, DecimalType):
+        rest = f"{value} - coalesce(try_cast({rounded} AS {kind.simpleString()}), 0)"
+    else:
+        return f"hash({rounded if isinstance(kind, NumericType) else value})"
+    return f"BIGINT(hash({rounded})) + IF({rest} <> 0, hash(DOUBLE({rest})), 0)"

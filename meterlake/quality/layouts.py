@@ -82,8 +82,9 @@ def cast_losses(rows: DataFrame, target: Columns, by: Sequence[str]) -> DataFram
 
 
 def suggested_types(rows: DataFrame, min_percent: int = 95) -> DataFrame:
-    """A type to declare for each text column: the narrowest that reads enough of its values.
+    """A type to declare for each text column: the one that reads the most of its values.
 
+    Of types that read equally many the narrowest wins, and none that reads under ``min_percent``.
     ``filled_values`` are those that are neither null nor blank, and ``unreadable_values`` those
     of them that the suggested type would lose. A column that fits no type stays a string.
     """
@@ -98,9 +99,9 @@ def suggested_types(rows: DataFrame, min_percent: int = 95) -> DataFrame:
             *(F.count(parse_text("text", kind)).alias(count) for kind, count in readable.items()),
         )
     )
-    names, losses = [], []
+    names, losses, most = [], [], f"greatest(1, {', '.join(readable.values())})"
     for kind, count in readable.items():
-        fits = f"{count} > 0 AND {count} * 100 >= filled_values * {min_percent}"
+        fits = f"{count} = {most} AND {count} * 100 >= filled_values * {min_percent}"
         names.append(f"WHEN {fits} THEN {literal(dictionary_type(kind))}")
         losses.append(f"WHEN {fits} THEN filled_values - {count}")
     return counts.selectExpr(

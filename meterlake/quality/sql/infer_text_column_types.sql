@@ -15,10 +15,9 @@ WITH cells AS (
     GROUP BY ALL
 )
 SELECT column_name,
-       CASE WHEN filled = 0 THEN 'string'
-            WHEN whole >= 0.95 * filled THEN 'bigint'
-            WHEN numbers >= 0.95 * filled THEN 'double'
-            WHEN times >= 0.95 * filled THEN 'timestamp' ELSE 'string' END AS suggested_type,
+       CASE WHEN filled = 0 OR greatest(whole, numbers, times) < 0.95 * filled THEN 'string'
+            WHEN whole = greatest(whole, numbers, times) THEN 'bigint'
+            WHEN numbers >= times THEN 'double' ELSE 'timestamp' END AS suggested_type,
        filled AS filled_values,
        filled - CASE suggested_type WHEN 'bigint' THEN whole WHEN 'double' THEN numbers
                                     WHEN 'timestamp' THEN times ELSE filled END AS unreadable_values
