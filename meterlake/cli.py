@@ -16,9 +16,9 @@ from meterlake.queries import all_queries
 from meterlake.session import build_session
 from meterlake.sources.partitions import Month
 from meterlake.streaming.registry import STREAMS
+from meterlake.streaming.sources import BATCH_BYTES
 
 SHOWN_ROWS = 100
-BATCH_BYTES = 100 * 2**30
 
 # Each single-step job, with the options that it requires beside --table-name.
 _STEPS = {
@@ -124,6 +124,8 @@ def _parser() -> argparse.ArgumentParser:
             step.add_argument(f"--{option}", required=True)
         step.add_argument("--partition-keys", default="", help="such as ano,mes; empty for all")
         step.add_argument("--partition-values", default="", help="such as 2023,01")
+        if "period" in inspect.signature(job).parameters:
+            step.add_argument("--period", default="", help="to report on, such as 2024-01,2024-12")
 
     for job, options in _LAKE_COMMANDS.items():
         command = subparsers.add_parser(job.__name__, help=_purpose(job))

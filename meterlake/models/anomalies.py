@@ -5,6 +5,7 @@ ride between neighbouring zones, which are only odd in context. So each signal,
 is compared with its median and spread among trips of the same kind.
 """
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.sql import literal, named
 from meterlake.operators.ordered import exact_quantiles, value_counts
-from meterlake.quality.checks import CHECKS, flagged
+from meterlake.quality.checks import Checks, checks_for, flagged
 from meterlake.quality.rules import STANDARD
-from meterlake.schemas import LAST_PLACE, LAST_RATE
+from meterlake.schemas import LAST_PLACE, LAST_RATE, REPORTING_PERIOD, Period
 from meterlake.session import materialize
 
+log = logging.getLogger(__name__)
+
 
 class Signal(NamedTuple):
     """SQL for a value to judge, and for the number of the kind of trip to judge it among."""
@@ -51,20 +54,25 @@ QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 ANOMALOUS_SCORE = 6
 
 
-def score_trips(trips: DataFrame) -> DataFrame:
+def score_trips(trips: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Learn what is ordinary from ``trips``, and add to each of them:
 
-    - ``passes_checks``: it is clean and fails no fixed check. Only such trips are learnt from.
+    - ``passes_checks``: it is clean and fails no check for ``period``. Only such trips teach.
     - ``anomaly_score``: the most deviations by which one of its signals is off; 0 if it has none.
     - ``oddest_signal``: that signal's name.
     - ``anomalous``: whether the score is high enough to deserve a look.
+
+    If too few ordinary trips have one of a trip's signals, it can't be judged: the last three are
+    then null, and a warning names the signal.
     """
-    observed = _observed(trips)
+    observed = _observed(trips, checks_for(period))
     norms = materialize(_norms(observed.where("passes_checks")))
     overall = {row.signal: row for row in norms.where(f"kind = {ANY_KIND}").collect()}
-    scores = ["struct(0D AS score, STRING(NULL) AS signal)"]
+    scores, judged = ["struct(0D AS score, STRING(NULL) AS signal)"], F.lit(True)
     for i, name in enumerate(SIGNALS):
         if i not in overall:
+            log.warning("Fewer than %d ordinary trips have the signal %s", MIN_PEERS, name)
+            judged &= F.isnull(f"level_{i}")
             continue
         of_kind = norms.where(f"signal = {i}").selectExpr(
             f"kind AS kind_{i}", f"usual AS usual_{i}", f"spread AS spread_{i}"
@@ -75,7 +83,7 @@ def score_trips(trips: DataFrame) -> DataFrame:
         spread = f"coalesce(spread_{i}, {overall[i].spread}D)"
         score = f"abs(level_{i} - {usual}) / {spread}"
         scores.append(f"struct({score} AS score, {literal(name)} AS signal)")
-    oddest = F.expr(f"array_max(array({', '.join(scores)}))")
+    oddest = F.when(judged, F.expr(f"array_max(array({', '.join(scores)}))"))
     return observed.withColumn("oddest", oddest).selectExpr(
         *trips.columns,
         "passes_checks",
@@ -85,14 +93,14 @@ def score_trips(trips: DataFrame) -> DataFrame:
     )
 
 
-def _observed(trips: DataFrame) -> DataFrame:
+def _observed(trips: DataFrame, checks: Checks) -> DataFrame:
     """The trips with ``passes_checks`` and each signal's kind and level."""
-    columns = {"passes_checks": f"({STANDARD.accepts}) IS TRUE AND NOT ({' OR '.join(CHECKS)})"}
+    columns = {"passes_checks": f"({STANDARD.accepts}) IS TRUE AND NOT ({' OR '.join(checks)})"}
     for i, (value, kind) in enumerate(SIGNALS.values()):
         size = f"least(rint(ln(1 + abs({value})) * {LEVELS_PER_LOG_UNIT}), {LAST_LEVEL})"
         columns[f"kind_{i}"] = f"BIGINT({kind})"
         columns[f"level_{i}"] = f"IF(isnan({value}), NULL, INT(sign({value}) * {size}))"
-    checked = flagged(trips, [*trips.columns, "duracao_minutos"])
+    checked = flagged(trips, [*trips.columns, "duracao_minutos"], checks)
     return checked.select(*trips.columns, *named(**columns))
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.models import anomalies, demand, fares, network, repairs, rhythms
 from meterlake.quality.rules import DETAILED, SILVER_COLUMNS
-from meterlake.schemas import JOURNEY, MONTH, PICKUP, ROUTE
-from meterlake.sources.feeds import CURRENT, Feeds, by_month, split_at_newest_month
+from meterlake.schemas import JOURNEY, MONTH, PICKUP, REPORTING_PERIOD, ROUTE
+from meterlake.sources.feeds import CURRENT, Feeds, by_month, months_of, split_at_newest_month
+from meterlake.sources.partitions import period_between
 
 
 def learn_fare_formula(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +104,11 @@ def score_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's oddness. The hidden faults are both ``anomalous`` and ``passes_checks``.
 
     ``anomaly_score`` is how many deviations a trip's fare, total, duration or distance lies from
-    that of ordinary trips like it.
+    that of ordinary trips like it. Pickups are expected in the months that the files span.
     """
-    trips = by_month(Feeds(spark, data_dir).yellow())
-    scored = anomalies.score_trips(trips)
+    feed = Feeds(spark, data_dir).yellow()
+    months = months_of(feed)
+    period = period_between(months[0], months[-1]) if months else REPORTING_PERIOD
+    scored = anomalies.score_trips(by_month(feed), period)
     verdict = scored.columns[len(trips.columns) :]
     return scored.select(*MONTH, *JOURNEY, "trip_distance", "fare_amount", "total_amount", *verdict)

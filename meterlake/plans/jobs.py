@@ -4,6 +4,9 @@ Partition keys and values are comma-separated, like ``"ano,mes"`` and ``"2023,01
 they mean the whole table. Each job replaces that partition and nothing else, so it can be run
 again at any time. It returns the number of rows stored, or None, after a warning, if its input
 doesn't exist: a month that was never published must not halt a schedule.
+
+Rules and marts that cover a reporting period take it as its first and last month, like
+``"2024-01,2024-12"``.
 """
 
 import logging
@@ -13,10 +16,10 @@ from pyspark.sql import SparkSession
 from meterlake.marts.registry import MARTS
 from meterlake.operators.schema import lower_names
 from meterlake.plans import layers
-from meterlake.quality.rules import RULES
-from meterlake.schemas import Columns
+from meterlake.quality.rules import RULES, for_period
+from meterlake.schemas import REPORTING_PERIOD, Columns, Period
 from meterlake.sources.parquet import read_if_present
-from meterlake.sources.partitions import labelled, parse_partition
+from meterlake.sources.partitions import Month, labelled, parse_partition, period_between
 from meterlake.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -55,16 +58,20 @@ def bronze_to_silver(
     table_name: str,
     partition_keys: str = "",
     partition_values: str = "",
+    period: str = "",
 ) -> int | None:
     """Clean a partition of bronze by the named rule and store it in silver."""
-    rule = RULES.get(rule_name)
+    rule = for_period(RULES.get(rule_name), _parse_period(period))
     partition = parse_partition(partition_keys, partition_values)
     bronze = Table(spark, bronze_path)
     if not bronze.exists():
         log.warning("%s: no bronze table at %s, so nothing is written", dataset, bronze_path)
         return None
     silver = Table(spark, silver_path, table_name)
-    return layers.clean_to_silver(rule, bronze, silver, [partition]).row_count
+    row_count = layers.clean_to_silver(rule, bronze, silver, [partition]).row_count
+    if not row_count and not bronze.read([partition]).isEmpty():
+        log.warning("%s: the rule %s rejected every row; is its period right?", dataset, rule_name)
+    return row_count
 
 
 def silver_to_gold(
@@ -75,9 +82,10 @@ def silver_to_gold(
     table_name: str,
     partition_keys: str = "",
     partition_values: str = "",
+    period: str = "",
 ) -> int | None:
     """Build the named mart from a partition of silver and store it in gold."""
-    mart = MARTS.get(mart_name)
+    mart = MARTS.get(mart_name).for_period(_parse_period(period))
     partition = parse_partition(partition_keys, partition_values)
     silver = Table(spark, silver_path)
     if not silver.exists():
@@ -85,3 +93,8 @@ def silver_to_gold(
         return None
     gold = Table(spark, gold_path, table_name)
     return layers.build_mart(mart, silver, gold, [partition]).row_count
+
+
+def _parse_period(text: str) -> Period:
+    months = [Month.parse(part.strip()) for part in text.split(",", 1) if part.strip()]
+    return period_between(months[0], months[-1]) if months else REPORTING_PERIOD

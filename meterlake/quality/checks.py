@@ -6,6 +6,7 @@ covers, it reads the trips once.
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,12 +47,13 @@ SAMPLE_COLUMNS = (
 def checks_for(period: Period) -> Checks:
     """The checks by name, for trips that should have been picked up in ``period``.
 
-    ``out_of_year`` ends the year as 31 December begins, so it also flags the rest of that day.
+    ``out_of_year`` allows the years that the period touches. It ends the last of them as
+    31 December begins, so it also flags the rest of that day.
     """
-    year = period.start.year
+    first_year, last_year = period.start.year, (period.end - timedelta(days=1)).year
     return {
         "out_of_year": f"{PICKUP} NOT BETWEEN "
-        f"TIMESTAMP_NTZ '{year}-01-01' AND TIMESTAMP_NTZ '{year}-12-31'",
+        f"TIMESTAMP_NTZ '{first_year}-01-01' AND TIMESTAMP_NTZ '{last_year}-12-31'",
         "out_of_scope": f"NOT {period.holds(PICKUP)}",
         "time_travel": f"{DROPOFF} < {PICKUP}",
         "nonpositive_amount": "total_amount <= 0",

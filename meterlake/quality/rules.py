@@ -60,12 +60,6 @@ class Rule:
         rows = conform(rows, {**self.columns, **MONTH_COLUMNS})
         return rows.withColumns({name: normalized_code(name) for name in self.codes})
 
-    def for_period(self, period: Period) -> "Rule":
-        """The same rule for another reporting period, if it keeps pickups within one at all."""
-        if OUT_OF_SCOPE not in self.requirements:
-            return self
-        return replace(self, requirements={**self.requirements, OUT_OF_SCOPE: period.holds(PICKUP)})
-
     @property
     def accepts(self) -> str:
         """SQL that is true for a typed row that is kept."""
@@ -81,6 +75,13 @@ class Rule:
         return f"CASE {' '.join(cases)} END"
 
 
+def for_period(rule: Step, period: Period) -> Step:
+    """The same rule for another reporting period, if it keeps pickups within one at all."""
+    if not isinstance(rule, Rule) or OUT_OF_SCOPE not in rule.requirements:
+        return rule
+    return replace(rule, requirements={**rule.requirements, OUT_OF_SCOPE: period.holds(PICKUP)})
+
+
 def declared(rule: Step) -> Rule:
     """``rule`` itself, for jobs that must know why it rejects a row. Any other step is refused."""
     if not isinstance(rule, Rule):

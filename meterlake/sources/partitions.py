@@ -63,6 +63,13 @@ class Month(NamedTuple):
         return f"{self.year:04d}-{self.month:02d}"
 
 
+def period_between(first: Month, last: Month) -> Period:
+    """The days of both months and of all between them."""
+    if last < first:
+        raise ValueError(f"The reporting period ends in {last}, before it starts in {first}")
+    return Period(first.period.start, last.period.end)
+
+
 def periods_of(months: Iterable[Month]) -> list[Period]:
     """The days of the months, in as few unbroken periods as can be."""
     periods: list[Period] = []

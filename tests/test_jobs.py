@@ -7,7 +7,7 @@ import pytest
 from meterlake.plans import bronze_queries, jobs
 from meterlake.plans.layers import INGESTED_AT
 from meterlake.session import scratch_folder, small_frame
-from tests.rows import FEBRUARY, JANUARY, MARCH, feed, values
+from tests.rows import FEBRUARY, JANUARY, MARCH, between, feed, values
 
 
 @pytest.fixture
@@ -157,3 +157,19 @@ def test_a_mart_across_months_always_covers_all_of_silver(spark, lake, load, pro
         assert jobs.silver_to_gold(spark, "revenue_rollup", *tables, *partition) == 10
     overall = gold.read().where("period = 'all'")
     assert values(overall, "vendorid", "total_trips") == [(1, 2), (None, 2)]
+
+
+def test_bronze_says_how_many_numbers_its_types_cut_off(spark, load, caplog):
+    load(small_frame(spark, [(1, 1.0)], "n bigint, x float"), JANUARY)
+    numbers = [(1.5, 1e300), (0.5, 0.5), (2.0, None)]
+    load(small_frame(spark, numbers, "n double, x double"), FEBRUARY)
+    assert "2 values of n change as bigint" in caplog.text
+    assert "1 values of x change as float" in caplog.text
+
+
+def test_the_strict_rule_keeps_the_months_of_the_period_it_is_given(spark, lake, load, caplog):
+    load(feed(spark, between("2024-01-02 10:00", "2024-01-02 11:00")), JANUARY.plus(12))
+    tables = lake.bronze("yellow").path, lake.silver("yellow").path, lake.silver("yellow").name
+    arguments = spark, "yellow", "yellow_taxi_strict", *tables, *JANUARY.plus(12).arguments
+    assert jobs.bronze_to_silver(*arguments) == 0 and "rejected every row" in caplog.text
+    assert jobs.bronze_to_silver(*arguments, period="2024-01,2024-12") == 1

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from meterlake.marts.registry import MARTS
 from meterlake.models import anomalies, fares, network, queries, repairs
+from meterlake.quality.registry import AUDITS
 from meterlake.quality.rules import DETAILED, STANDARD
 from meterlake.schemas import DROPOFF, PICKUP, ROUTE
 from meterlake.session import small_frame
 from meterlake.sources.feeds import CURRENT, Feeds, by_month, split_at_newest_month
+from meterlake.sources.partitions import Month
 from tests.compare import assert_matches_sql, assert_same_rows, select, with_shared_views
 from tests.rows import between, feed, values
 
@@ -272,3 +274,16 @@ def test_planted_faults_that_pass_all_checks_stand_out(spark, sample_dir):
     flagged = scored.groupby("planted").anomalous.mean()
     assert flagged["fare"] == 1 and flagged["nothing"] < 0.01
     assert set(scored[scored.planted == "fare"].oddest_signal) == {"fare_for_distance"}
+
+
+def test_anomalies_follow_the_period_and_have_no_score_without_a_model(spark):
+    def scores(year, period):
+        ordinary = between(f"{year}-01-02 10:00", f"{year}-01-02 10:30")
+        dear = ordinary | {"fare_amount": 99.0, "total_amount": 99.0}
+        trips = feed(spark, *[ordinary] * 20, dear)
+        scored = AUDITS.get("anomaly_scores").for_period(period)(trips)
+        return values(scored, "anomaly_score", "anomalous")
+
+    in_2023, in_2024 = Month(2023, 1).period, Month(2024, 1).period
+    assert scores(2024, in_2024) == scores(2023, in_2023) == [(0.0, False)] * 20 + [(22.1, True)]
+    assert scores(2024, in_2023) == [(None, None)] * 21
