@@ -14,13 +14,12 @@ from meterlake.plans.tasks import DatasetTasks
 from meterlake.profiling.report import full_profile
 from meterlake.quality import rules
 from meterlake.quality.checksums import compare_copy
-from meterlake.schemas import MONTH, YELLOW_COLUMNS, Period
+from meterlake.schemas import MONTH, YELLOW_COLUMNS
 from meterlake.session import small_frame
 from meterlake.sources import compaction
-from meterlake.sources.partitions import Month, folder_of, months_in, partitions_of
-from meterlake.streaming import sinks
+from meterlake.sources.partitions import Month, folder_of, months_in, partitions_of, period_between
 from meterlake.streaming.registry import STREAMS
-from meterlake.streaming.sources import read_arrivals
+from meterlake.streaming.sources import read_arrivals, stream_session
 
 Months = Sequence[Month] | None
 Frames = Mapping[str, DataFrame]
@@ -34,7 +33,7 @@ def fetch(lake: Lake, months: Months, resume: bool) -> list[runs.TaskResult]:
 
 
 def run(lake: Lake, months: Months, resume: bool, layers: Sequence[str]) -> list[runs.TaskResult]:
-    """Take months from raw to gold for every dataset."""
+    """Fetch months and take them to gold, for every dataset."""
     return runs.run_months(lake, months, resume, layers)
 
 
@@ -43,14 +42,14 @@ def stream(lake: Lake, dataset: str, name: str, every: str | None, batch_bytes:
     entry = lake.dataset(dataset)
     if not entry.inboxes:
         raise ValueError(f"The dataset {dataset} has no inboxes to watch")
-    columns = entry.columns or YELLOW_COLUMNS
+    columns, session = entry.columns or YELLOW_COLUMNS, stream_session(lake.spark)
     arrivals = unite(
-        read_arrivals(lake.spark, inbox, layout, columns, maxBytesPerTrigger=batch_bytes)
+        read_arrivals(session, inbox, layout, columns, maxBytesPerTrigger=batch_bytes)
         for inbox, layout in entry.inboxes.items()
     )
     job = STREAMS.get(name).build(lake, dataset, arrivals).queryName(f"{dataset}_{name}")
     job = job.trigger(processingTime=every) if every else job.trigger(availableNow=True)
-    sinks.start(lake.spark, job, lake.checkpoint(dataset, name)).awaitTermination()
+    job.start(checkpointLocation=lake.checkpoint(dataset, name)).awaitTermination()
     return {}
 
 
@@ -70,6 +69,7 @@ def compact(lake: Lake) -> Frames:
         for table in lake.tables()
         if not table.belongs_to_stream()
         for partition, files_before, files_after in compaction.compact(table)
+        if files_before != files_after
     ]
     columns = "folder string, files_before int, files_after int"
     return {"compacted": small_frame(lake.spark, rewritten, columns)}
@@ -82,7 +82,7 @@ def profile(lake: Lake, dataset: str, months: Months) -> Frames:
     trips = bronze.read(partitions_of(months)).drop(INGESTED_AT, *MONTH)
     if not months:
         raise ValueError(f"{bronze.path} has no months to profile")
-    return full_profile(trips, Period(min(months).period.start, max(months).period.end))
+    return full_profile(trips, period_between(min(months), max(months)))
 
 
 def verify(lake: Lake, dataset: str, months: Months) -> Frames:

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from meterlake.schemas import REPORTING_PERIOD, Columns, Period
-from meterlake.sources.partitions import Month
+from meterlake.sources.partitions import Month, period_between
 
 
 @dataclass(frozen=True)
@@ -21,6 +21,7 @@ class Dataset:
         marts: the gold tables to build, from mart name to table name (None for the default).
         audits: the names of the audits whose tables are built from bronze.
         endpoint_template: the publisher's file path, with ``{year}`` and ``{month}`` in it.
+        publisher_root: the folder that the template is relative to, if it isn't the lake's.
         feeds: paths of tables with a ``file_month`` to load in place of the raw zone's files.
             Of those that have a month, the last one counts.
         inboxes: the folders that the dataset's streams watch, each with the columns of its files,
@@ -43,6 +44,7 @@ class Dataset:
     lenient: bool = False
     quarantine: bool = False
     max_loss_percent: int | None = None
+    publisher_root: str | None = None
 
     def __post_init__(self) -> None:
         if isinstance(self.feeds, str) or isinstance(self.audits, str):
@@ -50,6 +52,11 @@ class Dataset:
         if self.max_loss_percent is not None and not 0 <= self.max_loss_percent <= 100:
             raise ValueError(f"{self.name}: max_loss_percent must lie between 0 and 100")
 
+    @property
+    def has_endpoint(self) -> bool:
+        """Whether there is a template that gives every month a path of its own."""
+        return all(part in (self.endpoint_template or "") for part in ("{year}", "{month}"))
+
     @property
     def rule_name(self) -> str:
         return self.name if self.silver_rule is None else self.silver_rule
@@ -137,10 +144,7 @@ def datasets_from_table(entries: DataFrame) -> tuple[Dataset, ...]:
 
 
 def _period(first_month: str, last_month: str) -> Period:
-    first, last = Month.parse(first_month), Month.parse(last_month)
-    if last < first:
-        raise ValueError(f"The reporting period ends in {last}, before it starts in {first}")
-    return Period(first.period.start, last.period.end)
+    return period_between(Month.parse(first_month), Month.parse(last_month))
 
 
 def _dataset(entry: Mapping[str, Any]) -> Dataset:

@@ -1,6 +1,7 @@
 """A configured lake: turns names into folders, tables, rules, marts and audits."""
 
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from meterlake.marts.mart import Mart
 from meterlake.marts.registry import MARTS
 from meterlake.plans.config import Dataset, LakeConfig
 from meterlake.quality.registry import AUDITS
-from meterlake.quality.rules import RULES, Rule, Step
+from meterlake.quality.rules import RULES, Step, for_period
 from meterlake.registry import Registry
 from meterlake.session import scratch_folder
 from meterlake.sources import files
@@ -30,17 +31,23 @@ def sql_step(text: str) -> Step:
 
 @dataclass(frozen=True)
 class Lake:
-    """The lake that ``config`` describes, as seen from one session."""
+    """The lake that ``config`` describes, with the rules and marts that it may name."""
 
     spark: SparkSession
     config: LakeConfig
+    rules: Registry[Step] = RULES
+    marts: Registry[Mart] = MARTS
 
     @classmethod
     def scratch(cls, spark: SparkSession, *datasets: Dataset, **settings) -> "Lake":
-        """An empty lake with a database of its own, whose files last as long as the application."""
+        """An empty lake with a database of its own, whose files last as long as the application.
+
+        Table names that give another database are flattened into that one.
+        """
         root = scratch_folder(spark)
         database = root.rpartition("/")[2]
         spark.sql(f"CREATE DATABASE {database} LOCATION {literal(files.qualified(spark, root))}")
+        datasets = tuple(map(_unqualified, datasets))
         return cls(spark, LakeConfig(root, datasets, database, **settings))
 
     def dataset(self, name: str) -> Dataset:
@@ -49,11 +56,18 @@ class Lake:
     def folder(self, prefix: str, *names: str) -> str:
         return "/".join([self.config.root.rstrip("/"), prefix.strip("/"), *map(escape, names)])
 
+    def fetches(self, dataset: Dataset) -> bool:
+        """Whether the dataset's files come from a publisher, rather than being put in place."""
+        by_template = dataset.endpoint_template and self.config.publisher_root
+        return bool(dataset.publisher_root or by_template) and not dataset.feeds
+
     def endpoint(self, dataset: Dataset, month: Month) -> str:
         """Where the publisher puts the dataset's file for ``month``."""
+        if not dataset.has_endpoint:
+            raise ValueError(f"{dataset.name} needs a template with {{year}} and {{month}}")
         year, number = month.partition.values()
-        path = dataset.endpoint_template.format(year=year, month=number)
-        return f"{self.config.publisher_root.rstrip('/')}/{path}"
+        path = dataset.endpoint_template.replace("{year}", year).replace("{month}", number)
+        return f"{(dataset.publisher_root or self.config.publisher_root).rstrip('/')}/{path}"
 
     def raw(self, dataset: str) -> str:
         return self.folder(self.config.raw_prefix, dataset)
@@ -91,22 +105,21 @@ class Lake:
             tables += [self.bronze(name), self.silver(name), self.quarantine(name)]
             tables += [self.gold(name, mart) for mart in dataset.marts]
             tables += [self.findings(name, audit) for audit in dataset.audits]
-            live = files.matching(self.spark, f"{self.folder(self.config.live_prefix, name)}/*")
-            tables += [self.live(name, folder.rpartition("/")[2]) for folder in live]
+            live = files.subfolder_names(self.spark, self.folder(self.config.live_prefix, name))
+            tables += [self.live(name, folder) for folder in live]
         return [table for table in tables if table.exists()]
 
     def rule(self, name: str) -> Step:
         """The rule that the configuration gives as SQL under ``name``, else the registered one."""
         if name in self.config.sql_rules:
             return sql_step(self.config.sql_rules[name])
-        rule = RULES.get(name)
-        return rule.for_period(self.config.reporting_period) if isinstance(rule, Rule) else rule
+        return for_period(self.rules.get(name), self.config.reporting_period)
 
     def mart(self, name: str) -> Mart:
         """The mart that the configuration gives as SQL under ``name``, else the registered one."""
         if name in self.config.sql_marts:
             return Mart(sql_step(self.config.sql_marts[name]))
-        return MARTS.get(name).for_period(self.config.reporting_period)
+        return self.marts.get(name).for_period(self.config.reporting_period)
 
     def audit(self, name: str) -> Mart:
         return AUDITS.get(name).for_period(self.config.reporting_period)
@@ -118,3 +131,8 @@ class Lake:
     def _table(self, name: str, prefix: str, *folders: str) -> Table:
         full_name = name if "." in name else f"{self.config.database}.{name}"
         return Table(self.spark, self.folder(prefix, *folders), full_name)
+
+
+def _unqualified(dataset: Dataset) -> Dataset:
+    names = {mart: name and re.sub(r"(?a)\W", "_", name) for mart, name in dataset.marts.items()}
+    return replace(dataset, marts=names)

@@ -4,14 +4,13 @@ Each function takes ``(spark, data_dir)``, describes its datasets to a scratch l
 configuration alone decide what happens to their files.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.plans import runs
-from meterlake.plans.config import Dataset, datasets_from_table
+from meterlake.plans.config import Dataset
 from meterlake.plans.lake import Lake
 from meterlake.plans.reconcile import line_up, per_month
+from meterlake.plans.schedule import listed_lake
 from meterlake.quality import rules
 from meterlake.schemas import MONTH, MONTH_COLUMNS, YELLOW_COLUMNS
 from meterlake.sources.feeds import CURRENT, EARLY, FOR_HIRE, GREEN, RESENT, Feeds
@@ -34,11 +33,8 @@ def configured_monthly_run(spark: SparkSession, data_dir: str, month: str = "202
     """
     feeds = Feeds(spark, data_dir)
     paths = {name: feeds.paths(table) for name, table in PUBLISHED.items()}
-    datasets = [
-        replace(dataset, feeds=paths.get(dataset.name, ()))
-        for dataset in datasets_from_table(feeds.read("dataset_config"))
-    ]
-    return runs.report(spark, runs.run_month(Lake.scratch(spark, *datasets), Month.parse(month)))
+    lake = listed_lake(feeds, lambda name: {"feeds": paths.get(name, ())})
+    return runs.report(spark, runs.run_month(lake, Month.parse(month)))
 
 
 def bulk_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

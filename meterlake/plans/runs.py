@@ -1,14 +1,14 @@
 """Runs from raw to gold for every configured dataset: one month, a backfill, or a restart.
 
-A dataset's tasks are bronze, then silver, then its marts; its audits need only bronze. Each task
-reads what the one before has stored and writes the run's months in bulk, so a backfill of a year
-costs as many writes as a single month. Datasets don't wait for each other, and neither do the
-marts or the audits of one dataset.
+A dataset's tasks are landing, if it has a publisher, then bronze, then silver, then its marts; its
+audits need only bronze. Each task reads what the one before has stored and writes the run's months
+in bulk, so a backfill of a year costs as many writes as a single month. Datasets don't wait for
+each other, and neither do the marts or the audits of one dataset.
 """
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from meterlake.sources.partitions import Month
 
 log = logging.getLogger(__name__)
 
-LAYERS = ("bronze", "silver", "gold", "audit")
+LAYERS = ("raw", "bronze", "silver", "gold", "audit")
 
 WRITTEN = "written"
 UP_TO_DATE = "up_to_date"
@@ -35,7 +35,7 @@ _Steps = Mapping[str, Callable[[], Task]]
 
 @dataclass(frozen=True)
 class TaskResult:
-    """What became of one task. ``months`` and ``row_count`` say what it wrote."""
+    """What became of one task. ``months`` are those it wrote, or that failed to land."""
 
     dataset_name: str
     task: str
@@ -63,27 +63,20 @@ def run_months(
 ) -> list[TaskResult]:
     """Run the given months, by default all that have a file, through the layers in ``only``.
 
-    A task that fails is reported, not raised, and stops only the tasks that need its output.
+    A task that fails is reported, not raised, and stops only the tasks that need its output. Given
+    months are first fetched for the datasets that have a publisher. One that fails to land is
+    blocked in all later layers, even if an old raw file is there, while the other months go on.
+
     With ``resume``, a task skips the months that it finished after their input last changed.
     That is read off the stored tables, so any process can finish another one's run.
     """
 
     def run_dataset(dataset: Dataset) -> list[TaskResult]:
-        def run_layer(layer: str, steps: _Steps, needs: list[TaskResult]) -> list[TaskResult]:
-            names = list(steps) if layer in only else []
-            if any(result.status == FAILED for result in needs):
-                return [TaskResult(dataset.name, name, BLOCKED) for name in names]
-            return side_by_side(
-                lake.spark, lambda name: _attempt(dataset.name, name, steps[name], resume), names
-            )
-
-        tasks = DatasetTasks(lake, dataset, months)
-        marts = {f"gold_{name}": partial(tasks.gold, name) for name in dataset.marts}
-        audits = {f"audit_{name}": partial(tasks.audit, name) for name in dataset.audits}
-        bronze = run_layer("bronze", {"bronze": tasks.bronze}, needs=[])
-        silver = run_layer("silver", {"silver": tasks.silver}, needs=bronze)
-        gold = run_layer("gold", marts, needs=bronze + silver)
-        return bronze + silver + gold + run_layer("audit", audits, needs=bronze)
+        promote = partial(_promote, lake, dataset, resume, only)
+        if not (months and "raw" in only and lake.fetches(dataset)):
+            return promote(months, [])
+        landings = _land(lake, dataset, months, resume)
+        return [each for own, raw in landings for each in (raw, *promote(own, [raw]))]
 
     outcomes = side_by_side(lake.spark, run_dataset, lake.config.datasets)
     return [result for results in outcomes for result in results]
@@ -91,14 +84,9 @@ def run_months(
 
 def fetch_months(lake: Lake, months: Sequence[Month], resume: bool = False) -> list[TaskResult]:
     """Land each dataset's published files for the given months in the raw zone."""
-    if not lake.config.publisher_root:
-        raise ValueError("Fetching needs the setting publisher_root")
-
-    def fetch(dataset: Dataset) -> TaskResult:
-        return _attempt(dataset.name, "raw", DatasetTasks(lake, dataset, months).raw, resume)
-
-    published = [dataset for dataset in lake.config.datasets if dataset.endpoint_template]
-    return side_by_side(lake.spark, fetch, published)
+    if not any(map(lake.fetches, lake.config.datasets)):
+        raise ValueError("Fetching needs the settings publisher_root and endpoint_template")
+    return run_months(lake, months, resume, only=["raw"])
 
 
 def raise_failures(results: Iterable[TaskResult]) -> None:
@@ -117,6 +105,50 @@ def report(spark: SparkSession, results: Iterable[TaskResult]) -> DataFrame:
     )
 
 
+def _land(
+    lake: Lake, dataset: Dataset, months: Sequence[Month], resume: bool
+) -> list[tuple[list[Month], TaskResult]]:
+    """Fetch each month on its own. Return those that are there and those that failed, if any."""
+
+    def fetch(month: Month) -> TaskResult:
+        return _attempt(dataset.name, "raw", DatasetTasks(lake, dataset, [month]).raw, resume)
+
+    results, landings = dict(zip(months, side_by_side(lake.spark, fetch, months))), []
+    if there := [month for month in results if results[month].status != FAILED]:
+        new = tuple(month for month in there if results[month].status == WRITTEN)
+        rows = sum(results[month].row_count for month in new)
+        written = TaskResult(dataset.name, "raw", WRITTEN, rows, new)
+        landings.append((there, written if new else results[there[0]]))
+    if failed := [month for month in results if month not in there]:
+        landings.append((failed, replace(results[failed[0]], months=tuple(failed))))
+    return landings
+
+
+def _promote(
+    lake: Lake,
+    dataset: Dataset,
+    resume: bool,
+    only: Sequence[str],
+    months: Sequence[Month] | None,
+    raw: list[TaskResult],
+) -> list[TaskResult]:
+    def run_layer(layer: str, steps: _Steps, needs: list[TaskResult]) -> list[TaskResult]:
+        names = list(steps) if layer in only else []
+        if failed := next((result for result in needs if result.status == FAILED), None):
+            return [TaskResult(dataset.name, name, BLOCKED, months=failed.months) for name in names]
+        return side_by_side(
+            lake.spark, lambda name: _attempt(dataset.name, name, steps[name], resume), names
+        )
+
+    tasks = DatasetTasks(lake, dataset, months)
+    marts = {f"gold_{name}": partial(tasks.gold, name) for name in dataset.marts}
+    audits = {f"audit_{name}": partial(tasks.audit, name) for name in dataset.audits}
+    bronze = run_layer("bronze", {"bronze": tasks.bronze}, needs=raw)
+    silver = run_layer("silver", {"silver": tasks.silver}, needs=raw + bronze)
+    gold = run_layer("gold", marts, needs=raw + bronze + silver)
+    return bronze + silver + gold + run_layer("audit", audits, needs=raw + bronze)
+
+
 def _attempt(dataset: str, name: str, prepare: Callable[[], Task], resume: bool) -> TaskResult:
     try:
         task = prepare()
@@ -128,7 +160,7 @@ def _attempt(dataset: str, name: str, prepare: Callable[[], Task], resume: bool)
             return TaskResult(dataset, name, UP_TO_DATE)
         row_count = task.write(due)
     except Exception as error:
-        is_refusal = isinstance(error, ValueError)
+        is_refusal = isinstance(error, (ValueError, FileNotFoundError))
         log.error("%s: task %s failed: %s", dataset, name, error, exc_info=not is_refusal)
         return TaskResult(dataset, name, FAILED, error=error)
     log.info("%s: task %s wrote %d rows for %d months", dataset, name, row_count, len(due))

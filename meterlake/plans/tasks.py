@@ -47,15 +47,18 @@ class DatasetTasks:
     months: Sequence[Month] | None
 
     def raw(self) -> Task:
-        """Copy the files at the publisher's endpoint into the raw zone."""
+        """Copy the files at the publisher's endpoint into the raw zone. None may be missing."""
         spark, root = self.lake.spark, self.lake.raw(self.dataset.name)
         sources = {month: self.lake.endpoint(self.dataset, month) for month in self.months}
+        published = {month: files.modified_at(spark, path) for month, path in sources.items()}
+        if missing := [sources[month] for month, time in published.items() if time is None]:
+            raise FileNotFoundError(f"Nothing is published at {', '.join(missing)}")
 
         def land(month: Month) -> int:
             return raw.land_file(spark, sources[month], root, month)
 
         return Task(
-            _known({month: files.modified_at(spark, path) for month, path in sources.items()}),
+            published,
             lambda month: files.modified_at(spark, raw.month_folder(root, month)),
             lambda due: sum(side_by_side(spark, land, due)),
         )

@@ -25,3 +25,7 @@ class Registry(Generic[Entry]):
 
     def names(self) -> list[str]:
         return sorted(self._entries)
+
+    def only(self, *names: str) -> "Registry[Entry]":
+        """A registry that knows no other entries than these."""
+        return Registry(self._kind, {name: self.get(name) for name in names})

@@ -74,14 +74,20 @@ ZONES = [
 DATASETS = [
     (
         "yellow",
-        None,
+        "{year}/{month}/trips",
         "yellow_taxi",
         [("hourly_passengers", None), ("hourly_passengers", "again"), (None, "nameless"), None],
     ),
-    ("green", None, "yellow_taxi", [("monthly_revenue", "no_trips"), ("Monthly_Revenue", "cased")]),
-    ("fhv", None, None, [("monthly_revenue", "blocked")]),
+    (
+        "green",
+        "{month}_{year}.parquet",
+        "yellow_taxi",
+        [("monthly_revenue", "default.no_trips"), ("Monthly_Revenue", "cased"), ("lateness", None)],
+    ),
+    ("fhv", "{year}.parquet", "for_hire", [("monthly_revenue", "blocked")]),
     ("Yellow", None, "green", [("monthly_revenue", "no_file"), ("", "blank")]),
-    ("night bus/é*", None, "", None),
+    ("night bus/é*", "{year}-{month}", "", None),
+    ("pedicab", None, None, [("monthly_revenue", "no_rule")]),
 ]
 
 

@@ -33,10 +33,9 @@ def config(spark, small_dir, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def example(spark, config) -> Lake:
-    """The example lake after February and March have been fetched and run."""
-    for command in ("fetch", "run"):
-        arguments = [command, "--config", config, "--month", "2023-02", "--until", "2023-03"]
-        assert cli.main(arguments, spark) == 0
+    """The example lake after a run of February and March, which fails for the missing files."""
+    arguments = ["run", "--config", config, "--month", "2023-02", "--until", "2023-03"]
+    assert cli.main(arguments, spark) == 1
     return Lake(spark, LakeConfig.load(config))
 
 
@@ -44,9 +43,9 @@ def example(spark, config) -> Lake:
 def command(spark, config, example, capsys):
     """Run a command on the example lake, and return what it printed."""
 
-    def run(line: str) -> str:
+    def run(line: str, status: int = 0) -> str:
         capsys.readouterr()
-        assert cli.main([*line.split(), "--config", config], spark) == 0
+        assert cli.main([*line.split(), "--config", config], spark) == status
         return capsys.readouterr().out
 
     return run
@@ -60,7 +59,8 @@ def test_a_second_run_finds_everything_done(command):
         ("green", "no_input"),
         ("fhv", "up_to_date"),
     }
-    assert "yellow raw up_to_date" in command("fetch --month 2023-03 --resume")
+    fetched = command("fetch --month 2023-03 --resume", status=1).splitlines()
+    assert fetched == ["yellow raw up_to_date", "green raw failed", "fhv raw up_to_date"]
 
 
 def test_the_answers_come_from_gold(spark, small_dir, command, tmp_path):

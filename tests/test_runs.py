@@ -4,7 +4,7 @@ from datetime import date
 import pytest
 
 from meterlake.marts.registry import MARTS as ALL_MARTS
-from meterlake.plans import runs
+from meterlake.plans import run_queries, runs, schedule
 from meterlake.plans.config import Dataset, LakeConfig
 from meterlake.plans.lake import Lake, sql_step
 from meterlake.quality.registry import AUDITS
@@ -173,11 +173,58 @@ def test_a_republished_file_without_rows_empties_its_month(spark, tmp_path):
     lake = Lake.scratch(spark, dataset, publisher_root=str(tmp_path))
     for trips in ([{}], []):
         feed(spark, *trips).write.parquet(lake.endpoint(dataset, JANUARY), mode="overwrite")
-        results = runs.fetch_months(lake, [JANUARY], True) + runs.run_month(lake, JANUARY, True)
+        results = runs.run_month(lake, JANUARY, resume=True)
         assert [result.row_count for result in results] == [len(trips)] * 5
     assert all(table.read().isEmpty() for table in lake.tables())
 
 
+def test_a_failed_fetch_blocks_its_month_although_an_old_raw_file_is_there(spark, tmp_path):
+    dataset = Dataset("yellow", "yellow_taxi", endpoint_template="{year}/{month}")
+    lake = landed(spark, dataset, publisher_root=str(tmp_path))
+    feed(spark, {}).write.parquet(lake.endpoint(dataset, FEBRUARY))
+    assert [(r.task, r.status, *r.months) for r in runs.backfill(lake, JANUARY, FEBRUARY)] == [
+        *((task, "written", FEBRUARY) for task in ("raw", "bronze", "silver")),
+        ("raw", "failed", JANUARY),
+        *((task, "blocked", JANUARY) for task in ("bronze", "silver")),
+    ]
+    assert values(schedule.land_and_promote(lake, [JANUARY, FEBRUARY])) == [
+        ("yellow", "2023", "01", "failed", "blocked", 2, 0, 0),
+        ("yellow", "2023", "02", "landed", "written", 1, 1, 1),
+    ]
+
+
+def test_the_listed_run_knows_only_its_own_names_and_starts_empty_each_time(spark, awkward_dir):
+    for _ in range(2):
+        report = run_queries.configured_monthly_run(spark, awkward_dir)
+        status = {row[:2]: row.status for row in report.collect()}
+        assert status["green", "gold_monthly_revenue"] == "written"
+        assert status["green", "gold_lateness"] == status["fhv", "silver"] == "failed"
+
+
+def test_marts_of_days_redo_only_the_days_that_a_month_touches(spark):
+    def run(month, *trips):
+        raw.land(feed(spark, *({**trip, "file_month": date(*month, 1)} for trip in trips)), zone)
+        runs.raise_failures(runs.run_month(lake, month))
+        peaks = lake.gold("yellow", "peak_trips_in_progress").read()
+        refunds = lake.findings("yellow", "refunds").read()
+        return {f"{row[0]:%m-%d}": row[1] for row in peaks.collect()}, values(refunds, "matched")
+
+    dataset = Dataset("yellow", "yellow_taxi", {"peak_trips_in_progress": None}, audits=["refunds"])
+    lake = Lake.scratch(spark, dataset)
+    zone, overnight = lake.raw("yellow"), between("2023-02-28 23:50", "2023-03-01 00:20")
+    run(JANUARY, {}, {})
+    run(FEBRUARY, overnight)
+    # The damage is made up for the test: reading January again would now fail.
+    for table in (lake.bronze("yellow"), lake.silver("yellow")):
+        for file in data_files(f"{table.path}/ano=2023/mes=01"):
+            file.write_text("this is not Parquet")
+    early, refund = between("2023-03-01 00:10", "2023-03-01 01:00"), {"total_amount": -10.0}
+    earlier = {"01-02": 2, "02-28": 1}
+    assert run(MARCH, early, overnight | refund) == (earlier | {"03-01": 2}, [(0,), (0,), (1,)])
+    moved = between("2023-03-09 10:00", "2023-03-09 11:00")
+    assert run(MARCH, moved) == (earlier | {"03-01": 1, "03-09": 1}, [(0,)] * 3)
+
+
 def test_a_failure_stops_only_what_depends_on_it(spark):
     lake = landed(spark, Dataset("yellow", "yellow_taxi", {"misspelt": None, **MARTS}))
     results = runs.run_month(lake, JANUARY)
