@@ -6,11 +6,12 @@ the table as read back.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.marts import answers, daily_revenue, zones
+from meterlake.marts import answers, daily_revenue, trip_facts, zones
 from meterlake.marts.registry import MARTS
 from meterlake.plans.lake import Lake
 from meterlake.quality import rules
 from meterlake.schemas import MONTH
+from meterlake.session import side_by_side
 from meterlake.sources.feeds import (
     CURRENT,
     FOR_HIRE,
@@ -22,7 +23,7 @@ from meterlake.sources.feeds import (
     newest_deliveries,
     rows_of,
 )
-from meterlake.sources.partitions import Month, partitions_of
+from meterlake.sources.partitions import Month
 from meterlake.sources.table import Table
 
 MAY = Month(2023, 5)
@@ -137,14 +138,36 @@ def mart_fleet_share(spark: SparkSession, data_dir: str) -> DataFrame:
     fleets alike.
     """
     feeds = Feeds(spark, data_dir)
-    green, for_hire = feeds.read_each([GREEN, FOR_HIRE])
-    fleets = {"yellow": feeds.yellow(), "green": green, "fhv": for_hire}
-    mart = zones.fleet_share({name: by_month(feed) for name, feed in fleets.items()}, feeds.zones())
+    fleets = {name: by_month(feed) for name, feed in _fleets(feeds).items()}
+    mart = zones.fleet_share(fleets, feeds.zones())
     gold = Lake.scratch(spark).gold("fleets", "fleet_share")
-    _replace_months(gold, mart, *fleets.values())
+    gold.replace(mart, None, MONTH)
     return gold.read_keys_first()
 
 
+def mart_next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon after a dropoff the next trip starts in its zone: where empty cabs find work.
+
+    One row per zone and hour of the day, with the exact median and 90th percentile in minutes.
+    """
+    return _publish(Feeds(spark, data_dir), "next_pickup_wait").read()
+
+
+def publish_trip_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean trips of all three fleets in one table, with common columns and named zones.
+
+    Each fleet's load replaces its own months, and touches nothing else.
+    """
+    feeds, gold = Feeds(spark, data_dir), Lake.scratch(spark).gold("fleets", "trip_facts")
+    fleets, places = _fleets(feeds), feeds.zones()
+
+    def load(name: str) -> None:
+        trip_facts.load_fleet(gold, name, by_month(fleets[name]), months_of(fleets[name]), places)
+
+    side_by_side(spark, load, fleets)
+    return gold.read_as(trip_facts.FACT_COLUMNS)
+
+
 def mart_base_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each for-hire base's monthly trips and market share, and how often it reports locations."""
     feeds = Feeds(spark, data_dir)
@@ -165,6 +188,11 @@ def merge_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read_as(daily_revenue.DAILY_COLUMNS)
 
 
+def _fleets(feeds: Feeds) -> dict[str, DataFrame]:
+    green, for_hire = feeds.read_each([GREEN, FOR_HIRE])
+    return {"yellow": feeds.yellow(), "green": green, "fhv": for_hire}
+
+
 def _publish(feeds: Feeds, mart_name: str, *tables: str) -> Table:
     """Build a registered mart from the street-taxi tables' clean trips and store it."""
     return _store(feeds, mart_name, feeds.yellow(*tables), rules.DETAILED)
@@ -175,16 +203,7 @@ def _store(feeds: Feeds, mart_name: str, feed: DataFrame, rule: rules.Rule) -> T
     rows = mart(rule(by_month(feed)), *feeds.read_each(mart.lookups))
     gold = Lake.scratch(feeds.spark).gold("trips", mart_name)
     if mart.by_month:
-        _replace_months(gold, rows, feed)
+        gold.replace(rows, None, MONTH)
     else:
         gold.overwrite(rows)
     return gold
-
-
-def _replace_months(gold: Table, rows: DataFrame, *feeds: DataFrame) -> None:
-    """Replace the feeds' months, also those without rows. A new table has none to be cleared."""
-    if gold.exists():
-        months = {month for feed in feeds for month in months_of(feed)}
-        gold.replace(rows, partitions_of(sorted(months)), MONTH)
-    else:
-        gold.replace(rows, None, MONTH)

@@ -5,7 +5,15 @@ from unittest.mock import Mock
 
 import pytest
 
-from meterlake.session import default_settings, materialize, scratch_folder, shared_folder
+from meterlake.session import (
+    default_settings,
+    materialize,
+    scratch_folder,
+    scratch_tables,
+    shared_folder,
+    stored,
+)
+from meterlake.sources import files
 
 
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
@@ -36,3 +44,11 @@ def test_defaults_give_way_to_the_users_settings(spark):
     with default_settings(spark, {chosen: "1", unset: "99"}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "99")
     assert spark.conf.get(unset, None) is None
+
+
+def test_scratch_tables_go_with_their_block_and_stored_ones_stay(spark):
+    with scratch_tables(spark) as store:
+        passing = store(spark.range(3))
+        lasting = stored(passing.where("id > 0"))
+    assert not any(files.exists(spark, path) for path in passing.inputFiles())
+    assert sorted(lasting.collect()) == [(1,), (2,)]
