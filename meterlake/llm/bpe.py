@@ -80,10 +80,11 @@ class Tokenizer:
         tokens |= {number: content for content, number in specials.items()}
         pairs = description["model"]["merges"]
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in pairs]
+        merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         return cls(
             pa.array([tokens.get(number, b"") for number in range(max(tokens) + 1)]),
             np.array([ids[letter] for letter in sorted(byte_of, key=byte_of.get)], np.int32),
-            np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int32),
+            np.array(merges, np.int32),
             specials,
         )
 

@@ -111,7 +111,7 @@ def _name_buckets(path: tuple[str, ...], own_tag: str) -> list[int]:
 
 
 def _places(leaves: Sequence[Leaf]) -> list[tuple[float, ...]]:
-    """Each leaf's links, its containers' share of the page's prose, and the ways to its neighbours."""
+    """Each leaf's links, its containers' share of the prose, and the ways to its neighbours."""
     inner, outer = Counter(), Counter()
     for leaf in leaves:
         prose, container = len(leaf.text) * (1 - leaf.link_share), leaf.element.container

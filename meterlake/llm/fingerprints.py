@@ -81,7 +81,9 @@ class PrefixHashes:
 
 
 def fingerprint(
-    docs: DataFrame, compare_with: Mapping[str, str] | None = None, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    compare_with: Mapping[str, str] | None = None,
+    keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """The ``keep`` columns, ``n_chars`` and a ``fingerprint`` digest that equal texts share.
 

@@ -65,12 +65,13 @@ class Pass:
         cell = state = np.zeros((2, len(items.lengths), WIDTH), kind)
         for step in self._steps:
             running, gates = step.stop - step.start, self._gates[:, step]
-            self._old_cells[:, step], self._old_states[:, step] = cell[:, :running], state[:, :running]
-            gates += state[:, :running] @ weights["recurrent"]
+            cell, state = cell[:, :running], state[:, :running]
+            self._old_cells[:, step], self._old_states[:, step] = cell, state
+            gates += state @ weights["recurrent"]
             gates[..., :-WIDTH] = sigmoid(gates[..., :-WIDTH])
             gates[..., -WIDTH:] = np.tanh(gates[..., -WIDTH:])
             admit, retain, show, candidate = _quarters(gates)
-            cell = retain * cell[:, :running] + admit * candidate
+            cell = retain * cell + admit * candidate
             self._shown[:, step] = shown = np.tanh(cell)
             self._states[:, step] = state = show * shown
         self.logits = self._by_item(self._states @ weights["output"]).ravel()

@@ -21,7 +21,7 @@ FURNITURE = {
     "menu": "nav menu .nav .navbar .navigation .menu .breadcrumb .breadcrumbs .pagination".split(),
     "header": "header .header .masthead .topbar .logo".split(),
     "footer": "footer .footer .foot .contentinfo .copyright .legal".split(),
-    "sidebar": "aside .aside .sidebar .side .complementary .widget .related .popular .teaser".split(),
+    "sidebar": "aside .aside .sidebar .side .complementary .widget .related .teaser".split(),
     "notice": "dialog .cookie .cookies .consent .gdpr .notice .alert .modal .popup".split(),
     "advert": ".ad .ads .advert .advertisement .banner .sponsor .sponsored .promo".split(),
     "form": "form .form .search .newsletter .subscribe .signup .login".split(),
@@ -96,13 +96,13 @@ class _Layout:
     def page(self) -> str:
         some, box = self._some, self._box
         story = some(0.95, self._article) + some(0.2, self._tools, self._advert, self._sidebar)
-        story += some(0.35, self._lookalike, self._comments, self._lookalike) + some(0.15, self._form)
+        story += some(0.35, self._lookalike, self._comments, self._lookalike)
+        story += some(0.15, self._form)
         columns = [box("main", story), some(0.5, self._sidebar), some(0.15, self._menu)]
         columns.append(some(0.3, self._lookalike))
         self._rng.shuffle(columns)
-        middle = self._rng.choice(
-            ["".join(columns), box("", "".join(columns)), f"<table><td>{'<td>'.join(columns)}</table>"]
-        )
+        stacked, table = "".join(columns), f"<table><td>{'<td>'.join(columns)}</table>"
+        middle = self._rng.choice([stacked, box("", stacked), table])
         top = some(0.2, self._notice) + some(0.6, self._header, self._menu)
         bottom = some(0.85, self._footer) + some(0.15, self._notice)
         body = top + some(0.25, self._advert, self._notice) + middle + bottom
@@ -142,8 +142,9 @@ class _Layout:
         return self._box("menu", self._links(1, 2))
 
     def _header(self) -> str:
-        name = self._line(["div", "h1", "a"], 1, 4) + self._some(0.4, lambda: self._line(["p"], 3, 20))
-        return self._box("header", name + self._some(0.3, self._menu, self._form))
+        name = self._line(["div", "h1", "a"], 1, 4)
+        motto = self._some(0.4, lambda: self._line(["p"], 3, 20))
+        return self._box("header", name + motto + self._some(0.3, self._menu, self._form))
 
     def _footer(self) -> str:
         note = self._line(["p", "div", "span"], 2, 60, "footer")
@@ -179,13 +180,14 @@ class _Layout:
             for _ in range(count)
         )
         shape = self._rng.choice(["{}", "{}", "{}", "<li>{}</li>", "<article>{}</article>"])
-        return self._box("comments", self._heading("comments") + "".join(map(shape.format, entries)))
+        thread = "".join(map(shape.format, entries))
+        return self._box("comments", self._heading("comments") + thread)
 
     def _lookalike(self) -> str:
         """Prose that only its markup tells from the article."""
         rng = self._rng
-        paragraphs = "".join(self._line([self._paragraph], 5, 150) for _ in range(rng.randint(1, 3)))
-        content = rng.choice([paragraphs, self._text(3, 100)])
+        paragraphs = (self._line([self._paragraph], 5, 150) for _ in range(rng.randint(1, 3)))
+        content = rng.choice(["".join(paragraphs), self._text(3, 100)])
         return self._box(rng.choice([*STOCK_PHRASES]), content, ["tag", "class", "class"])
 
     def _heading(self, kind: str) -> str:

@@ -44,7 +44,8 @@ def count_tokens(
         encoded = tokenizer.encode(texts)
         return [np.diff(encoded.tokens_before()[encoded.bounds])]
 
-    sized = docs.select("doc_id", text_of(), F.octet_length(text_of()).cast("long").alias("n_bytes"))
+    texts = docs.select("doc_id", text_of())
+    sized = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))
     short = sized.where(F.col("n_bytes") <= chunk_bytes)
     counts = map_rows(
         short, ["doc_id", "n_bytes"], [F.col("text")], count_whole, "n_tokens long", SLICE_BYTES

@@ -61,8 +61,8 @@ def write_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, level
     if files.data_file_sizes(spark, folder):
         raise FileExistsError(f"{folder} already holds files")
     ship_code(spark)
-    given = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), text_of("html"))
-    hashed = given.withColumn("content", F.sha2("html", 256))
+    named = F.col("page_id").cast("long"), F.col("url").cast("string")
+    hashed = pages.select(*named, text_of("html")).withColumn("content", F.sha2("html", 256))
     with scratch_tables(spark) as store:
         originals = store(
             hashed.where(F.octet_length("html") >= min_revisit_bytes)

@@ -17,7 +17,8 @@ LABELS = "doc_id long, quality int, toxic int"
 def zipf_prose(seed, count):
     """Made-up words of very unequal frequency, so that one pair of them is hot."""
     weights = [rank**-1.3 for rank in range(1, 601)]
-    return " ".join(f"w{rank}" for rank in random.Random(seed).choices(range(600), weights, k=count))
+    ranks = random.Random(seed).choices(range(600), weights, k=count)
+    return " ".join(f"w{rank}" for rank in ranks)
 
 
 class Textbook:
