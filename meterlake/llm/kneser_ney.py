@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterlake.llm.arrays import Groups, bounds_of, look_up, owners, ranges, totals
+from meterlake.llm.arrays import Groups, bounds_of, look_up, mix, owners, ranges, totals
 from meterlake.llm.batches import batch_maker, identified, map_slices, text_of
-from meterlake.llm.shards import PACKS, Shards, shards_for
+from meterlake.llm.shards import PACKS, Salting, Shards, shards_for
 from meterlake.llm.words import Words
 from meterlake.session import Store, scratch_tables, stored
 
@@ -35,8 +35,6 @@ VOCABULARY_SIZE = 1 << 15
 UNKNOWN_WORDS = 10_000_000
 # For counts of 0, 1, 2 and more, where too little text leaves the discounts undefined.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
-# The most shards that are split for being overloaded; their list is broadcast.
-MAX_SPLIT_SHARDS = 100_000
 
 # A key is 16 bits each of v, w and u. In the place of u, a mark makes it an entry about v and w.
 _UNKNOWN, _START, _END, _FIRST_WORD = range(4)
@@ -125,37 +123,39 @@ def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Rows that share an id are scored together. Those without an id or without words are left out.
     """
     texts = identified(docs).where(F.col("text").rlike(r"\S"))
-    count, vocabulary = max(shards_for(texts), model.shards.count), model.vocabulary
-    asked, entries = Shards(count, (np.int64, np.int64)), Shards(count, model.shards.types)
+    vocabulary, lower = model.vocabulary, model.lower
+    count = max(shards_for(texts), model.shards.count)
     answers = Shards(count, (np.int64, np.int64, np.int32, np.int32))
-    lower, as_batch = model.lower, batch_maker(StructType.fromDDL(PACKS))
+    as_batch = batch_maker(StructType.fromDDL(PACKS))
+
+    def home(keys: np.ndarray) -> np.ndarray:
+        return answers.shard_of(keys // _IDS)
+
+    def count_loads(texts: pa.Array) -> tuple:
+        return np.unique(home(vocabulary.trigrams(texts)[1]), return_counts=True)
+
+    # A hot pair of words fills its shard. That is split by document, and its entries are copied.
+    loads = map_slices(texts.select("text"), count_loads, "shard long, load long").groupBy("shard")
+    salting = Salting.for_loads(stored(loads.agg(F.sum("load").alias("load"))), count)
+    asked = Shards(salting.total, (np.int64, np.int64))
+    entries = Shards(salting.total, model.shards.types)
 
     def ask(doc_ids: pa.Array, texts: pa.Array) -> tuple:
-        rows, keys = vocabulary.trigrams(texts)
-        return asked.deal(keys // _IDS, keys, doc_ids.to_numpy()[rows])
+        (rows, keys), ids = vocabulary.trigrams(texts), doc_ids.to_numpy()
+        salts = mix(ids).view(np.int64)
+        return asked.send(salting.one_part(home(keys), salts[rows]), keys, ids[rows])
 
-    def deal_entries(keys: np.ndarray, values: np.ndarray) -> tuple:
-        return entries.deal(keys // _IDS, keys, values)
+    def send_entries(keys: np.ndarray, values: np.ndarray) -> tuple:
+        at, parts = salting.all_parts(home(keys))
+        return entries.send(parts, keys[at], values[at])
 
     def score(questions, table):
         doc_ids, *sums = _costs(asked.unpack_slices(questions), entries.unpack(table), lower)
         return pa.Table.from_batches([as_batch(answers.deal(doc_ids, doc_ids, *sums))])
 
-    splits = F.broadcast(stored(_overloaded_shards(texts, vocabulary, asked)))
-    questions = (
-        asked.delivered(map_slices(texts, ask, PACKS))
-        .join(splits, "shard", "left")
-        .withColumn("salt", F.expr("pmod(xxhash64(pack), coalesce(parts, 1))"))
-        .drop("parts")
-    )
-    tables = (
-        entries.delivered(entries.scan(model.entries, deal_entries, PACKS))
-        .join(splits, "shard", "left")
-        .withColumn("salt", F.expr("explode(sequence(0, coalesce(parts, 1) - 1))"))
-        .drop("parts")
-    )
-    joined = questions.groupBy("shard", "salt").cogroup(tables.groupBy("shard", "salt"))
-    costs = joined.applyInArrow(score, PACKS)
+    questions = asked.delivered(map_slices(texts, ask, PACKS)).groupBy("shard")
+    tables = entries.delivered(entries.scan(model.entries, send_entries, PACKS)).groupBy("shard")
+    costs = questions.cogroup(tables).applyInArrow(score, PACKS)
     return answers.reduce(costs, _perplexity, "doc_id long, n_words long, perplexity double")
 
 

@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterlake.llm.arrays import bounds_of, mix, run_bounds
+from meterlake.llm.arrays import bounds_of, look_up, mix, owners, ranges, run_bounds
 from meterlake.llm.batches import batch_maker, map_slices, slices
 
 PACKS = "shard long, records long, pack binary, onward binary"
 TEXT_BYTES_PER_SHARD = 8 << 20
 RECORDS_PER_SLICE = 1 << 19
+# Every task gets the list of salted shards, so only the heaviest are on it. The rest stay whole.
+MAX_SALTED_SHARDS = 100_000
 
 _BYTES_PER_EMPTY_TEXT = 16
 
@@ -52,7 +54,14 @@ class Shards:
 
     def deal(self, routes: np.ndarray, *fields: np.ndarray) -> tuple:
         """The columns of ``PACKS`` that take records with equal ``routes`` to the same shard."""
-        return self._split(self._strides[0], self.shard_of(routes), fields)
+        return self.send(self.shard_of(routes), *fields)
+
+    def send(self, shards: np.ndarray, *fields: np.ndarray) -> tuple:
+        """Like :meth:`deal`, with each record's shard given.
+
+        That must follow from the record alone, so that a task that is run again sends it there too.
+        """
+        return self._split(self._strides[0], shards, fields)
 
     def hold(self, *fields: np.ndarray) -> tuple:
         """Like :meth:`deal`, in one pack, for records that are only to be stored and scanned."""
@@ -114,6 +123,42 @@ class Shards:
         return targets[bounds[:-1]].astype(np.int64), np.diff(bounds), contents, onward
 
 
+@dataclass(frozen=True)
+class Salting:
+    """Overloaded shards, each with a number of ``extras`` that are numbered on from ``count``."""
+
+    count: int
+    overloaded: np.ndarray
+    extras: np.ndarray
+
+    @classmethod
+    def for_loads(cls, loads: DataFrame, count: int) -> "Salting":
+        """Split each ``shard`` of ``count`` whose ``load`` is twice the mean or more."""
+        mean = (loads.agg(F.sum("load")).first()[0] or 0) // count + 1
+        heavy = loads.selectExpr("shard", f"load div {mean} - 1 AS extras").where("extras > 0")
+        table = heavy.orderBy(F.desc("extras")).limit(MAX_SALTED_SHARDS).toArrow().sort_by("shard")
+        return cls(count, table["shard"].to_numpy(), table["extras"].to_numpy())
+
+    @property
+    def total(self) -> int:
+        return self.count + int(self.extras.sum())
+
+    def one_part(self, shards: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        """For each shard, the one among it and its extras that the salt picks."""
+        part = salts % self._parts(shards)
+        first_extra = look_up(self.overloaded, self.count + bounds_of(self.extras), shards, 0)
+        return np.where(part == 0, shards, first_extra + part - 1)
+
+    def all_parts(self, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each position in ``shards`` once per part of its shard, and those parts."""
+        parts = self._parts(shards)
+        positions = owners(parts)
+        return positions, self.one_part(shards[positions], ranges(0, parts))
+
+    def _parts(self, shards: np.ndarray) -> np.ndarray:
+        return 1 + look_up(self.overloaded, self.extras, shards, 0)
+
+
 def _record_counts(packs: pa.RecordBatch) -> np.ndarray:
     return packs["records"].to_numpy()
 
