@@ -59,6 +59,7 @@ class Vocabulary:
         w = np.full(bounds[-1], _END, np.int64)
         w[bounds[:-1]] = _START
         w[ranges(bounds[:-1] + 1, words.counts)] = equal.spread(ids)
+        w[(w == np.roll(w, 1)) & (w == np.roll(w, 2))] = _UNKNOWN
         v = np.where(w == _START, _START, np.roll(w, 1))
         u = np.where(v == _START, _START, np.roll(v, 1))
         return owners(words.counts + 2), _key(u, v, w)
@@ -95,7 +96,9 @@ def train(
     """Learn from the ``text`` of every row; null and blank ones teach nothing.
 
     Words are parted by ASCII white space and keep their case and punctuation. The commonest ones
-    that occur twice or more are known; words that tie for the last places are all left out.
+    that occur twice or more are known; words that tie for the last places are all left out. A word
+    that repeats the two before it is read as unknown, or any common word, said over and over,
+    would have the perplexity of prose.
     """
     if not 0 < vocabulary_size <= _PAIR_BACKOFF - _FIRST_WORD:
         raise ValueError("Word ids must fit in 16 bits")

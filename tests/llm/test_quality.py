@@ -44,7 +44,8 @@ class Textbook:
 
     def trigrams(self, text):
         words = [word if word in self.known else UNKNOWN for word in text.encode().split()]
-        padded = [START, START, *words, END]
+        stutters = [words[max(at - 2, 0) : at] == [word] * 2 for at, word in enumerate(words)]
+        padded = [START, START, *(UNKNOWN if bad else w for w, bad in zip(words, stutters)), END]
         return list(zip(padded, padded[1:], padded[2:]))
 
     def probability(self, gram):
@@ -86,7 +87,7 @@ def test_junk_goes_and_clean_documents_stay_on_labels_that_were_held_out(spark,
     held_out = scores.join(labels.where("doc_id % 3 = 0"), "doc_id")
     kept = dict(held_out.selectExpr("quality", "int(keep) k").groupBy("quality").avg("k").collect())
     assert scores.count() == docs.count()
-    assert kept[1] >= 0.95 and kept[0] <= 0.35
+    assert kept[1] >= 0.95 and kept[0] <= 0.25
 
 
 def test_each_language_has_its_own_quantiles_and_odd_rows_a_verdict(spark):
