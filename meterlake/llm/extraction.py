@@ -25,12 +25,13 @@ from meterlake.llm.words import Words
 
 SAMPLE_PAGES = 400
 MAX_SAMPLE_PAGE_BYTES = 256 << 10
-GENERATED_PAGES = 1_600
-TRAINING_STEPS = 600
+GENERATED_PAGES = 2_000
+TRAINING_STEPS = 800
 
 NAME_BUCKETS = 8_191
 WORD_BUCKETS = 32
 _SLICE_BYTES = 1 << 20
+_MIN_WRAPPED_LEAVES = 6
 _FILLER = "Some words stand in for text where the pages have none.".split()
 
 
@@ -96,7 +97,7 @@ def describe(pages: Sequence[Sequence[Leaf]]) -> lstm.Sequences:
     counts = np.bincount(cells, minlength=len(leaves) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
     places = np.array([*chain(*map(_places, pages))]).reshape(-1, 8)
     vectors = np.column_stack([counts / words.counts[:, None], np.log(words.counts) - 2, places])
-    paths = [_name_buckets(leaf.element.path, leaf.element.block.tag) for leaf in leaves]
+    paths = [*chain(*map(_paths, pages))]
     return lstm.Sequences(
         np.fromiter(map(len, pages), np.int64),
         vectors.astype(np.float32),
@@ -105,9 +106,17 @@ def describe(pages: Sequence[Sequence[Leaf]]) -> lstm.Sequences:
     )
 
 
+def _paths(leaves: Sequence[Leaf]) -> list[list[int]]:
+    """Each leaf's names, less those of wrappers such as a form around the whole of a long page."""
+    paths = {leaf.element.path for leaf in leaves} if len(leaves) >= _MIN_WRAPPED_LEAVES else [()]
+    everywhere = frozenset.intersection(*map(frozenset, paths))
+    return [_name_buckets(leaf.element.path, everywhere, leaf.element.block.tag) for leaf in leaves]
+
+
 @lru_cache(maxsize=4096)
-def _name_buckets(path: tuple[str, ...], own_tag: str) -> list[int]:
-    return [zlib.crc32(name.encode()) % NAME_BUCKETS for name in (*path, f">{own_tag}")]
+def _name_buckets(path: tuple[str, ...], ignored: frozenset[str], own_tag: str) -> list[int]:
+    names = [*(name for name in path if name not in ignored), f">{own_tag}"]
+    return [zlib.crc32(name.encode()) % NAME_BUCKETS for name in names]
 
 
 def _places(leaves: Sequence[Leaf]) -> list[tuple[float, ...]]:

@@ -32,6 +32,8 @@ IMPLIED_ENDS = {
 PATH_NAMES = 48
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A class such as "has-sidebar" says what an element holds, not what it is.
+_STATE = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -83,6 +85,7 @@ class _LeafParser(HTMLParser):
         self._parts: list[str] = []
         self._holder: Element | None = None
         self._linked = self._shared_depth = 0
+        self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in BLOCK_TAGS
@@ -92,7 +95,11 @@ class _LeafParser(HTMLParser):
             while (block := self._top.block).tag == "p" or block.tag in ended:
                 self._close(block)
         if tag == "br":
+            # One break is white space, and two in a row part paragraphs.
+            if self._after_break:
+                self.end_leaf()
             self.handle_data(" ")
+            self._after_break = True
         if tag not in VOID_TAGS:
             self._push(tag, attrs, is_block)
 
@@ -111,6 +118,7 @@ class _LeafParser(HTMLParser):
             return
         self._parts.append(data)
         if not data.isspace():
+            self._after_break = False
             if self._open["a"]:
                 self._linked += len(data)
             self._holder = self._top if self._holder in (None, self._top) else self._top.block
@@ -133,7 +141,7 @@ class _LeafParser(HTMLParser):
         unread = parent.unread or tag in UNREAD_TAGS
         for name, value in attrs:
             if name in ("class", "id", "role", "itemprop") and value:
-                names += (f".{word.lower()}" for word in _NAME.findall(value))
+                names += (f".{word.lower()}" for word in _NAME.findall(_STATE.sub("", value)))
             elif name == "hidden" or name == "style" and _INVISIBLE.search(value or ""):
                 # Some pages hide everything until their scripts have run.
                 unread = unread or tag not in ("html", "body")

@@ -9,6 +9,7 @@ import html
 import random
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import compress
 
 from meterlake.llm.html_blocks import Element, Leaf, leaves_of
 
@@ -49,20 +50,25 @@ Labelled = tuple[list[Leaf], list[bool]]
 
 
 def labels_from_markup(leaves: Sequence[Leaf]) -> list[bool] | None:
-    """Which leaves the markup puts in the article; None if it marks no article."""
-    content = next((marks for marks in CONTENT.values() if _any_within(leaves, marks)), None)
-    if content is None:
-        return None
+    """Which leaves the markup puts in the article.
+
+    None unless one element is marked as the article and holds most of the prose that isn't marked
+    as anything else: teasers and comments are often called articles too.
+    """
     furniture = [set(_furniture_around(leaf.element)) for leaf in leaves]
-    # A form or a class such as "with-sidebar" around the whole page says nothing about a part.
+    # What lies around the whole page, as a form may, says nothing about a part.
     held = Counter(part for parts in furniture for part in parts)
-    labels = [
-        _any_within([leaf], content)
+    is_prose = [
+        leaf.link_share < _LINK_SHARE
         and all(held[part] > _WRAPPER_SHARE * len(leaves) for part in parts)
-        and leaf.link_share < _LINK_SHARE
         for leaf, parts in zip(leaves, furniture)
     ]
-    return labels if any(labels) else None
+    articles, sizes = [_article_around(leaf.element) for leaf in leaves], Counter()
+    for leaf, article in compress(zip(leaves, articles), is_prose):
+        sizes[article] += len(leaf.text)
+    if len(sizes.keys() - {None}) != 1 or 2 * sizes[None] > sizes.total():
+        return None
+    return [prose and article is not None for prose, article in zip(is_prose, articles)]
 
 
 def generated_page(words: Sequence[str], seed: int) -> Labelled:
@@ -72,8 +78,14 @@ def generated_page(words: Sequence[str], seed: int) -> Labelled:
     return unmarked, [leaf.text.startswith(_MAIN_MARK) for leaf in leaves]
 
 
-def _any_within(leaves: Sequence[Leaf], marks: Sequence[str]) -> bool:
-    return any(mark in leaf.element.path for leaf in leaves for mark in marks)
+def _article_around(element: Element | None) -> Element | None:
+    """The outermost element that is marked as an article."""
+    article = None
+    while element:
+        if any(mark in element.names for mark in CONTENT["article"]):
+            article = element
+        element = element.parent
+    return article
 
 
 def _furniture_around(element: Element | None) -> Iterator[Element]:
@@ -92,21 +104,27 @@ class _Layout:
         self._words, self._rng = words, random.Random(seed)
         self._styles = self._rng.choice([["tag"], ["class"], ["none"], ["tag", "class", "none"]])
         self._paragraph = self._rng.choice(["p", "p", "p", "div"])
+        self._wrappers = self._rng.choices([0, 1, 2], [12, 1, 1])[0]
+        self._uses_breaks, self._is_table = self._rng.random() < 0.08, self._rng.random() < 0.2
+        # How often a part has no element of its own. In a table, its cell will do.
+        self._bareness = 0.7 if self._is_table else 0.25
 
     def page(self) -> str:
-        some, box = self._some, self._box
-        story = some(0.95, self._article) + some(0.2, self._tools, self._advert, self._sidebar)
-        story += some(0.35, self._lookalike, self._comments, self._lookalike)
-        story += some(0.15, self._form)
-        columns = [box("main", story), some(0.5, self._sidebar), some(0.15, self._menu)]
-        columns.append(some(0.3, self._lookalike))
-        self._rng.shuffle(columns)
-        stacked, table = "".join(columns), f"<table><td>{'<td>'.join(columns)}</table>"
-        middle = self._rng.choice([stacked, box("", stacked), table])
+        rng, some, box = self._rng, self._some, self._box
+        story = some(0.97, self._article) + some(0.2, self._tools, self._advert, self._sidebar)
+        story += some(0.3, self._lookalike, self._comments, self._lookalike) + some(0.1, self._form)
+        columns = [self._maybe_box("main", story), some(0.5, self._sidebar), some(0.15, self._menu)]
+        columns += some(0.3, self._lookalike), some(self._bareness, self._remark)
+        rng.shuffle(columns)
         top = some(0.2, self._notice) + some(0.6, self._header, self._menu)
-        bottom = some(0.85, self._footer) + some(0.15, self._notice)
-        body = top + some(0.25, self._advert, self._notice) + middle + bottom
-        return f"<html><body>{self._rng.choice([body, body, box('', body)])}</body></html>"
+        top += some(0.25, self._advert, self._notice)
+        bottom = some(self._bareness, self._remark) or some(0.85, self._footer)
+        bottom += some(0.15, self._notice)
+        if self._is_table:
+            body = f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
+        else:
+            body = top + rng.choice(["".join(columns), box("", "".join(columns))]) + bottom
+        return f"<html><body>{rng.choice([body, body, box('', body)])}</body></html>"
 
     def _article(self) -> str:
         rng, some = self._rng, self._some
@@ -121,7 +139,8 @@ class _Layout:
         if rng.random() < 0.25:
             sections = [self._box("", section) for section in sections]
         extras = some(0.12, self._tools, self._footer, self._comments)
-        return self._box("article", title + some(0.1, self._tools) + "".join(sections) + extras)
+        content = title + some(0.1, self._tools) + "".join(sections) + extras
+        return self._maybe_box("article", content)
 
     def _passage(self) -> str:
         rng, main = self._rng, self._main
@@ -135,8 +154,11 @@ class _Layout:
             lambda: main(rng.choice(["pre", "blockquote"]), 3, 80),
             lambda: f"<table><tr>{''.join(main('td', 1, 20) for _ in count)}</tr></table>",
         ]
-        lead = self._some(0.25, rng.choice(special))
-        return lead + main(self._paragraph, rng.choice([1, 20, 20]), 200)
+        lead, fewest = self._some(0.25, rng.choice(special)), rng.choice([1, 20, 20])
+        if self._uses_breaks:
+            return f"{lead}{_MAIN_MARK}{self._text(fewest, 200)}<br><br>"
+        paragraph = main(self._paragraph, fewest, 200)
+        return lead + "<div>" * self._wrappers + paragraph + "</div>" * self._wrappers
 
     def _menu(self) -> str:
         return self._box("menu", self._links(1, 2))
@@ -153,8 +175,9 @@ class _Layout:
     def _sidebar(self) -> str:
         def teaser() -> str:
             link = self._some(0.7, lambda: f"<h4>{self._line(['a'], 2, 9)}</h4>")
-            return self._box("", link + self._line(["p"], 8, 70))
+            return self._box(kind if link else "", link + self._line(["p"], 8, 70))
 
+        kind = self._rng.choice(["", "", "article"])
         teasers = "".join(teaser() for _ in range(self._rng.randint(1, 3)))
         content = self._rng.choice([teasers, self._links(1, 10), self._line(["p"], 10, 70)])
         return self._box("sidebar", self._heading("sidebar") + content)
@@ -190,6 +213,11 @@ class _Layout:
         content = rng.choice(["".join(paragraphs), self._text(3, 100)])
         return self._box(rng.choice([*STOCK_PHRASES]), content, ["tag", "class", "class"])
 
+    def _remark(self) -> str:
+        """A line without any marking, such as a copyright."""
+        text = f"{self._text(3, 30)} {self._some(0.3, lambda: self._line(['a'], 1, 5))}"
+        return text if self._is_table else f"<div>{text}</div>"
+
     def _heading(self, kind: str) -> str:
         return self._some(0.6, lambda: self._line(["h2", "h3", "h4"], 1, 3, kind))
 
@@ -197,6 +225,9 @@ class _Layout:
         links = [self._line(["a"], fewest, most) for _ in range(self._rng.randint(2, 6))]
         return self._rng.choice([" ".join(links), f"<ul><li>{'<li>'.join(links)}</ul>"])
 
+    def _maybe_box(self, kind: str, content: str) -> str:
+        return content if self._rng.random() < self._bareness else self._box(kind, content)
+
     def _box(self, kind: str, content: str, styles: Sequence[str] = ()) -> str:
         rng = self._rng
         marks, style = (CONTENT | FURNITURE).get(kind, []), rng.choice(styles or self._styles)

@@ -37,7 +37,7 @@ def labeller(spark, small_dir):
 @pytest.mark.parametrize(
     "page, texts",
     [
-        ("<p> a\n&amp;amp; <b>b</b>c<br>d&#233;<p>e", ["a &amp; bc dé", "e"]),
+        ("<p> a\n&amp;amp; <b>b</b>c<br>d&#233;<p>e<br> <br>f", ["a &amp; bc dé", "e", "f"]),
         ('<title>t</title><script>"</p>"</script><!-- c -->x<style>p{}</style>', ["x"]),
         ("<div>a<div hidden><p>b</div><p style='display: none'>c<p>d</div></span>e", list("ade")),
         ("<b><p>a</b>b<ul><li>c<li>d</ul><noscript><p>e</noscript>f", ["ab", "c", "d", "f"]),
@@ -51,7 +51,8 @@ def test_blocks_hold_just_the_visible_text(page, texts):
 def test_markup_labels_ignore_a_wrapper_and_need_an_article():
     page = "<form><nav>a</nav><article><header>b</header><p>c<p class=ad>d</article>e</form>"
     assert labels_from_markup(leaves_of(page)) == [False, True, True, False, False]
-    assert labels_from_markup(leaves_of("<p>a")) is None
+    for unclear in ("<p>a", "<article>a</article><article>b", "<p>long text<article>a"):
+        assert labels_from_markup(leaves_of(unclear)) is None
 
 
 def test_gradients_match_finite_differences():
