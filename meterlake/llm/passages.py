@@ -45,12 +45,10 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
         raise ValueError("A window needs at least one word")
     texts = identified(docs)
     shards = Shards(shards_for(texts), (np.int64, np.int64, np.bool_))
+    by_document = Shards(shards.count, (np.int64, np.int64))
     windows = map_slices(texts, partial(_deal_windows, shards, window_words), PACKS)
-    repeats = (
-        shards.reduce(windows, _later_occurrences, "doc_id long, hashes array<long>")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
-    )
+    later = shards.reduce(windows, partial(_later_occurrences, by_document), PACKS)
+    repeats = by_document.reduce(later, _lists_by_document, "doc_id long, hashes array<long>")
     every_row = docs.select(F.col("doc_id").cast("long"), text_of())
     marked = every_row.join(stored(repeats), "doc_id", "left")
     return map_slices(marked, partial(_cut, window_words), _RESULT)
@@ -75,10 +73,15 @@ def _deal_windows(shards: Shards, width: int, doc_ids: pa.Array, texts: pa.Array
     return shards.deal(routes[sent], hashes[sent], ids[sent], known[sent])
 
 
-def _later_occurrences(hashes: np.ndarray, ids: np.ndarray, known: np.ndarray) -> tuple:
+def _later_occurrences(
+    by_document: Shards, hashes: np.ndarray, ids: np.ndarray, known: np.ndarray
+) -> tuple:
     equal = Groups.of(hashes)
     later = known | (ids > equal.spread(equal.reduce(np.minimum, ids)))
-    hashes, ids = hashes[later], ids[later]
+    return by_document.deal(ids[later], hashes[later], ids[later])
+
+
+def _lists_by_document(hashes: np.ndarray, ids: np.ndarray) -> tuple:
     by_document = Groups.of(ids)
     return ids[by_document.heads], as_lists(hashes[by_document.order], by_document.bounds)
 
