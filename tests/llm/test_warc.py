@@ -5,6 +5,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from meterlake.llm import queries, warc
 from meterlake.llm.warc_format import GZIP_MAGIC, Archive, gzip_record, payload_digest
@@ -74,6 +75,17 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
         warc.write_pages(pages, folder)
 
 
+def test_a_task_that_is_lost_half_way_leaves_no_record_twice(spark, tmp_path):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("The machine is lost")
+
+    large = spark.range(0, 40, 1, 2).selectExpr("id page_id", "'u' url", "repeat(id, 999999) html")
+    assert warc.write_pages(large.mapInArrow(lose_first_attempt, PAGES), str(tmp_path)) == 40
+    assert warc.read_records(spark, str(tmp_path)).count() == 40
+
+
 def test_small_payloads_need_not_be_revisits_and_no_pages_give_no_records(spark, tmp_path):
     pages = small_frame(spark, [(1, "u", "same"), (2, "v", "same")], PAGES).coalesce(1)
     assert warc.write_pages(pages.limit(0), str(tmp_path)) == 0
