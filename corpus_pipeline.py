@@ -5,12 +5,14 @@ All but the last return the documents' own columns. Null and blank texts go in t
 rows that repeat an id in the third. A row without an id can't be judged, and is passed on.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.llm import boilerplate, bpe, decontamination, near_duplicates, quality
 from meterlake.llm.batches import text_of
-from meterlake.session import stored
+from meterlake.session import build_session, stored
 from meterlake.sources.feeds import Feeds
 
 
@@ -57,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the tokens")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.corpus).write.parquet(options.output)
