@@ -74,6 +74,6 @@ def test_checksums_ignore_order_and_width_but_no_value(spark):
 @pytest.mark.parametrize(
     "query", [queries.reversal_matching, queries.repeated_trip_rows, mart_peak_trips_in_progress]
 )
-def test_results_are_the_same_without_a_broadcast(spark, awkward_dir, monkeypatch, query):
-    monkeypatch.setattr(prefilter, "MAX_BROADCAST_HASHES", 0)
+def test_results_are_the_same_beyond_one_filter(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(prefilter, "MAX_FILTER_CELLS", 1)
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql_for(query))
