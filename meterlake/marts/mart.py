@@ -20,8 +20,7 @@ class Mart:
         summarize: reduces trips to a few rows per file month, which ``build`` then takes in their
             place. A run stores those rows, so that it reads only the months that have changed.
         per_day: like ``summarize``, but gives rows per ``trip_date`` that draw on the trips of any
-            file that were picked up that day or the day before. A run redoes only the days that
-            its months touch.
+            file that start or end on that day. A run redoes only the days that its months touch.
         takes_period: ``build`` has a ``period``, for which a lake passes its reporting period.
     """
 

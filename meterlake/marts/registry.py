@@ -37,7 +37,7 @@ MARTS: Registry[Mart] = Registry(
         "route_travel_times": Mart.across_months(
             zones.route_travel_times, summarize=zones.route_durations
         ),
-        "next_pickup_wait": Mart.across_months(waits.next_pickup_wait),
+        "next_pickup_wait": Mart.of_days(waits.waits_within_hours, waits.next_pickup_wait),
         "flow_rank": Mart.across_months(network.flow_rank, summarize=network.route_counts),
         "zone_clusters": Mart.across_months(rhythms.cluster_zones, summarize=rhythms.hour_counts),
         "forecast": Mart.across_months(

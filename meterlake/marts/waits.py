@@ -1,4 +1,8 @@
-"""How soon after a dropoff the next trip starts in the same zone."""
+"""How soon after a dropoff the next trip starts in the same zone.
+
+Pickups and dropoffs are counted per instant and lined up within clock hours, so a busy zone is
+spread over the calendar. Past the end of its hour, a dropoff needs only each hour's first pickup.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,45 +17,54 @@ _CELL = ["dolocationid", "dropoff_hour"]
 _PERCENTS = {"median_wait_minutes": 50, "p90_wait_minutes": 90}
 
 
-def next_pickup_wait(trips: DataFrame) -> DataFrame:
-    """Per zone and hour of the day: dropoffs, those that a pickup followed, and the exact waits."""
-    counts = stored(_waits(trips).groupBy(*_CELL, "wait").agg(*named(n="sum(dropoffs)")))
-    quantiles = exact_quantiles(counts.where("wait IS NOT NULL"), _CELL, "wait", _PERCENTS)
-    return (
-        counts.groupBy(*_CELL)
-        .agg(*named(dropoffs="sum(n)"))
-        .join(quantiles, _CELL, "left")
-        .selectExpr(*_CELL, "dropoffs", "coalesce(n, 0) AS followed", *_PERCENTS)
-    )
-
+def waits_within_hours(trips: DataFrame) -> DataFrame:
+    """Per zone and clock hour: the dropoffs ``n`` by their ``wait``, and the ``first_pickup``.
 
-def _waits(trips: DataFrame) -> DataFrame:
-    """Each zone's instants with ``dropoffs``, and the minutes to its first pickup from then on.
-
-    Pickups and dropoffs are counted per instant and lined up within clock hours, so a busy zone
-    is spread over the calendar. Past the end of its hour, a dropoff needs only the first pickup
-    of each later one.
+    Dropoffs that no pickup follows within the hour have a ``waiting_since`` instead.
     """
     ends = f"stack(2, pulocationid, {PICKUP}, true, dolocationid, {DROPOFF}, false)"
-    instants = (
+    from_now_on = Window.partitionBy("zone", "hour").orderBy(F.desc("instant"))
+    outcome = named(
+        wait=_minutes("instant", "next_pickup"),
+        waiting_since="IF(next_pickup IS NULL, instant, NULL)",
+    )
+    return (
         trips.selectExpr(f"{ends} AS (zone, instant, is_pickup)")
         .where(f"zone BETWEEN 1 AND {LAST_PLACE}")
         .groupBy("zone", "instant")
         .agg(*named(pickup="min(IF(is_pickup, instant, NULL))", dropoffs="count_if(!is_pickup)"))
         .withColumn("hour", hour_start("instant"))
+        .withColumn("next_pickup", F.min("pickup").over(from_now_on))
+        .groupBy("zone", "hour", *outcome)
+        .agg(*named(n="sum(dropoffs)", first_pickup="min(pickup)"))
+        .withColumn("trip_date", F.to_date("hour"))
     )
-    later_hours = Window.partitionBy("zone").orderBy(F.desc("hour"))
-    after_hour = F.min(F.min("pickup")).over(later_hours.rowsBetween(Window.unboundedPreceding, -1))
-    hours = instants.groupBy("zone", "hour").agg(after_hour.alias("after_hour"))
-    in_hour = F.min("pickup").over(Window.partitionBy("zone", "hour").orderBy(F.desc("instant")))
+
+
+def next_pickup_wait(within_hours: DataFrame) -> DataFrame:
+    """Per zone and hour of the day: dropoffs, those that a pickup followed, and the exact waits."""
+    waits, later = stored(within_hours), Window.partitionBy("zone").orderBy(F.desc("hour"))
+    after_hour = F.min(F.min("first_pickup")).over(later.rowsBetween(Window.unboundedPreceding, -1))
+    hours = waits.groupBy("zone", "hour").agg(after_hour.alias("after_hour"))
+    longer = (
+        waits.where("wait IS NULL")
+        .join(hours, ["zone", "hour"])
+        .withColumn("wait", F.expr(_minutes("waiting_since", "after_hour")))
+    )
+    counts = stored(
+        waits.where("wait IS NOT NULL AND n > 0")
+        .unionByName(longer.drop("after_hour"))
+        .groupBy(*named(dolocationid="zone", dropoff_hour="hour(hour)"), "wait")
+        .agg(*named(n="sum(n)"))
+    )
+    quantiles = exact_quantiles(counts.where("wait IS NOT NULL"), _CELL, "wait", _PERCENTS)
     return (
-        instants.join(hours, ["zone", "hour"])
-        .withColumn("next_pickup", F.coalesce(in_hour, "after_hour"))
-        .where("dropoffs > 0")
-        .selectExpr(
-            "zone AS dolocationid",
-            "hour(instant) AS dropoff_hour",
-            "dropoffs",
-            "DOUBLE(CAST(next_pickup - instant AS DECIMAL(18, 6))) / 60 AS wait",
-        )
+        counts.groupBy(*_CELL)
+        .agg(*named(dropoffs="sum(n)"))
+        .join(quantiles, _CELL, "left")
+        .selectExpr(*_CELL, "dropoffs", "coalesce(n, 0) AS followed", *_PERCENTS)
     )
+
+
+def _minutes(start: str, end: str) -> str:
+    return f"DOUBLE(CAST({end} - {start} AS DECIMAL(18, 6))) / 60"

@@ -14,7 +14,7 @@ from meterlake.functions.sql import quoted
 from meterlake.marts.mart import Mart
 from meterlake.operators.schema import align_checked, conform, lower_names, rounded_values, unite
 from meterlake.quality import rules
-from meterlake.schemas import MONTH, PICKUP, SOURCE_FILE, Columns
+from meterlake.schemas import DROPOFF, MONTH, PICKUP, SOURCE_FILE, Columns
 from meterlake.session import stored
 from meterlake.sources.feeds import by_month
 from meterlake.sources.parquet import Written
@@ -128,27 +128,28 @@ def _by_day(
     The summary notes which days each partition reaches, and when it was read. A stored day holds
     while those notes are the ones it was made from, so an interrupted run leaves nothing stale.
     """
-    keys = source.layout().keys
+    keys, ends = source.layout().keys, [F.to_date(PICKUP), F.to_date(DROPOFF)]
 
     def days_reached(trips: DataFrame) -> DataFrame:
-        pickups = trips.select(*keys, F.to_date(PICKUP).alias("day")).dropna().distinct()
-        reach = "explode(array(day, day + 1)) AS trip_date"
-        return pickups.selectExpr("*", reach, "current_timestamp() AS read_at")
+        days = trips.select(*keys, F.explode(F.array(*ends)).alias("trip_date"))
+        return days.dropna().distinct().withColumn("read_at", F.current_timestamp())
 
     reached = _summarized(days_reached, source, target, partitions).read()
-    versions = reached.groupBy("trip_date").agg(
-        F.bit_xor(F.xxhash64(*keys, "day", "read_at")).alias("version")
-    )
+    version = F.bit_xor(F.xxhash64(*keys, "read_at")).alias("version")
+    versions = reached.groupBy("trip_date").agg(version)
     days = Table(target.spark, target.path.rstrip("/") + DAYS_SUFFIX)
     kept = days.read() if days.exists() else versions.limit(0)
     valid = kept.join(versions, versions.columns, "semi")
     due = stored(versions.join(valid, "trip_date", "anti"))
 
-    needed = reached.join(due, "trip_date", "semi")
-    holders = [row.asDict() for row in needed.select(*keys).distinct().collect()]
-    on_days = F.to_date(PICKUP).isin([row.day for row in needed.select("day").distinct().collect()])
-    trips = source.read(holders).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
-    found = per_day(trips.where(on_days).drop(INGESTED_AT))
+    holders = reached.join(due, "trip_date").select(*keys).distinct().collect()
+    dates = [row.trip_date for row in due.collect()]
+    found = per_day(
+        source.read([row.asDict() for row in holders])
+        .withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+        .where(ends[0].isin(dates) | ends[1].isin(dates))
+        .drop(INGESTED_AT)
+    )
     renewed = due.join(found.select("trip_date", F.struct("*").alias("found")), "trip_date", "left")
     days.overwrite(renewed if valid.isEmpty() else renewed.unionByName(valid))
     return days.read().where("found IS NOT NULL").select("found.*")

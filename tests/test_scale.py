@@ -114,12 +114,12 @@ def test_a_long_backfill_tests_each_row_only_a_few_times(trips, plan_of):
         MARTS.get("amount_drift"),
     ],
 )
-def test_copies_of_a_hot_record_never_cross_a_shuffle(hot_trips, plan_of, job):
-    result = job(hot_trips)
-    result.collect()
+def test_copies_of_a_hot_record_never_cross_a_shuffle(spark, hot_trips, plan_of, job):
+    with measured(spark) as work:
+        result = job(hot_trips)
+        result.collect()
     plan = plan_of(result)
-    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", plan)
-    assert 0 < max(map(float, shuffled)) < HOT_COPIES / 2
+    assert 0 < work["shuffled"] < HOT_COPIES / 2
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 

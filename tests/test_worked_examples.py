@@ -88,7 +88,7 @@ def test_a_wait_lasts_until_the_next_pickup_in_the_zone_however_far_off(trips):
         route(2, 264) | between("2023-01-04 10:50", "2023-01-04 11:00"),
     )
     expected = [(2, 10, 3, 3, 10.01, 2880.0), (1, 11, 1, 0, None, None)]
-    assert_same_rows(waits.next_pickup_wait(given), expected)
+    assert_same_rows(waits.next_pickup_wait(waits.waits_within_hours(given)), expected)
 
 
 def test_a_fleets_load_replaces_its_own_months_and_nothing_else(spark, lake, trips, places):

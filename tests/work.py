@@ -1,28 +1,44 @@
-"""How many rows Spark reads and shuffles, from its own record of finished stages."""
+"""How many rows Spark reads and shuffles, from an event log that is kept just for a block."""
 
-import uuid
+import json
+import tempfile
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Counts the rows ``read`` and ``shuffled`` by the stages that run within the block."""
-    context, work = spark.sparkContext._jsc.sc(), Counter()
-    first = _new_stage_id(spark)
-    yield work
-    context.listenerBus().waitUntilEmpty()
-    for stage_id in range(first, _new_stage_id(spark)):
-        stage = context.statusStore().lastStageAttempt(stage_id)
-        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+    """Counts the rows ``read`` and ``shuffled`` by the tasks that run within the block."""
+    work = Counter()
+    with tempfile.TemporaryDirectory() as folder:
+        with _event_log(spark, Path(folder)):
+            yield work
+        for line in Path(folder, "events").read_text(encoding="utf-8").splitlines():
+            if task := json.loads(line).get("Task Metrics"):
+                work["read"] += task["Input Metrics"]["Records Read"]
+                work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
 
 
-def _new_stage_id(spark: SparkSession) -> int:
-    """The id of a stage that is run just to see how far the ids have come."""
-    group, tracker = uuid.uuid4().hex, spark.sparkContext.statusTracker()
-    spark.sparkContext.setJobGroup(group, "marker")
-    spark.range(1).collect()
-    return tracker.getJobInfo(tracker.getJobIdsForGroup(group)[0]).stageIds[0]
+@contextmanager
+def _event_log(spark: SparkSession, folder: Path) -> Iterator[None]:
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        plain.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
