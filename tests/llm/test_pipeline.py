@@ -2,6 +2,7 @@
 
 import corpus_pipeline
 from meterlake.session import small_frame, stored
+from tests.llm.corpus import with_clashing_columns
 
 
 def test_planted_and_odd_documents_meet_their_fate(spark, small_dir, tmp_path, monkeypatch):
@@ -25,7 +26,8 @@ def test_planted_and_odd_documents_meet_their_fate(spark, small_dir, tmp_path, m
         None: texts[6],
     }
     rows = [(key, text, "en", "planted", None) for key, text in planted.items()]
-    tables["documents"] = docs.union(small_frame(spark, [*rows, rows[3]], docs.schema.toDDL()))
+    docs = docs.union(small_frame(spark, [*rows, rows[3]], docs.schema.toDDL()))
+    docs = tables["documents"] = with_clashing_columns(docs, "keep", "page", "row", "digest")
     for name, table in tables.items():
         table.coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
 
@@ -47,3 +49,10 @@ def test_planted_and_odd_documents_meet_their_fate(spark, small_dir, tmp_path, m
     assert planted.keys() & clean.keys() == {-3, -5, -6, -7, None}
     assert len(tokens) == len(clean) > 0.6 * docs.count()
     assert all(row.lossless and len(row.token_bytes) == 4 * row.n_tokens for row in tokens)
+
+
+def test_empty_tables_give_no_tokens(spark, small_dir, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        table.limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

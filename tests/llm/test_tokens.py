@@ -61,7 +61,8 @@ def test_odd_rows_encode_and_decode(spark, tokenizer, library):
     encoded = bpe.encode(docs, tokenizer, keep=["doc_id", "token_ids"])
     assert_same_rows(encoded, [(doc_id, ids_of(library, text)) for doc_id, text in rows])
     assert_same_rows(bpe.decode(encoded, tokenizer), [(key, text or "") for key, text in rows])
-    broken = small_frame(spark, [(1, None), (2, [-1, None, 64])], "doc_id int, token_ids array<int>")
+    odd_ids = [(1, None), (2, [-1, None, 64])]
+    broken = small_frame(spark, odd_ids, "doc_id long, token_ids array<int>")
     assert_same_rows(bpe.decode(broken, tokenizer), [(1, ""), (2, "a")])
 
 
