@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm import kneser_ney
 from meterlake.llm.batches import identified
+from meterlake.operators.prefilter import possible_matches
 from meterlake.session import scratch_tables, stored
 
 # Losing a good document is as bad as keeping this many bad ones.
@@ -35,8 +36,8 @@ def score_quality(
     or blank text has no perplexity and isn't kept. Rows that share an id are judged as one, under
     their first language, and rows without an id are left out.
     """
-    texts = identified(docs)
-    verdicts = labels.groupBy("doc_id").agg(
+    texts, doc_id = identified(docs), F.col("doc_id").cast("long").alias("doc_id")
+    verdicts = labels.groupBy(doc_id).agg(
         F.min("quality").alias("quality"), F.max("toxic").alias("toxic")
     )
     trusted = stored(verdicts.where("quality = 1 AND NOT toxic <=> 1").select("doc_id"))
@@ -46,7 +47,7 @@ def score_quality(
     )
     scored = stored(
         docs.where("doc_id IS NOT NULL")
-        .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+        .groupBy(doc_id)
         .agg(F.min("lang").alias("lang"))
         .join(one.union(other), "doc_id", "left")
         .groupBy("doc_id", "lang")
@@ -75,7 +76,10 @@ def without_low_quality(
 def _held_out(texts: DataFrame, others: DataFrame, trusted: DataFrame) -> DataFrame:
     """The perplexities of ``texts`` under a model of those ``others`` that are trusted."""
     with scratch_tables(texts.sparkSession) as store:
-        model = kneser_ney.train(others.join(trusted, "doc_id", "left_semi"), keep=store)
+        # Little but trusted text is shuffled, which also spreads it if it lies in a few files.
+        # The ids are distinct; as a semi-join, Spark would move this in front of the filter.
+        likely = possible_matches(others, trusted, ["doc_id"], store)
+        model = kneser_ney.train(likely.join(trusted.hint("merge"), "doc_id"), keep=store)
         return stored(kneser_ney.perplexities(texts, model))
 
 
