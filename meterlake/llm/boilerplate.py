@@ -36,12 +36,12 @@ def remove_boilerplate_lines(
     pages = docs.select(
         F.struct("*").alias("page"),
         host.alias("host"),
-        F.coalesce(F.split("text", "\n"), F.array()).alias("lines"),
         # Tells apart even rows without a unique id, and spreads the copies of one text.
         F.struct(F.xxhash64("doc_id"), F.xxhash64(host, "text")).alias("page_key"),
     )
+    lines = F.coalesce(F.split("page.text", "\n"), F.array())
     hosted = pages.where("host IS NOT NULL").select(
-        "page_key", "host", F.transform("lines", _line_hash).alias("line_hashes")
+        "page_key", "host", F.transform(lines, _line_hash).alias("line_hashes")
     )
     frequent = stored(_frequent_lines(hosted, max_page_share, min_pages))
     dropped = (
@@ -53,7 +53,8 @@ def remove_boilerplate_lines(
     positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     shortened = F.array_join(F.transform(positions, lambda at: F.col("lines")[at]), "\n")
     text = F.when(F.col("dropped").isNull(), F.col("page.text")).otherwise(shortened)
-    return pages.join(dropped, "page_key", "left").select(
+    marked = pages.join(dropped, "page_key", "left").withColumn("lines", lines)
+    return marked.select(
         F.col("page").withField("text", text).alias("page"),
         F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_removed"),
