@@ -19,6 +19,7 @@ from meterlake.session import scratch_folder
 from meterlake.sources import files
 
 SLICE_BYTES = 4 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_EMPTY_ROW = 32
 _PACKAGE = Path(__file__).parent.parent
 
@@ -26,8 +27,14 @@ _applications_with_code: set[str] = set()
 _shipping = threading.Lock()
 
 
-def ship_code(spark: SparkSession) -> None:
-    """Let the executors import this library, whether or not it is installed on them."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors import this library, whether or not it is installed on them.
+
+    A session that sets no size for Arrow batches gets that of a slice from now on. With Spark's
+    default, each task would hold up to 64 MB both in the JVM and in Python.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
     context = spark.sparkContext
     with _shipping:
         # A library that isn't a folder was itself loaded from an archive that Spark hands out.
@@ -107,7 +114,7 @@ def map_slices(
             yield as_batch(compute(*batch.columns))
         pa.default_memory_pool().release_unused()
 
-    ship_code(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 

@@ -6,7 +6,6 @@ mount, HDFS, S3 or GCS.
 
 import re
 import string
-import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from functools import partial
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from meterlake.llm.batches import SLICE_BYTES, ship_code, slices, text_of
+from meterlake.llm.batches import SLICE_BYTES, prepare_workers, slices, text_of
 from meterlake.llm.warc_format import Archive, gzip_record, payload_digest
 from meterlake.session import scratch_tables, stored
 from meterlake.sources import files
@@ -60,7 +59,7 @@ def write_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, level
     spark = pages.sparkSession
     if files.data_file_sizes(spark, folder):
         raise FileExistsError(f"{folder} already holds files")
-    ship_code(spark)
+    prepare_workers(spark)
     named = F.col("page_id").cast("long"), F.col("url").cast("string")
     hashed = pages.select(*named, text_of("html")).withColumn("content", F.sha2("html", 256))
     with scratch_tables(spark) as store:
@@ -98,7 +97,7 @@ def read_records(
     """
     if not files.matching(spark, path):
         return spark.createDataFrame(_RECORDS.empty_table())
-    ship_code(spark)
+    prepare_workers(spark)
     listing = spark.read.format("binaryFile").load(path, pathGlobFilter="*.warc.gz")
     archives = listing.select("path", "length").where("length > 0")
     size = archives.agg(F.sum("length")).first()[0] or 0
