@@ -107,8 +107,8 @@ def score_trip_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     that of ordinary trips like it. Pickups are expected in the months that the files span.
     """
     feed = Feeds(spark, data_dir).yellow()
-    months = months_of(feed)
+    trips, months = by_month(feed), months_of(feed)
     period = period_between(months[0], months[-1]) if months else REPORTING_PERIOD
-    scored = anomalies.score_trips(by_month(feed), period)
+    scored = anomalies.score_trips(trips, period)
     verdict = scored.columns[len(trips.columns) :]
     return scored.select(*MONTH, *JOURNEY, "trip_distance", "fare_amount", "total_amount", *verdict)
