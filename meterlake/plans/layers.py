@@ -110,13 +110,15 @@ def _summarized(
 ) -> Table:
     """The summary beside ``target``, renewed for the given partitions and all that lag behind."""
     summary = Table(target.spark, target.path.rstrip("/") + SUMMARY_SUFFIX)
-    asked = source.partitions(partitions)
+    asked, present = source.partitions(partitions), source.partitions()
     due = [
         each
-        for each in source.partitions()
+        for each in present
         if each in asked or (summary.finished_at(each) or 0) < (source.changed_at(each) or 0)
     ]
-    _promote(summarize, source, summary, due if all(partitions) else WHOLE_TABLE)
+    # An overwrite of the source may have taken partitions away.
+    in_parts = all(partitions) and all(each in present for each in summary.partitions())
+    _promote(summarize, source, summary, due if in_parts else WHOLE_TABLE)
     return summary
 
 

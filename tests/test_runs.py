@@ -168,6 +168,14 @@ def test_a_mart_across_months_reads_only_the_months_that_changed(spark):
     assert overall_trips(FEBRUARY) == 5
 
 
+def test_a_summary_forgets_the_months_that_an_overwrite_took_away(spark):
+    lake = landed(spark, Dataset("yellow", "yellow_taxi", {"revenue_rollup": None}))
+    runs.raise_failures(runs.run_months(lake))
+    lake.silver("yellow").overwrite(lake.silver("yellow").read([FEBRUARY.partition]))
+    runs.raise_failures(runs.run_months(lake, [FEBRUARY], only=["gold"]))
+    assert set(values(lake.gold("yellow", "revenue_rollup").read(), "total_trips")) == {(2,)}
+
+
 def test_a_republished_file_without_rows_empties_its_month(spark, tmp_path):
     dataset = Dataset("yellow", "yellow_taxi", MARTS, endpoint_template="{year}/{month}")
     lake = Lake.scratch(spark, dataset, publisher_root=str(tmp_path))
