@@ -278,19 +278,6 @@ def _weigh_trigrams(
     return entries.hold(keys[order], values[order])
 
 
-def _overloaded_shards(texts: DataFrame, vocabulary: Vocabulary, shards: Shards) -> DataFrame:
-    """The shards that a hot pair of words fills, and how many ``parts`` make them ordinary."""
-
-    def loads(texts: pa.Array) -> tuple:
-        return np.unique(shards.shard_of(vocabulary.trigrams(texts)[1] // _IDS), return_counts=True)
-
-    in_slices = map_slices(texts.select("text"), loads, "shard long, load long")
-    by_shard = stored(in_slices.groupBy("shard").agg(F.sum("load").alias("load")))
-    ordinary = (by_shard.agg(F.sum("load")).first()[0] or 0) // shards.count + 1
-    parts = by_shard.selectExpr("shard", f"load div {ordinary} AS parts").where("parts > 1")
-    return parts.orderBy(F.desc("parts")).limit(MAX_SPLIT_SHARDS)
-
-
 def _costs(
     questions: Iterable[list[np.ndarray]], entries: list[np.ndarray], lower: LowerOrders
 ) -> tuple:
