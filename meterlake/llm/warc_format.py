@@ -70,16 +70,15 @@ class Archive:
         """The offset and record for each member that starts in the range, wherever it ends."""
         at = self._first_member(start, end) if start else 0
         while at < end:
-            member = self._member(at)
-            if member:
+            if member := self._member(at):
                 yield from ((at, record) for record in member.records)
                 at = member.end
-            elif skip_damaged:
-                at = self._first_member(at + 1, end)
-                continue
-            # The next range would pass over members that lie shortly before damage.
-            if not skip_damaged and (not member or at >= end and not self._starts_chain(at)):
+                # The next range would pass over members that lie shortly before damage.
+                if at < end or self._starts_chain(at):
+                    continue
+            if not skip_damaged:
                 raise ValueError(f"The archive is damaged at or soon after byte {at}")
+            at = self._first_member(at + 1, end)
 
     def _first_member(self, start: int, end: int) -> int:
         """Where the first true member in the range starts; ``end`` if there is none."""

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from meterlake.llm.batches import map_slices, slices
 from meterlake.llm.components import connected_components
-from meterlake.llm.shards import PACKS, Shards
+from meterlake.llm.shards import PACKS, Salting, Shards
 from meterlake.llm.words import Words
 from meterlake.session import scratch_tables, small_frame
 
@@ -49,6 +49,15 @@ def test_every_record_reaches_the_shard_of_its_key_in_any_number_of_hops(spark,
     assert sorted(totals) == [(key - 300, sum(range(key, 7_000, 700))) for key in range(700)]
 
 
+def test_a_hot_shard_is_spread_over_parts_that_all_get_its_lookup_rows(spark):
+    loads = small_frame(spark, enumerate([1, 40, 1, 21, 1, 1, 1, 1]), "shard long, load long")
+    salting = Salting.for_loads(loads, 8)
+    shards, parts = salting.all_parts(np.arange(8))
+    assert sorted(parts) == list(range(salting.total))
+    assert np.bincount(shards).tolist() == [1, 4, 1, 2, 1, 1, 1, 1]
+    assert set(salting.one_part(np.full(9, 1), np.arange(-4, 5))) == set(parts[shards == 1])
+
+
 def test_components_follow_long_chains_in_any_order(spark):
     shuffled = random.Random(1).sample(range(100, 140), 40)
     links = [*zip(range(-5, 30), range(-4, 31)), *zip(shuffled, shuffled[1:]), (77, 77), (0, 1)]
