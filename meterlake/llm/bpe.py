@@ -1,6 +1,6 @@
 """Byte-level BPE through an index of where each pair of symbols occurs.
 
-A task takes its partition in large slices, and lays the distinct pieces of a slice out as one
+A task takes its partition in slices, and lays the distinct pieces of a slice out as one
 linked list of symbols. The index maps each pair that has a merge rank to all its positions. Ranks
 are applied in ascending order, each to all its positions at once, and the pairs that a merge makes
 are added to their lists. So a rank costs one step for the whole slice, however many words it joins.
@@ -29,11 +29,11 @@ from meterlake.llm.batches import map_rows, text_of
 from meterlake.llm.pieces import piece_bounds
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-SLICE_BYTES = 8 << 20
 
 # The bytes that stand for themselves in a vocabulary file. The others follow from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _GAP = -1
+_PAIRS_AT_ONCE = 1 << 17
 
 
 class Encoded(NamedTuple):
@@ -101,9 +101,9 @@ class Tokenizer:
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """Null and unknown ids give nothing, and bytes that aren't UTF-8 give U+FFFD."""
-        flat = ids.flatten()
-        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.tokens)))
-        tokens = self.tokens.take(pc.if_else(known, flat, None)).fill_null(b"")
+        flat, unknown = ids.flatten().fill_null(-1).to_numpy(), len(self.tokens)
+        with_blank = pa.concat_arrays([self.tokens, pa.array([b""])])
+        tokens = with_blank.take(np.where((flat >= 0) & (flat < unknown), flat, unknown))
         bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
         texts = pc.binary_join(as_lists(tokens, bounds), b"").to_pylist()
         return pa.array((text.decode(errors="replace") for text in texts), pa.string())
@@ -133,7 +133,8 @@ class PairIndex:
         self._previous = self._next - 2
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active: list[int] = []
-        self._enter(np.flatnonzero(self._symbols != _GAP))
+        for start in range(0, len(self._symbols), _PAIRS_AT_ONCE):
+            self._enter(start + np.flatnonzero(self._symbols[start:][:_PAIRS_AT_ONCE] != _GAP))
 
     def merged(self) -> pa.ListArray:
         """Apply every rank that occurs, lowest first, and return each piece's ids."""
@@ -186,7 +187,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = ("doc_id
     def compute(texts: pa.Array) -> list:
         return [tokenizer.encode(texts).ids()]
 
-    return map_rows(docs, keep, [text_of()], compute, "token_ids array<int>", SLICE_BYTES)
+    return map_rows(docs, keep, [text_of()], compute, "token_ids array<int>")
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -213,7 +214,7 @@ def round_trip(
         return [ids.value_lengths(), packed, tokenizer.decode(ids)]
 
     outputs = "n_tokens long, token_bytes binary, decoded string"
-    return map_rows(docs, keep, [text_of()], compute, outputs, SLICE_BYTES)
+    return map_rows(docs, keep, [text_of()], compute, outputs)
 
 
 def _pair_keys(highs: np.ndarray, lows: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm import pieces
 from meterlake.llm.batches import map_rows, text_of
-from meterlake.llm.bpe import SLICE_BYTES, Tokenizer
+from meterlake.llm.bpe import Tokenizer
 from meterlake.session import stored
 
 CHUNK_BYTES = 1 << 15
@@ -47,9 +47,7 @@ def count_tokens(
     texts = docs.select("doc_id", text_of())
     sized = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))
     short = sized.where(F.col("n_bytes") <= chunk_bytes)
-    counts = map_rows(
-        short, ["doc_id", "n_bytes"], [F.col("text")], count_whole, "n_tokens long", SLICE_BYTES
-    )
+    counts = map_rows(short, ["doc_id", "n_bytes"], [F.col("text")], count_whole, "n_tokens long")
     pending = sized.where(F.col("n_bytes") > chunk_bytes).withColumn("digest", F.sha2("text", 256))
     document = F.struct(*_DOCUMENT).alias("document")
     while True:
@@ -84,7 +82,6 @@ def _spliced(docs: DataFrame, tokenizer: Tokenizer, size: int, overlap: int) ->
         [F.col("chunk"), F.col("seam"), F.col("n_bytes")],
         partial(_count_between_boundaries, tokenizer, size, overlap),
         "first long, last long, n_tokens long",
-        SLICE_BYTES,
     )
     previous_last = F.lag("last", 1, 0).over(Window.partitionBy(*_DOCUMENT).orderBy("seam"))
     return (
