@@ -18,7 +18,7 @@ from meterlake.functions.sql import quoted
 from meterlake.session import scratch_folder
 from meterlake.sources import files
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_EMPTY_ROW = 32
 _PACKAGE = Path(__file__).parent.parent
@@ -30,11 +30,11 @@ _shipping = threading.Lock()
 def prepare_workers(spark: SparkSession) -> None:
     """Let the executors import this library, whether or not it is installed on them.
 
-    A session that sets no size for Arrow batches gets that of a slice from now on. With Spark's
+    A session that sets no size for Arrow batches gets half a slice from now on. With Spark's
     default, each task would hold up to 64 MB both in the JVM and in Python.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES // 2)
     context = spark.sparkContext
     with _shipping:
         # A library that isn't a folder was itself loaded from an archive that Spark hands out.

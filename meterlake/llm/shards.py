@@ -23,7 +23,7 @@ from meterlake.llm.batches import batch_maker, map_slices, slices
 
 PACKS = "shard long, records long, pack binary, onward binary"
 TEXT_BYTES_PER_SHARD = 8 << 20
-RECORDS_PER_SLICE = 1 << 19
+RECORDS_PER_SLICE = 1 << 18
 # Every task gets the list of salted shards, so only the heaviest are on it. The rest stay whole.
 MAX_SALTED_SHARDS = 100_000
 
