@@ -1,4 +1,4 @@
-"""A trigram language model with interpolated, modified Kneser-Ney smoothing.
+"""Training a trigram language model with interpolated, modified Kneser-Ney smoothing.
 
 The probability of a word ``w`` after the words ``u`` and ``v`` is
 
@@ -9,157 +9,134 @@ where a context's backoff is the share of its count that discounting frees, and
 is its discounted count over the freed count. Below the top order, a count is the number of
 different words that an n-gram follows.
 
-Only the tables that the vocabulary bounds are sent to every task. Trigrams and pairs, none of them
-pruned, lie in shards by their last two words. A text is scored by joining each of its trigrams to
-that shard, which also charges it the backoff that the following word owes.
+Every word, pair and trigram of the trusted text is in the model. The trigrams lie in shards, where
+the counts of rare words and of most pairs follow from them. The trigrams of common words and hot
+pairs are too many for one shard, so their sums are in tables of a fixed size that all tasks get.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from meterlake.llm.arrays import Groups, bounds_of, look_up, mix, owners, ranges, totals
-from meterlake.llm.batches import batch_maker, identified, map_slices, text_of
-from meterlake.llm.shards import PACKS, Salting, Shards, shards_for
-from meterlake.llm.words import Words
+from meterlake.llm.arrays import Groups
+from meterlake.llm.batches import map_slices, text_of
+from meterlake.llm.shards import PACKS, Shards, shards_for
+from meterlake.llm.trigrams import (
+    COMMON_IDS,
+    COMMON_WORDS,
+    NO_WORD,
+    START,
+    Numbering,
+    home,
+    hot_number,
+    is_hot,
+    is_rare,
+    key,
+    summed,
+)
 from meterlake.session import Store, scratch_tables, stored
 
-VOCABULARY_SIZE = 1 << 15
-# The probability of an unknown word is spread over this many words that it might be.
+# What the known words give up is shared evenly by them and this many words that weren't seen.
 UNKNOWN_WORDS = 10_000_000
 # For counts of 0, 1, 2 and more, where too little text leaves the discounts undefined.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
-# A key is 16 bits each of v, w and u. In the place of u, a mark makes it an entry about v and w.
-_UNKNOWN, _START, _END, _FIRST_WORD = range(4)
-_IDS = 1 << 16
-_PAIR_COUNT, _PAIR_BACKOFF = _IDS - 1, _IDS - 2
-# Costs are summed as whole numbers, so that a result doesn't depend on how the work was split.
-_UNITS_PER_NAT = 1 << 16
+Tallies = dict[str, np.ndarray]
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The sorted hashes of the known words, and their ids from the commonest word on."""
-
-    hashes: np.ndarray
-    ids: np.ndarray
-
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The row and key of the trigrams that end at each text's start, words and end."""
-        words = Words.of(texts)
-        equal, bounds = Groups.of(words.hashes), bounds_of(words.counts + 2)
-        ids = look_up(self.hashes, self.ids, words.hashes[equal.heads].view(np.int64), _UNKNOWN)
-        w = np.full(bounds[-1], _END, np.int64)
-        w[bounds[:-1]] = _START
-        w[ranges(bounds[:-1] + 1, words.counts)] = equal.spread(ids)
-        w[(w == np.roll(w, 1)) & (w == np.roll(w, 2))] = _UNKNOWN
-        v = np.where(w == _START, _START, np.roll(w, 1))
-        u = np.where(v == _START, _START, np.roll(v, 1))
-        return owners(words.counts + 2), _key(u, v, w)
+class Sums(NamedTuple):
+    """By common word or hot pair: its count, and as a context its freed count and backoff."""
 
+    counts: np.ndarray
+    freed: np.ndarray
+    backoff: np.ndarray
 
-@dataclass(frozen=True)
-class LowerOrders:
-    """By word id: its own probability, and as a context its backoff and freed count."""
+    @classmethod
+    def of(cls, tallies: Tallies, kind: str, taken: np.ndarray) -> "Sums":
+        followed = tallies[f"{kind}_followed"]
+        freed = sum(taken[k] * tallies[f"{kind}_followed_{k}"] for k in (1, 2, 3))
+        freed[followed == 0] = 1
+        return cls(tallies[f"{kind}_preceded"], freed, freed / np.maximum(followed, 1))
 
-    probability: np.ndarray
-    backoff: np.ndarray
-    freed: np.ndarray
-    pair_discounts: np.ndarray
 
-    def after(self, v: np.ndarray, w: np.ndarray, pair_counts: np.ndarray) -> np.ndarray:
-        """p(w | v)"""
-        kept = pair_counts - self.pair_discounts[np.minimum(pair_counts, 3)]
-        return self.backoff[v] * (kept / self.freed[v] + self.probability[w])
+@dataclass(frozen=True)
+class Smoothing:
+    """All that no one shard can work out. ``discounts`` are by order and count."""
+
+    discounts: dict[int, np.ndarray]
+    common_words: Sums
+    hot_pairs: Sums
+    n_pairs: int
+    even_share: float
+
+    @classmethod
+    def of(cls, tallies: Tallies) -> "Smoothing":
+        common = np.minimum(tallies["word_preceded"], 5)
+        words = tallies["rare_words_by_count"][:6] + np.bincount(common[common > 0], minlength=6)
+        by_order = {1: words, 2: tallies["pairs_by_count"], 3: tallies["trigrams_by_count"]}
+        taken = {order: discounts(by_count) for order, by_count in by_order.items()}
+        spare = words @ taken[1].take(np.arange(6), mode="clip") or 1
+        return cls(
+            taken,
+            Sums.of(tallies, "word", taken[2]),
+            Sums.of(tallies, "pair", taken[3]),
+            n_pairs=by_order[2].sum() or 1,
+            even_share=spare / (words.sum() + UNKNOWN_WORDS),
+        )
+
+    def taken(self, order: int, counts: np.ndarray) -> np.ndarray:
+        """What discounting takes off each count."""
+        return self.discounts[order].take(counts, mode="clip")
+
+    def kept(self, order: int, counts: np.ndarray) -> np.ndarray:
+        return counts - self.taken(order, counts)
+
+    def word_probability(self, counts: np.ndarray) -> np.ndarray:
+        return (self.kept(1, counts) + self.even_share) / self.n_pairs
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``entries`` holds the packed keys and values of trigrams and pairs."""
+    """A trained model. Its packed ``entries`` have three ids and two values each:
+
+    - ``u v w``: the boost and 0, or if ``v`` is rare, the boost over ``v``'s backoff and ``v``'s
+      freed count;
+    - ``NO_WORD v w``: the backoff of a pair that isn't hot and was seen more than once;
+    - ``NO_WORD NO_WORD w``: the backoff of a rare word.
+    """
 
-    vocabulary: Vocabulary
-    lower: LowerOrders
+    numbering: Numbering
+    smoothing: Smoothing
     shards: Shards
     entries: DataFrame
 
 
 def train(
-    trusted: DataFrame, vocabulary_size: int = VOCABULARY_SIZE, keep: Store = stored
+    trusted: DataFrame, common_words: int = COMMON_WORDS, keep: Store = stored
 ) -> LanguageModel:
     """Learn from the ``text`` of every row; null and blank ones teach nothing.
 
-    Words are parted by ASCII white space and keep their case and punctuation. The commonest ones
-    that occur twice or more are known; words that tie for the last places are all left out. A word
-    that repeats the two before it is read as unknown, or any common word, said over and over,
-    would have the perplexity of prose.
+    Words are parted by ASCII white space and keep their case and punctuation. ``common_words``
+    only affects how the work is split, not the probabilities.
     """
-    if not 0 < vocabulary_size <= _PAIR_BACKOFF - _FIRST_WORD:
-        raise ValueError("Word ids must fit in 16 bits")
-    with scratch_tables(trusted.sparkSession) as store:
-        texts = store(trusted.select(text_of()).where(F.col("text").rlike(r"\S")))
-        vocabulary = _commonest_words(texts, vocabulary_size, store)
-        counts = Shards(shards_for(texts), (np.int64, np.int64))
-        entries = Shards(counts.count, (np.int64, np.float32))
-
-        seen = map_slices(texts, partial(_deal_trigrams, counts, vocabulary), PACKS)
-        trigrams = store(counts.reduce(seen, partial(_total_by_context, counts), PACKS))
-        endings = counts.scan(trigrams, partial(_deal_endings, counts), PACKS)
-        pairs = store(counts.reduce(endings, lambda *own: entries.hold(*totals(*own)), PACKS))
-
-        tallies = _tallies(counts, trigrams, entries, pairs)
-        weigh = partial(_weigh_trigrams, entries, discounts(tallies["trigrams_by_count"]))
-        weighed = keep(counts.reduce(trigrams, weigh, PACKS).union(pairs))
-    lower = _lower_orders(tallies, _FIRST_WORD + len(vocabulary.ids))
-    return LanguageModel(vocabulary, lower, entries, weighed)
-
-
-def perplexities(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``n_words`` and the ``perplexity`` of its words and its end.
-
-    Rows that share an id are scored together. Those without an id or without words are left out.
-    """
-    texts = identified(docs).where(F.col("text").rlike(r"\S"))
-    vocabulary, lower = model.vocabulary, model.lower
-    count = max(shards_for(texts), model.shards.count)
-    answers = Shards(count, (np.int64, np.int64, np.int32, np.int32))
-    as_batch = batch_maker(StructType.fromDDL(PACKS))
-
-    def home(keys: np.ndarray) -> np.ndarray:
-        return answers.shard_of(keys // _IDS)
-
-    def count_loads(texts: pa.Array) -> tuple:
-        return np.unique(home(vocabulary.trigrams(texts)[1]), return_counts=True)
-
-    # A hot pair of words fills its shard. That is split by document, and its entries are copied.
-    loads = map_slices(texts.select("text"), count_loads, "shard long, load long").groupBy("shard")
-    salting = Salting.for_loads(stored(loads.agg(F.sum("load").alias("load"))), count)
-    asked = Shards(salting.total, (np.int64, np.int64))
-    entries = Shards(salting.total, model.shards.types)
-
-    def ask(doc_ids: pa.Array, texts: pa.Array) -> tuple:
-        (rows, keys), ids = vocabulary.trigrams(texts), doc_ids.to_numpy()
-        salts = mix(ids).view(np.int64)
-        return asked.send(salting.one_part(home(keys), salts[rows]), keys, ids[rows])
-
-    def send_entries(keys: np.ndarray, values: np.ndarray) -> tuple:
-        at, parts = salting.all_parts(home(keys))
-        return entries.send(parts, keys[at], values[at])
-
-    def score(questions, table):
-        doc_ids, *sums = _costs(asked.unpack_slices(questions), entries.unpack(table), lower)
-        return pa.Table.from_batches([as_batch(answers.deal(doc_ids, doc_ids, *sums))])
-
-    questions = asked.delivered(map_slices(texts, ask, PACKS)).groupBy("shard")
-    tables = entries.delivered(entries.scan(model.entries, send_entries, PACKS)).groupBy("shard")
-    costs = questions.cogroup(tables).applyInArrow(score, PACKS)
-    return answers.reduce(costs, _perplexity, "doc_id long, n_words long, perplexity double")
+    spark = trusted.sparkSession
+    with scratch_tables(spark) as store:
+        with scratch_tables(spark) as store_briefly:
+            texts = store_briefly(trusted.select(text_of()).where(F.col("text").rlike(r"\S")))
+            numbering = Numbering.of(texts, common_words, store_briefly)
+            # These records are twice as wide as most, so they get twice the shards.
+            counts = Shards(shards_for(texts, weight=2), (np.int64,) * 4)
+            seen = map_slices(texts, partial(_deal_trigrams, counts, numbering), PACKS)
+            trigrams = store(counts.reduce(seen, partial(_total_by_context, counts), PACKS))
+        smoothing = Smoothing.of(_tallies(counts, trigrams))
+        entries = Shards(counts.count, (np.int64,) * 3 + (np.float32,) * 2)
+        weighed = keep(counts.reduce(trigrams, partial(_weigh, entries, smoothing), PACKS))
+    return LanguageModel(numbering, smoothing, entries, weighed)
 
 
 def discounts(by_count: np.ndarray) -> np.ndarray:
@@ -173,128 +150,106 @@ def discounts(by_count: np.ndarray) -> np.ndarray:
     return np.array(FALLBACK_DISCOUNTS)
 
 
-def _key(u: np.ndarray | int, v: np.ndarray, w: np.ndarray) -> np.ndarray:
-    return (v * _IDS + w) * _IDS + u
+def _deal_trigrams(shards: Shards, numbering: Numbering, texts: pa.Array) -> tuple:
+    _, u, v, w = numbering.trigrams(texts)
+    u, v, w = (word[w != START] for word in (u, v, w))
+    *words, counts = summed(u, v, w, np.ones_like(w))
+    return shards.deal(key(*words), *words, counts)
 
 
-def _parts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return keys & (_IDS - 1), keys >> 32, keys >> 16 & (_IDS - 1)
+def _total_by_context(shards: Shards, *trigrams: np.ndarray) -> tuple:
+    u, v, w, counts = _by_middle_word(*summed(*trigrams))
+    return shards.deal(home(u, v, w), u, v, w, counts)
 
 
-def _commonest_words(texts: DataFrame, size: int, store: Store) -> Vocabulary:
-    def count(texts: pa.Array) -> tuple:
-        return np.unique(Words.of(texts).hashes.view(np.int64), return_counts=True)
+def _by_middle_word(*fields: np.ndarray) -> list[np.ndarray]:
+    """The records in an order in which they compress well."""
+    order = np.argsort(fields[1])
+    return [field[order] for field in fields]
 
-    in_slices = map_slices(texts, count, "word long, n long")
-    words = store(in_slices.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"))
-    ties = words.groupBy("n").count().orderBy(F.desc("n")).limit(size + 1).toArrow()
-    too_rare = ties["n"].to_numpy()[np.cumsum(ties["count"].to_numpy()) > size].max(initial=0)
-    known = words.where(F.col("n") > int(too_rare)).toArrow()
-    hashes = known.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
-    order = np.argsort(hashes)
-    return Vocabulary(hashes[order], (_FIRST_WORD + order).astype(np.uint16))
 
+def _tallies(shards: Shards, trigrams: DataFrame) -> Tallies:
+    """Sums over all n-grams, as arrays by count, by common word or by hot pair."""
+    pairs = Shards(shards.count, (np.int64,) * 3)
 
-def _deal_trigrams(shards: Shards, vocabulary: Vocabulary, texts: pa.Array) -> tuple:
-    _, keys = vocabulary.trigrams(texts)
-    keys, counts = np.unique(keys[keys != _key(_START, _START, _START)], return_counts=True)
-    return shards.deal(keys, keys, counts)
-
-
-def _total_by_context(shards: Shards, keys: np.ndarray, counts: np.ndarray) -> tuple:
-    """Once summed, even the hottest context has no more trigrams than there are known words."""
-    keys, counts = totals(keys, counts)
-    u, v, _ = _parts(keys)
-    return shards.deal(u * _IDS + v, keys, counts)
-
-
-def _deal_endings(shards: Shards, trigrams: np.ndarray, _counts: np.ndarray) -> tuple:
-    pairs, followed = np.unique(trigrams | _PAIR_COUNT, return_counts=True)
-    return shards.deal(pairs, pairs, followed)
-
-
-def _tallies(
-    trigram_shards: Shards, trigrams: DataFrame, pair_shards: Shards, pairs: DataFrame
-) -> dict[str, np.ndarray]:
-    """Sums over all n-grams, as arrays by count or by word id."""
-
-    def of_trigrams(_keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-        return {"trigrams_by_count": np.bincount(np.minimum(counts, 5))}
-
-    def of_pairs(keys: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-        (_, v, w), counts = _parts(keys), counts.astype(np.int64)
-        return {
-            "pairs_by_count": np.bincount(np.minimum(counts, 5)),
-            "preceded": np.bincount(w),
-            "followed": np.bincount(v, counts),
-            **{f"followed_{k}": np.bincount(v[np.minimum(counts, 3) == k]) for k in (1, 2, 3)},
-        }
+    def deal_endings(_u: np.ndarray, v: np.ndarray, w: np.ndarray, _counts: np.ndarray) -> tuple:
+        v, w, counts = summed(v, w, np.ones_like(w))
+        return pairs.deal(home(v, w, NO_WORD), v, w, counts)
 
     def as_rows(tally, *records: np.ndarray) -> list:
         rows = [
-            (np.full(np.count_nonzero(sums), name), np.flatnonzero(sums), sums[sums != 0])
+            (np.full(np.count_nonzero(sums), names.index(name)), *sums.nonzero(), sums[sums != 0])
             for name, sums in tally(*records).items()
         ]
-        return [np.concatenate(column) for column in zip(*rows)]
-
-    schema, nothing = "name string, at long, n double", np.zeros(0, np.int64)
-    summed = (
-        trigram_shards.scan(trigrams, partial(as_rows, of_trigrams), schema)
-        .union(pair_shards.scan(pairs, partial(as_rows, of_pairs), schema))
-        .groupBy("name", "at")
+        return [np.concatenate(column).astype(np.int64) for column in zip(*rows)]
+
+    schema, nothing = "tally long, at long, n long", np.zeros((4, 0), np.int64)
+    names = [*_tally_trigrams(*nothing), *_tally_pairs(*nothing[1:])]
+    endings = shards.scan(trigrams, deal_endings, PACKS)
+    total = (
+        shards.scan(trigrams, partial(as_rows, _tally_trigrams), schema)
+        .union(pairs.reduce(endings, partial(as_rows, _tally_pairs), schema))
+        .groupBy("tally", "at")
         .sum("n")
     )
-    names, at, sums = (column.to_numpy() for column in summed.toArrow().columns)
+    tally, at, sums = (column.to_numpy() for column in total.toArrow().columns)
+    table = np.zeros((len(names), COMMON_IDS), np.int64)
+    table[tally, at] = sums
+    return dict(zip(names, table))
+
+
+def _tally_trigrams(u: np.ndarray, v: np.ndarray, w: np.ndarray, counts: np.ndarray) -> Tallies:
+    starts_hot, ends_hot = is_hot(u, v), is_hot(v, w)
+    return {
+        "trigrams_by_count": np.bincount(np.minimum(counts, 5)),
+        "pair_preceded": np.bincount(hot_number(v, w)[ends_hot]),
+        **_tally_followers("pair", hot_number(u, v)[starts_hot], counts[starts_hot]),
+    }
+
+
+def _tally_pairs(*endings: np.ndarray) -> Tallies:
+    v, w, counts = summed(*endings)
+    starts_common, ends_rare = ~is_rare(v), is_rare(w)
+    _, rare_counts = np.unique(w[ends_rare], return_counts=True)
     return {
-        name: np.bincount(at[names == name], sums[names == name], _IDS).astype(np.int64)
-        for name in of_trigrams(nothing, nothing) | of_pairs(nothing, nothing)
+        "pairs_by_count": np.bincount(np.minimum(counts, 5)),
+        "rare_words_by_count": np.bincount(np.minimum(rare_counts, 5)),
+        "word_preceded": np.bincount(w[~ends_rare]),
+        **_tally_followers("word", v[starts_common], counts[starts_common]),
     }
 
 
-def _lower_orders(tallies: dict[str, np.ndarray], n_ids: int) -> LowerOrders:
-    counts = tallies["preceded"][:n_ids]
-    taken = discounts(np.bincount(counts, minlength=5))[np.minimum(counts, 3)]
-    # What the words give up is shared evenly by all that can be predicted, which a start can't.
-    total, spare = (counts.sum(), taken.sum()) if counts.any() else (1, 1)
-    probability = (counts - taken + spare / (n_ids - 1)) / total
-
-    pair_discounts, followed = discounts(tallies["pairs_by_count"]), tallies["followed"][:n_ids]
-    freed = sum(pair_discounts[k] * tallies[f"followed_{k}"][:n_ids] for k in (1, 2, 3))
-    freed[followed == 0] = 1
-    return LowerOrders(probability, freed / np.maximum(followed, 1), freed, pair_discounts)
-
-
-def _weigh_trigrams(
-    entries: Shards, by_count: np.ndarray, keys: np.ndarray, counts: np.ndarray
-) -> tuple:
-    """The boosts of a shard's trigrams, and the backoffs of their contexts."""
-    u, v, _ = _parts(keys)
-    context_keys, taken = _key(_PAIR_BACKOFF, u, v), by_count[np.minimum(counts, 3)]
-    contexts = Groups.of(context_keys)
-    freed = contexts.reduce(np.add, taken)
-    keys = np.append(keys, context_keys[contexts.heads])
-    boosts = (counts - taken) / contexts.spread(freed)
-    values, order = np.append(boosts, freed / contexts.reduce(np.add, counts)), np.argsort(keys)
-    return entries.hold(keys[order], values[order])
-
-
-def _costs(
-    questions: Iterable[list[np.ndarray]], entries: list[np.ndarray], lower: LowerOrders
-) -> tuple:
-    """Each document's cost, words and ends among the trigrams that came to one shard."""
-    model, found = totals(*entries), [np.zeros((4, 0), np.int64)]
-    for keys, doc_ids in questions:
-        keys, each = np.unique(keys, return_inverse=True)
-        _, v, w = _parts(keys)
-        pair_counts = look_up(*model, _key(_PAIR_COUNT, v, w), 0).astype(np.int64)
-        own = np.where(w == _START, 1, look_up(*model, keys, 0) + lower.after(v, w, pair_counts))
-        own[w == _UNKNOWN] /= UNKNOWN_WORDS
-        nats = -np.log(own * look_up(*model, _key(_PAIR_BACKOFF, v, w), 1))
-        cost, is_end = np.rint(nats * _UNITS_PER_NAT).astype(np.int64), w == _END
-        found.append(totals(doc_ids, cost[each], ((w != _START) & ~is_end)[each], is_end[each]))
-    return totals(*map(np.concatenate, zip(*found)))
-
-
-def _perplexity(*answers: np.ndarray) -> tuple:
-    doc_ids, costs, words, ends = totals(*answers)
-    return doc_ids, words, np.exp(costs / _UNITS_PER_NAT / (words + ends))
+def _tally_followers(kind: str, contexts: np.ndarray, counts: np.ndarray) -> Tallies:
+    """Each context's total count, and how many words follow it once, twice and more often."""
+    capped = np.minimum(counts, 3)
+    by_count = {f"{kind}_followed_{k}": np.bincount(contexts[capped == k]) for k in (1, 2, 3)}
+    return {f"{kind}_followed": np.bincount(contexts, counts), **by_count}
+
+
+def _weigh(entries: Shards, smoothing: Smoothing, *trigrams: np.ndarray) -> tuple:
+    """The model's entries for the trigrams whose contexts are at home in one shard."""
+    u, v, w, counts = _by_middle_word(*trigrams)
+    contexts, hot = Groups.of(key(u, v)), is_hot(u, v)
+    context_freed = contexts.reduce(np.add, smoothing.taken(3, counts))
+    context_counts = contexts.reduce(np.add, counts)
+    freed = contexts.spread(context_freed)
+    freed[hot] = smoothing.hot_pairs.freed[hot_number(u, v)[hot]]
+    boosts, middle_freed = smoothing.kept(3, counts) / freed, np.zeros(len(v))
+
+    rare = np.flatnonzero(is_rare(v))
+    endings = Groups.of(key(v[rare], w[rare]))
+    middles = v[rare[endings.heads]]
+    words = Groups.of(middles)
+    word_freed = words.reduce(np.add, smoothing.taken(2, endings.sizes))
+    word_backoffs = word_freed / words.reduce(np.add, endings.sizes)
+    boosts[rare] /= endings.spread(words.spread(word_backoffs))
+    middle_freed[rare] = endings.spread(words.spread(word_freed))
+
+    listed = (context_counts > 1) & ~hot[contexts.heads]
+    at = contexts.heads[listed]
+    kinds = (
+        (u, v, w, boosts, middle_freed),
+        np.broadcast_arrays(NO_WORD, u[at], v[at], (context_freed / context_counts)[listed], 0),
+        np.broadcast_arrays(NO_WORD, NO_WORD, middles[words.heads], word_backoffs, 0),
+    )
+    return entries.hold(*map(np.concatenate, zip(*kinds)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterlake.llm import kneser_ney
 from meterlake.llm.batches import identified
+from meterlake.llm.perplexity import perplexities
 from meterlake.operators.prefilter import possible_matches
 from meterlake.session import scratch_tables, stored
 
@@ -80,7 +81,7 @@ def _held_out(texts: DataFrame, others: DataFrame, trusted: DataFrame) -> DataFr
         # The ids are distinct; as a semi-join, Spark would move this in front of the filter.
         likely = possible_matches(others, trusted, ["doc_id"], store)
         model = kneser_ney.train(likely.join(trusted.hint("merge"), "doc_id"), keep=store)
-        return stored(kneser_ney.perplexities(texts, model))
+        return stored(perplexities(texts, model))
 
 
 def _steps(scored: DataFrame, quantiles: tuple[float, float] | None) -> DataFrame:

@@ -30,11 +30,11 @@ MAX_SALTED_SHARDS = 100_000
 _BYTES_PER_EMPTY_TEXT = 16
 
 
-def shards_for(docs: DataFrame) -> int:
-    """How many shards keep the records of the documents' words at a million or so each."""
+def shards_for(docs: DataFrame, weight: int = 1) -> int:
+    """How many shards hold a million or so records each, if a word counts for ``weight``."""
     size = docs.agg(F.sum(F.octet_length("text") + _BYTES_PER_EMPTY_TEXT)).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(math.ceil(size / TEXT_BYTES_PER_SHARD), partitions)
+    return max(math.ceil(weight * size / TEXT_BYTES_PER_SHARD), partitions)
 
 
 @dataclass(frozen=True)

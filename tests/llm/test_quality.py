@@ -4,9 +4,12 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from meterlake.llm import kneser_ney, quality
+from meterlake.llm import kneser_ney, quality, trigrams
+from meterlake.llm.perplexity import perplexities
+from meterlake.llm.shards import Shards
 from meterlake.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -24,11 +27,9 @@ def zipf_prose(seed, count):
 class Textbook:
     """Interpolated modified Kneser-Ney by dictionaries and recursion."""
 
-    def __init__(self, texts, size):
-        seen = Counter(word for text in texts for word in text.encode().split())
-        too_rare = max([1, *sorted(seen.values(), reverse=True)[size:]])
-        self.known = {word for word, count in seen.items() if count > too_rare}
-        counts = Counter(gram for text in texts for gram in self.trigrams(text))
+    def __init__(self, texts):
+        counts = Counter(gram for text in texts for gram in self.trigrams(text.encode().split()))
+        self.known = {gram[-1] for gram in counts}
         self.after, self.discounts = defaultdict(dict), {}
         for order in (3, 2, 1):
             for gram, count in counts.items():
@@ -42,15 +43,13 @@ class Textbook:
                     self.discounts[order] = [0, *estimates]
             counts = Counter(gram[1:] for gram in counts)
 
-    def trigrams(self, text):
-        words = [word if word in self.known else UNKNOWN for word in text.encode().split()]
-        stutters = [words[max(at - 2, 0) : at] == [word] * 2 for at, word in enumerate(words)]
-        padded = [START, START, *(UNKNOWN if bad else w for w, bad in zip(words, stutters)), END]
+    def trigrams(self, words):
+        padded = [START, START, *words, END]
         return list(zip(padded, padded[1:], padded[2:]))
 
     def probability(self, gram):
         if not gram:
-            return 1 / (len(self.known) + 2)
+            return 1 / (len(self.known) + kneser_ney.UNKNOWN_WORDS)
         after, lower = self.after[gram[:-1]], self.probability(gram[1:])
         if not after:
             return lower
@@ -59,27 +58,44 @@ class Textbook:
         return (count - discount[min(count, 3)] + freed * lower) / sum(after.values())
 
     def perplexity(self, text):
-        grams = Counter(self.trigrams(text))
-        unknown = sum(count for gram, count in grams.items() if gram[2] is UNKNOWN)
+        words = text.encode().split()
+        stutters = [words[max(at - 2, 0) : at] == [word] * 2 for at, word in enumerate(words)]
+        grams = Counter(self.trigrams(UNKNOWN if bad else w for w, bad in zip(words, stutters)))
         nats = -sum(count * math.log(self.probability(gram)) for gram, count in grams.items())
-        return math.exp((nats + unknown * math.log(kneser_ney.UNKNOWN_WORDS)) / grams.total())
+        return math.exp(nats / grams.total())
 
 
-@pytest.mark.parametrize("n_trusted", [80, 0])
-def test_perplexities_match_the_textbook(spark, n_trusted):
+@pytest.mark.parametrize("n_trusted, common_words, passes", [(80, 5, 1), (160, 400, 3), (0, 150, 1)])
+def test_perplexities_match_the_textbook(spark, n_trusted, common_words, passes):
     trusted = [zipf_prose(seed, 1 + 3 * seed) for seed in range(n_trusted)]
-    textbook = Textbook(trusted, 150)
-    outcomes = [*textbook.known, UNKNOWN, END]
-    assert sum(textbook.probability((b"w0", b"w1", w)) for w in outcomes) == pytest.approx(1)
+    textbook = Textbook(trusted)
+    outcomes = {**dict.fromkeys(textbook.known, 1), UNKNOWN: kneser_ney.UNKNOWN_WORDS}
+    total = sum(n * textbook.probability((b"w0", b"w1", w)) for w, n in outcomes.items())
+    assert total == pytest.approx(1)
 
     texts = [*(zipf_prose(-seed, 5 * seed) for seed in range(70, 100)), *ODD_TEXTS]
-    rows = list(enumerate([*texts, zipf_prose("long", 100_000)]))
-    model = kneser_ney.train(documents(spark, enumerate([*trusted, None, " "])), 150)
-    result = kneser_ney.perplexities(documents(spark, [*rows, rows[0], (None, "w1")]), model)
+    rows = list(enumerate([*texts, zipf_prose("long", 100_000), "w0 w1 " * 100_000]))
+    model = kneser_ney.train(documents(spark, enumerate([*trusted, None, " "])), common_words)
+    result = perplexities(documents(spark, [*rows, rows[0], (None, "w1")]), model, passes)
     expected = {doc_id: textbook.perplexity(text) for doc_id, text in rows if (text or "").strip()}
     assert {row[0]: row.perplexity for row in result.collect()} == pytest.approx(expected, rel=1e-4)
 
 
+def test_words_seen_once_are_known_however_many_there_are(spark):
+    trusted = [" ".join(f"w{row}x{at}" for at in range(1_000)) for row in range(100)]
+    texts = [trusted[0], " ".join(reversed(trusted[0].split())), trusted[0].replace("w", "new")]
+    model = kneser_ney.train(documents(spark, enumerate(trusted)))
+    result = perplexities(documents(spark, enumerate(texts)), model, passes=1).orderBy("doc_id")
+    same, reordered, unseen = (row.perplexity for row in result.collect())
+    assert same < 2 and same < reordered < unseen / 10
+
+
+def test_the_neighbours_of_a_hot_pair_are_spread_over_all_shards():
+    neighbours, shards = np.arange(80_000), Shards(8, ())
+    routes = trigrams.home(np.full_like(neighbours, 7), np.full_like(neighbours, 9), neighbours)
+    assert np.bincount(shards.shard_of(routes)).max() < 11_000
+
+
 def test_junk_goes_and_clean_documents_stay_on_labels_that_were_held_out(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
