@@ -6,7 +6,7 @@ mount, HDFS, S3 or GCS.
 
 import re
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
 from functools import partial
 from itertools import chain
@@ -83,7 +83,11 @@ def write_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, level
 
 
 def read_records(
-    spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, skip_damaged: bool = False
+    spark: SparkSession,
+    path: str,
+    split_bytes: int = SPLIT_BYTES,
+    skip_damaged: bool = False,
+    decode_http: bool = False,
 ) -> DataFrame:
     """Every record of the ``.warc.gz`` files at a path, which may be a folder or a pattern.
 
@@ -94,6 +98,9 @@ def read_records(
 
     No files, or empty ones, give no rows. Damage raises, unless ``skip_damaged``: then the damaged
     member is left out, and at worst those in the 64 KB before it.
+
+    With ``decode_http``, a payload that was sent in chunks, gzipped or deflated is decoded, and is
+    null if that fails. The digest is always of the payload as it was sent.
     """
     if not files.matching(spark, path):
         return spark.createDataFrame(_RECORDS.empty_table())
@@ -107,7 +114,8 @@ def read_records(
         .selectExpr("path", "start", f"least(start + {split_bytes}, length) AS end")
         .repartition(tasks)
     )
-    return splits.mapInArrow(partial(_read_splits, skip_damaged), from_arrow_schema(_RECORDS))
+    read_split = partial(_read_split, skip_damaged, decode_http)
+    return splits.mapInArrow(partial(_read_splits, read_split), from_arrow_schema(_RECORDS))
 
 
 def archived_pages(records: DataFrame) -> DataFrame:
@@ -196,25 +204,30 @@ def _page_record(
     return gzip_record(fields, _HTTP_HEADER % len(html) + (b"" if refers_to else html), level)
 
 
-def _read_splits(skip_damaged: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_splits(
+    read_split: Callable[..., Iterator[dict]], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for split in chain.from_iterable(batch.to_pylist() for batch in batches):
-        for row in _read_split(skip_damaged, **split):
+        for row in read_split(**split):
             rows.append(row)
-            size += _BYTES_PER_HEADER + len(row["payload"])
+            size += _BYTES_PER_HEADER + len(row["payload"] or b"")
             if size >= SLICE_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, _RECORDS)
                 rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
-def _read_split(skip_damaged: bool, path: str, start: int, end: int) -> Iterator[dict]:
+def _read_split(
+    skip_damaged: bool, decode_http: bool, path: str, start: int, end: int
+) -> Iterator[dict]:
     store, location = _open_store(path)
     with store.open_input_file(location) as file:
         try:
             for offset, record in Archive(file).records(start, end, skip_damaged):
-                payload = record.payload
-                values = path, offset, record.fields, payload, payload_digest(payload)
+                sent = record.payload
+                payload = record.decoded_payload if decode_http else sent
+                values = path, offset, record.fields, payload, payload_digest(sent)
                 yield dict(zip(_RECORDS.names, values))
         except ValueError as error:
             raise ValueError(f"{path}: {error}") from error

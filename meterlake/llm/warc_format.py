@@ -9,6 +9,8 @@ from typing import NamedTuple
 
 import pyarrow as pa
 
+from meterlake.llm import http_bodies
+
 GZIP_MAGIC = b"\x1f\x8b\x08"
 # Deflate can store this many bytes in a row as they are. So an archive that was itself archived
 # can show as valid members inside another member, but never for longer than this.
@@ -33,10 +35,18 @@ class Record(NamedTuple):
     @property
     def payload(self) -> bytes:
         """The body of an HTTP message as it was sent, or the whole of any other content."""
+        return self.block[self._head_bytes() :]
+
+    @property
+    def decoded_payload(self) -> bytes | None:
+        """The payload without HTTP's chunking and compression; None if they can't be undone."""
+        return http_bodies.decoded(self.block[: self._head_bytes()], self.payload)
+
+    def _head_bytes(self) -> int:
         if not self.fields.get("content-type", "").lower().startswith("application/http"):
-            return self.block
+            return 0
         blank = _BLANK_LINE.search(self.block)
-        return self.block[blank.end() :] if blank else b""
+        return blank.end() if blank else len(self.block)
 
 
 class Member(NamedTuple):
