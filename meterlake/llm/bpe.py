@@ -9,12 +9,14 @@ Ids equal those of the ``tokenizers`` library without added special tokens, trun
 A special token's string in a text becomes its id. Every row is handled on its own.
 """
 
+import base64
 import heapq
 import json
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -65,8 +67,26 @@ class Tokenizer:
 
     @classmethod
     def load(cls, path: str | Path | None = None) -> "Tokenizer":
-        """Read a byte-level BPE file of ``tokenizers``; by default one in ``TOKENIZER_DIR``."""
+        """Read a byte-level BPE file of ``tokenizers``; by default one in ``TOKENIZER_DIR``.
+
+        A ``.tiktoken`` file of ranks will do too. It has no special tokens and doesn't say how to
+        split a text, so it must be one for the pattern of :mod:`meterlake.llm.pieces`.
+        """
         path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
+        return cls._from_ranks(path) if path.suffix == ".tiktoken" else cls._from_merges(path)
+
+    @classmethod
+    def _from_ranks(cls, path: Path) -> "Tokenizer":
+        entries = map(bytes.split, path.read_bytes().strip().splitlines())
+        ids = {base64.b64decode(token): int(rank) for token, rank in entries}
+        by_id = {number: token for token, number in ids.items()}
+        tokens = [by_id.get(number, b"") for number in range(max(by_id) + 1)]
+        merges = [(*_last_merge(token, ids), ids[token]) for token in tokens if len(token) > 1]
+        byte_ids = [ids[bytes([byte])] for byte in range(256)]
+        return cls(pa.array(tokens), np.array(byte_ids, np.int32), np.array(merges, np.int32), {})
+
+    @classmethod
+    def _from_merges(cls, path: Path) -> "Tokenizer":
         description = json.loads(path.read_text(encoding="utf-8"))
         if not _is_plain_byte_level(description):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
@@ -221,6 +241,18 @@ def _pair_keys(highs: np.ndarray, lows: np.ndarray) -> np.ndarray:
     return highs.astype(np.int64) << 32 | lows
 
 
+def _last_merge(token: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The two ids that are left of a token's bytes once all lower ranks are applied."""
+    parts, own = [bytes([byte]) for byte in token], ranks[token]
+    while len(parts) > 2:
+        joined = [ranks.get(left + right, own) for left, right in pairwise(parts)]
+        if min(joined) >= own:
+            raise ValueError(f"No merge of earlier tokens makes {token!r}")
+        at = joined.index(min(joined))
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return [ranks[part] for part in parts]
+
+
 def _is_plain_byte_level(description: dict) -> bool:
     model, splitter = description["model"], description["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
