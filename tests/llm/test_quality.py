@@ -65,7 +65,9 @@ class Textbook:
         return math.exp(nats / grams.total())
 
 
-@pytest.mark.parametrize("n_trusted, common_words, passes", [(80, 5, 1), (160, 400, 3), (0, 150, 1)])
+@pytest.mark.parametrize(
+    "n_trusted, common_words, passes", [(80, 5, 1), (160, 400, 3), (0, 150, 1)]
+)
 def test_perplexities_match_the_textbook(spark, n_trusted, common_words, passes):
     trusted = [zipf_prose(seed, 1 + 3 * seed) for seed in range(n_trusted)]
     textbook = Textbook(trusted)
