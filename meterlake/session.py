@@ -79,15 +79,17 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a temporary folder. On a cluster that would lose
-    data with the machine, so there the missing setting is an error.
+    A local session without the setting gets a folder that goes when the application ends. On a
+    cluster that would lose data with the machine, so there the missing setting is an error.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="meterlake-")
+        own = files.make_temporary_folder(spark, tempfile.gettempdir(), _new_name())
+        context.setCheckpointDir(own)
+        folder = context.getCheckpointDir()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -1,5 +1,9 @@
 """Scratch space stays in the shared folder, and the user's settings stay the user's."""
 
+import os
+import subprocess
+import sys
+import time
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -30,6 +34,25 @@ def test_materialized_rows_are_stored_in_the_shared_folder(spark):
     assert set(folder.iterdir()) - before and rows.count() == 5
 
 
+def test_a_local_session_keeps_to_one_folder_and_leaves_none_behind(tmp_path):
+    script = (
+        "from meterlake.session import build_session, shared_folder\n"
+        "spark = build_session('brief', 'local[1]')\n"
+        "print(shared_folder(spark), shared_folder(spark))"
+    )
+    # Without the machine's own Spark defaults, which may name a folder.
+    environment = {**os.environ, "TMPDIR": str(tmp_path), "SPARK_CONF_DIR": str(tmp_path)}
+    root = Path(__file__).parent.parent
+    printed = subprocess.check_output([sys.executable, "-c", script], env=environment, cwd=root)
+    first, second = printed.decode().split()[-2:]
+    assert first == second and str(tmp_path) in first
+    # The JVM cleans up just after its Python process has ended.
+    deadline = time.monotonic() + 30
+    while any(tmp_path.glob("meterlake*")) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not any(tmp_path.glob("meterlake*"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_folder_on_a_single_machine(master):
     cluster = Mock()
