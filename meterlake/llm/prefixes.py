@@ -131,9 +131,11 @@ def _postings(
         return np.array(chosen), slacks
 
     matches, slacks = choose(-(-percent * sizes // 100))
-    index_matches, _ = choose(-(-2 * percent * sizes // (100 + percent)))
+    index_matches, index_slacks = choose(-(-2 * percent * sizes // (100 + percent)))
     rarity = (unshared + np.add.reduceat(1 / frequencies, bounds[:-1])) / sizes
     lengths = slacks + matches
+    # The indexed prefix is cut from the posted one, so it can't ask for matches beyond its end.
+    index_matches = np.minimum(index_matches, lengths - index_slacks)
     rows, posted = owners(lengths), shingles[ranges(bounds[:-1], lengths)]
     choices = matches[rows], index_matches[rows], rarity[rows]
     return posted, ids[rows], sizes[rows], ranges(unshared, lengths), *choices

@@ -71,6 +71,19 @@ def test_no_link_between_different_sets_is_lost(spark):
     assert_same_rows(links, links_by_brute_force({key: sets[key] for key in set_ids.values()}, 70))
 
 
+def test_short_near_copies_link_whichever_of_their_prefixes_is_longer(spark):
+    texts = [
+        " ".join(f"w{number}-{end}" for number in range(first, last + 1))
+        for end in range(18, 26)
+        for first, last in [(1, 18), (1, 22), (3, 26), (2, 22), (3, end)]
+    ]
+    rows = list(enumerate(texts, 1))
+    result = near_duplicates.near_duplicate_groups(documents(spark, rows))
+    assert_same_rows(result, groups_by_brute_force(rows))
+    links, _ = near_duplicates.near_duplicate_links(documents(spark, rows))
+    assert_same_rows(links, links_by_brute_force({at: shingles(text, 5) for at, text in rows}, 80))
+
+
 def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch):
     rng, original, verified = random.Random(2), words("hot", 150), []
     rows = [(at, " ".join(edited(rng, original, rng.randint(1, 8)))) for at in range(700)]
