@@ -10,7 +10,8 @@ fixed, so it doesn't resist texts that were made to collide.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import lru_cache
+from copy import copy
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.arrays import bounds_of, bytes_of
+from meterlake.llm.arrays import bounds_of, bytes_of, owners, ranges
 from meterlake.llm.batches import map_rows, text_of
 
 # The three largest primes below 2**32, and a base for each.
 PRIMES = (4_294_967_291, 4_294_967_279, 4_294_967_231)
 BASES = (2_654_435_761, 2_246_822_519, 3_266_489_917)
 
+# Two texts are realigned where this many code points agree. Fewer often do so by chance.
+ANCHOR = 16
+
+_NOWHERE = 1 << 62
 _MODULI = np.array(PRIMES, np.uint64)[:, None]
 _SLICE_BYTES = 1 << 20
 
@@ -72,12 +77,101 @@ class PrefixHashes:
         return agreed
 
     def likeness(self, other: "PrefixHashes") -> np.ndarray:
-        """The share of the longer text that a common start and end cover; 1 for two empty ones."""
+        """The share of the longer text that both have, in the same order; 1 for two empty ones.
+
+        That is their common start and end, and the spans between those: after each difference the
+        extension resumes at the nearest ``ANCHOR`` code points that agree, however far on they are.
+        """
         origin = np.zeros_like(self.lengths)
         start = self.extension(other, origin, origin)
         end = self.extension(other, self.lengths, other.lengths, backwards=True)
         shorter, longer = np.sort([self.lengths, other.lengths], axis=0)
-        return np.where(longer > 0, np.minimum(start + end, shorter) / np.maximum(longer, 1), 1.0)
+        end = np.minimum(end, shorter - start)
+        shared = start + end + self._shared_between(other, start, end)
+        return np.where(longer > 0, shared / np.maximum(longer, 1), 1.0)
+
+    def _shared_between(
+        self, other: "PrefixHashes", start: np.ndarray, end: np.ndarray
+    ) -> np.ndarray:
+        """How many code points agree, leaving out each text's first ``start`` and last ``end``."""
+        origins = np.stack([self._starts, other._starts])
+        at, stops = origins + start, origins + [self.lengths, other.lengths] - end
+        anchors = _Anchors(self._anchor_hashes, other._anchor_hashes, at, stops)
+        shared, rows = np.zeros_like(start), np.arange(len(start))
+        while len(rows):
+            at = anchors.nearest(at, stops)
+            found = at[1] < _NOWHERE
+            rows, at, stops = rows[found], at[:, found], stops[:, found]
+            agreed = self._cut(at[0], stops[0]).extension(other._cut(at[1], stops[1]), 0, 0)
+            # Anchors are found by a part of their hashes, and confirmed by the extension.
+            confirmed = agreed >= ANCHOR
+            shared[rows] += agreed * confirmed
+            at += np.where(confirmed, agreed, [[1], [0]])
+        return shared
+
+    def _cut(self, starts: np.ndarray, stops: np.ndarray) -> "PrefixHashes":
+        """Spans of the prefix array, as texts of their own."""
+        spans = copy(self)
+        spans._starts, spans.lengths = starts, stops - starts
+        return spans
+
+    @cached_property
+    def _anchor_hashes(self) -> np.ndarray:
+        """Two hashes, side by side, of the ``ANCHOR`` code points from each place in the array."""
+        hashes = self._sums[:2, ANCHOR:] - self._sums[:2, :-ANCHOR]
+        hashes %= _MODULI[:2]
+        for factor in (self._falling_powers[:2, : hashes.shape[1]], self._last_inverse[:2]):
+            hashes *= factor
+            hashes %= _MODULI[:2]
+        return hashes[0] << 32 | hashes[1]
+
+
+class _Anchors:
+    """The places at which pairs of texts can be realigned.
+
+    ``at`` and ``stops`` bound the pairs in the two prefix arrays, with a row for each array. An
+    anchor is kept as its hash with its place in the low bits, so one search finds its next copy.
+    """
+
+    def __init__(
+        self, hashes: np.ndarray, other_hashes: np.ndarray, at: np.ndarray, stops: np.ndarray
+    ) -> None:
+        self._low = np.uint64((1 << int(stops.max(initial=0)).bit_length()) - 1)
+        counts = np.maximum(stops - at - ANCHOR + 1, 0)
+        own, others = (
+            np.sort(side[places] & ~self._low | places.view(np.uint64))
+            for side, places in zip((hashes, other_hashes), map(ranges, at, counts))
+        )
+        self._others = np.append(others, ~np.uint64(0))
+        places = (own & self._low).view(np.int64)
+        rows = owners(np.diff(stops[0], prepend=0))[places]
+        self._places = np.sort(places[self._next(own, at[1, rows], stops[1, rows]) < _NOWHERE])
+        self._hashes = hashes[self._places]
+
+    def nearest(self, at: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Each pair's common anchor that skips the fewest code points of both, or ``_NOWHERE``."""
+        best = np.stack([stops[0], np.full_like(stops[1], _NOWHERE)])
+        firsts, lasts = self._places.searchsorted([at[0], stops[0]])
+        rows, step = np.flatnonzero(firsts < lasts), ANCHOR
+        while len(rows):
+            counts = np.minimum(lasts[rows] - firsts[rows], step)
+            tried, pairs = ranges(firsts[rows], counts), np.repeat(rows, counts)
+            copies = self._next(self._hashes[tried], at[1, pairs], stops[1, pairs])
+            met = np.stack([self._places[tried], copies])
+            met = met[:, np.lexsort((met.sum(axis=0), pairs))[bounds_of(counts)[:-1]]]
+            nearer = met.sum(axis=0) < best[:, rows].sum(axis=0)
+            best[:, rows[nearer]] = met[:, nearer]
+            firsts[rows] += counts
+            rows, step = rows[firsts[rows] < lasts[rows]], 2 * step
+            rows = rows[self._places[firsts[rows]] + at[1, rows] < best[:, rows].sum(axis=0)]
+        return best
+
+    def _next(self, hashes: np.ndarray, at: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Where the other array first has each hash within the bounds, or ``_NOWHERE``."""
+        found = self._others[self._others.searchsorted(hashes & ~self._low | at.view(np.uint64))]
+        places = (found & self._low).view(np.int64)
+        equal = (found ^ hashes) <= self._low
+        return np.where(equal & (places + ANCHOR <= stops), places, _NOWHERE)
 
 
 def fingerprint(

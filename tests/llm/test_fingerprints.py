@@ -1,5 +1,6 @@
 """Prefix hashes against direct comparison of the texts."""
 
+import random
 from os.path import commonprefix
 
 import numpy as np
@@ -35,6 +36,42 @@ def test_extensions_end_at_the_first_difference(rows):
     assert before == [len(commonprefix([a[::-1], c[::-1]])) for a, _, c, _ in rows]
 
 
+def likeness_by_brute_force(text, other):
+    start = len(commonprefix([text, other]))
+    end = len(commonprefix([text[start:][::-1], other[start:][::-1]]))
+    own, theirs = text[start : len(text) - end], other[start : len(other) - end]
+    shared = start + end
+    while anchors := [
+        (at + found, at, found)
+        for at in range(len(own) - 15)
+        if (found := theirs.find(own[at : at + 16])) >= 0
+    ]:
+        _, at, found = min(anchors)
+        agreed = len(commonprefix([own[at:], theirs[found:]]))
+        shared, own, theirs = shared + agreed, own[at + agreed :], theirs[found + agreed :]
+    return shared / max(len(text), len(other)) if text or other else 1.0
+
+
+def test_the_text_between_two_edits_counts_towards_likeness():
+    text = prose("middle", 400)[:1_000]
+    others = [f"#{text[1:-1]}#", f"{'#' * 9_000}{text[:500]}{text[501:]}#", "#" * 1_000]
+    likeness = PrefixHashes(pa.array([text] * 3)).likeness(PrefixHashes(pa.array(others)))
+    assert likeness.tolist() == [0.998, 0.0999, 0.0]
+
+
+def test_likeness_resumes_after_every_difference():
+    rng, pairs = random.Random(0), [(a or "", b or "") for a in ODD_TEXTS for b in ODD_TEXTS]
+    for seed in range(300):
+        text = other = prose(seed, rng.randrange(150), vocabulary := rng.choice([2, 5, 5_000]))
+        for _ in range(rng.randrange(12)):
+            at, added = rng.randint(0, len(other)), prose(rng.random(), seed % 9, vocabulary)
+            other = other[:at] + added + other[at + rng.choice([0, 1, 60]) :]
+        pairs.append((text, other))
+    for batch in (pairs, *([pair] for pair in pairs[::7])):
+        own, others = (PrefixHashes(pa.array(texts)) for texts in zip(*batch))
+        assert own.likeness(others).tolist() == [likeness_by_brute_force(*pair) for pair in batch]
+
+
 def test_just_equal_texts_have_equal_fingerprints(spark):
     docs = documents(spark, [(None, text) for text in [*ODD_TEXTS, "\0", "\0\0"] * 2])
     docs = with_clashing_columns(docs, "fingerprint", "a.b")
