@@ -6,7 +6,7 @@ Seeds of the documents are joined to those of the benchmark, and the words aroun
 compared. A bit filter of the benchmark's seeds keeps nearly all other seeds out of the join.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -36,7 +36,7 @@ class Tolerance:
     """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
 
     A shorter benchmark item must occur whole, with proportionally fewer substitutions. One of
-    under ``min_words`` words would occur by chance, and is not looked for.
+    under ``min_words`` words is too short for the masks, and must occur word for word.
     """
 
     window: int = 13
@@ -78,10 +78,12 @@ def benchmark_overlaps(
     """
     items = benchmark.select(F.col("item_id").cast("long"), text_of()).distinct()
     item_seeds = stored(
-        map_slices(items, partial(_seeds, tolerance, _all), _SEEDS.format("item"), _SLICE_BYTES)
+        map_slices(items, partial(_item_seeds, tolerance), _SEEDS.format("item"), _SLICE_BYTES)
     )
+    short = item_seeds.select("item_words").where(f"item_words < {tolerance.min_words}")
+    lengths = [length for [length] in short.distinct().collect()]
     bits = docs.sparkSession.sparkContext.broadcast(_bit_filter(item_seeds))
-    likely = partial(_seeds, tolerance, lambda seeds: _passing(bits.value, seeds))
+    likely = partial(_seeds, tolerance, lengths, lambda seeds, _: _passing(bits.value, seeds))
     doc_seeds = map_slices(identified(docs), likely, _SEEDS.format("doc"), _SLICE_BYTES)
     return (
         _verified_windows(doc_seeds.join(item_seeds, "seed"), tolerance)
@@ -109,19 +111,40 @@ def _normalized(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(folded, r"[^\x00-\x7F\pL\pM\pN]", " ")
 
 
+def _item_seeds(tolerance: Tolerance, ids: pa.Array, texts: pa.Array) -> tuple:
+    """All the spaced seeds of each long item, and one seed for the whole of each short one."""
+    counts = Words.of(_normalized(texts), LETTERS_AND_DIGITS).counts
+    whole = np.repeat(np.where(counts < tolerance.min_words, counts, 0), counts)
+
+    def choose(seeds: np.ndarray, length: int) -> np.ndarray:
+        return np.flatnonzero(whole[: len(seeds)] == length)
+
+    return _seeds(tolerance, range(1, tolerance.min_words), choose, ids, texts)
+
+
 def _seeds(
-    tolerance: Tolerance, choose: Callable[[np.ndarray], np.ndarray], ids: pa.Array, texts: pa.Array
+    tolerance: Tolerance,
+    lengths: Sequence[int],
+    choose: Callable[[np.ndarray, int], np.ndarray],
+    ids: pa.Array,
+    texts: pa.Array,
 ) -> tuple:
-    """The chosen seeds of the texts, each with the hashes of the words around it."""
+    """The chosen seeds of the texts, each with the hashes of the words around it.
+
+    Beside the spaced seeds there are unbroken ones of the given ``lengths``, for short items.
+    ``choose`` gets the seeds of each mask with that length, or with 0 if they are spaced.
+    """
     words = Words.of(_normalized(texts), LETTERS_AND_DIGITS)
+    masks = [(number, mask, 0) for number, mask in enumerate(tolerance.masks)]
+    masks += [(len(tolerance.masks) + length, "1" * length, length) for length in lengths]
     found = []
-    for number, mask in enumerate(tolerance.masks):
+    for number, mask, length in masks:
         seeds = np.full(max(len(words.hashes) - len(mask) + 1, 0), number, np.uint64)
         for offset in (at for at, bit in enumerate(mask) if bit == "1"):
             seeds *= BASE
             seeds += words.hashes[offset : offset + len(seeds)]
         seeds = mix(seeds).view(np.int64)
-        at = choose(seeds)
+        at = choose(seeds, length)
         rows = words.bounds.searchsorted(at, "right") - 1
         within_text = at + len(mask) <= words.bounds[rows + 1]
         found.append(np.stack([seeds[at], rows, at])[:, within_text])
@@ -182,7 +205,7 @@ def _verified_windows(hits: DataFrame, tolerance: Tolerance) -> DataFrame:
             "item_words - width + 1 AS item_windows",
             f"bit_count({in_window}) AS substitutions",
         )
-        .where(f"width >= {tolerance.min_words}")
+        .where(f"width >= {tolerance.min_words} OR substitutions = 0")
         .where("doc_start BETWEEN 0 AND doc_words - width")
         .where("item_start BETWEEN 0 AND item_words - width")
         .where(f"substitutions * {window} <= width * {tolerance.substitutions}")

@@ -30,11 +30,11 @@ def overlaps_by_brute_force(docs, items):
     for doc_id, doc in ((doc_id, split(text)) for doc_id, text in docs):
         for item_id, item in ((item_id, split(text)) for item_id, text in items):
             width = min(13, len(item))
-            if not 8 <= width <= len(doc):
+            if not 1 <= width <= len(doc):
                 continue
             own, theirs = sliding_window_view(doc, width), sliding_window_view(item, width)
             differing = (own[:, None] != theirs).sum(axis=2)
-            in_doc, in_item = np.nonzero(differing <= width * 2 // 13)
+            in_doc, in_item = np.nonzero(differing <= (width * 2 // 13 if width >= 8 else 0))
             if len(in_doc):
                 place = int(in_doc.min()), int(in_doc.max()) + width
                 yield doc_id, item_id, *place, len(set(in_item)) / len(theirs), int(differing.min())
@@ -62,6 +62,21 @@ def test_edited_excerpts_and_odd_rows_match_brute_force(spark):
     assert_same_rows(result, overlaps_by_brute_force(docs, items))
 
 
+def test_short_items_are_found_word_for_word_anywhere_in_a_document(spark):
+    passages = {length: words(f"short {length}", length) for length in range(1, 8)}
+    rows, expected = [], []
+    for length, passage in passages.items():
+        text = " ".join(passage)
+        rows += [(length, f"{text.upper()}!"), (10 + length, f"two words {text} more")]
+        rows += [(20 + length, substituted(passage, [length - 1]))]
+        expected += [(length, length, 0, length, 1.0, 0)]
+        expected += [(10 + length, length, 2, 2 + length, 1.0, 0)]
+    docs = documents(spark, rows)
+    items = benchmark(spark, [(length, " ".join(passage)) for length, passage in passages.items()])
+    assert_same_rows(benchmark_overlaps(docs, items), expected)
+    assert_same_rows(without_benchmark_overlaps(docs, items), rows[2::3])
+
+
 def test_case_and_punctuation_hide_nothing_and_other_rows_stay_whole(spark):
     item = "Große Wörter, said the owl, don't make an answer any better"
     disguised = "“GROSSE WÖRTER” — SAID THE OWL…\nDON’T MAKE AN ANSWER ANY BETTER!"
