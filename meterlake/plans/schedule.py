@@ -13,6 +13,7 @@ from meterlake.schemas import MONTH, MONTH_COLUMNS
 from meterlake.session import side_by_side, small_frame
 from meterlake.sources import arrivals
 from meterlake.sources.feeds import Feeds
+from meterlake.sources.parquet import counting_session
 from meterlake.sources.partitions import Month, partitions_of
 
 # The rules and marts that the table may name.
@@ -46,9 +47,10 @@ def land_and_promote(lake: Lake, months: Sequence[Month]) -> DataFrame:
         for result in results
         for month in result.months
     }
+    counting = replace(lake, spark=counting_session(lake.spark))
 
     def account(dataset: Dataset) -> list[tuple]:
-        counts = _stored_rows(lake, dataset.name, months)
+        counts = _stored_rows(counting, dataset.name, months)
         return [
             (
                 dataset.name,
@@ -66,9 +68,13 @@ def land_and_promote(lake: Lake, months: Sequence[Month]) -> DataFrame:
 
 def _stored_rows(lake: Lake, dataset: str, months: Sequence[Month]) -> dict[tuple, int]:
     """The number of rows by layer, ``ano`` and ``mes``."""
-    landed = arrivals.in_raw_zone(lake.spark, lake.raw(dataset), months)
+    landed = arrivals.in_raw_zone(lake.spark, lake.raw(dataset), months, keys_only=True)
     layers = [("raw", rows) for rows in landed.read(list(landed.changed_at))]
     for layer, table in (("bronze", lake.bronze(dataset)), ("silver", lake.silver(dataset))):
         layers.append((layer, table.read_as(MONTH_COLUMNS, partitions_of(months))))
-    labelled = unite(rows.selectExpr(f"'{layer}' AS layer", *MONTH) for layer, rows in layers)
-    return {row[:-1]: row[-1] for row in labelled.groupBy("layer", *MONTH).count().collect()}
+    # Each layer is counted before they are united, since Spark pushes no count through a union.
+    counts = unite(
+        rows.groupBy(*MONTH).count().selectExpr(f"'{layer}' AS layer", "*")
+        for layer, rows in layers
+    )
+    return {row[:-1]: row[-1] for row in counts.collect()}

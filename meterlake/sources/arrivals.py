@@ -28,12 +28,17 @@ class Arrivals:
     read: Callable[[Sequence[Month]], list[DataFrame]]
 
 
-def in_raw_zone(spark: SparkSession, root: str, months: Sequence[Month] | None) -> Arrivals:
-    """The files landed under ``root`` for the given months, or for all if None."""
+def in_raw_zone(
+    spark: SparkSession, root: str, months: Sequence[Month] | None, keys_only: bool = False
+) -> Arrivals:
+    """The files landed under ``root`` for the given months, or for all if None.
+
+    With ``keys_only``, their rows are read with just ``ano`` and ``mes``.
+    """
     wanted = raw.landed_months(spark, root) if months is None else months
     times = {month: files.modified_at(spark, raw.month_folder(root, month)) for month in wanted}
     landed = {month: time for month, time in times.items() if time is not None}
-    return Arrivals(landed, partial(raw.read_months, spark, root))
+    return Arrivals(landed, partial(raw.read_months, spark, root, keys_only=keys_only))
 
 
 def in_feeds(spark: SparkSession, paths: Sequence[str], months: Sequence[Month] | None) -> Arrivals:

@@ -18,6 +18,14 @@ OPEN_FILES_PER_TASK = 32
 # A month fills only part of a feed, so one split per core would leave most cores without rows.
 SPLITS_PER_CORE = 3
 
+_COUNT_FROM_FOOTERS = {
+    # Only Spark's newer Parquet source can take an aggregate from the files' footers.
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+    # United counts would otherwise be summed up in one task, with a page of memory for each.
+    "spark.sql.unionOutputPartitioning": "false",
+}
+
 
 class Written(NamedTuple):
     """How many rows a write stored, and the partitions that got any."""
@@ -40,6 +48,17 @@ def read_if_present(spark: SparkSession, path: str, **options) -> DataFrame | No
         raise
 
 
+def counting_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which a count per partition reads each file's footer, not its rows.
+
+    Its scans have no ``_metadata`` column, so the jobs in the original session see none of this.
+    """
+    own, settings = spark.newSession(), spark.conf.getAll | _COUNT_FROM_FOOTERS
+    for key, value in settings.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    return own
+
+
 def write_settings(spark: SparkSession) -> dict[str, str]:
     """Settings that make partitioned writes faster. No result depends on them."""
     splits = SPLITS_PER_CORE * spark.sparkContext.defaultParallelism

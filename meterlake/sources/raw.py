@@ -43,17 +43,24 @@ def land_file(spark: SparkSession, source: str, root: str, month: Month) -> int:
     return row_count
 
 
-def read_months(spark: SparkSession, root: str, months: Sequence[Month]) -> list[DataFrame]:
+def read_months(
+    spark: SparkSession, root: str, months: Sequence[Month], keys_only: bool = False
+) -> list[DataFrame]:
     """The rows of landed months, with ``ano`` and ``mes``.
 
     A scan can't cross a change of types, so there is one frame per layout, oldest layout first.
-    The plan thus grows with the number of layouts, not with the number of months.
+    The plan thus grows with the number of layouts, not with the number of months. With
+    ``keys_only`` the rows have no other columns, which saves the job that finds a month's layout.
     """
+
+    def layout_of(folder: str) -> Layout:
+        keys = Layout(keys=MONTH)
+        return keys if keys_only else keys.extended(spark.read.parquet(folder).schema)
+
     folders = [month_folder(root, month) for month in sorted(months)]
-    deliveries = side_by_side(spark, lambda folder: spark.read.parquet(folder), folders)
     folders_by_layout = defaultdict(list)
-    for folder, rows in zip(folders, deliveries):
-        folders_by_layout[Layout(keys=MONTH).extended(rows.schema)].append(folder)
+    for folder, layout in zip(folders, side_by_side(spark, layout_of, folders)):
+        folders_by_layout[layout].append(folder)
     return [
         spark.read.schema(layout.schema).option("basePath", root).parquet(*alike)
         for layout, alike in folders_by_layout.items()

@@ -11,7 +11,8 @@ from meterlake.quality.registry import AUDITS
 from meterlake.quality.rules import STANDARD
 from meterlake.sources import catalog, files, parquet, raw
 from meterlake.sources.feeds import CURRENT, FOR_HIRE, ZONES, Feeds, by_month
-from tests.rows import FEBRUARY, JANUARY, MARCH, between, data_files, feed, values
+from tests.rows import FEBRUARY, JANUARY, MARCH, ORDINARY, between, data_files, feed, values
+from tests.work import measured
 
 MARTS = {"monthly_revenue": "takings", "hourly_passengers": None}
 IN_FEBRUARY = {"file_month": date(2023, 2, 1)}
@@ -201,6 +202,37 @@ def test_a_failed_fetch_blocks_its_month_although_an_old_raw_file_is_there(spark
     ]
 
 
+def test_the_account_of_a_run_reads_no_trip_again(spark, tmp_path):
+    dataset = Dataset("yellow", "yellow_taxi", endpoint_template="{year}/{month}")
+    lake = Lake.scratch(spark, dataset, publisher_root=str(tmp_path))
+    feed(spark, *[{}] * 1000).coalesce(2).write.parquet(lake.endpoint(dataset, JANUARY))
+    settings = spark.conf.getAll
+    with measured(spark) as work:
+        account = values(schedule.land_and_promote(lake, [JANUARY]))
+    assert account == [("yellow", "2023", "01", "landed", "written", 1000, 1000, 1000)]
+    # Landing, bronze and silver each read the trips once.
+    assert 3000 <= work["read"] < 3100
+    assert spark.conf.getAll == settings
+
+
+def test_the_account_counts_repeats_nulls_empty_files_and_other_layouts(spark, tmp_path):
+    dataset = Dataset("yellow", "yellow_taxi", endpoint_template="{year}/{month}")
+    unpublished = Dataset("green", endpoint_template="green/{year}/{month}")
+    lake = Lake.scratch(spark, dataset, unpublished, publisher_root=str(tmp_path))
+    trips = feed(spark, {}, {}, {"vendorid": None}, dict.fromkeys(ORDINARY))
+    trips.repartition(3).write.parquet(lake.endpoint(dataset, JANUARY))
+    feed(spark).write.parquet(lake.endpoint(dataset, FEBRUARY))
+    earlier = feed(spark, IN_FEBRUARY, {"file_month": date(2023, 3, 1)})
+    raw.land(earlier.withColumn("vendorid", earlier.vendorid.cast("int")), lake.raw("yellow"))
+    runs.raise_failures(runs.run_months(lake))
+    assert values(schedule.land_and_promote(lake, JANUARY.through(MARCH))) == [
+        *(("green", "2023", mes, "failed", "blocked", 0, 0, 0) for mes in ("01", "02", "03")),
+        ("yellow", "2023", "01", "landed", "written", 4, 4, 2),
+        ("yellow", "2023", "02", "landed", "written", 0, 0, 0),
+        ("yellow", "2023", "03", "failed", "blocked", 1, 1, 1),
+    ]
+
+
 def test_the_listed_run_knows_only_its_own_names_and_starts_empty_each_time(spark, awkward_dir):
     for _ in range(2):
         report = run_queries.configured_monthly_run(spark, awkward_dir)
