mart_next_pickup_wait: shuffle pickups and dropoffs once

Symptom: Every pickup and dropoff crossed two shuffles, one to merge those at the same instant and one to line them up by zone and hour.
Evidence: On 0.07 GB these two wrote 220 of 357 MB, although merging only brought 5,894,508 rows down to 5,812,164.
Fix: Count each zone's pickups and dropoffs per day first, and merge only in zones where a day has more of them than seconds, which still catches hot records. All rows then cross one narrower shuffle, whose partitions grow with that count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 731 -> 636 s, shuffle 2.68 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.25 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2318 -> 1818 s, shuffle 13.19 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 10.16 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 705 -> 336 MB; with hot keys, at 1 GB of input CPU 788 -> 618 s, shuffle 2.63 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.24 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -1,20 +1,22 @@
 """How soon after a dropoff the next trip starts in the same zone.
 
-Pickups and dropoffs are counted per instant and lined up within clock hours, so a busy zone is
-spread over the calendar. Past the end of its hour, a dropoff needs only each hour's first pickup.
+Pickups and dropoffs are lined up within clock hours, so a busy zone is spread over the calendar.
+Past the end of its hour, a dropoff needs only each hour's first pickup.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import hour_start
+from meterlake.functions.clock import SECONDS_PER_DAY, hour_start
 from meterlake.functions.sql import named
 from meterlake.operators.ordered import exact_quantiles
 from meterlake.schemas import DROPOFF, LAST_PLACE, PICKUP
-from meterlake.session import stored
+from meterlake.session import partitions_for, stored
 
 _CELL = ["dolocationid", "dropoff_hour"]
 _PERCENTS = {"median_wait_minutes": 50, "p90_wait_minutes": 90}
+# An end of a trip has a zone, an instant and a count of eight bytes each, and a flag.
+_BYTES_PER_END = 25
 
 
 def waits_within_hours(trips: DataFrame) -> DataFrame:
@@ -22,18 +24,16 @@ def waits_within_hours(trips: DataFrame) -> DataFrame:
 
     Dropoffs that no pickup follows within the hour have a ``waiting_since`` instead.
     """
-    ends = f"stack(2, pulocationid, {PICKUP}, true, dolocationid, {DROPOFF}, false)"
+    both = f"stack(2, pulocationid, {PICKUP}, true, 0L, dolocationid, {DROPOFF}, false, 1L)"
+    ends = trips.selectExpr(f"{both} AS (zone, instant, has_pickup, dropoffs)")
     from_now_on = Window.partitionBy("zone", "hour").orderBy(F.desc("instant"))
     outcome = named(
         wait=_minutes("instant", "next_pickup"),
         waiting_since="IF(next_pickup IS NULL, instant, NULL)",
     )
     return (
-        trips.selectExpr(f"{ends} AS (zone, instant, is_pickup)")
-        .where(f"zone BETWEEN 1 AND {LAST_PLACE}")
-        .groupBy("zone", "instant")
-        .agg(*named(pickup="min(IF(is_pickup, instant, NULL))", dropoffs="count_if(!is_pickup)"))
-        .withColumn("hour", hour_start("instant"))
+        _by_zone_and_hour(ends.where(f"zone BETWEEN 1 AND {LAST_PLACE}"))
+        .withColumn("pickup", F.expr("IF(has_pickup, instant, NULL)"))
         .withColumn("next_pickup", F.min("pickup").over(from_now_on))
         .groupBy("zone", "hour", *outcome)
         .agg(*named(n="sum(dropoffs)", first_pickup="min(pickup)"))
@@ -66,5 +66,31 @@ def next_pickup_wait(within_hours: DataFrame) -> DataFrame:
     )
 
 
+def _by_zone_and_hour(ends: DataFrame) -> DataFrame:
+    """The trips' ends with their clock ``hour``, partitioned by zone and hour.
+
+    Merging the ends of an instant takes a shuffle of its own, and in most zones finds little to
+    merge. So it is done only in crowded zones, where some day has more ends than seconds. Either
+    way, the copies of a hot record can't swamp a task.
+    """
+    per_day = ends.groupBy("zone", F.to_date("instant")).agg(*named(n="count(*)"))
+    zones = per_day.groupBy("zone").agg(*named(n="sum(n)", busiest_day="max(n)")).collect()
+    crowded = F.col("zone").isin([row.zone for row in zones if row.busiest_day > SECONDS_PER_DAY])
+    merged = (
+        ends.where(crowded)
+        .groupBy("zone", "instant")
+        .agg(*named(has_pickup="any(has_pickup)", dropoffs="sum(dropoffs)"))
+    )
+    # Left to itself, Spark would go by compressed sizes and give each task more rows to sort.
+    tasks = partitions_for(ends.sparkSession, _BYTES_PER_END * sum(row.n for row in zones))
+    hour = hour_start("instant")
+    return (
+        ends.where(~crowded)
+        .unionByName(merged)
+        .repartition(tasks, "zone", hour)
+        .withColumn("hour", hour)
+    )
+
+
 def _minutes(start: str, end: str) -> str:
     return f"DOUBLE(CAST({end} - {start} AS DECIMAL(18, 6))) / 60"

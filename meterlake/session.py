@@ -1,5 +1,6 @@
 """Session defaults, shared scratch space and other helpers around a SparkSession."""
 
+import math
 import tempfile
 import threading
 import uuid
@@ -122,6 +123,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def partitions_for(spark: SparkSession, size: int) -> int:
+    """How many partitions of Spark's advisory size hold ``size`` bytes; at least one per core."""
+    setting = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    advisory = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / advisory))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """Turn a few Python rows, such as a run's report, into a frame without Python workers."""
     schema = StructType.fromDDL(columns)
