mart_next_pickup_wait: rank only the waits near a percentile

Symptom: Every distinct wait of every zone and hour went through five shuffles, to pick just the median and the 90th percentile.
Evidence: On 0.07 GB, 1,376,755 distinct waits were ranked for 6,259 result rows; counting and ranking them wrote half of the 211 MB shuffled.
Fix: Find the band of each percentile in a coarse histogram, and fold the waits outside those bands into one count per stretch before the exact ranking. The bands are broadcast: at most two per zone and hour of the day, at any data size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 731 -> 636 s, shuffle 2.68 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.25 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2318 -> 1818 s, shuffle 13.19 -> 4.74 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 10.16 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 705 -> 336 MB; with hot keys, at 1 GB of input CPU 788 -> 618 s, shuffle 2.63 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.24 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import SECONDS_PER_DAY, hour_start
+from meterlake.functions.numbers import BANDS_PER_DOUBLING, magnitude_band
 from meterlake.functions.sql import named
-from meterlake.operators.ordered import exact_quantiles
+from meterlake.operators.ordered import exact_quantiles, running_totals
 from meterlake.schemas import DROPOFF, LAST_PLACE, PICKUP
 from meterlake.session import partitions_for, stored
 
@@ -17,6 +18,8 @@ _CELL = ["dolocationid", "dropoff_hour"]
 _PERCENTS = {"median_wait_minutes": 50, "p90_wait_minutes": 90}
 # An end of a trip has a zone, an instant and a count of eight bytes each, and a flag.
 _BYTES_PER_END = 25
+# Four bands to a doubling keep the histogram small, and each band a small share of the waits.
+_BAND_WIDTH = BANDS_PER_DOUBLING // 4
 
 
 def waits_within_hours(trips: DataFrame) -> DataFrame:
@@ -46,17 +49,14 @@ def next_pickup_wait(within_hours: DataFrame) -> DataFrame:
     waits, later = stored(within_hours), Window.partitionBy("zone").orderBy(F.desc("hour"))
     after_hour = F.min(F.min("first_pickup")).over(later.rowsBetween(Window.unboundedPreceding, -1))
     hours = waits.groupBy("zone", "hour").agg(after_hour.alias("after_hour"))
-    longer = (
+    cell = named(dolocationid="zone", dropoff_hour="hour(hour)")
+    longer = stored(
         waits.where("wait IS NULL")
         .join(hours, ["zone", "hour"])
-        .withColumn("wait", F.expr(_minutes("waiting_since", "after_hour")))
-    )
-    counts = stored(
-        waits.where("wait IS NOT NULL AND n > 0")
-        .unionByName(longer.drop("after_hour"))
-        .groupBy(*named(dolocationid="zone", dropoff_hour="hour(hour)"), "wait")
-        .agg(*named(n="sum(n)"))
+        .select(*cell, *named(wait=_minutes("waiting_since", "after_hour")), "n")
     )
+    shorter = waits.where("wait IS NOT NULL AND n > 0").select(*cell, "wait", "n")
+    counts = stored(_counts_near_quantiles(shorter.unionByName(longer)))
     quantiles = exact_quantiles(counts.where("wait IS NOT NULL"), _CELL, "wait", _PERCENTS)
     return (
         counts.groupBy(*_CELL)
@@ -92,5 +92,34 @@ def _by_zone_and_hour(ends: DataFrame) -> DataFrame:
     )
 
 
+def _counts_near_quantiles(waits: DataFrame) -> DataFrame:
+    """Each cell's dropoffs ``n`` by ``wait``, exact only where that decides a quantile.
+
+    A histogram shows which band of waits each quantile lies in. The waits before, between and after
+    those bands matter only by their number, so each such stretch is counted under its least wait.
+    """
+
+    def quantiles_reached(rank: str) -> str:
+        return " + ".join(f"INT(({rank}) * 100 >= n_total * {p})" for p in _PERCENTS.values())
+
+    banded = waits.withColumn("band", F.floor(magnitude_band("wait") / _BAND_WIDTH))
+    histogram = (
+        banded.groupBy(*_CELL, "band")
+        .agg(*named(wait="min(wait)", n="sum(n)"))
+        .withColumn("has_wait", F.isnotnull("wait"))
+    )
+    reached = named(before=quantiles_reached("n_so_far - n"), after=quantiles_reached("n_so_far"))
+    stretches = stored(
+        running_totals(histogram, [*_CELL, "has_wait"], ["band"], ["n"], None)
+        .groupBy(*_CELL, "has_wait", *reached)
+        .agg(*named(band="min(band)", wait="min(wait)", n="sum(n)"))
+    )
+    has_quantile = F.expr("has_wait AND before < after")
+    # The broadcast has at most a row per zone, hour of the day and quantile, whatever the trips.
+    near = banded.join(F.broadcast(stretches.where(has_quantile)), [*_CELL, "band"], "semi")
+    far = stretches.where(~has_quantile).select(near.columns)
+    return near.unionByName(far).groupBy(*_CELL, "wait").agg(*named(n="sum(n)"))
+
+
 def _minutes(start: str, end: str) -> str:
     return f"DOUBLE(CAST({end} - {start} AS DECIMAL(18, 6))) / 60"

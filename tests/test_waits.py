@@ -11,7 +11,7 @@ from meterlake.functions.clock import SECONDS_PER_DAY
 from meterlake.marts import waits
 from meterlake.marts.registry import MARTS
 from meterlake.schemas import DROPOFF, LAST_PLACE, PICKUP
-from meterlake.session import default_settings, small_frame
+from meterlake.session import default_settings, small_frame, stored
 from tests.compare import assert_same_rows
 from tests.work import measured
 
@@ -63,6 +63,27 @@ def test_waits_equal_a_search_despite_repeats_nulls_and_odd_zones(spark, copies)
     assert_same_rows(result, searched(trips))
 
 
+def test_quantiles_are_exact_wherever_they_lie_among_the_bands(spark):
+    seconds_by_zone = {
+        1: [0] * 10,
+        2: [0] * 5 + [60] * 4 + [3000],
+        3: [0] * 4 + [60] * 4 + [3000] * 2,
+        4: [1000 + step / 1000 for step in range(10)],
+        5: [2**power for power in range(-6, 12)],
+        6: [7],
+    }
+    pickup = START + timedelta(minutes=59)
+    trips = [
+        (zone, pickup, zone, pickup - timedelta(seconds=wait))
+        for zone, seconds in seconds_by_zone.items()
+        for wait in seconds
+    ]
+    never_followed = [(None, START, zone, pickup + timedelta(seconds=1)) for zone in (2, 4, 7)]
+    trips += never_followed * 20
+    result = MARTS.get("next_pickup_wait")(small_frame(spark, trips, COLUMNS))
+    assert_same_rows(result, searched(trips))
+
+
 def test_no_trips_have_no_waits(spark):
     assert MARTS.get("next_pickup_wait")(small_frame(spark, [], COLUMNS)).isEmpty()
 
@@ -76,6 +97,16 @@ def test_the_ends_in_quiet_zones_are_shuffled_once(spark, copies):
     assert 0 < work["shuffled"] < 2.1 * len(trips)
 
 
+def test_only_the_waits_near_a_quantile_are_shuffled(spark):
+    chance, pickup = random.Random(1), START + timedelta(minutes=59)
+    seconds = [2 ** chance.uniform(-4, 11) for _ in range(20_000)]
+    trips = [(1, pickup, 1, pickup - timedelta(seconds=wait)) for wait in seconds]
+    within_hours = stored(waits.waits_within_hours(small_frame(spark, trips, COLUMNS)))
+    with measured(spark) as work:
+        assert_same_rows(waits.next_pickup_wait(within_hours), searched(trips))
+    assert 0 < work["shuffled"] < len(trips) / 4
+
+
 def test_more_trips_are_lined_up_in_more_tasks(spark):
     def tasks(count: int) -> int:
         given = small_frame(spark, random_trips(count, [1, 2], hours=60), COLUMNS)
